@@ -1,6 +1,6 @@
 """Write CSV that reads back unchanged. Spark's defaults would trim values and escape quotes with backslashes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,15 +33,19 @@ def write_new_csv(rows: DataFrame, folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
-def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write a report as one file in its own row order, with doubles as plain amounts. Replaces an older file."""
+def write_report_csv(report: DataFrame, path: str) -> int:
+    """Write a report as one file in its own row order, replacing an older one, and return its number of rows.
+
+    Its doubles are money and are written in plain notation; Spark would print 12345678.9 as 1.23456789E7.
+    """
     cells = [
         F.col(quoted(name)).cast("decimal(38,2)") if kind == "double" else quoted(name) for name, kind in report.dtypes
     ]
     # Merging partitions keeps no order on a cluster, so the order is noted first and restored in the one task.
     gathered = report.withColumn("_line", F.monotonically_increasing_id()).repartition(1).sortWithinPartitions("_line")
-    files = Files(report.sparkSession)
+    files, counter = Files(report.sparkSession), Observation()
     with files.make_temporary_folder(path.rpartition("/")[0]) as draft:
-        write_csv(gathered.select(*cells), f"{draft}/report", "errorifexists")
+        write_csv(gathered.select(*cells).observe(counter, F.count("*").alias("rows")), f"{draft}/report", "errorifexists")
         (written,) = files.list(f"{draft}/report")
         files.rename(written.path, path, overwrite=True)
+    return counter.get["rows"]

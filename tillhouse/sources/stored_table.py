@@ -77,13 +77,13 @@ class StoredTable:
         changed = self._read_changes(commit, range(1, commit.changes + 1))
         return self._without_superseded(loaded.withColumn(_CHANGE_NO, F.lit(0)).union(changed), commit, 0)
 
-    def changes_since(self, change_no: int, commit: Commit) -> tuple[DataFrame, DataFrame]:
-        """The rows that left and the rows that entered the table between an earlier batch and the commit."""
+    def changes_since(self, change_no: int, commit: Commit) -> tuple[DataFrame | None, DataFrame]:
+        """The rows that left and that entered between an earlier batch and the commit. None leave by appending."""
         changed = self._read_changes(commit, range(change_no + 1, commit.changes + 1))
         entered = self._without_superseded(changed, commit, change_no)
         keys = self._upserted_keys(commit, change_no)
         if keys is None:
-            return entered.limit(0), entered
+            return None, entered
         earlier = replace(commit, changes=change_no, upserts=[number for number in commit.upserts if number <= change_no])
         return self.read(earlier).join(keys, F.expr(f"{commit.key} <=> _key"), "left_semi"), entered
 

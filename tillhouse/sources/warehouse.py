@@ -1,9 +1,18 @@
 """The stored star schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Mapping
+from functools import partial
+from typing import Any
 
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.parallel import run_together
 from tillhouse.schemas import BOOKKEEPING_COLUMNS
-from tillhouse.sources.stored_table import StoredTable
+from tillhouse.sources.stored_table import Commit, StoredTable
+
+log = logging.getLogger(__name__)
 
 DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS = "dim_customers", "dim_products", "fact_orders"
 KEYS = {DIM_CUSTOMERS: "customer_id", DIM_PRODUCTS: "product_id", FACT_ORDERS: "order_id"}
@@ -25,6 +34,20 @@ class Warehouse:
         """A table as analysts see it, without the incremental jobs' bookkeeping."""
         return self.table(name).read().drop(*BOOKKEEPING_COLUMNS)
 
+    def replace(self, tables: Mapping[str, DataFrame], keys: Mapping[str, str] = KEYS, **properties: Any) -> None:
+        """Replace several tables. None is published until all are written, so a failure leaves the old ones whole."""
+
+        def stage(name: str) -> tuple[Commit, int]:
+            counter = Observation()
+            rows = tables[name].observe(counter, F.count("*").alias("rows"))
+            commit = self.table(name).stage(rows, keys.get(name), PARTITIONING.get(name, ()), **properties)
+            return commit, counter.get["rows"]
+
+        staged = run_together(self.spark, (partial(stage, name) for name in tables))
+        for name, (commit, row_count) in zip(tables, staged):
+            self.table(name).publish(commit)
+            log.info("%s now holds %d rows", name, row_count)
+
     def run_sql(self, text: str) -> DataFrame:
         """Answer a query in Spark SQL, with the three star tables as temporary views under their own names.
 
