@@ -1,13 +1,22 @@
 import pytest
 
-from tests.support import AS_IF_LARGE, settings
+from tests.odd_tables import write_odd_tables
+from tests.support import AS_IF_LARGE, UNUSUAL_SESSION, sample_tables, settings, write_tables
 from tillhouse.session import build_session
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "4g",
+    # The tests run thousands of tiny stages, on which the optimising JIT compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("local[*]", TEST_SETTINGS)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -15,3 +24,20 @@ def spark():
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request, spark, odd_tables, empty_tables):
+    """Each kind of input. The odd tables also take the paths for large data, in a session with unusual settings."""
+    with settings(spark, AS_IF_LARGE | UNUSUAL_SESSION if request.param == "odd" else {}):
+        yield {"sample": sample_tables("sf0.001"), "odd": odd_tables, "empty": empty_tables}[request.param]

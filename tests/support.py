@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -92,6 +93,16 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, ordered
     assert_rows(result, expected.fetchall(), ordered)
 
 
+@contextmanager
+def started_early(request, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Start the check for every selected ``name`` of a test module. Tiny jobs mostly wait, so they overlap well."""
+    selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected if "name" in item.callspec.params)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(check, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
@@ -101,7 +112,10 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 # Makes small tables take the paths of large ones: no broadcasts, and sorted tables in many chunks.
@@ -109,3 +123,6 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+
+# No result may depend on these. The zone skipped the whole of 2011-12-30.
+UNUSUAL_SESSION = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Pacific/Apia"}

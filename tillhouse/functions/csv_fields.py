@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.reuse import built_once
+
 # The spellings of a missing value in a CSV file. They match exactly: "Na" is text.
 NULL_TOKENS = (
     "",
@@ -53,8 +55,13 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ",", -1))
 
 
+@built_once
+def _null_tokens() -> list[Column]:
+    return [F.lit(token) for token in NULL_TOKENS]
+
+
 def is_null_token(field: Column) -> Column:
-    return field.isin(*NULL_TOKENS)
+    return field.isin(_null_tokens())
 
 
 def parse_field(field: Column, data_type: str) -> Column:
@@ -65,7 +72,7 @@ def parse_field(field: Column, data_type: str) -> Column:
     if data_type == "double":
         return number
     if data_type == "bigint":
-        beyond_double = field.try_cast("decimal(20,0)").try_cast("bigint")
-        whole = F.when(F.abs(number) < 2.0**53, number.cast("bigint")).otherwise(beyond_double)
-        return F.when(number == F.rint(number), whole)
+        # Spellings such as 3.0 and 1e1 go through a decimal, which unlike a double holds every bigint.
+        plain = F.when(field.rlike(r"\A\d++\z"), field.try_cast("bigint"))
+        return plain.when(number == F.rint(number), field.try_cast("decimal(20,0)").try_cast("bigint"))
     raise ValueError(f"CSV fields cannot be read as {data_type}")

@@ -10,7 +10,7 @@ from tillhouse.functions.money import exact_sum, round_away, unrounded
 from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.ordering import rank_descending
 from tillhouse.plans.measures import delivered_totals
-from tillhouse.plans.star import DELIVERED, RETURNED
+from tillhouse.schemas import DELIVERED, RETURNED
 from tillhouse.sources.scratch import materialize
 
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
@@ -29,6 +29,11 @@ log = logging.getLogger(__name__)
 SCOPE = ["folder"]
 
 
+def _missing_columns(*stages: str) -> Column:
+    """The columns that the stages need and the header lacks; null for an absent file."""
+    return F.array_except(per_layout(lambda layout: F.lit(layout.needed_by(*stages)).cast("array<string>")), "names")
+
+
 class Ingestion:
     """The verdict on every delivered file, and the typed tables of the folders that pass.
 
@@ -38,8 +43,8 @@ class Ingestion:
 
     def __init__(self, records: DataFrame, stages: Sequence[str] = (INGEST,)):
         self.deliveries = Deliveries(records)
-        missing = F.array_except(per_layout({layout: F.lit(layout.needed_by(*stages)) for layout in LAYOUTS}), "names")
-        turn = per_layout({layout: F.lit(place) for place, layout in enumerate(LAYOUTS)})
+        missing = _missing_columns(*stages)
+        turn = per_layout(lambda layout: F.lit(LAYOUTS.index(layout)))
         failure = F.when(F.isnull("names"), "missing_file").when(F.size(missing) > 0, "missing_columns")
         first_failure = F.min(F.when(failure.isNotNull(), turn)).over(Window.partitionBy("folder"))
         complaint = F.coalesce(F.concat(F.lit(" lacks the required columns "), F.array_join(missing, ", ")), F.lit(" is absent"))
@@ -108,8 +113,7 @@ def refresh_folders(records: DataFrame, warehouse: Warehouse, run_date: date) ->
 
 
 def _folder_figures(ingestion: Ingestion, facts: DataFrame) -> DataFrame:
-    for_reports = per_layout({layout: F.lit(layout.needed_by(REPORT)).cast("array<string>") for layout in LAYOUTS})
-    incomplete = F.bool_or(F.size(F.array_except(for_reports, "names")) > 0)
+    incomplete = F.bool_or(F.size(_missing_columns(REPORT)) > 0)
     outcome = F.when(~F.col("folder_passed"), "failed").when(incomplete, "partial").otherwise("ok")
     folders = ingestion.verdicts.groupBy("folder", "folder_passed").agg(outcome.alias("outcome"))
     sizes = facts.groupBy("folder").agg(F.count("*").alias("fact_rows"), F.sum("is_outlier").alias("outlier_rows"))

@@ -25,12 +25,11 @@ log = logging.getLogger(__name__)
 MORNING = time(6, 0)
 
 
-class ReportsFailedError(RuntimeError):
-    """Everything else was refreshed, but some reports could not be made."""
-
-
 def refresh(raw: Exports, outputs: Outputs, run_date: date) -> dict[str, DataFrame]:
-    """Refresh all outputs and return each by name, as it reads back from storage."""
+    """Refresh all outputs and return each by name, as it reads back from storage.
+
+    If a report fails, everything else is still refreshed before ``ReportsFailedError`` is raised.
+    """
     log.info("Refreshing for %s", run_date)
     with scratch_folder(outputs.spark) as scratch:
         source = stages.deduplicate_once(raw, run_date, scratch)
@@ -42,9 +41,7 @@ def refresh(raw: Exports, outputs: Outputs, run_date: date) -> dict[str, DataFra
         reports, audit_copies = run_together(
             outputs.spark, [load_and_report, lambda: stages.write_audit_copies(source, outputs.audit_dir)]
         )
-    errors = [f"{name}: {outcome.error}" for name, outcome in reports.items() if outcome.error]
-    if errors:
-        raise ReportsFailedError("\n".join(errors))
+    stages.require_success(reports)
     tables = {name: outputs.warehouse.read(name) for name in KEYS}
     return audit_copies | tables | {name: outcome.rows for name, outcome in reports.items()}
 

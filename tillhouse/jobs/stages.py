@@ -135,3 +135,13 @@ def run_reports(warehouse: Warehouse, reports_dir: str, reports: Mapping[str, Re
     record = {name: {"row_count": outcome.row_count, "error": outcome.error} for name, outcome in outcomes.items()}
     Files(spark).write(f"{reports_dir}/outcomes.json", json.dumps(record, indent=2))
     return outcomes
+
+
+class ReportsFailedError(RuntimeError):
+    """Some reports could not be made; the others were."""
+
+
+def require_success(outcomes: Mapping[str, ReportOutcome]) -> None:
+    errors = [f"{name}: {outcome.error}" for name, outcome in outcomes.items() if outcome.error]
+    if errors:
+        raise ReportsFailedError("\n".join(errors))

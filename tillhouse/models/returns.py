@@ -14,8 +14,7 @@ from tillhouse.functions.numbers import or_zero, round_even
 from tillhouse.models.features import commonest_values, feature_vector, indicators, linear_score
 from tillhouse.operators.dedup import dedup_keep_first
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.star import DELIVERED, RETURNED
-from tillhouse.schemas import ROW_NO
+from tillhouse.schemas import DELIVERED, RETURNED, ROW_NO
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)

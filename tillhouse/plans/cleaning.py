@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import parse_timestamp
 from tillhouse.functions.money import margin_pct
 from tillhouse.functions.numbers import clip, nan_to_null
+from tillhouse.functions.reuse import built_once
 from tillhouse.functions.text import EMAIL_PATTERN, null_unless_matches, strip_text, title_case
 from tillhouse.operators.dedup import dedup_keep_first
 from tillhouse.operators.outliers import Fences, iqr_fences
 from tillhouse.operators.quantiles import exact_quantiles
-from tillhouse.schemas import CUSTOMERS, ORDERS, ROW_NO, Exports
+from tillhouse.schemas import CUSTOMERS, ORDERS, ROW_NO, STATUSES, Exports
 
 UNKNOWN = "Unknown"
 
@@ -36,43 +37,54 @@ def deduplicate(raw: Exports, scope: Sequence[str] = ()) -> Exports:
     return Exports(first_customers(raw.customers, scope), raw.products, first_orders(raw.orders, scope))
 
 
+@built_once
+def _customer_repairs() -> dict[str, Column]:
+    return {
+        "email": null_unless_matches(F.col("email"), EMAIL_PATTERN),
+        "city": title_case(strip_text(F.col("city"))),
+        "segment": strip_text(F.col("segment")),
+        "age": nan_to_null("age"),
+        "signup_date": parse_timestamp(F.col("signup_date")),
+    }
+
+
 def tidy_customers(customers: DataFrame) -> DataFrame:
     """Null malformed emails, tidy city and segment, and parse the signup date."""
-    return customers.withColumns(
-        {
-            "email": null_unless_matches(F.col("email"), EMAIL_PATTERN),
-            "city": title_case(strip_text(F.col("city"))),
-            "segment": strip_text(F.col("segment")),
-            "age": nan_to_null("age"),
-            "signup_date": parse_timestamp(F.col("signup_date")),
-        }
-    )
+    return customers.withColumns(_customer_repairs())
+
+
+@built_once
+def _product_repairs() -> dict[str, Column]:
+    cost, price = nan_to_null("cost_price"), nan_to_null("sell_price")
+    return {
+        "brand": F.coalesce("brand", F.lit(UNKNOWN)),
+        "cost_price": cost,
+        "sell_price": price,
+        "margin_pct": margin_pct(price, cost),
+    }
 
 
 def tidy_products(products: DataFrame) -> DataFrame:
     """Fill the brand, add the margin and drop products priced at 0 or less. One without a price stays."""
-    cost, price = nan_to_null("cost_price"), nan_to_null("sell_price")
-    return products.where("sell_price IS NULL OR sell_price > 0 OR isnan(sell_price)").withColumns(
-        {
-            "brand": F.coalesce("brand", F.lit(UNKNOWN)),
-            "cost_price": cost,
-            "sell_price": price,
-            "margin_pct": margin_pct(price, cost),
-        }
-    )
+    return products.where("sell_price > 0 OR sell_price IS NULL OR isnan(sell_price)").withColumns(_product_repairs())
+
+
+@built_once
+def _order_repairs() -> dict[str, Column]:
+    status = F.col("status")
+    return {
+        "order_date": parse_timestamp(F.col("order_date")),
+        "discount": clip(nan_to_null("discount"), 0.0, 1.0),
+        "revenue": nan_to_null("revenue"),
+        "shipping_city": F.coalesce("shipping_city", F.lit(UNKNOWN)),
+        # Most statuses are already well spelt, and recognising that takes a quarter of the time of repairing them.
+        "status": F.when(status.isin(*STATUSES), status).otherwise(title_case(strip_text(status))),
+    }
 
 
 def tidy_orders(orders: DataFrame) -> DataFrame:
     """Parse the date, clamp the discount, fill the shipping city and tidy the status. Revenue is not recomputed."""
-    return orders.withColumns(
-        {
-            "order_date": parse_timestamp(F.col("order_date")),
-            "discount": clip(nan_to_null("discount"), 0.0, 1.0),
-            "revenue": nan_to_null("revenue"),
-            "shipping_city": F.coalesce("shipping_city", F.lit(UNKNOWN)),
-            "status": title_case(strip_text(F.col("status"))),
-        }
-    )
+    return orders.withColumns(_order_repairs())
 
 
 def median_age(customers: DataFrame) -> float | None:

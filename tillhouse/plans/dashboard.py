@@ -1,14 +1,18 @@
 """The data behind the dashboard panels that no report already provides. They follow the reports' conventions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import percent
+from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.ordering import paginate, top_k
 from tillhouse.plans import measures
 from tillhouse.plans.star import delivered
+from tillhouse.sources.scratch import materialize
 
-CUBE_DIMENSIONS = ("order_year", "category", "segment", "channel")
+# The cube's dimensions, each with the bit that marks a row as summing over it.
+CUBE_BITS = {"order_year": 8, "category": 4, "segment": 2, "channel": 1}
 
 
 def payment_breakdown(facts: DataFrame) -> DataFrame:
@@ -49,16 +53,38 @@ def newest_facts(facts: DataFrame, page: int, size: int) -> DataFrame:
     return paginate(facts, [F.desc("order_date"), "order_id", "category", "price_tier"], page, size)
 
 
+def _roll_up(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Repeat each row for every subset of the dimensions, with that subset nulled and its bits in ``rolled_up``.
+
+    Unlike ``cube`` this keeps the rows' partitioning, so an aggregation that follows may need no shuffle.
+    """
+    for name in dimensions:
+        bit = CUBE_BITS[name]
+        rows = rows.withColumn("rolled_up", F.expr(f"explode(array(rolled_up, rolled_up + {bit}))"))
+        rows = rows.withColumn(name, F.expr(f"IF(rolled_up & {bit} = 0, {name}, NULL)"))
+    return rows
+
+
 def revenue_cube(facts: DataFrame) -> DataFrame:
     """Orders, distinct customers and revenue for every combination of the dashboard's filters.
 
-    ``rolled_up`` has a bit for each dimension that the row sums over, the first dimension's being the highest.
+    Orders and revenue add up, so they are rolled up from the finest cells. Distinct customers do not: each customer's
+    cells are brought together and rolled up in place, which spares shuffling sixteen copies of them. A customer has
+    one segment, so over segments even the distinct counts add up.
     """
-    per_customer = measures.delivered_totals(facts, *CUBE_DIMENSIONS, "customer_id")
-    cube = per_customer.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("orders").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
-        measures.summed_totals(),
+    cell = ["rolled_up", *CUBE_BITS]
+    within_segment = [name for name in CUBE_BITS if name != "segment"]
+    sold = materialize(
+        delivered(facts).selectExpr(
+            "0 AS rolled_up", *CUBE_BITS, "customer_id", "order_id IS NOT NULL AS has_id", "net_revenue"
+        )
+    )
+    sums = sold.groupBy(*cell).agg(F.count_if("has_id").alias("orders"), measures.exact_revenue().alias("total"))
+    visited = sold.where("customer_id IS NOT NULL").select("customer_id", *cell).distinct().repartition("customer_id")
+    buyers = _roll_up(visited, within_segment).distinct().groupBy(*cell).agg(F.count("*").alias("customers"))
+    by_segment = _roll_up(sums, within_segment).unionByName(buyers, allowMissingColumns=True)
+    return (
+        _roll_up(by_segment, ["segment"])
+        .groupBy(*cell)
+        .agg(F.sum("orders").alias("orders"), or_zero(F.sum("customers")).alias("customers"), measures.summed_totals())
     )
-    return cube.select("rolled_up", *CUBE_DIMENSIONS, "orders", "customers", "revenue")

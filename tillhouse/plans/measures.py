@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import count_amounts, exact_sum, round_away, rounded_mean
+from tillhouse.functions.reuse import built_once
 from tillhouse.plans.star import delivered
 
 
@@ -16,6 +17,7 @@ def units() -> Column:
     return F.sum("quantity").alias("units")
 
 
+@built_once
 def exact_revenue() -> Column:
     """The decimal total, for further arithmetic; null without values."""
     return exact_sum(F.col("net_revenue"))
@@ -30,6 +32,7 @@ def revenue_values() -> Column:
     return count_amounts(F.col("net_revenue"))
 
 
+@built_once
 def avg_order_value() -> Column:
     return rounded_mean(exact_revenue(), revenue_values()).alias("avg_order_value")
 

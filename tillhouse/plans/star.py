@@ -4,46 +4,60 @@ from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import age_group, price_tier
 from tillhouse.functions.dates import calendar_parts, tenure_days, year_of
 from tillhouse.functions.money import discount_amount
+from tillhouse.functions.reuse import built_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.outliers import Fences
 from tillhouse.plans import cleaning
-from tillhouse.schemas import LOADER_COLUMNS, PRODUCTS, Exports
+from tillhouse.schemas import DELIVERED, LOADER_COLUMNS, PRODUCTS, Exports
 from tillhouse.sources.tables import SNAPSHOT_DATE, read_exports
 
-DELIVERED, RETURNED = "Delivered", "Returned"
-
 
 def delivered(orders: DataFrame) -> DataFrame:
     """The orders or facts that count as revenue."""
     return orders.where(f"status = '{DELIVERED}'")
 
 
-def build_dim_customers(customers: DataFrame, run_date: date, keep: Sequence[str] = ()) -> DataFrame:
-    """Clean customers without their contact data, with age group, tenure on the run date and signup year."""
+@built_once
+def _customer_attributes(run_date: date) -> list[Column]:
     signup = F.col("signup_date")
-    return customers.select(
-        "customer_id",
-        "name",
-        "city",
-        "segment",
-        "age",
-        "signup_date",
+    return [
         age_group(F.col("age")).alias("age_group"),
         tenure_days(signup, run_date).alias("tenure_days"),
         year_of(signup).alias("customer_since_year"),
-        *keep,
-    )
+    ]
+
+
+def build_dim_customers(customers: DataFrame, run_date: date, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean customers without their contact data, with age group, tenure on the run date and signup year."""
+    profile = ("customer_id", "name", "city", "segment", "age", "signup_date")
+    return customers.select(*profile, *_customer_attributes(run_date), *keep)
+
+
+@built_once
+def _price_tier() -> Column:
+    return price_tier(F.col("sell_price")).alias("price_tier")
 
 
 def build_dim_products(products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean products with their price tier."""
-    return products.select(*PRODUCTS.columns, "margin_pct", price_tier(F.col("sell_price")).alias("price_tier"), *keep)
+    return products.select(*PRODUCTS.columns, "margin_pct", _price_tier(), *keep)
+
+
+@built_once
+def _calendar() -> dict[str, Column]:
+    return calendar_parts(F.col("order_date"))
+
+
+@built_once
+def _amounts() -> dict[str, Column]:
+    revenue = F.col("revenue")
+    return {"discount_amount": discount_amount(revenue, F.col("discount")), "net_revenue": revenue}
 
 
 def _look_up(
@@ -66,12 +80,11 @@ def build_fact_orders(
     matches a null id. Without ``customers`` the facts have no segment, which saves a join. ``keys_like`` may name the
     raw orders, where hot customers and products are cheaper to find than after deduplication.
     """
-    facts = orders.withColumns(calendar_parts(F.col("order_date")))
+    facts = orders.withColumns(_calendar())
     facts = _look_up(facts, products, ["product_id", *scope], ["category", "price_tier"], keys_like)
     if customers is not None:
         facts = _look_up(facts, customers, ["customer_id", *scope], ["segment"], keys_like)
-    revenue = F.col("revenue")
-    return facts.withColumns({"discount_amount": discount_amount(revenue, F.col("discount")), "net_revenue": revenue})
+    return facts.withColumns(_amounts())
 
 
 class Star:

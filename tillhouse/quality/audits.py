@@ -11,8 +11,8 @@ from tillhouse.functions.numbers import nan_to_null, or_zero
 from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.profile import profile_nulls, profile_shape, stack_tables
-from tillhouse.plans.star import DELIVERED, Star
-from tillhouse.schemas import LAYOUTS, LOADER_COLUMNS, ROW_NO, Exports, Layout
+from tillhouse.plans.star import Star
+from tillhouse.schemas import DELIVERED, LAYOUTS, LOADER_COLUMNS, ROW_NO, Exports, Layout
 from tillhouse.sources.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS
 
 # Where a raw order's revenue can end up, in the order in which the cases are tried; the last one adds to the others.

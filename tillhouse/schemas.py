@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 
 INGEST, CLEANING, REPORT = "ingest", "cleaning", "report"
 
+# The statuses that an order passes through, as cleaning spells them.
+DELIVERED, RETURNED = "Delivered", "Returned"
+STATUSES = (DELIVERED, "Shipped", "Cancelled", RETURNED, "Pending")
+
 # Columns that the loader adds to an export: the row's place in it and, for orders, when it arrived.
 ROW_NO, RECEIVED_AT = "row_no", "received_at"
 LOADER_COLUMNS = (ROW_NO, RECEIVED_AT)

@@ -7,10 +7,12 @@ from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import is_blank, parse_field, split_fields
+from tillhouse.functions.reuse import built_once
+from tillhouse.functions.text import quoted
 from tillhouse.parallel import run_together
 from tillhouse.schemas import BOOKKEEPING_COLUMNS, CLEANING, INGEST, ROW_NO, Layout
 from tillhouse.sources import csv_splits
@@ -52,8 +54,18 @@ def _read_header(files: Files, path: str, limit: int = 4096) -> Header | None:
     return Header(tuple(names), records.line_num, last_line[len(last_line.rstrip("\r\n")) :] or "\n")
 
 
+@built_once
+def _is_accepted() -> Column:
+    # Spark notices a wrong number of fields only while it parses all columns. Zipping them keeps any from being pruned.
+    misfit = F.btrim("_misfit", F.lit("\r\n"))
+    fits_header = F.size(F.arrays_zip("fields", split_fields(misfit))) == F.size("fields")
+    return misfit.isNull() | (~is_blank(misfit) & fits_header)
+
+
 def _fields_by_file(spark: SparkSession, paths: Sequence[str], header: Header) -> DataFrame:
-    slots = [f"_c{position}" for position in range(len(header.names))]
+    # Spark warns about each file whose header differs from the schema, so the names are kept where they can be.
+    usable = len({"", "_misfit", "_metadata", *(name.lower() for name in header.names)}) == len(header.names) + 3
+    slots = [quoted(name) if usable else f"_c{position}" for position, name in enumerate(header.names)]
     parsed = spark.read.csv(
         list(paths),
         schema=", ".join(f"{name} string" for name in [*slots, "_misfit"]),
@@ -65,9 +77,7 @@ def _fields_by_file(spark: SparkSession, paths: Sequence[str], header: Header) -
     )
     place = "struct(_metadata.file_name AS file, 0L AS block, monotonically_increasing_id() AS line)"
     rows = parsed.select(F.array(*slots).alias("fields"), "_misfit", F.expr(place).alias(ROW_NO))
-    # Spark notices a wrong number of fields only while it parses all columns, so the test must mention them all.
-    misfit = F.btrim("_misfit", F.lit("\r\n"))
-    return rows.where(misfit.isNull() | (~is_blank(misfit) & (F.size(split_fields(misfit)) <= F.size("fields"))))
+    return rows.where(_is_accepted())
 
 
 def _fields_by_block(spark: SparkSession, paths: Sequence[str], header: Header) -> DataFrame:
@@ -88,6 +98,13 @@ def _extra_columns(headers: Iterable[Header], layout: Layout) -> dict[str, str]:
     return extras
 
 
+@built_once
+def _bound(names: tuple[str, ...], columns: tuple[tuple[str, str, str], ...]) -> list[Column]:
+    """For each header name, column name and type, the value of the first field of that name."""
+    fields = (F.get("fields", names.index(name)) if name in names else F.lit("") for name, _, _ in columns)
+    return [parse_field(field, kind).alias(alias) for field, (_, alias, kind) in zip(fields, columns)]
+
+
 class CsvExport:
     """The files of one export, checked on creation without starting a Spark job.
 
@@ -127,14 +144,10 @@ class CsvExport:
         delivered = {name for header in self.headers.values() for name in header.names}
         columns = [(field.name, field.name, field.type) for field in self.layout.fields if field.name in delivered]
         columns += [(name, alias, "string") for name, alias in extras.items()]
-
-        def bind(rows: DataFrame, header: Header) -> DataFrame:
-            fields = {name: F.get("fields", header.names.index(name)) for name in header.names}
-            absent = F.lit(None).cast("string")
-            typed = (parse_field(fields.get(name, absent), kind).alias(alias) for name, alias, kind in columns)
-            return rows.select(ROW_NO, *typed)
-
-        tables = (bind(reader(self.spark, paths, header), header) for (header, reader), paths in alike.items())
+        tables = (
+            reader(self.spark, paths, header).select(ROW_NO, *_bound(header.names, tuple(columns)))
+            for (header, reader), paths in alike.items()
+        )
         return reduce(DataFrame.union, tables)
 
 

@@ -4,12 +4,15 @@ Any number of files, each with its own header, are parsed in one pass. The heade
 positions that is joined to the records, so no file has to be gathered or sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import is_blank, is_null_token, parse_field, split_fields, without_byte_order_mark
+from tillhouse.functions.reuse import built_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import LAYOUTS, Layout
 from tillhouse.sources.scratch import materialize
@@ -17,46 +20,77 @@ from tillhouse.sources.scratch import materialize
 FILE = ["folder", "file_name"]
 
 
-def per_layout(values: dict[Layout, Column]) -> Column:
+def per_layout(value_for: Callable[[Layout], Column]) -> Column:
     """The value that belongs to the layout of the row's file."""
-    return F.coalesce(*(F.when(F.col("file_name") == layout.file_name, value) for layout, value in values.items()))
-
-
-def _headers(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row for each folder and expected file; ``header_no`` is null where the file is absent or wholly blank."""
-    first_filled = F.min(F.when(~is_blank(F.col("record_text")), F.col("record_no")))
-    firsts = materialize(records.groupBy(*FILE).agg(first_filled.alias("record_no")))
-    texts = firsts.join(records.select("record_no", "record_text"), "record_no")
-    expected = firsts.select("folder", F.explode(F.lit([layout.file_name for layout in layouts])).alias("file_name"))
-    files = (
-        texts.where(F.col("file_name").isin([layout.file_name for layout in layouts]))
-        .unionByName(expected, allowMissingColumns=True)
+    return F.coalesce(*(F.when(F.col("file_name") == layout.file_name, value_for(layout)) for layout in LAYOUTS))
+
+
+@built_once
+def _positions() -> Column:
+    """Where each declared column first stands in the header, from 0; -1 if it is absent."""
+    declared = per_layout(lambda layout: F.lit(layout.columns))
+    return F.transform(declared, lambda name: (F.array_position("names", name) - 1).cast("int"))
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    """One row for each folder and expected file; its ``names`` are null where the file is absent or wholly blank."""
+    filled = F.when(~is_blank(F.col("record_text")), F.struct("record_no", "record_text"))
+    firsts = records.groupBy("folder", F.col("file_name").alias("found")).agg(F.min(filled).alias("first"))
+    names = split_fields(without_byte_order_mark(F.col("first.record_text")))
+    return (
+        firsts.withColumn("file_name", F.explode(F.lit([layout.file_name for layout in LAYOUTS])))
         .groupBy(*FILE)
-        .agg(F.max("record_no").alias("header_no"), F.max("record_text").alias("text"))
-        .select(*FILE, "header_no", split_fields(without_byte_order_mark(F.col("text"))).alias("names"))
+        .agg(F.expr("min(IF(found = file_name, first, NULL)) AS first"))
+        .select(*FILE, F.col("first.record_no").alias("header_no"), names.alias("names"))
+        .withColumn("positions", _positions())
     )
-    declared = per_layout({layout: F.lit(layout.columns) for layout in layouts})
-    positions = F.transform(declared, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    return files.withColumn("positions", positions)
 
 
 def _field(layout: Layout, name: str) -> Column:
     return F.expr(f"get(fields, get(positions, {layout.columns.index(name)}))")
 
 
+@built_once
+def _typed_columns(layout: Layout) -> list[Column]:
+    def extra_value(name: Column) -> Column:
+        return parse_field(F.try_element_at("fields", F.array_position("names", name).cast("int")), "string")
+
+    declared = [parse_field(_field(layout, field.name), field.type).alias(field.name) for field in layout.fields]
+    extra_names = F.array_except("names", F.lit(layout.columns))
+    return [*declared, F.map_from_arrays(extra_names, F.transform(extra_names, extra_value)).alias("extra_columns")]
+
+
+@built_once
+def _fields() -> Column:
+    return split_fields(F.col("record_text"))
+
+
+@built_once
+def _damage() -> Column:
+    def has_bad_number(layout: Layout) -> Column:
+        numbers = ((_field(layout, field.name), field.type) for field in layout.fields if field.type != "string")
+        return reduce(or_, (~is_null_token(text) & parse_field(text, kind).isNull() for text, kind in numbers))
+
+    return (
+        F.when(F.expr("size(fields) > size(names)"), "too_many_fields")
+        .when(F.expr("size(fields) < size(names)"), "too_few_fields")
+        .when(per_layout(has_bad_number), "bad_number")
+    )
+
+
 class Deliveries:
     """The customer, product and order files of every folder. Files of other names are ignored."""
 
-    def __init__(self, records: DataFrame, layouts: Sequence[Layout] = LAYOUTS):
-        self.records, self.layouts = records, layouts
-        self.headers = materialize(_headers(records, layouts))
+    def __init__(self, records: DataFrame):
+        self.records = records
+        self.headers = materialize(_headers(records))
 
-    def data_records(self, layouts: Sequence[Layout], headers: DataFrame | None = None) -> DataFrame:
+    def data_records(self, layouts: Sequence[Layout] = LAYOUTS, headers: DataFrame | None = None) -> DataFrame:
         """The records after each header with their ``fields`` and the header's ``names``, without blank ones."""
         wanted = F.col("file_name").isin([layout.file_name for layout in layouts])
         records = self.records.where(wanted & ~is_blank(F.col("record_text")))
         headers = self.headers if headers is None else headers
-        split = records.withColumn("fields", split_fields(F.col("record_text")))
+        split = records.withColumn("fields", _fields())
         return lookup(split, headers, FILE, spread_by="record_no", how="inner").where("record_no > header_no")
 
     def read(self, layout: Layout, headers: DataFrame | None = None) -> DataFrame:
@@ -66,14 +100,7 @@ class Deliveries:
         are kept as text in the map ``extra_columns``. Records longer than their header are rejected.
         """
         accepted = self.data_records([layout], headers).where("size(fields) <= size(names)")
-        typed = (parse_field(_field(layout, field.name), field.type).alias(field.name) for field in layout.fields)
-        extra_names = F.array_except("names", F.lit(layout.columns))
-
-        def extra_value(name: Column) -> Column:
-            return parse_field(F.try_element_at("fields", F.array_position("names", name).cast("int")), "string")
-
-        extras = F.map_from_arrays(extra_names, F.transform(extra_names, extra_value))
-        return accepted.select("record_no", "folder", *typed, extras.alias("extra_columns"))
+        return accepted.select("record_no", "folder", *_typed_columns(layout))
 
     def missing_columns(self) -> DataFrame:
         """Each needed column that a folder's file lacks, with the stage that needs it."""
@@ -82,7 +109,7 @@ class Deliveries:
             pairs = (f"'{field.name}', '{field.needed_by}'" for field in layout.fields if field.needed_by)
             return F.expr(f"map({', '.join(pairs)})")
 
-        needed = F.explode(per_layout({layout: needs(layout) for layout in self.layouts}))
+        needed = F.explode(per_layout(needs))
         return (
             self.headers.select(*FILE, "names", needed.alias("column_name", "needed_by"))
             .where("names IS NULL OR NOT array_contains(names, column_name)")
@@ -93,7 +120,7 @@ class Deliveries:
         """For each file with accepted records, their ``row_count`` and ``null_cells``: empty, null token or cut off."""
         filled = F.size(F.filter("fields", lambda field: ~is_null_token(field)))
         return (
-            self.data_records(self.layouts)
+            self.data_records()
             .where("size(fields) <= size(names)")
             .select(*FILE, (F.size("names") - filled).alias("nulls"))
             .groupBy(*FILE)
@@ -102,16 +129,5 @@ class Deliveries:
 
     def damaged_records(self) -> DataFrame:
         """The records that reading rejects, pads or loses a number from, each with the first ``reason`` that applies."""
-
-        def has_bad_number(layout: Layout) -> Column:
-            numbers = ((_field(layout, field.name), field.type) for field in layout.fields if field.type != "string")
-            bad = (~is_null_token(text) & parse_field(text, kind).isNull() for text, kind in numbers)
-            return F.array_contains(F.array(*bad), True)
-
-        reason = (
-            F.when(F.expr("size(fields) > size(names)"), "too_many_fields")
-            .when(F.expr("size(fields) < size(names)"), "too_few_fields")
-            .when(per_layout({layout: has_bad_number(layout) for layout in self.layouts}), "bad_number")
-        )
-        judged = self.data_records(self.layouts).select("record_no", *FILE, "record_text", reason.alias("reason"))
+        judged = self.data_records().select("record_no", *FILE, "record_text", _damage().alias("reason"))
         return judged.where("reason IS NOT NULL")

@@ -50,14 +50,14 @@ def start_order_stream(feed: Feed, orders: StoredTable, totals: Sequence[Running
         total.catch_up(orders)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored_id = orders.current().properties["batch_id"]
-        if batch_id == stored_id + 1:
-            orders.append(_cleaned(_marked_rows(batch)), batch_id=batch_id)
-        elif batch_id == stored_id:
+        stream_id, stored = spark.sparkContext.getLocalProperty("sql.streaming.queryId"), orders.current().properties
+        if stored.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"{orders.path} was filled from another checkpoint, whose order ids this one lacks")
+        if batch_id > stored["batch_id"]:
+            orders.append(_cleaned(_marked_rows(batch)), stream_id=stream_id, batch_id=batch_id)
+        else:
             # The job stopped after storing this batch. It must still be run through, or the state would miss it.
             batch.write.format("noop").mode("append").save()
-        else:
-            raise RuntimeError(f"{feed.checkpoint_dir} is at batch {batch_id}, but {orders.path} is at {stored_id}")
         for total in totals:
             total.catch_up(orders)
 

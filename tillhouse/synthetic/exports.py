@@ -11,7 +11,7 @@ from tillhouse.functions.draws import Draws
 from tillhouse.functions.numbers import nan_to_null, round_even
 from tillhouse.operators.ordering import number_rows
 from tillhouse.parallel import run_together
-from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, ROW_NO, Layout
+from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, ROW_NO, STATUSES, Layout
 from tillhouse.sources.csv_exports import load_csv
 from tillhouse.sources.csv_sinks import write_new_csv
 from tillhouse.sources.files import Files
@@ -38,7 +38,6 @@ CITIES = (
 BRANDS = ("Alderline", "Boxhaven", "Corvane", "Dewmark", "Elmtide", "Farrowick", "Glintwell", "Hearthen")
 SEGMENTS = ("Consumer", "Corporate", "Home Office")
 CATEGORIES = ("Electronics", "Clothing", "Books", "Home & Kitchen", "Sports", "Beauty", "Toys", "Automotive")
-STATUSES = ("Delivered", "Shipped", "Cancelled", "Returned", "Pending")
 CHANNELS = ("Website", "Mobile App", "In-Store", "Phone")
 PAYMENT_METHODS = ("Credit Card", "Debit Card", "UPI", "Net Banking", "COD")
 
