@@ -37,6 +37,7 @@ CITIES = [None, "", "\u3000", "o'vel-3rd", " O'VEL-3RD\xa0", "st. élan", "ЖО
 SEGMENTS = [None, "", "Household", "\tHousehold ", "household", "Business"]
 STATUSES = ["Delivered"] * 5 + [" delivered\u2003", "DELIVERED", "Returned", "returned ", "on-hold", "\t", "", None]
 EMAILS = [None, "", "no at sign", "a@b.co.in", " pad@x.org", "end@x.org\n", "é_1@x.ORG", "É_1@X.org", "a@b.c"]
+ODD_AMOUNTS = [None, nan, 0.0, -0.0, 0.005, -1.005, 50.0, 12345678.9]
 ODD_NUMBERS = ["", "NA", "#N/A", "3.0", "1e1", " 7 ", "+2", ".5", "5.", "12,50", "two", "0x10", "1d", "Infinity", "2.5"]
 
 
@@ -90,7 +91,7 @@ class _Maker:
             self.date_text(),
             self.sometimes([None, 0, -1, 100], self.random.randint(1, 9)),
             self.sometimes([None, nan, -0.2, -0.0, 1.0, 1.75, 0.99995], self.random.randrange(45) / 100),
-            self.sometimes([None, nan, 0.0, -0.0, 0.005, -1.005, 50.0, 12345678.9], round(self.random.lognormvariate(5, 1), 2)),
+            self.sometimes(ODD_AMOUNTS, round(self.random.lognormvariate(5, 1), 2)),
             self.sometimes(ODD_TEXT, "Pune"),
             self.pick(STATUSES),
             self.pick([None, "", "App", "app", "Counter"]),
@@ -132,8 +133,9 @@ class _Maker:
             "no_orders_yet": {},
         }
         records = [("only_notes", "notes.txt", "a,b"), ("no_products", "products.csv", "")]
+        files = (CUSTOMERS, self.customer, 15), (PRODUCTS, self.product, 15), (ORDERS, self.order, 40)
         for folder, headers in changes.items():
-            for layout, make, size in ((CUSTOMERS, self.customer, 15), (PRODUCTS, self.product, 15), (ORDERS, self.order, 40)):
+            for layout, make, size in files:
                 header = headers.get(layout.name, self.random.sample(layout.columns, len(layout.columns)))
                 size = {"big": 5 * size, "no_orders_yet": 0 if layout is ORDERS else size}.get(folder, size)
                 if header:

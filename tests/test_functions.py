@@ -46,7 +46,8 @@ def test_title_case(apply):
 
 
 def test_email_rule(apply):
-    values = ["a@b.co", "A+1@X.COM", "é_@ü-1.org", "a@b.co\n", "a@b.co\n\n", "a@b.co\r", "a@b.co.in", " a@b.co", "a@b.c"]
+    values = ["a@b.co", "A+1@X.COM", "é_@ü-1.org", "a@b.co\n"]
+    values += ["a@b.co\n\n", "a@b.co\r", "a@b.co.in", " a@b.co", "a@b.c"]
     values += [f"{start}@{end}.org" for start, end in zip(random_texts("a1_.+-é @"), random_texts("b-_.٣")[::-1])]
     rule = re.compile(r"[\w.+-]+@[\w-]+\.[A-Za-z]{2,}\n?")
     kept = apply(lambda value: text.null_unless_matches(value, text.EMAIL_PATTERN), values)
@@ -60,9 +61,14 @@ def test_only_real_iso_dates_parse(apply):
     assert apply(dates.parse_timestamp, good + bad) == [*map(datetime.fromisoformat, good), *[None] * len(bad)]
 
 
+def test_other_date_formats_parse_when_named(apply):
+    parsed = apply(lambda value: dates.parse_timestamp(value, "dd/MM/yyyy"), ["17/03/2023", "tbd", "31/12/9999", None])
+    assert parsed == [datetime(2023, 3, 17), None, None, None]
+
+
 def test_tenure_rounds_down(apply):
-    signups = [datetime(2024, 1, 1), datetime(2024, 1, 1, 12), datetime(2024, 1, 2), datetime(2024, 1, 2, 0, 0, 1), None]
-    tenures = apply(lambda value: dates.tenure_days(value, date(2024, 1, 2)), signups, "timestamp_ntz")
+    signups = [datetime(2024, 1, 1), datetime(2024, 1, 1, 12), datetime(2024, 1, 2), datetime(2024, 1, 2, 0, 0, 1)]
+    tenures = apply(lambda value: dates.tenure_days(value, date(2024, 1, 2)), [*signups, None], "timestamp_ntz")
     assert tenures == [1, 0, 0, -1, None]
 
 
@@ -74,7 +80,8 @@ def test_calendar_ignores_the_session_time_zone(spark):
 
 
 def test_age_groups_include_their_upper_edge(apply):
-    groups = {None: None, 0: None, 9: "18-25", 25: "18-25", 25.5: "26-35", 45: "36-45", 60: "46-60", 120: "60+", 121: None}
+    groups = {9: "18-25", 25: "18-25", 25.5: "26-35", 45: "36-45", 60: "46-60", 120: "60+"}
+    groups |= dict.fromkeys([None, 0, 121])
     assert apply(bands.age_group, groups, "double") == list(groups.values())
 
 

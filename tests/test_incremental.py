@@ -43,7 +43,8 @@ def rows_of_last_batch(table):
 
 def test_merged_batches_give_the_facts_of_a_rebuild(spark, odd_tables, star, warehouse, stopped_before_commit):
     warehouse.replace({DIM_CUSTOMERS: star.dim_customers, DIM_PRODUCTS: star.dim_products})
-    first, second, third = (read_table(spark, odd_tables, "raw_orders").where(f"pmod(row_no, 3) = {n}") for n in range(3))
+    orders = read_table(spark, odd_tables, "raw_orders")
+    first, second, third = (orders.where(f"pmod(row_no, 3) = {n}") for n in range(3))
     facts.merge_new_orders(warehouse, first)
     stopped_before_commit(lambda: facts.merge_new_orders(warehouse, third))
     for batch in (second, third, second):
@@ -81,8 +82,9 @@ def test_order_updates_in_reverse_and_repeated(spark, odd_tables, star, warehous
 
     assert rows_of_last_batch(orders) == 0
     assert_matches_sql(upserts.read_with_change_kind(orders), odd_tables, sql_spec("upserted_orders"))
-    months = f"SELECT year_month, orders_after, revenue_after FROM ({sql_spec('restated_months')}) WHERE orders_after > 0"
-    assert_rows(monthly.read().drop("units").where("orders > 0"), run_sql(odd_tables, months).fetchall())
+    months = f"SELECT year_month, orders_after, revenue_after FROM ({sql_spec('restated_months')})"
+    expected = run_sql(odd_tables, f"{months} WHERE orders_after > 0").fetchall()
+    assert_rows(monthly.read().drop("units").where("orders > 0"), expected)
 
     followed = tuples(monthly.read())
     orders.compact()

@@ -40,8 +40,9 @@ def test_held_out_ages_influence_no_estimate(odd):
     assert len(rows) == odd.customers.where("customer_id IS NOT NULL").count()
     assert all(0 < row.predicted_age <= 120 and row.age == (row.known_age or row.predicted_age) for row in rows)
     held_out = F.col("customer_id").isin([row.customer_id for row in rows if row.held_out])
-    altered = ages.impute_ages(odd.customers.withColumn("age", F.when(held_out, 99.0).otherwise(F.col("age"))), odd.orders)
-    assert_rows(altered.rows.select("customer_id", "predicted_age"), [(row.customer_id, row.predicted_age) for row in rows])
+    altered = odd.customers.withColumn("age", F.when(held_out, 99.0).otherwise(F.col("age")))
+    estimates = ages.impute_ages(altered, odd.orders).rows.select("customer_id", "predicted_age")
+    assert_rows(estimates, [(row.customer_id, row.predicted_age) for row in rows])
 
 
 def test_clusters_are_tight_and_settled(spark):
@@ -60,7 +61,8 @@ def test_clustered_customers_have_their_own_figures(spark, odd_tables):
         FROM ({sql_spec("clean_orders")})
         WHERE status = 'Delivered' AND order_date IS NOT NULL AND customer_id IS NOT NULL
         GROUP BY customer_id"""
-    assert_rows(queries.customer_clusters(spark, odd_tables).drop("cluster_id"), run_sql(odd_tables, expected).fetchall())
+    figures = queries.customer_clusters(spark, odd_tables).drop("cluster_id")
+    assert_rows(figures, run_sql(odd_tables, expected).fetchall())
 
 
 def test_return_risk_ranks_and_is_calibrated(sample):
@@ -76,7 +78,8 @@ def test_later_outcomes_influence_no_risk(odd):
     scores = tuples(returns.return_risk(odd.orders, odd.products, JULY).rows)
     later = "order_date >= '2023-07-01' AND status IN ('Delivered', 'Returned') AND order_id IS NOT NULL"
     assert len(scores) == odd.orders.where(later).count() and all(0 <= risk <= 1 for *_, risk in scores)
-    swapped = odd.orders.withColumn("status", F.expr(f"IF({later}, IF(status = 'Returned', 'Delivered', 'Returned'), status)"))
+    opposite = "IF(status = 'Returned', 'Delivered', 'Returned')"
+    swapped = odd.orders.withColumn("status", F.expr(f"IF({later}, {opposite}, status)"))
     expected = [(order_id, not was_returned, risk) for order_id, was_returned, risk in scores]
     assert_rows(returns.return_risk(swapped, odd.products, JULY).rows, expected)
 
@@ -87,7 +90,8 @@ def test_the_forecast_beats_the_mean(spark):
     mean = f"SELECT sum(net_revenue) / count(DISTINCT order_date::DATE) FROM ({sql_spec('delivered_facts')})"
     ((baseline,),) = run_sql(tables, f"{mean} WHERE order_date < '{OCTOBER}'").fetchall()
     assert len(days) == 28
-    assert (days.actual_revenue - days.forecast_revenue).abs().mean() < 0.6 * (days.actual_revenue - baseline).abs().mean()
+    error, baseline_error = ((days.actual_revenue - guess).abs().mean() for guess in (days.forecast_revenue, baseline))
+    assert error < 0.6 * baseline_error
 
 
 def test_later_facts_influence_no_forecast(odd, odd_tables):
@@ -146,7 +150,8 @@ def test_suggestions_are_the_best_of_the_whole_catalogue(spark, odd_tables, as_i
     def score(owned, product):
         brand = purchases.brand[product]
         loyalty = sum(purchases.brand[other] == brand for other in owned) ** recommendations.LOYALTY_EXPONENT
-        return (loyalty / traffic[brand] + recommendations.PRIOR_PURCHASES / traffic.total()) * purchases.buyers[product]
+        affinity = loyalty / traffic[brand] + recommendations.PRIOR_PURCHASES / traffic.total()
+        return affinity * purchases.buyers[product]
 
     monkeypatch.setattr(recommendations, "STRIDE", 4)
     assert_rows(queries.product_recommendations(spark, odd_tables), purchases.best(score))

@@ -13,8 +13,9 @@ from tillhouse.operators import ordering
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import dedup_keep_first
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.outliers import trim_until_stable
+from tillhouse.operators.outliers import flag_iqr_outliers, trim_until_stable
 from tillhouse.operators.quantiles import exact_quantiles, grouped_quantiles
+from tillhouse.operators.repair import drop_non_positive, impute_median
 from tillhouse.operators.versions import versions
 
 RNG = np.random.default_rng(3)
@@ -31,8 +32,16 @@ DISTRIBUTIONS = {
 
 
 def test_the_first_row_of_each_key_stays_whole(spark):
-    rows = frame(spark, [("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z"), ("", 5, "e")], "k string, n int, v string")
-    assert_rows(dedup_keep_first(rows.repartition(3), ["k"], ["n"]), [("a", 1, None), (None, 3, "z"), ("", 5, "e")])
+    first = [("a", 1, None), (None, 3, "z"), ("", 5, "e")]
+    rows = frame(spark, [("a", 2, "x"), (None, 4, "y"), *first], "k string, n int, v string")
+    assert_rows(dedup_keep_first(rows.repartition(3), ["k"], ["n"]), first)
+
+
+def test_repairs_treat_nan_as_missing(spark):
+    rows = frame(spark, enumerate([-1, 0, 2, 3, 4, 50, None, np.nan]), "id int, v double")
+    assert_rows(impute_median(rows, "v").where("id > 4"), [(5, 50), (6, 2.5), (7, 2.5)])
+    assert_rows(drop_non_positive(rows, "v").select("id"), zip(range(2, 8)))
+    assert_rows(flag_iqr_outliers(rows, "v").select("id", "is_outlier"), [(n, int(n == 5)) for n in range(8)])
 
 
 @pytest.mark.parametrize("name", DISTRIBUTIONS)
@@ -63,7 +72,8 @@ def test_repeated_trimming(spark, as_if_large, name):
         kept = values[(values >= lower) & (values <= upper)]
         expected.append((len(values), q1, q3, lower, upper, len(values) - len(kept)))
         values = kept
-    assert_rows(trim_until_stable(frame(spark, zip(DISTRIBUTIONS[name]), "v double"), F.col("v")), expected, ordered=True)
+    rows = frame(spark, zip(DISTRIBUTIONS[name]), "v double")
+    assert_rows(trim_until_stable(rows, F.col("v")), expected, ordered=True)
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -137,6 +147,8 @@ def test_versions_of_a_key_that_spans_many_chunks(spark, as_if_large, chunks):
     for key, log in logs.items():
         starts = [next(run) for _, run in groupby(enumerate(log), key=lambda entry: entry[1])]
         ends = [moment for moment, _ in starts[1:]] + [None]
-        expected += [(key, n + 1, state, start or None, end) for n, ((start, state), end) in enumerate(zip(starts, ends))]
+        for number, ((start, state), end) in enumerate(zip(starts, ends), start=1):
+            expected.append((key, number, state, start or None, end))
+    rows = frame(spark, states, "k string, moment int, state string")
     with settings(spark, {"spark.sql.shuffle.partitions": str(chunks)}):
-        assert_rows(versions(frame(spark, states, "k string, moment int, state string"), "k", "moment", ["state"]), expected)
+        assert_rows(versions(rows, "k", "moment", ["state"]), expected)

@@ -151,14 +151,17 @@ def test_report_files(stored, shop):
 def test_pre_aggregations_drop_null_groups_and_sum_nothing_to_zero(stored):
     tables = aggregates.build_aggregations(stored["fact_orders"], stored["dim_customers"], stored["dim_products"])
     assert ("2024-01", 1, 0) in tuples(tables["monthly_revenue"])
-    assert_rows(tables["category_revenue"].select("category"), zip(["Books", "Electronics", "Home & Kitchen", "Sports", "Toys"]))
-    assert [row[:2] for row in tuples(tables["top_customers"])] == [("c3", 20000), ("c1", 1099.99), ("c2", 200), ("c4", 0), ("c5", 0)]
+    categories = sorted(row[0] for row in tuples(tables["category_revenue"]))
+    assert categories == ["Books", "Electronics", "Home & Kitchen", "Sports", "Toys"]
+    spenders = [row[:2] for row in tuples(tables["top_customers"])]
+    assert spenders == [("c3", 20000), ("c1", 1099.99), ("c2", 200), ("c4", 0), ("c5", 0)]
     assert [row[0] for row in tuples(tables["top_products"])] == ["p4", "p3", "p2", "p1", "p6"]
     assert_rows(
         tables["quarterly_growth"],
         [(2022, 1, 499.99, None), (2022, 2, 900, 400.01), (2023, 1, 20010, 19110), (2024, 1, 0, -20010)],
     )
-    assert_rows(tables["segment_revenue"], [("Consumer", 1099.99), ("Corporate", 200), ("Home Office", 0), ("consumer", 20000)])
+    segments = [("Consumer", 1099.99), ("Corporate", 200), ("Home Office", 0), ("consumer", 20000)]
+    assert_rows(tables["segment_revenue"], segments)
 
 
 def test_a_later_session_can_query_the_warehouse(spark, stored, shop):
@@ -170,7 +173,12 @@ def test_a_later_session_can_query_the_warehouse(spark, stored, shop):
 
 @pytest.mark.parametrize(
     "text",
-    ["SELEC 1", "SELECT email FROM dim_customers", "DROP VIEW fact_orders", "INSERT OVERWRITE dim_products TABLE dim_products"],
+    [
+        "SELEC 1",
+        "SELECT email FROM dim_customers",
+        "DROP VIEW fact_orders",
+        "INSERT OVERWRITE dim_products TABLE dim_products",
+    ],
 )
 def test_only_valid_queries_run(spark, stored, shop, text):
     warehouse = Outputs(spark, f"{shop}/out").warehouse
@@ -195,14 +203,17 @@ def test_a_failing_report_is_recorded_and_stops_no_other(spark, tmp_path, caplog
     with caplog.at_level(logging.INFO, "tillhouse"), pytest.raises(ReportsFailedError, match="08_channel_performance"):
         run(spark, tmp_path)
     assert report_lines(tmp_path) == {name: lines for name, lines in REPORT_LINES.items() if "channel" not in name}
-    assert "channel" in json.loads((tmp_path / "out/reports/outcomes.json").read_text())["08_channel_performance"]["error"]
+    outcomes = json.loads((tmp_path / "out/reports/outcomes.json").read_text())
+    assert "channel" in outcomes["08_channel_performance"]["error"]
     assert "sold.via" in Outputs(spark, f"{tmp_path}/out").warehouse.read("fact_orders").columns
-    for line in ("Raw orders: 10 rows, 11 columns", "median_age = 25.5", "discounts_clipped = 2", "fact_orders now holds 9"):
-        assert line in caplog.text
+    assert "Raw orders: 10 rows, 11 columns" in caplog.text
+    assert "median_age = 25.5" in caplog.text and "discounts_clipped = 2" in caplog.text
+    assert "fact_orders now holds 9" in caplog.text
 
 
 @pytest.mark.parametrize(
-    "owner, step", [(stages, "write_csv"), (StoredTable, "stage"), (StoredTable, "publish"), (stages, "write_report_csv")]
+    "owner, step",
+    [(stages, "write_csv"), (StoredTable, "stage"), (StoredTable, "publish"), (stages, "write_report_csv")],
 )
 def test_a_stopped_refresh_is_simply_started_again(spark, stored, tmp_path, monkeypatch, owner, step):
     write_exports(tmp_path)

@@ -47,9 +47,10 @@ def test_a_table_can_be_replaced_from_itself_in_bounded_space(table):
 def test_changes_and_compaction(spark, table):
     table.upsert(frame(spark, [("a", 2024, 6), (None, 2024, 7)], DDL))
     table.append(frame(spark, [("c", 2024, 8), ("d", 2024, 9)], DDL), note="second")
-    table.upsert(frame(spark, [("c", 2024, 10, "x"), ("c", 2024, 11, "y"), ("a", None, 12, "z")], f"{DDL}, more string"))
+    wider = [("c", 2024, 10, "x"), ("c", 2024, 11, "y"), ("a", None, 12, "z")]
+    table.upsert(frame(spark, wider, f"{DDL}, more string"))
     untouched = [("b", None, 3, None), ("", 2023, 5, None), (None, 2024, 7, None)]
-    entered = [("d", 2024, 9, None), ("c", 2024, 10, "x"), ("c", 2024, 11, "y"), ("a", None, 12, "z")]
+    entered = [("d", 2024, 9, None), *wider]
     assert_rows(table.read(), untouched + entered)
 
     gone, new = table.changes_since(1, table.current())

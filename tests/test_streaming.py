@@ -1,5 +1,6 @@
 """Streams on a few hand-made orders, restarted for every delivery and stopped at awkward moments."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from math import nan
 
@@ -32,7 +33,7 @@ def feed(tmp_path):
 
 @pytest.fixture
 def land(feed):
-    def write(table, *rows):
+    def write(*rows, table="raw_orders"):
         pq.write_table(arrow_table(rows, SCHEMAS[table]), f"{feed.landing_dir}/{rows[0][0]}.parquet")
 
     return write
@@ -60,13 +61,13 @@ def test_orders_and_totals_are_stored_exactly_once(warehouse, feed, land, monkey
     def start():
         return orders.start_order_stream(feed, clean, [daily])
 
-    land("raw_orders", order(2, "a", 99), order(1, "a", 10, " DELIVERED"), order(3, "b", 20, "Pending"), order(4, None, 1))
+    land(order(2, "a", 99), order(1, "a", 10, " DELIVERED"), order(3, "b", 20, "Pending"), order(4, None, 1))
     start().awaitTermination()
     assert_rows(daily.read(), [(date(2023, 5, 1), "App", 1, 4, 11)])
 
-    land("raw_orders", order(5, "b", 99), order(6, None, 99), order(7, "c", 0.005), order(8, "d", nan, day="tbd"))
+    land(order(5, "b", 99), order(6, None, 99), order(7, "c", 0.005), order(8, "d", nan, day="tbd"))
     run_until_stopped(monkeypatch, start, warehouse.table(stop_at), after_commit)
-    land("raw_orders", order(9, "c", 99), order(10, "e", 5, day="2020-01-01T10:00:00"))
+    land(order(9, "c", 99), order(10, "e", 5, day="2020-01-01T10:00:00"))
     for _ in range(2):
         start().awaitTermination()
 
@@ -78,13 +79,14 @@ def test_orders_and_totals_are_stored_exactly_once(warehouse, feed, land, monkey
 
 def test_a_running_stream_enriches_each_batch(spark, warehouse, feed, land):
     customers = frame(spark, [("c1", "Household")], "customer_id string, segment string")
-    products = frame(spark, [("p1", "Toys", "Budget"), ("p1", None, "Budget")], "product_id string, category string, price_tier string")
+    listings = [("p1", "Toys", "Budget"), ("p1", None, "Budget")]
+    products = frame(spark, listings, "product_id string, category string, price_tier string")
     totals = orders.category_segment_revenue(warehouse.table("totals"), customers, products)
-    running = orders.start_order_stream(Feed(feed.landing_dir, feed.checkpoint_dir, "1 second"), warehouse.table("orders"), [totals])
+    running = orders.start_order_stream(replace(feed, interval="1 second"), warehouse.table("orders"), [totals])
     try:
         assert totals.read().count() == 0
         for number in (1, 2):
-            land("raw_orders", order(number, f"o{number}", 10))
+            land(order(number, f"o{number}", 10))
             running.processAllAvailable()
             figures = ("Household", number, 2 * number, 10 * number)
             assert_rows(totals.read(), [("Toys", *figures), (None, *figures)])
@@ -93,25 +95,27 @@ def test_a_running_stream_enriches_each_batch(spark, warehouse, feed, land):
 
 
 def test_a_new_checkpoint_cannot_continue_an_old_table(warehouse, feed, land, tmp_path):
-    land("raw_orders", order(1, "a", 10))
+    land(order(1, "a", 10))
     orders.start_order_stream(feed, warehouse.table("orders")).awaitTermination()
-    land("raw_orders", order(2, "b", 10))
+    land(order(2, "b", 10))
+    forgetful = replace(feed, checkpoint_dir=f"{tmp_path}/other")
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        orders.start_order_stream(Feed(feed.landing_dir, f"{tmp_path}/other"), warehouse.table("orders")).awaitTermination()
+        orders.start_order_stream(forgetful, warehouse.table("orders")).awaitTermination()
 
 
 def test_orders_move_between_statuses(spark, warehouse, feed, land, monkeypatch):
     current, breakdown = warehouse.table("statuses"), statuses.status_breakdown(warehouse.table("breakdown"))
     at_first = [("a", "Pending", 1, 10), ("b", "Shipped", 1, 20), ("c", "Shipped", 1, None), (None, "Lost", 1, 5)]
-    statuses.store_order_statuses(frame(spark, at_first, "order_id string, status string, quantity bigint, revenue double"), current)
+    ddl = "order_id string, status string, quantity bigint, revenue double"
+    statuses.store_order_statuses(frame(spark, at_first, ddl), current)
 
     def start():
         return statuses.start_status_stream(feed, current, breakdown)
 
     newest = order(2, "a", 11, "returned", at=datetime(2023, 6, 2))
-    land("order_updates", newest, order(3, "b", 21, None), order(4, None, 99), order(6, "new", 7, " "))
+    land(newest, order(3, "b", 21, None), order(4, None, 99), order(6, "new", 7, " "), table="order_updates")
     run_until_stopped(monkeypatch, start, current, after_commit=True)
-    land("order_updates", order(9, "a", 99, at=datetime(2023, 6, 1)), newest, order(5, "new", 99))
+    land(order(9, "a", 99, at=datetime(2023, 6, 1)), newest, order(5, "new", 99), table="order_updates")
     for _ in range(2):
         start().awaitTermination()
     assert_rows(breakdown.read().drop("units"), [("Returned", 1, 11), (None, 1, 21), ("Shipped", 1, None), ("", 1, 7)])
@@ -125,9 +129,9 @@ def test_faults_are_counted_by_day_of_arrival(warehouse, feed, land, monkeypatch
 
     start().awaitTermination()
     assert_rows(counts.read(), [])
-    land("raw_orders", order(1, "a", 1, at=datetime(2023, 5, 8, 23)), order(2, "a", nan, at=datetime(2023, 5, 9), discount=nan))
+    land(order(1, "a", 1, at=datetime(2023, 5, 8, 23)), order(2, "a", nan, at=datetime(2023, 5, 9), discount=nan))
     run_until_stopped(monkeypatch, start, counts, after_commit=True)
-    land("raw_orders", order(3, None, None, day="2023-02-29", at=datetime(2023, 5, 8), discount=1.5))
+    land(order(3, None, None, day="2023-02-29", at=datetime(2023, 5, 8), discount=1.5))
     for _ in range(2):
         start().awaitTermination()
     assert_rows(counts.read(), [(date(2023, 5, 8), 2, 1, 1, 1, 1, 0), (date(2023, 5, 9), 1, 0, 0, 0, 1, 1)])

@@ -31,7 +31,7 @@ def assert_uniform(values, domain):
 def test_customers(spark):
     rows = exports.generate_customers(spark, SIZE).collect()
     customers = set(rows)
-    assert {(row.customer_id, row.name) for row in customers} == {(f"C{n:04}", f"Customer_{n}") for n in range(1, SIZE + 1)}
+    assert {row[:2] for row in customers} == {(f"C{n:04}", f"Customer_{n}") for n in range(1, SIZE + 1)}
     assert len(customers) == SIZE
     assert_about(len(rows) - SIZE, 0.02 * SIZE)
     assert all(row.email in ("not-an-email", f"user{int(row.customer_id[1:])}@example.com") for row in customers)
@@ -91,13 +91,11 @@ def test_the_seed_alone_decides_the_rows(spark, odd_tables, as_if_large, monkeyp
 
 def test_injected_values(spark):
     tables = sample_tables("sf0.01")
-    raw = {row.row_no: row.discount for row in read_table(spark, tables, "raw_orders").select("row_no", "discount").collect()}
+    raw = dict(tuples(read_table(spark, tables, "raw_orders").selectExpr("row_no", "nanvl(discount, NULL)")))
     rows = queries.inject_values(spark, tables).collect()
     assert sorted(row.row_no for row in rows) == sorted(raw)
     assert_about(sum(row.injected for row in rows), 0.004 * len(raw))
-    for row in rows:
-        original = raw[row.row_no] if raw[row.row_no] == raw[row.row_no] else None
-        assert row.discount == (2 if row.injected else original)
+    assert all(row.discount == (2 if row.injected else raw[row.row_no]) for row in rows)
 
 
 def test_null_can_be_injected_into_the_same_rows_of_any_partitioning(spark):

@@ -1,25 +1,29 @@
 """The command line, for a person or an outside scheduler. The exit status is 0 only if everything succeeded."""
 
-import argparse
 import csv
 import logging
 import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.incremental import facts, upserts
 from tillhouse.jobs import refresh, stages, summaries
 from tillhouse.jobs.stages import Outputs
 from tillhouse.quality.audits import export_nulls, export_shapes
+from tillhouse.schemas import Exports
 from tillhouse.session import build_session
-from tillhouse.sources.warehouse import KEYS
+from tillhouse.sources.tables import read_as, read_exports
+from tillhouse.sources.warehouse import DIM_CUSTOMERS, KEYS, Warehouse
+from tillhouse.streaming import orders
+from tillhouse.streaming.feed import Feed
 from tillhouse.synthetic.exports import SEED, write_missing_exports
 
 log = logging.getLogger(__name__)
 
-Command = Callable[[SparkSession, argparse.Namespace], None]
-
 
 def _print(rows: DataFrame) -> None:
     """Print a result as CSV, fetching one partition at a time."""
@@ -28,69 +32,117 @@ def _print(rows: DataFrame) -> None:
     writer.writerows(rows.toLocalIterator())
 
 
-def _deduplicated(spark: SparkSession, options: argparse.Namespace) -> stages.Deduplicated:
-    return stages.deduplicate_once(stages.ingest_all(spark, options.input), options.run_date)
+def _raw(spark: SparkSession, options: Namespace) -> Exports:
+    return stages.ingest_all(spark, options.input) if options.input else read_exports(spark, options.tables)
 
 
-def generate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """write synthetic CSV exports where the input folder has none"""
-    write_missing_exports(spark, options.input, options.customers, options.products, options.orders, options.seed)
+def _deduplicated(spark: SparkSession, options: Namespace) -> stages.Deduplicated:
+    return stages.deduplicate_once(_raw(spark, options), options.run_date)
+
+
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Outputs(spark, options.output).warehouse
+
+
+def refresh_all(spark: SparkSession, options: Namespace) -> None:
+    """run all stages: audit CSVs, warehouse and reports"""
+    refresh.refresh(_raw(spark, options), Outputs(spark, options.output), options.run_date)
 
 
-def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """validate the CSV exports and print their shapes and missing values"""
-    raw = stages.ingest_all(spark, options.input)
+def ingest(spark: SparkSession, options: Namespace) -> None:
+    """validate the exports and print their shapes and missing values"""
+    raw = _raw(spark, options)
     _print(export_shapes(raw))
     _print(export_nulls(raw))
 
 
-def clean(spark: SparkSession, options: argparse.Namespace) -> None:
+def clean(spark: SparkSession, options: Namespace) -> None:
     """write the cleaned exports as audit CSVs"""
     stages.write_audit_copies(_deduplicated(spark, options), Outputs(spark, options.output).audit_dir)
 
 
-def transform(spark: SparkSession, options: argparse.Namespace) -> None:
+def transform(spark: SparkSession, options: Namespace) -> None:
     """build the star schema and the pre-aggregations and print their control totals"""
     _print(summaries.transform_summary(stages.transform_all(_deduplicated(spark, options).star)))
 
 
-def load(spark: SparkSession, options: argparse.Namespace) -> None:
+def load(spark: SparkSession, options: Namespace) -> None:
     """replace the warehouse's star tables"""
-    stages.load_warehouse(_deduplicated(spark, options).star, Outputs(spark, options.output).warehouse)
+    stages.load_warehouse(_deduplicated(spark, options).star, _warehouse(spark, options))
 
 
-def report(spark: SparkSession, options: argparse.Namespace) -> None:
+def report(spark: SparkSession, options: Namespace) -> None:
     """export the ten reports from the stored warehouse"""
     outputs = Outputs(spark, options.output)
     stages.require_success(stages.run_reports(outputs.warehouse, outputs.reports_dir))
 
 
-def refresh_all(spark: SparkSession, options: argparse.Namespace) -> None:
-    """run all stages: audit CSVs, warehouse and reports"""
-    refresh.full_refresh(spark, options.input, options.output, options.run_date)
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """answer a query on the stored warehouse and print it as CSV"""
+    _print(_warehouse(spark, options).run_sql(options.text))
 
 
-def sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """answer a query on the stored warehouse and print it as CSV"""
-    _print(Outputs(spark, options.output).warehouse.run_sql(options.text))
+def merge_orders(spark: SparkSession, options: Namespace) -> None:
+    """merge a batch of newly received orders into the stored facts"""
+    facts.merge_new_orders(_warehouse(spark, options), read_as(spark, options.batch, "raw_orders"))
+
+
+def update_customers(spark: SparkSession, options: Namespace) -> None:
+    """apply a batch of customer changes to the dimension and to the segments in the facts"""
+    warehouse = _warehouse(spark, options)
+    upserts.upsert_customers(warehouse.table(DIM_CUSTOMERS), read_as(spark, options.batch, "customer_updates"))
+    log.info("%d orders changed segment", facts.restate_fact_segments(warehouse).count())
+
 
+def stream_orders(spark: SparkSession, options: Namespace) -> None:
+    """clean arriving orders into the table streamed_orders and keep daily_revenue current"""
+    warehouse = _warehouse(spark, options)
+    feed = Feed(options.landing, f"{options.output}/checkpoints/streamed_orders", options.interval)
+    totals = [orders.daily_revenue(warehouse.table("daily_revenue"))]
+    orders.start_order_stream(feed, warehouse.table("streamed_orders"), totals).awaitTermination()
 
-def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+
+def compact(spark: SparkSession, options: Namespace) -> None:
     """fold the batches of incremental jobs into their stored tables"""
-    for name in options.tables:
-        Outputs(spark, options.output).warehouse.table(name).compact()
+    for name in options.names:
+        _warehouse(spark, options).table(name).compact()
+
+
+def generate(spark: SparkSession, options: Namespace) -> None:
+    """write synthetic CSV exports where the input folder has none"""
+    write_missing_exports(spark, options.input, options.customers, options.products, options.orders, options.seed)
+
+
+def query(spark: SparkSession, options: Namespace) -> None:
+    """run a ready-made query on the loader's tables"""
+    rows = options.query(spark, options.tables)
+    if options.save:
+        rows.write.parquet(options.save)
+    else:
+        _print(rows)
 
 
-def _parser() -> argparse.ArgumentParser:
-    source, target, dated = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    source.add_argument("--input", required=True, help="folder with customers.csv, products.csv and orders.csv")
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    package, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"tillhouse.{package}.queries"), function)
+    except (ImportError, AttributeError):
+        raise ArgumentTypeError(f"there is no query {name}") from None
+
+
+def _parser() -> ArgumentParser:
+    source, target, dated, batch = (ArgumentParser(add_help=False) for _ in range(4))
+    either = source.add_mutually_exclusive_group(required=True)
+    either.add_argument("--input", help="folder with customers.csv, products.csv and orders.csv")
+    either.add_argument("--tables", help="folder with the loader's Parquet tables")
     target.add_argument("--output", required=True, help="folder for audit/, warehouse/ and reports/")
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="day that tenure counts up to")
+    batch.add_argument("batch", help="Parquet file or folder")
 
-    parser = argparse.ArgumentParser(prog="tillhouse", description="A retail order warehouse on Spark.")
-    commands = parser.add_subparsers(required=True)
+    parser = ArgumentParser(prog="tillhouse", description="A retail order warehouse on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[SparkSession, Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
@@ -102,10 +154,23 @@ def _parser() -> argparse.ArgumentParser:
     add("load", load, source, target, dated)
     add("report", report, target)
     add("sql", sql, target).add_argument("text", help="a query on dim_customers, dim_products and fact_orders")
-    add("compact", compact, target).add_argument("tables", nargs="*", default=list(KEYS))
-    sizes = add("generate", generate, source)
+    add("merge-orders", merge_orders, target, batch)
+    add("update-customers", update_customers, target, batch)
+    add("compact", compact, target).add_argument("names", nargs="*", default=list(KEYS), help="tables to compact")
+
+    streaming = add("stream-orders", stream_orders, target)
+    streaming.add_argument("--landing", required=True, help="folder in which Parquet files of raw orders land")
+    streaming.add_argument("--interval", help="keep running and look this often, such as '1 minute'")
+
+    generating = add("generate", generate)
+    generating.add_argument("--input", required=True, help="folder to fill")
     for name, default in (("customers", 500), ("products", 100), ("orders", 5000), ("seed", SEED)):
-        sizes.add_argument(f"--{name}", type=int, default=default)
+        generating.add_argument(f"--{name}", type=int, default=default)
+
+    querying = add("query", query)
+    querying.add_argument("query", type=_named_query, help="package and function, such as plans.total_kpis")
+    querying.add_argument("--tables", required=True, help="folder with the loader's Parquet tables")
+    querying.add_argument("--save", help="write the result as Parquet to this new folder instead of printing it")
     return parser
 
 

@@ -18,8 +18,15 @@ FIRST_YEAR, LAST_YEAR = 1678, 2261
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def parse_timestamp(text: Column) -> Column:
-    """A zoneless timestamp, or null for other formats, impossible days and implausible years."""
+def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
+    """A zoneless timestamp, or null for other formats, impossible days and implausible years.
+
+    The format is ISO unless a Spark datetime pattern such as ``dd/MM/yyyy`` is given. It is never guessed.
+    """
+    if pattern:
+        moment = F.to_timestamp_ntz(text, F.lit(pattern))
+        readable = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
+        return F.when(readable, F.when(year_of(moment).between(FIRST_YEAR, LAST_YEAR), moment))
     plausible = (text >= str(FIRST_YEAR)) & (text < str(LAST_YEAR + 1)) & text.rlike(ISO_PATTERN)
     return F.when(plausible, text.try_cast("timestamp_ntz"))
 

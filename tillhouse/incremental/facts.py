@@ -9,13 +9,14 @@ from tillhouse.plans import cleaning
 from tillhouse.plans.star import build_fact_orders
 from tillhouse.schemas import RECEIVED_AT, ROW_NO
 from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.stored_table import Commit, StoredTable
 from tillhouse.sources.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, Warehouse
 
 
-def _not_yet_stored(orders: DataFrame, facts: DataFrame) -> DataFrame:
+def _not_yet_stored(orders: DataFrame, table: StoredTable, commit: Commit) -> DataFrame:
     """The orders that are new, or earlier in the export than the stored copy. Facts of a full refresh always stay."""
-    stored = facts.select(F.col("order_id").alias("_id"), F.expr(ROW_NO if ROW_NO in facts.columns else "NULL").alias("_no"))
-    known = stored.join(orders, F.expr("_id <=> order_id"), "left_semi")
+    stored = table.read_keys(orders, commit)
+    known = stored.selectExpr("order_id AS _id", f"{ROW_NO if ROW_NO in stored.columns else 'NULL'} AS _no")
     return orders.join(known, F.expr(f"order_id <=> _id AND (_no IS NULL OR _no <= {ROW_NO})"), "left_anti")
 
 
@@ -28,8 +29,8 @@ def merge_new_orders(warehouse: Warehouse, raw_orders: DataFrame) -> None:
     table = warehouse.table(FACT_ORDERS)
 
     def as_facts(orders: DataFrame) -> DataFrame:
-        clean = cleaning.tidy_orders(orders)
-        return build_fact_orders(clean, warehouse.read(DIM_CUSTOMERS), warehouse.read(DIM_PRODUCTS), keys_like=raw_orders)
+        customers, products = warehouse.read(DIM_CUSTOMERS), warehouse.read(DIM_PRODUCTS)
+        return build_fact_orders(cleaning.tidy_orders(orders), customers, products, keys_like=raw_orders)
 
     orders = cleaning.first_orders(raw_orders.drop(RECEIVED_AT))
     if not table.exists():
@@ -37,7 +38,7 @@ def merge_new_orders(warehouse: Warehouse, raw_orders: DataFrame) -> None:
         return
     commit = table.current()
     with scratch_folder(warehouse.spark) as scratch:
-        facts = as_facts(_not_yet_stored(materialize(orders, scratch), table.read(commit)))
+        facts = as_facts(_not_yet_stored(materialize(orders, scratch), table, commit))
         if "fences" in commit.properties:
             facts = cleaning.flag_outliers(facts, Fences(*commit.properties["fences"]))
         table.upsert(facts)

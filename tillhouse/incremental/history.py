@@ -17,5 +17,4 @@ def customer_history(raw_customers: DataFrame, updates: DataFrame) -> DataFrame:
     """
     states = raw_customers.unionByName(updates, allowMissingColumns=True).where("customer_id IS NOT NULL")
     states = dedup_keep_first(states, ["customer_id", UPDATED_AT], [ROW_NO, F.desc(UPDATE_NO)])
-    tracked = ["city", "segment"]
-    return versions(cleaning.tidy_customers(states).select("customer_id", UPDATED_AT, *tracked), "customer_id", UPDATED_AT, tracked)
+    return versions(cleaning.tidy_customers(states), "customer_id", UPDATED_AT, ["city", "segment"])

@@ -18,7 +18,9 @@ def _warehouse(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
     return Warehouse(spark, warehouse_dir or new_output_folder(spark, "warehouse"))
 
 
-def upsert_order_updates(spark: SparkSession, data_dir: str, batches: int = 3, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_order_updates(
+    spark: SparkSession, data_dir: str, batches: int = 3, warehouse_dir: str | None = None
+) -> DataFrame:
     """The stored clean orders after all corrections and status changes."""
     orders = _warehouse(spark, warehouse_dir).table("clean_orders")
     upserts.store_clean_orders(Star.from_tables(spark, data_dir), orders)
@@ -27,7 +29,9 @@ def upsert_order_updates(spark: SparkSession, data_dir: str, batches: int = 3, w
     return upserts.read_with_change_kind(orders)
 
 
-def upsert_dim_customers(spark: SparkSession, data_dir: str, batches: int = 3, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_dim_customers(
+    spark: SparkSession, data_dir: str, batches: int = 3, warehouse_dir: str | None = None
+) -> DataFrame:
     """The stored customer dimension after all changes and new customers."""
     customers = _warehouse(spark, warehouse_dir).table(DIM_CUSTOMERS)
     upserts.store_dim_customers(Star.from_tables(spark, data_dir), customers)

@@ -20,8 +20,8 @@ _UNTOUCHED = {UPDATED_AT: "CAST(NULL AS timestamp_ntz)", UPDATE_NO: "CAST(NULL A
 
 
 def _with_versions(rows: DataFrame) -> DataFrame:
-    filled = {name: f"coalesce({name}, {value})" if name in rows.columns else value for name, value in _UNTOUCHED.items()}
-    return rows.withColumns({name: F.expr(value) for name, value in filled.items()})
+    stored = {name: name if name in rows.columns else "NULL" for name in _UNTOUCHED}
+    return rows.withColumns({name: F.expr(f"coalesce({stored[name]}, {value})") for name, value in _UNTOUCHED.items()})
 
 
 def read_with_change_kind(table: StoredTable) -> DataFrame:
@@ -40,12 +40,8 @@ def upsert_newest(table: StoredTable, updates: DataFrame, prepare: Callable[[Dat
     with scratch_folder(table.spark) as scratch:
         newest = dedup_keep_first(updates.where(F.isnotnull(key)), [key], [F.desc(UPDATED_AT), F.desc(UPDATE_NO)])
         newest = materialize(newest, scratch)
-        # Narrowing the table to the batch's keys first lets Spark broadcast a small batch and leave the table in place.
-        stored = (
-            _with_versions(table.read(commit))
-            .join(newest, key, "left_semi")
-            .selectExpr(key, f"({UPDATED_AT}, {UPDATE_NO}) AS _version", f"{CHANGE_KIND} AS _kind")
-        )
+        stored = _with_versions(table.read_keys(newest, commit))
+        stored = stored.selectExpr(key, f"({UPDATED_AT}, {UPDATE_NO}) AS _version", f"{CHANGE_KIND} AS _kind")
         winners = (
             newest.join(stored, key, "left")
             .where(f"_kind IS NULL OR ({UPDATED_AT}, {UPDATE_NO}) > _version")

@@ -27,7 +27,8 @@ def signup_cohort_revenue(facts: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_customers"), unrounded(F.sum("total")).alias("revenue"))
     )
     active_pct = percent(F.col("active_customers"), F.col("cohort_customers")).alias("active_pct")
-    return active.join(sizes, cohort).select(cohort, *quarter, "cohort_customers", "active_customers", active_pct, "revenue")
+    figures = ["cohort_customers", "active_customers", active_pct, "revenue"]
+    return active.join(sizes, cohort).select(cohort, *quarter, *figures)
 
 
 def customer_value_profile(orders: DataFrame, customers: DataFrame, run_date: date) -> DataFrame:

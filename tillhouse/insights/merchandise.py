@@ -18,7 +18,9 @@ def discount_summary(facts: DataFrame) -> DataFrame:
 
     A discount that was clamped to 1 gives a meaningless, inflated amount, so such facts are counted but not summed.
     """
-    net, given = (or_zero(exact_sum(F.expr(f"IF(discount < 1, {name}, NULL)"))) for name in ("net_revenue", "discount_amount"))
+    sound = F.col("discount") < 1
+    net = or_zero(exact_sum(F.when(sound, F.col("net_revenue"))))
+    given = or_zero(exact_sum(F.when(sound, F.col("discount_amount"))))
     return (
         delivered(facts)
         .groupBy("category", "channel")
@@ -77,4 +79,4 @@ def top_products_per_category(facts: DataFrame, count: int = 10) -> DataFrame:
     sold = delivered_totals(facts, *keys).dropna(subset=keys)
     sold = sold.select(*keys, or_zero("units").alias("units"), round_away(or_zero("total")).alias("revenue"))
     leaders = top_per_key(sold, ["category", "order_year"], [F.desc("revenue"), "product_id"], count, "position")
-    return leaders.selectExpr("category", "order_year", "bigint(position) AS position", "product_id", "units", "revenue")
+    return leaders.select("category", "order_year", F.col("position").cast("bigint"), "product_id", "units", "revenue")

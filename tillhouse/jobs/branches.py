@@ -28,12 +28,33 @@ log = logging.getLogger(__name__)
 
 SCOPE = ["folder"]
 
+# The log shows this many failures; ``Ingestion.failures`` has them all.
+LOGGED_FAILURES = 100
+
 
 def _missing_columns(*stages: str) -> Column:
     """The columns that the stages need and the header lacks; null for an absent file."""
     return F.array_except(per_layout(lambda layout: F.lit(layout.needed_by(*stages)).cast("array<string>")), "names")
 
 
+def _judge(headers: DataFrame, stages: Sequence[str]) -> DataFrame:
+    """Add each file's ``outcome``, the ``error`` of a folder's first failure, and whether the ``folder_passed``."""
+    missing = _missing_columns(*stages)
+    failure = F.when(F.isnull("names"), "missing_file").when(F.size(missing) > 0, "missing_columns")
+    lacking = F.concat(F.lit("lacks the required columns "), F.array_join(missing, ", "))
+    error = F.format_string("%s/%s %s", "folder", "file_name", F.coalesce(lacking, F.lit("is absent")))
+
+    turn = per_layout(lambda layout: F.lit(LAYOUTS.index(layout)))
+    first_failure = F.min(F.when(failure.isNotNull(), turn)).over(Window.partitionBy("folder"))
+    return headers.withColumns(
+        {
+            "outcome": F.coalesce(F.when(turn > first_failure, "skipped"), failure, F.lit("ok")),
+            "error": F.when(turn == first_failure, error),
+            "folder_passed": first_failure.isNull(),
+        }
+    )
+
+
 class Ingestion:
     """The verdict on every delivered file, and the typed tables of the folders that pass.
 
@@ -41,70 +62,73 @@ class Ingestion:
     or lacks a column that one of the given stages needs.
     """
 
-    def __init__(self, records: DataFrame, stages: Sequence[str] = (INGEST,)):
+    def __init__(self, records: DataFrame, stages: Sequence[str]):
         self.deliveries = Deliveries(records)
-        missing = _missing_columns(*stages)
-        turn = per_layout(lambda layout: F.lit(LAYOUTS.index(layout)))
-        failure = F.when(F.isnull("names"), "missing_file").when(F.size(missing) > 0, "missing_columns")
-        first_failure = F.min(F.when(failure.isNotNull(), turn)).over(Window.partitionBy("folder"))
-        complaint = F.coalesce(F.concat(F.lit(" lacks the required columns "), F.array_join(missing, ", ")), F.lit(" is absent"))
-        self.verdicts = self.deliveries.headers.withColumns(
-            {
-                "outcome": F.coalesce(F.when(turn > first_failure, "skipped"), failure, F.lit("ok")),
-                "error": F.when(turn == first_failure, F.concat("folder", F.lit("/"), "file_name", complaint)),
-                "folder_passed": first_failure.isNull(),
-            }
-        )
+        self.verdicts = _judge(self.deliveries.headers, stages)
 
-    def log_failures(self) -> None:
-        for (error,) in self.verdicts.select("error").dropna().toLocalIterator():
-            log.warning(error)
+    @property
+    def failures(self) -> DataFrame:
+        """For each folder that failed, an ``error`` that names the file and all of its missing columns."""
+        return self.verdicts.select(*FILE, "error").dropna()
 
     @cached_property
     def tables(self) -> Exports:
         """The rows of the folders that passed, with their ``folder`` and their record number as ``row_no``."""
         passed = self.verdicts.where("folder_passed")
-        return Exports(*(self.deliveries.read(layout, passed).withColumnRenamed("record_no", ROW_NO) for layout in LAYOUTS))
+        tables = (self.deliveries.read(layout, passed) for layout in LAYOUTS)
+        return Exports(*(rows.withColumnRenamed("record_no", ROW_NO) for rows in tables))
 
     def summary(self) -> DataFrame:
         """Each file's ``outcome`` and, where it is ok, its numbers of rows, columns and null cells."""
-        counts = {"row_count": or_zero("row_count"), "column_count": F.size("names"), "null_cells": or_zero("null_cells")}
-        if_ok = (F.when(F.col("outcome") == "ok", count).cast("bigint").alias(name) for name, count in counts.items())
-        return self.verdicts.join(self.deliveries.contents(), FILE, "left").select(*FILE, "outcome", *if_ok)
+        is_ok = F.col("outcome") == "ok"
+        return self.verdicts.join(self.deliveries.contents(), FILE, "left").select(
+            *FILE,
+            "outcome",
+            F.when(is_ok, or_zero("row_count")).alias("row_count"),
+            F.when(is_ok, F.size("names").cast("bigint")).alias("column_count"),
+            F.when(is_ok, or_zero("null_cells")).alias("null_cells"),
+        )
 
 
 def ingest_folders(records: DataFrame, stages: Sequence[str] = (INGEST,)) -> Ingestion:
-    """Validate every folder and log each failure with the file's name and all of its missing columns."""
+    """Validate every folder and log the failures."""
     ingestion = Ingestion(records, stages)
-    ingestion.log_failures()
+    for failure in ingestion.failures.orderBy("folder").take(LOGGED_FAILURES):
+        log.warning(failure.error)
     return ingestion
 
 
-def _with_folder_quantiles(rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float], scratch: str) -> DataFrame:
-    rows = materialize(rows.drop(ROW_NO), scratch)
+def _with_folder_quantiles(rows: DataFrame, value: str, quantiles: Mapping[str, float], scratch: str) -> DataFrame:
+    """Give each row the named quantiles of a column over its own folder."""
+    rows = materialize(rows, scratch)
     counts = rows.where(F.isnotnull(value)).groupBy(*SCOPE, value).count()
-    return lookup(rows, materialize(grouped_quantiles(counts, SCOPE, value, quantiles), scratch), SCOPE, spread_by=key)
+    per_folder = materialize(grouped_quantiles(counts, SCOPE, value, quantiles), scratch)
+    return lookup(rows, per_folder, SCOPE, spread_by=ROW_NO).drop(ROW_NO)
+
+
+def _clean_customers(kept: DataFrame, scratch: str) -> DataFrame:
+    tidy = cleaning.tidy_customers(kept).drop("extra_columns")
+    return cleaning.fill_ages(_with_folder_quantiles(tidy, "age", {"median": 0.5}, scratch), F.col("median"))
+
+
+def _clean_orders(kept: DataFrame, scratch: str) -> DataFrame:
+    orders = _with_folder_quantiles(cleaning.tidy_orders(kept), "revenue", QUARTILES, scratch)
+    return cleaning.flag_outliers(orders, Fences.around(F.col("q1"), F.col("q3"))).drop(*QUARTILES)
 
 
 def refresh_folders(records: DataFrame, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Store the star tables of every valid folder, told apart by ``folder``, and return each folder's headline figures.
 
-    A folder has ``failed`` if it cannot be cleaned, and is ``partial`` if only a report misses a column.
+    A folder has ``failed`` if it cannot be cleaned, and is ``partial`` if only a report misses a column. The facts keep
+    each folder's undeclared order columns as text in the map ``extra_columns``.
     """
     ingestion = ingest_folders(records, (INGEST, CLEANING))
     kept = cleaning.deduplicate(ingestion.tables, SCOPE)
     with scratch_folder(warehouse.spark) as scratch:
-
-        def clean_customers() -> DataFrame:
-            tidy = cleaning.tidy_customers(kept.customers).drop("extra_columns")
-            customers = _with_folder_quantiles(tidy, "customer_id", "age", {"median": 0.5}, scratch)
-            return cleaning.fill_ages(customers, F.col("median"))
-
-        def clean_orders() -> DataFrame:
-            orders = _with_folder_quantiles(cleaning.tidy_orders(kept.orders), "order_id", "revenue", QUARTILES, scratch)
-            return cleaning.flag_outliers(orders, Fences.around(F.col("q1"), F.col("q3"))).drop(*QUARTILES)
-
-        customers, orders = run_together(warehouse.spark, [clean_customers, clean_orders])
+        customers, orders = run_together(
+            warehouse.spark,
+            [lambda: _clean_customers(kept.customers, scratch), lambda: _clean_orders(kept.orders, scratch)],
+        )
         dim_customers = build_dim_customers(customers, run_date, keep=SCOPE)
         dim_products = build_dim_products(cleaning.tidy_products(kept.products), keep=SCOPE)
         facts = build_fact_orders(orders, dim_customers, dim_products, SCOPE)
@@ -113,13 +137,14 @@ def refresh_folders(records: DataFrame, warehouse: Warehouse, run_date: date) ->
 
 
 def _folder_figures(ingestion: Ingestion, facts: DataFrame) -> DataFrame:
+    passed = F.col("folder_passed")
     incomplete = F.bool_or(F.size(_missing_columns(REPORT)) > 0)
-    outcome = F.when(~F.col("folder_passed"), "failed").when(incomplete, "partial").otherwise("ok")
+    outcome = F.when(~passed, "failed").when(incomplete, "partial").otherwise("ok")
     folders = ingestion.verdicts.groupBy("folder", "folder_passed").agg(outcome.alias("outcome"))
     sizes = facts.groupBy("folder").agg(F.count("*").alias("fact_rows"), F.sum("is_outlier").alias("outlier_rows"))
-    counts = ("fact_rows", "outlier_rows", "total_orders", "total_customers")
-    return (
-        folders.join(sizes, "folder", "left")
-        .join(reports.total_kpis(facts, SCOPE), "folder", "left")
-        .select("folder", "outcome", *(F.when(F.col("folder_passed"), or_zero(name)).alias(name) for name in counts), "total_revenue")
-    )
+    counts = [
+        F.when(passed, or_zero(name)).alias(name)
+        for name in ("fact_rows", "outlier_rows", "total_orders", "total_customers")
+    ]
+    figures = folders.join(sizes, "folder", "left").join(reports.total_kpis(facts, SCOPE), "folder", "left")
+    return figures.select("folder", "outcome", *counts, "total_revenue")

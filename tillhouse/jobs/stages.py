@@ -44,35 +44,37 @@ def ingest_all(spark: SparkSession, input_dir: str) -> Exports:
 
 
 class Deduplicated(NamedTuple):
+    """The model over the deduplicated exports, and how many rows each export had before."""
+
     star: Star
     rows_in: dict[str, int]
 
 
+def _profiled(rows: DataFrame, profile: Observation) -> DataFrame:
+    return rows.observe(profile, F.count("*").alias("rows"), null_counts(rows.drop(*LOADER_COLUMNS)).alias("nulls"))
+
+
 def deduplicate_once(raw: Exports, run_date: date, scratch: str | None = None) -> Deduplicated:
     """Scan and deduplicate each export a single time, so that the later steps start from Parquet copies.
 
     The exports' shapes and missing values are counted during that same scan and logged.
     """
     profiles = {name: Observation() for name in Exports._fields}
-    watched = (
-        rows.observe(profile, F.count("*").alias("rows"), null_counts(rows.drop(*LOADER_COLUMNS)).alias("nulls"))
-        for rows, profile in zip(raw, profiles.values())
-    )
-    copies = (partial(materialize, rows.drop(*LOADER_COLUMNS), scratch) for rows in cleaning.deduplicate(Exports(*watched)))
-    spark = raw.orders.sparkSession
-    star = Star(Exports(*run_together(spark, copies)), run_date)
+    kept = cleaning.deduplicate(Exports(*map(_profiled, raw, profiles.values())))
+    writes = (partial(materialize, rows.drop(*LOADER_COLUMNS), scratch) for rows in kept)
+    star = Star(Exports(*run_together(raw.orders.sparkSession, writes)), run_date)
+
+    rows_in = {}
     for name, profile in profiles.items():
-        nulls = profile.get["nulls"]
-        missing = {column: count for column, count in nulls.items() if count}
-        log.info("Raw %s: %d rows, %d columns, missing values %s", name, profile.get["rows"], len(nulls), missing)
-    run_together(spark, [lambda: star.median_age, lambda: star.fences])
-    return Deduplicated(star, {name: profile.get["rows"] for name, profile in profiles.items()})
+        rows_in[name], nulls = profile.get["rows"], profile.get["nulls"]
+        missing = {column: count for column, count in sorted(nulls.items()) if count}
+        log.info("Raw %s: %d rows, %d columns, missing values %s", name, rows_in[name], len(nulls), missing)
+    return Deduplicated(star.with_statistics(), rows_in)
 
 
 def write_audit_copies(source: Deduplicated, audit_dir: str) -> dict[str, DataFrame]:
     """Write the clean tables as CSV, log what cleaning changed, and return the copies as they read back."""
-    star = source.star
-    spark = star.kept.orders.sparkSession
+    star, spark = source.star, source.star.spark
     tables = {
         "customers_clean": star.clean_customers,
         "products_clean": star.clean_products,
@@ -90,16 +92,16 @@ def write_audit_copies(source: Deduplicated, audit_dir: str) -> dict[str, DataFr
 
 def transform_all(star: Star, scratch: str | None = None) -> dict[str, DataFrame]:
     """The star's three tables and the six pre-aggregations by name. The facts are computed once for all of them."""
-    facts = materialize(star.fact_orders, scratch)
+    facts = materialize(star.with_statistics().fact_orders, scratch)
     tables = {DIM_CUSTOMERS: star.dim_customers, DIM_PRODUCTS: star.dim_products, FACT_ORDERS: facts}
     return tables | aggregates.build_aggregations(facts, star.dim_customers, star.dim_products)
 
 
 def load_warehouse(star: Star, warehouse: Warehouse) -> None:
     """Replace the three star tables. The statistics go with them, so that later changes are cleaned alike."""
-    median_age, fences = run_together(warehouse.spark, [lambda: star.median_age, lambda: star.fences])
+    star = star.with_statistics()
     tables = {DIM_CUSTOMERS: star.dim_customers, DIM_PRODUCTS: star.dim_products, FACT_ORDERS: star.fact_orders}
-    warehouse.replace(tables, run_date=star.run_date.isoformat(), median_age=median_age, fences=fences)
+    warehouse.replace(tables, run_date=star.run_date.isoformat(), median_age=star.median_age, fences=star.fences)
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,9 @@ class ReportOutcome:
     error: str | None = None
 
 
-def run_reports(warehouse: Warehouse, reports_dir: str, reports: Mapping[str, Report] = REPORTS) -> dict[str, ReportOutcome]:
+def run_reports(
+    warehouse: Warehouse, reports_dir: str, reports: Mapping[str, Report] = REPORTS
+) -> dict[str, ReportOutcome]:
     """Export each report from the stored tables as ``<name>.csv``. One that fails does not stop the others.
 
     A failed report writes no file and leaves an older one in place, so ``outcomes.json`` records which are current.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
@@ -50,19 +50,26 @@ def transform_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     return totals.select("table_name", "row_count", column_count, "control_total")
 
 
+def _column_figures(name: str, kind: str) -> Column:
+    value = F.col(quoted(name))
+    if kind == "string":
+        filled, length = F.count_if(value != ""), or_zero(F.sum(F.length(value)))
+    else:
+        filled, length = F.count(value), F.lit(None).cast("bigint")
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count("*").alias("row_count"),
+        filled.alias("filled_count"),
+        length.alias("text_length"),
+    )
+
+
 def audit_copy_summary(copies: Mapping[str, DataFrame]) -> DataFrame:
-    """For each column of each audit copy: its rows, its values that are neither null nor empty, and its text's length."""
+    """For each column of each audit copy: its rows, its values that are neither null nor empty, and their length."""
 
     def measure(rows: DataFrame) -> DataFrame:
-        figures = []
-        for name, kind in rows.dtypes:
-            value = F.col(quoted(name))
-            filled = F.count_if(value != "") if kind == "string" else F.count(value)
-            length = or_zero(F.sum(F.length(value))) if kind == "string" else F.lit(None).cast("bigint")
-            figures += [F.lit(name), filled, length]
-        wide = rows.agg(F.count("*"), *figures).toDF("row_count", *(f"_{place}" for place in range(len(figures))))
-        per_column = F.stack(F.lit(len(rows.columns)), *wide.columns[1:]).alias("column_name", "filled_count", "text_length")
-        return wide.select(per_column, "row_count").select("column_name", "row_count", "filled_count", "text_length")
+        figures = F.array(*(_column_figures(name, kind) for name, kind in rows.dtypes))
+        return rows.agg(figures.alias("figures")).select(F.inline("figures"))
 
     return stack_tables({name: measure(rows) for name, rows in copies.items()}, "output")
 
@@ -98,18 +105,20 @@ def run_figures(outputs: Mapping[str, DataFrame]) -> DataFrame:
     return parts.agg(*(F.max(name).alias(name) for name in parts.columns))
 
 
-def report_cells(outcomes: Mapping[str, ReportOutcome]) -> DataFrame:
-    """Every data cell of the exported reports, with its row's position in the file."""
+def _cells(report: DataFrame) -> DataFrame:
+    """A report file is read by one task, so a row's slot in its partition is its place in the file."""
+    cells = [
+        f"'{name}', nullif({name}, ''), NULL" if kind == "string" else f"'{name}', NULL, double({name})"
+        for name, kind in report.dtypes
+    ]
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text_value, number_value)"
+    return report.withColumn("position", slot_in_partition() + 1).selectExpr("position", stacked)
 
-    def cells(rows: DataFrame) -> DataFrame:
-        triples = (
-            f"'{name}', nullif({name}, ''), double(NULL)" if kind == "string" else f"'{name}', string(NULL), double({name})"
-            for name, kind in rows.dtypes
-        )
-        stacked = f"stack({len(rows.columns)}, {', '.join(triples)}) AS (column_name, text_value, number_value)"
-        return rows.withColumn("position", slot_in_partition() + 1).selectExpr("position", stacked)
 
-    return stack_tables({name: cells(outcome.rows) for name, outcome in outcomes.items() if not outcome.error}, "report")
+def report_cells(outcomes: Mapping[str, ReportOutcome]) -> DataFrame:
+    """Every data cell of the exported reports, with its row's position in the file."""
+    exported = {name: _cells(outcome.rows) for name, outcome in outcomes.items() if not outcome.error}
+    return stack_tables(exported, "report")
 
 
 def report_outcomes(spark: SparkSession, outcomes: Mapping[str, ReportOutcome]) -> DataFrame:

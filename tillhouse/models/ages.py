@@ -34,20 +34,29 @@ class AgeImputation(NamedTuple):
     median_error: float | None
 
 
-def _profiles(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """One row per customer, and the features as expressions over it."""
+def _channel_counts(orders: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each buyer's ``orders``, and in the columns that are returned too, how many went through each common channel."""
     habits = materialize(orders.groupBy("customer_id", "channel").count())
     channels = commonest_values(habits, ["channel"], VALUES_PER_COLUMN)["channel"]
-    segments = commonest_values(customers, ["segment"], VALUES_PER_COLUMN)["segment"]
-    uses = {f"_channel_{place}": F.sum(F.when(F.col("channel") == channel, F.col("count"))) for place, channel in enumerate(channels)}
-    per_customer = habits.groupBy("customer_id").agg(F.sum("count").alias("orders"), *(use.alias(name) for name, use in uses.items()))
+    names = [f"channel_{place}" for place in range(len(channels))]
+    counts = (F.sum(F.when(F.col("channel") == channel, F.col("count"))) for channel in channels)
+    return habits.groupBy("customer_id").agg(F.sum("count"), *counts).toDF("customer_id", "orders", *names), names
 
+
+def _features(segments: list[str], channel_columns: list[str]) -> list[Column]:
+    """Channel shares, and the segment with a weight that fades as the customer's own orders tell more."""
     evidence = or_zero("orders") + PRIOR_ORDERS
     prior_weight = PRIOR_ORDERS / evidence
-    segment = indicators("segment", segments)
-    features = [prior_weight, *segment, *(one * prior_weight for one in segment), *(or_zero(name) / evidence for name in uses)]
-    profiles = customers.select("customer_id", "known_age", "held_out", "segment").join(per_customer, "customer_id", "left")
-    return materialize(profiles), features
+    in_segment = indicators("segment", segments)
+    channel_shares = (or_zero(name) / evidence for name in channel_columns)
+    return [prior_weight, *in_segment, *(one * prior_weight for one in in_segment), *channel_shares]
+
+
+def _labelled(customers: DataFrame) -> DataFrame:
+    known_age = F.expr(f"IF(age > 0 AND age <= {OLDEST}, age, NULL)")
+    early_in_month = F.coalesce(F.dayofmonth(day_of(F.col("signup_date"))) <= LAST_HELD_OUT_DAY, F.lit(False))
+    labels = known_age.alias("known_age"), (known_age.isNotNull() & early_in_month).alias("held_out")
+    return customers.where("customer_id IS NOT NULL").select("customer_id", "segment", *labels)
 
 
 def impute_ages(customers: DataFrame, orders: DataFrame) -> AgeImputation:
@@ -56,23 +65,23 @@ def impute_ages(customers: DataFrame, orders: DataFrame) -> AgeImputation:
     ``customers`` are clean but for their missing ages. A ridge regression is solved from one pass over them, and its
     error on the held-out customers is logged beside that of the median.
     """
-    known_age = F.expr(f"IF(age > 0 AND age <= {OLDEST}, age, NULL)")
-    early_in_month = F.coalesce(F.dayofmonth(day_of(F.col("signup_date"))) <= LAST_HELD_OUT_DAY, F.lit(False))
-    labelled = customers.where("customer_id IS NOT NULL").withColumns(
-        {"known_age": known_age, "held_out": known_age.isNotNull() & early_in_month}
-    )
-    examples, features = _profiles(labelled, orders)
+    labelled = _labelled(customers)
+    habits, channel_columns = _channel_counts(orders)
+    examples = materialize(labelled.join(habits, "customer_id", "left"))
     training = examples.where("known_age IS NOT NULL AND NOT held_out")
+
     youngest, median, oldest = exact_quantiles(training, F.col("known_age"), [0, 0.5, 1])
     if youngest == oldest:
-        estimated = examples.withColumn("predicted_age", F.lit(median).cast("double"))
+        prediction = F.lit(median).cast("double")
     else:
+        features = _features(commonest_values(training, ["segment"], VALUES_PER_COLUMN)["segment"], channel_columns)
         regression = LinearRegression(labelCol="known_age", solver="normal", regParam=0.01)
         model = regression.fit(training.select("known_age", feature_vector(features)))
-        estimated = examples.withColumn("predicted_age", clip(round_even(linear_score(model, features)), youngest, oldest))
+        prediction = clip(round_even(linear_score(model, features)), youngest, oldest)
+    estimated = examples.select("customer_id", "known_age", "held_out", prediction.alias("predicted_age"))
 
     errors = (F.avg(F.abs(F.col("known_age") - guess)) for guess in (F.col("predicted_age"), F.lit(median)))
     model_error, median_error = estimated.where("held_out").agg(*errors).first()
     log.info("Mean absolute error on held-out ages: %s for the model, %s for the median", model_error, median_error)
-    age = F.coalesce("known_age", "predicted_age").alias("age")
-    return AgeImputation(estimated.select("customer_id", "known_age", "held_out", "predicted_age", age), model_error, median_error)
+    rows = estimated.withColumn("age", F.coalesce("known_age", "predicted_age"))
+    return AgeImputation(rows, model_error, median_error)

@@ -4,7 +4,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_before
@@ -18,6 +18,13 @@ from tillhouse.sources.scratch import materialize
 STARTS = 3
 
 
+def _standardised(rows: DataFrame, coordinates: list[Column]) -> list[Column]:
+    """The coordinates scaled to mean 0 and variance 1. Constant ones separate nothing and are left out."""
+    figures = (F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in coordinates)
+    spreads = rows.agg(*figures).first()
+    return [(value - mean) / deviation for value, (mean, deviation, varies) in zip(coordinates, spreads) if varies]
+
+
 def customer_clusters(orders: DataFrame, run_date: date, clusters: int = 5, seed: int = 42) -> DataFrame:
     """One row per customer with dated, delivered orders: recency, orders, spend and a k-means ``cluster_id``.
 
@@ -34,13 +41,15 @@ def customer_clusters(orders: DataFrame, run_date: date, clusters: int = 5, seed
             unrounded(exact_sum(F.col("revenue"))).alias("total_spent"),
         )
     )
-    coordinates = [F.col("recency_days"), F.log1p("orders"), F.log1p(F.greatest("total_spent", F.lit(0.0)))]
-    spreads = buyers.agg(*(F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in coordinates)).first()
-    scaled = [(value - mean) / deviation for value, (mean, deviation, varies) in zip(coordinates, spreads) if varies]
+    spend = F.greatest("total_spent", F.lit(0.0))
+    scaled = _standardised(buyers, [F.col("recency_days"), F.log1p("orders"), F.log1p(spend)])
     if not scaled:
         return buyers.withColumn("cluster_id", F.lit(0))
 
     points = buyers.select("*", feature_vector(scaled))
-    starts = (KMeans(k=clusters, seed=seed + start, maxIter=100, tol=0.02, predictionCol="cluster_id") for start in range(STARTS))
+    starts = (
+        KMeans(k=clusters, seed=seed + start, maxIter=100, tol=0.02, predictionCol="cluster_id")
+        for start in range(STARTS)
+    )
     models = run_together(orders.sparkSession, (partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.operators.dedup import top_per_key
 
 
-def commonest_values(rows: DataFrame, columns: Sequence[str], count: int, weight: Column | None = None) -> dict[str, list[str]]:
+def commonest_values(
+    rows: DataFrame, columns: Sequence[str], count: int, weight: Column | int = 1
+) -> dict[str, list[str]]:
     """Up to ``count`` values of each column, the most frequent first. Models treat all other values as one."""
-    weighted = rows.select(*columns, (F.lit(1) if weight is None else weight).alias("weight"))
+    weighted = rows.select(*columns, F.lit(weight).alias("weight"))
     uses = weighted.unpivot("weight", list(columns), "column", "value").dropna()
     totals = uses.groupBy("column", "value").agg(F.sum("weight").alias("weight"))
     ranked = top_per_key(totals, ["column"], [F.desc("weight"), "value"], count, "place").collect()

@@ -20,6 +20,7 @@ SMOOTHING = 1.0
 
 
 def _orders_per_day(days: range) -> Column:
+    """Aggregate to the smoothed mean over the days, which count from the first day of the forecast."""
     within = F.expr(f"day >= {days.start} AND day < {days.stop} AND pmod(day - {days.start}, {days.step}) = 0")
     return or_zero(F.sum(F.when(within, F.col("orders")))) / len(days) + SMOOTHING
 
@@ -48,7 +49,8 @@ def daily_revenue_forecast(facts: DataFrame, first_day: date, horizon: int = 28)
     factors = F.lit(_day_factors(history, horizon))
 
     level = unrounded(F.sum(F.when(F.col("day") >= -LEVEL_DAYS, F.col("total")))) / LEVEL_DAYS
-    grid = history.groupBy("category").agg(level.alias("level")).withColumn("ahead", F.expr(f"explode(sequence(0, {horizon - 1}))"))
+    levels = history.groupBy("category").agg(level.alias("level"))
+    grid = levels.withColumn("ahead", F.expr(f"explode(sequence(0, {horizon - 1}))"))
     actuals = days.where("day >= 0").selectExpr("category AS sold_category", "day", "total")
     return grid.join(actuals, F.expr("category <=> sold_category AND ahead = day"), "left").select(
         "category",

@@ -1,4 +1,4 @@
-"""The learning jobs on the loader's Parquet tables in ``data_dir``. Data from each cut-off day on is never learned from."""
+"""The learning jobs on the loader's Parquet tables in ``data_dir``. None learns from its cut-off day or later."""
 
 from datetime import date
 

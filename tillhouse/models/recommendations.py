@@ -40,22 +40,36 @@ def _purchases(orders: DataFrame, products: DataFrame, before: date) -> DataFram
     return lookup(pairs, brands, ["product_id"], spread_by="customer_id", how="inner")
 
 
-def _candidates(owned: DataFrame, count: int) -> DataFrame:
-    """For each customer and shelf, its first products: as many as they own there, and ``count`` more."""
-    stock = owned.groupBy("product_id", "brand").agg(F.count("*").alias("buyers"))
-    stock = number_rows(stock.selectExpr("product_id", "buyers", _ON_BOTH_SHELVES), ["shelf", F.desc("buyers"), "product_id"], "place")
-    shelves = stock.groupBy("shelf").agg(F.min("place").alias("front"), F.max("place").alias("back"), F.sum("buyers").alias("traffic"))
+def _stock(owned: DataFrame) -> DataFrame:
+    """All shelves end to end, each from its most to its least bought product, with every ``place`` numbered."""
+    popularity = owned.groupBy("product_id", "brand").agg(F.count("*").alias("buyers"))
+    shelved = popularity.selectExpr("product_id", "buyers", _ON_BOTH_SHELVES)
+    return number_rows(shelved, ["shelf", F.desc("buyers"), "product_id"], "place")
+
 
+def _stretches(owned: DataFrame, stock: DataFrame, count: int) -> DataFrame:
+    """For each customer and shelf, the places worth reading: as many as they own there, and ``count`` more."""
+    shelves = stock.groupBy("shelf").agg(
+        F.min("place").alias("front"), F.max("place").alias("back"), F.sum("buyers").alias("traffic")
+    )
     tastes = owned.selectExpr("customer_id", _ON_BOTH_SHELVES).groupBy("customer_id", "shelf").count()
     loyalty = F.expr(f"IF(shelf IS NULL, 0, pow(count, {LOYALTY_EXPONENT}) / traffic)")
-    visits = lookup(tastes, shelves, ["shelf"], spread_by="customer_id", null_matches_null=True).select(
+    return lookup(tastes, shelves, ["shelf"], spread_by="customer_id", null_matches_null=True).select(
         "customer_id",
         (loyalty + PRIOR_PURCHASES / max(owned.count(), 1)).alias("affinity"),
         "front",
         F.expr(f"least(back, front + count + {count - 1}) AS back"),
     )
-    strides = visits.withColumn("front", F.expr(f"explode(sequence(front, back, {STRIDE}))")).repartition("customer_id", "front")
-    places = strides.selectExpr("customer_id", "affinity", f"explode(sequence(front, least(back, front + {STRIDE - 1}))) AS place")
+
+
+def _candidates(owned: DataFrame, count: int) -> DataFrame:
+    stock = _stock(owned)
+    places = (
+        _stretches(owned, stock, count)
+        .withColumn("front", F.expr(f"explode(sequence(front, back, {STRIDE}))"))
+        .repartition("customer_id", "front")
+        .withColumn("place", F.expr(f"explode(sequence(front, least(back, front + {STRIDE - 1})))"))
+    )
     found = lookup(places, stock.drop("shelf"), ["place"], spread_by="customer_id", how="inner")
     return found.selectExpr("customer_id", "product_id", "affinity * buyers AS score")
 

@@ -32,9 +32,13 @@ class ReturnRisk(NamedTuple):
     share_returned: float | None
 
 
+def _count_outcomes(orders: DataFrame, *by: str) -> DataFrame:
+    return materialize(orders.groupBy(*by, F.col("was_returned").cast("double").alias("label")).count())
+
+
 def _score(training: DataFrame, later: DataFrame) -> DataFrame:
     # Orders that look alike become one weighted example, so the iterations run on a small table however many there are.
-    examples = materialize(training.groupBy(*TRAITS, "discount", F.col("was_returned").cast("double").alias("label")).count())
+    examples = _count_outcomes(training, *TRAITS, "discount")
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return later.withColumn("risk", F.lit(lowest).cast("double"))
@@ -63,9 +67,9 @@ def return_risk(orders: DataFrame, products: DataFrame, first_scored_day: date)
     )
     scored = _score(settled.where("NOT is_later"), settled.where("is_later")).select("order_id", "was_returned", "risk")
 
-    outcomes = scored.groupBy("risk", F.col("was_returned").cast("double").alias("label")).count()
-    outcomes = materialize(outcomes)
-    mean_risk, share_returned = outcomes.selectExpr("sum(risk * count) / sum(count)", "sum(label * count) / sum(count)").first()
+    outcomes = _count_outcomes(scored, "risk")
+    means = (f"sum({name} * count) / sum(count)" for name in ("risk", "label"))
+    mean_risk, share_returned = outcomes.selectExpr(*means).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count")
     area = None if mean_risk is None else evaluator.evaluate(outcomes)
     log.info("Return risk: area under ROC %s, mean risk %s, share returned %s", area, mean_risk, share_returned)

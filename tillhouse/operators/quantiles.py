@@ -49,7 +49,8 @@ def interpolate(value_at: Mapping[int, float], count: int, probability: float) -
 
 
 def _histogram(values: DataFrame, *cell: Column) -> list[Row]:
-    cells = values.groupBy(*cell).agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+    extremes = F.min("value").alias("low"), F.max("value").alias("high")
+    cells = values.groupBy(*cell).agg(*extremes, F.count("*").alias("size"))
     return sorted(cells.select("low", "high", "size").collect())
 
 
@@ -76,7 +77,7 @@ def _cut(values: DataFrame, cells: Sequence[_Cell]) -> list[_Cell]:
 
 
 def exact_quantiles(rows: DataFrame, value: Column, probabilities: Sequence[float]) -> list[float | None]:
-    """Quantiles over the whole table; None without values.
+    """Quantiles over the whole table, skipping null and NaN; None without values.
 
     Each pass counts the values into a histogram of bounded size and the next looks only into the cells that hold a
     wanted position. Nothing is sorted and only cell counts are shuffled. Ages take one pass and money two or three.
@@ -99,7 +100,13 @@ def exact_quantiles(rows: DataFrame, value: Column, probabilities: Sequence[floa
         values.unpersist()
 
 
-def grouped_quantiles(counts: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float]) -> DataFrame:
+def exact_median(rows: DataFrame, value: Column) -> float | None:
+    return exact_quantiles(rows, value, [0.5])[0]
+
+
+def grouped_quantiles(
+    counts: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float]
+) -> DataFrame:
     """One row per group with a column for each named probability. Null is a group too.
 
     ``counts`` holds each group's distinct non-null values with their ``count``. They are sorted as one table, so a

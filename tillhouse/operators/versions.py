@@ -17,7 +17,7 @@ def versions(states: DataFrame, key: str, moment: str, tracked: Sequence[str]) -
     """
     in_piece = Window.partitionBy(key, CHUNK).orderBy(SLOT)
     state = F.struct(*tracked)
-    marked = sorted_chunks(states, [key, moment]).withColumns(
+    marked = sorted_chunks(states.select(key, moment, *tracked), [key, moment]).withColumns(
         {"_leads": F.lag(SLOT).over(in_piece).isNull(), "_differs": ~state.eqNullSafe(F.lag(state).over(in_piece))}
     )
     runs = marked.where("_differs").withColumns(

@@ -16,7 +16,8 @@ from tillhouse.functions.reuse import built_once
 from tillhouse.functions.text import EMAIL_PATTERN, null_unless_matches, strip_text, title_case
 from tillhouse.operators.dedup import dedup_keep_first
 from tillhouse.operators.outliers import Fences, iqr_fences
-from tillhouse.operators.quantiles import exact_quantiles
+from tillhouse.operators.quantiles import exact_median
+from tillhouse.operators.repair import drop_non_positive, impute_constant
 from tillhouse.schemas import CUSTOMERS, ORDERS, ROW_NO, STATUSES, Exports
 
 UNKNOWN = "Unknown"
@@ -66,7 +67,7 @@ def _product_repairs() -> dict[str, Column]:
 
 def tidy_products(products: DataFrame) -> DataFrame:
     """Fill the brand, add the margin and drop products priced at 0 or less. One without a price stays."""
-    return products.where("sell_price > 0 OR sell_price IS NULL OR isnan(sell_price)").withColumns(_product_repairs())
+    return drop_non_positive(products, "sell_price").withColumns(_product_repairs())
 
 
 @built_once
@@ -89,16 +90,16 @@ def tidy_orders(orders: DataFrame) -> DataFrame:
 
 def median_age(customers: DataFrame) -> float | None:
     """The exact median over deduplicated customers, implausible ages included."""
-    return exact_quantiles(customers, nan_to_null("age"), [0.5])[0]
+    return exact_median(customers, F.col("age"))
 
 
 def fill_ages(customers: DataFrame, median: float | Column | None) -> DataFrame:
-    return customers.withColumn("age", F.coalesce("age", F.lit(median)))
+    return impute_constant(customers, {"age": median})
 
 
 def revenue_fences(orders: DataFrame) -> Fences:
     """The exact outlier fences over deduplicated orders of all statuses."""
-    return iqr_fences(orders, nan_to_null("revenue"))
+    return iqr_fences(orders, F.col("revenue"))
 
 
 def flag_outliers(orders: DataFrame, fences: Fences) -> DataFrame:

@@ -28,7 +28,7 @@ def category_share(facts: DataFrame) -> DataFrame:
     """Each category's revenue and its percentage of the whole."""
     categories = delivered(facts).groupBy("category").agg(F.round(measures.exact_revenue(), 2).alias("total"))
     total, whole = F.col("total"), categories.agg(F.sum("total")).scalar()
-    return categories.select("category", total.cast("double").alias("revenue"), percent(total, whole).alias("share_pct"))
+    return categories.withColumns({"revenue": total.cast("double"), "share_pct": percent(total, whole)}).drop("total")
 
 
 def category_tier_revenue(facts: DataFrame) -> DataFrame:

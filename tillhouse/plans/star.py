@@ -13,6 +13,7 @@ from tillhouse.functions.money import discount_amount
 from tillhouse.functions.reuse import built_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.outliers import Fences
+from tillhouse.parallel import run_together
 from tillhouse.plans import cleaning
 from tillhouse.schemas import DELIVERED, LOADER_COLUMNS, PRODUCTS, Exports
 from tillhouse.sources.tables import SNAPSHOT_DATE, read_exports
@@ -96,6 +97,7 @@ class Star:
 
     def __init__(self, kept: Exports, run_date: date, raw_orders: DataFrame | None = None):
         self.kept, self.run_date = kept, run_date
+        self.spark = kept.orders.sparkSession
         self._raw_orders = raw_orders
 
     @classmethod
@@ -115,6 +117,11 @@ class Star:
     def fences(self) -> Fences:
         return cleaning.revenue_fences(self.kept.orders)
 
+    def with_statistics(self) -> "Star":
+        """Compute the median age and the fences now, side by side."""
+        run_together(self.spark, [lambda: self.median_age, lambda: self.fences])
+        return self
+
     @cached_property
     def customers(self) -> DataFrame:
         """Clean customers whose missing ages are still missing."""

@@ -114,7 +114,9 @@ def star_key_check(facts: DataFrame, customers: DataFrame, products: DataFrame)
     in_facts = F.when(F.expr("column_name = 'order_id' AND facts > 1"), "repeated_key").when(
         F.expr("column_name <> 'order_id' AND listings = 0"), "orphan"
     )
-    findings = F.array(finding(F.col("dimension"), "listings", in_dimension), finding(F.lit(FACT_ORDERS), "facts", in_facts))
+    findings = F.array(
+        finding(F.col("dimension"), "listings", in_dimension), finding(F.lit(FACT_ORDERS), "facts", in_facts)
+    )
     return (
         keys.select("column_name", "key_value", F.inline(findings))
         .where("row_count > 0 AND problem IS NOT NULL")
@@ -130,8 +132,8 @@ def revenue_reconciliation(raw: Exports, star: Star) -> DataFrame:
     all_listings = raw.products.selectExpr("product_id", "0 AS kept").union(star.products.selectExpr("product_id", "1"))
     listings = all_listings.groupBy("product_id").agg(F.sum("kept").alias("listings"))
     accounts = raw.customers.selectExpr("customer_id", "true AS has_account").distinct()
-    orders = lookup(star.orders, listings, ["product_id"], spread_by=ROW_NO, null_matches_null=True, keys_like=raw.orders)
-    orders = lookup(orders, accounts, ["customer_id"], spread_by=ROW_NO, keys_like=raw.orders)
+    orders = lookup(star.orders, accounts, ["customer_id"], spread_by=ROW_NO, keys_like=raw.orders)
+    orders = lookup(orders, listings, ["product_id"], spread_by=ROW_NO, null_matches_null=True, keys_like=raw.orders)
     bucket = F.expr(f"""
         CASE WHEN status IS DISTINCT FROM '{DELIVERED}' THEN 'not_delivered'
              WHEN product_id IS NULL OR listings IS NULL THEN 'unknown_product'

@@ -45,7 +45,7 @@ def approx_outlier_fences(orders: DataFrame, accuracy: int = QUARTILE_ACCURACY)
 
 
 def iterated_outlier_fences(orders: DataFrame) -> DataFrame:
-    """One row for each repetition of the rule on the remaining revenues, which uncovers outliers that larger ones hid."""
+    """One row per repetition of the rule on the remaining revenues, which uncovers outliers that larger ones hid."""
     trims = enumerate(trim_until_stable(orders, F.col("revenue")), start=1)
     return literal_rows(
         orders.sparkSession,

@@ -128,6 +128,6 @@ class Deliveries:
         )
 
     def damaged_records(self) -> DataFrame:
-        """The records that reading rejects, pads or loses a number from, each with the first ``reason`` that applies."""
+        """The records that reading rejects, pads or loses a number from, with the first ``reason`` that applies."""
         judged = self.data_records().select("record_no", *FILE, "record_text", _damage().alias("reason"))
         return judged.where("reason IS NOT NULL")

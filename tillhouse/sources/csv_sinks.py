@@ -44,8 +44,9 @@ def write_report_csv(report: DataFrame, path: str) -> int:
     # Merging partitions keeps no order on a cluster, so the order is noted first and restored in the one task.
     gathered = report.withColumn("_line", F.monotonically_increasing_id()).repartition(1).sortWithinPartitions("_line")
     files, counter = Files(report.sparkSession), Observation()
+    lines = gathered.select(*cells).observe(counter, F.count("*").alias("rows"))
     with files.make_temporary_folder(path.rpartition("/")[0]) as draft:
-        write_csv(gathered.select(*cells).observe(counter, F.count("*").alias("rows")), f"{draft}/report", "errorifexists")
+        write_csv(lines, f"{draft}/report", "errorifexists")
         (written,) = files.list(f"{draft}/report")
         files.rename(written.path, path, overwrite=True)
     return counter.get["rows"]

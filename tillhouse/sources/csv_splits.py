@@ -73,9 +73,8 @@ def read_records(spark: SparkSession, paths: Sequence[str], header_lines: int) -
     blocks = _chain(effects, ["file"], "block").select(
         "file", "block", F.lag(at_end, default=0).over(Window.partitionBy("file").orderBy("block")).alias("at_start")
     )
-    # One row per block: no more than the list of input splits that Spark holds anyway.
     lines = (
-        lines.join(F.broadcast(blocks), ["file", "block"])
+        lines.join(materialize(blocks), ["file", "block"])
         .where(f"block > 0 OR line > {header_lines}")
         .select(
             "text",

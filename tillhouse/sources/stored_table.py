@@ -4,7 +4,7 @@ Plain Parquet has no transactions: an overwrite removes the old rows before the
 table that it writes. A table therefore alternates between two folders::
 
     fact_orders/slot-1/order_year=2023/...      the rows of the last full load
-    fact_orders/slot-1/_changes/000001/...      rows appended or upserted since, one folder per batch
+    fact_orders/slot-1/_changes/000000001/...   rows appended or upserted since, one folder per batch
     fact_orders/slot-1/_commits/000000001.json  written last; whatever no commit covers is not data
     fact_orders/slot-0/...                      the load before, which the next one overwrites
 
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,7 @@ _CHANGE_NO = "_change_no"
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: a full load and the first ``changes`` batches after it."""
+    """One state of a table: a full load and the first ``changes`` batches after it, of which some are ``upserts``."""
 
     load_no: int
     schema: dict[str, Any]
@@ -41,8 +41,17 @@ class Commit:
     def version(self) -> list[int]:
         return [self.load_no, self.changes]
 
+    def at(self, change_no: int) -> "Commit":
+        """The state after an earlier batch."""
+        return replace(self, changes=change_no, upserts=[number for number in self.upserts if number <= change_no])
+
+    def upserts_after(self, change_no: int) -> list[int]:
+        return [number for number in self.upserts if number > change_no]
+
 
 class StoredTable:
+    """The table in the folder ``path``."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._files = Files(spark)
@@ -51,7 +60,7 @@ class StoredTable:
         return f"{self.path}/slot-{load_no % 2}"
 
     def _change_path(self, commit: Commit, change_no: int) -> str:
-        return f"{self._slot(commit.load_no)}/_changes/{change_no:06d}"
+        return f"{self._slot(commit.load_no)}/_changes/{change_no:09d}"
 
     def _newest(self) -> Commit | None:
         logs = (self._files.list(f"{self._slot(load_no)}/_commits") for load_no in (0, 1))
@@ -70,38 +79,46 @@ class StoredTable:
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows now, or at the given commit. They stay readable until the second full load after it."""
         commit = commit or self.current()
-        schema = StructType.fromJson(commit.schema)
-        loaded = self.spark.read.schema(schema).parquet(self._slot(commit.load_no)).to(schema)
-        if not commit.changes:
-            return loaded
-        changed = self._read_changes(commit, range(1, commit.changes + 1))
-        return self._without_superseded(loaded.withColumn(_CHANGE_NO, F.lit(0)).union(changed), commit, 0)
+        return self._without_superseded(self._every_version(commit), commit, after=0)
+
+    def read_keys(self, keys: DataFrame, commit: Commit) -> DataFrame:
+        """The rows whose key is in the key column of another table.
+
+        The stored rows are narrowed to those keys before their versions are compared. So they are shuffled once at
+        most, and not at all if the keys are few enough for Spark to broadcast them.
+        """
+        wanted = keys.select(F.col(commit.key).alias("_key"))
+        rows = self._every_version(commit).join(wanted, F.expr(f"{commit.key} <=> _key"), "left_semi")
+        if commit.upserts:
+            upsert_no = F.when(F.col(_CHANGE_NO).isin(*commit.upserts), F.col(_CHANGE_NO)).otherwise(0)
+            rows = rows.withColumn("_latest", F.max(upsert_no).over(Window.partitionBy(commit.key)))
+            rows = rows.where(f"{_CHANGE_NO} >= _latest")
+        return rows.drop(_CHANGE_NO, "_latest")
 
     def changes_since(self, change_no: int, commit: Commit) -> tuple[DataFrame | None, DataFrame]:
         """The rows that left and that entered between an earlier batch and the commit. None leave by appending."""
         changed = self._read_changes(commit, range(change_no + 1, commit.changes + 1))
-        entered = self._without_superseded(changed, commit, change_no)
-        keys = self._upserted_keys(commit, change_no)
-        if keys is None:
+        entered = self._without_superseded(changed, commit, change_no + 1)
+        upserts = commit.upserts_after(change_no)
+        if not upserts:
             return None, entered
-        earlier = replace(commit, changes=change_no, upserts=[number for number in commit.upserts if number <= change_no])
-        return self.read(earlier).join(keys, F.expr(f"{commit.key} <=> _key"), "left_semi"), entered
+        return self.read_keys(self._read_changes(commit, upserts), commit.at(change_no)), entered
+
+    def _every_version(self, commit: Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        loaded = self.spark.read.schema(schema).parquet(self._slot(commit.load_no))
+        loaded = loaded.to(schema).withColumn(_CHANGE_NO, F.lit(0))
+        return loaded.union(self._read_changes(commit, range(1, commit.changes + 1))) if commit.changes else loaded
 
     def _read_changes(self, commit: Commit, numbers: Sequence[int]) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(_CHANGE_NO, "integer")
         return self.spark.read.schema(schema).parquet(*(self._change_path(commit, number) for number in numbers))
 
-    def _upserted_keys(self, commit: Commit, after: int) -> DataFrame | None:
-        numbers = [number for number in commit.upserts if number > after]
-        if not numbers:
-            return None
-        upserted = self._read_changes(commit, numbers)
-        return upserted.groupBy(F.col(commit.key).alias("_key")).agg(F.max(_CHANGE_NO).alias("_latest"))
-
     def _without_superseded(self, rows: DataFrame, commit: Commit, after: int) -> DataFrame:
-        keys = self._upserted_keys(commit, after)
-        if keys is not None:
-            rows = rows.join(keys, F.expr(f"{commit.key} <=> _key AND {_CHANGE_NO} < _latest"), "left_anti")
+        if upserts := commit.upserts_after(after):
+            by_key = self._read_changes(commit, upserts).groupBy(F.col(commit.key).alias("_key"))
+            latest = by_key.agg(F.max(_CHANGE_NO).alias("_latest"))
+            rows = rows.join(latest, F.expr(f"{commit.key} <=> _key AND {_CHANGE_NO} < _latest"), "left_anti")
         return rows.drop(_CHANGE_NO)
 
     def stage(
@@ -114,7 +131,8 @@ class StoredTable:
         return Commit(load_no, rows.schema.toNullable().jsonValue(), key, list(partition_by), properties)
 
     def publish(self, commit: Commit) -> None:
-        self._files.write(f"{self._slot(commit.load_no)}/_commits/{commit.changes:09d}.json", json.dumps(asdict(commit)))
+        path = f"{self._slot(commit.load_no)}/_commits/{commit.changes:09d}.json"
+        self._files.write(path, json.dumps(asdict(commit)))
 
     def replace(
         self, rows: DataFrame, key: str | None = None, partition_by: Sequence[str] = (), **properties: Any

@@ -19,9 +19,13 @@ SCHEMAS = {
 }
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file or folder with the declared schema of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> Exports:

@@ -33,4 +33,5 @@ def start_quality_monitor(feed: Feed, counts: StoredTable) -> StreamingQuery:
     """Store the counts after each batch. The state is one row per day, so no watermark has to close any day."""
     if not counts.exists():
         counts.replace(daily_faults(literal_rows(counts.spark, [], SCHEMAS["raw_orders"])))
-    return feed.start(daily_faults(feed.read(counts.spark, "raw_orders")), "complete", lambda days, _: counts.replace(days))
+    stream = daily_faults(feed.read(counts.spark, "raw_orders"))
+    return feed.start(stream, "complete", lambda days, _batch_id: counts.replace(days))

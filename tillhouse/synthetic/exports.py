@@ -85,6 +85,12 @@ def generate_products(spark: SparkSession, size: int, seed: int = SEED) -> DataF
     return inject_values(products, "sell_price", 0.0, 0.05, seed, identity="serial").select(PRODUCTS.columns)
 
 
+def _numbered(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The rows that have a key, numbered from 1 as ``<key>_no``, and how many they are."""
+    rows = number_rows(rows.where(F.isnotnull(key)), [key], f"{key}_no")
+    return rows, rows.count()
+
+
 def generate_orders(customers: DataFrame, products: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Orders of the given raw customers and products; 0.4% share one impossible discount and 1% appear twice.
 
@@ -92,14 +98,10 @@ def generate_orders(customers: DataFrame, products: DataFrame, size: int, seed:
     neither table has to fit on one machine. A product that is listed twice sells at its last price.
     """
     spark = customers.sparkSession
-
-    def numbered(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
-        rows = number_rows(rows.where(F.isnotnull(key)), [key], f"{key}_no")
-        return rows, rows.count()
-
+    accounts = customers.select("customer_id").distinct()
     prices = products.groupBy("product_id").agg(F.max_by(nan_to_null("sell_price"), ROW_NO).alias("price"))
     (buyers, buyer_count), (goods, goods_count) = run_together(
-        spark, [lambda: numbered(customers.select("customer_id").distinct(), "customer_id"), lambda: numbered(prices, "product_id")]
+        spark, [lambda: _numbered(accounts, "customer_id"), lambda: _numbered(prices, "product_id")]
     )
 
     draw = Draws(F.col("serial"), seed)
@@ -135,7 +137,8 @@ def write_missing_exports(
             log.info("Generated %s", write_new_csv(generate(), input_dir, layout.file_name))
 
     def orders_of_the_folder() -> DataFrame:
-        return generate_orders(load_csv(spark, input_dir, CUSTOMERS), load_csv(spark, input_dir, PRODUCTS), orders, seed)
+        buyers, goods = load_csv(spark, input_dir, CUSTOMERS), load_csv(spark, input_dir, PRODUCTS)
+        return generate_orders(buyers, goods, orders, seed)
 
     ensure(CUSTOMERS, lambda: generate_customers(spark, customers, seed))
     ensure(PRODUCTS, lambda: generate_products(spark, products, seed))

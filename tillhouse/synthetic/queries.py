@@ -18,10 +18,13 @@ def _written(rows: DataFrame, layout: Layout, output_dir: str | None) -> DataFra
 
 
 def _raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_orders").withColumns({name: nan_to_null(name) for name in ("discount", "revenue")})
+    orders = read_table(spark, data_dir, "raw_orders")
+    return orders.withColumns({name: nan_to_null(name) for name in ("discount", "revenue")})
 
 
-def generate_customers(spark: SparkSession, data_dir: str, seed: int = SEED, output_dir: str | None = None) -> DataFrame:
+def generate_customers(
+    spark: SparkSession, data_dir: str, seed: int = SEED, output_dir: str | None = None
+) -> DataFrame:
     """Write a synthetic customer export as large as the real one, and return its rows."""
     size = read_table(spark, data_dir, "raw_customers").count()
     return _written(exports.generate_customers(spark, size, seed), CUSTOMERS, output_dir)
@@ -41,7 +44,8 @@ def generate_orders(spark: SparkSession, data_dir: str, seed: int = SEED, output
 
 def inject_values(spark: SparkSession, data_dir: str, rate: float = 0.004, seed: int = SEED) -> DataFrame:
     """The raw orders' discounts, a random share of them overwritten with an impossible 200%."""
-    damaged = faults.inject_values(_raw_orders(spark, data_dir), "discount", 2.0, rate, seed, identity=ROW_NO, flag="injected")
+    orders = _raw_orders(spark, data_dir)
+    damaged = faults.inject_values(orders, "discount", 2.0, rate, seed, identity=ROW_NO, flag="injected")
     return damaged.select(ROW_NO, "order_id", "discount", "injected")
 
 
