@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.star import Star
-from tillhouse.quality import accounts, audits, outliers
+from tillhouse.quality import accounts, audits, outliers, repairs
 from tillhouse.sources.tables import SNAPSHOT_DATE, read_exports
 
 
@@ -25,6 +25,16 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.cleaning_audit(Star.from_raw(raw, SNAPSHOT_DATE), rows_in)
 
 
+def value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw value that cleaning rewrites, with what it becomes and how often."""
+    return repairs.value_repairs(Star.from_tables(spark, data_dir))
+
+
+def dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw row that cleaning drops, and why."""
+    return repairs.dropped_rows(read_exports(spark, data_dir))
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated customer, product and order ids, and whether their copies agree."""
     return audits.duplicate_key_report(read_exports(spark, data_dir))
