@@ -36,11 +36,6 @@ def stopped_before_commit(monkeypatch):
     return run
 
 
-def rows_of_last_batch(table):
-    commit = table.current()
-    return table.changes_since(commit.changes - 1, commit)[1].count()
-
-
 def test_merged_batches_give_the_facts_of_a_rebuild(spark, odd_tables, star, warehouse, stopped_before_commit):
     warehouse.replace({DIM_CUSTOMERS: star.dim_customers, DIM_PRODUCTS: star.dim_products})
     orders = read_table(spark, odd_tables, "raw_orders")
@@ -49,12 +44,12 @@ def test_merged_batches_give_the_facts_of_a_rebuild(spark, odd_tables, star, war
     stopped_before_commit(lambda: facts.merge_new_orders(warehouse, third))
     for batch in (second, third, second):
         facts.merge_new_orders(warehouse, batch)
-    assert rows_of_last_batch(warehouse.table(FACT_ORDERS)) == 0
+    assert warehouse.table(FACT_ORDERS).current().changes == 2
     expected = f"SELECT * EXCLUDE (is_outlier) FROM ({sql_spec('fact_orders')})"
     assert_matches_sql(warehouse.read(FACT_ORDERS), odd_tables, expected)
 
 
-def test_new_orders_merge_into_a_refreshed_warehouse(spark, odd_tables, star, warehouse):
+def test_new_orders_merge_into_a_refreshed_warehouse(spark, odd_tables, star, warehouse, capsys):
     raw = read_exports(spark, odd_tables)
     earlier, later = upserts.in_batches(raw.orders, "row_no", 2)
     refreshed = Star.from_raw(raw._replace(orders=earlier), SNAPSHOT_DATE)
@@ -62,6 +57,8 @@ def test_new_orders_merge_into_a_refreshed_warehouse(spark, odd_tables, star, wa
     facts.merge_new_orders(warehouse, later)
     expected = star.fact_orders.withColumn("is_outlier", refreshed.fences.flag(F.col("revenue")))
     assert_rows(warehouse.read(FACT_ORDERS), tuples(expected))
+    warehouse.read(FACT_ORDERS).explain()
+    assert "Join" not in capsys.readouterr().out
 
 
 def test_order_updates_in_reverse_and_repeated(spark, odd_tables, star, warehouse, stopped_before_commit):
@@ -80,7 +77,7 @@ def test_order_updates_in_reverse_and_repeated(spark, odd_tables, star, warehous
     for _ in range(2):
         monthly.catch_up(orders)
 
-    assert rows_of_last_batch(orders) == 0
+    assert orders.current().changes == 3
     assert_matches_sql(upserts.read_with_change_kind(orders), odd_tables, sql_spec("upserted_orders"))
     months = f"SELECT year_month, orders_after, revenue_after FROM ({sql_spec('restated_months')})"
     expected = run_sql(odd_tables, f"{months} WHERE orders_after > 0").fetchall()

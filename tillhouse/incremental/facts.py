@@ -9,15 +9,17 @@ from tillhouse.plans import cleaning
 from tillhouse.plans.star import build_fact_orders
 from tillhouse.schemas import RECEIVED_AT, ROW_NO
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.stored_table import Commit, StoredTable
+from tillhouse.sources.stored_table import IS_NEW, Commit, StoredTable
 from tillhouse.sources.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, Warehouse
 
 
 def _not_yet_stored(orders: DataFrame, table: StoredTable, commit: Commit) -> DataFrame:
     """The orders that are new, or earlier in the export than the stored copy. Facts of a full refresh always stay."""
     stored = table.read_keys(orders, commit)
-    known = stored.selectExpr("order_id AS _id", f"{ROW_NO if ROW_NO in stored.columns else 'NULL'} AS _no")
-    return orders.join(known, F.expr(f"order_id <=> _id AND (_no IS NULL OR _no <= {ROW_NO})"), "left_anti")
+    stored_no = ROW_NO if ROW_NO in stored.columns else "bigint(NULL)"
+    known = stored.selectExpr("order_id AS _id", f"{stored_no} AS _stored_no", f"false AS {IS_NEW}").distinct()
+    compared = orders.join(known, F.expr("order_id <=> _id"), "left").fillna({IS_NEW: True})
+    return compared.where(f"{IS_NEW} OR {ROW_NO} < _stored_no").drop("_id", "_stored_no")
 
 
 def merge_new_orders(warehouse: Warehouse, raw_orders: DataFrame) -> None:

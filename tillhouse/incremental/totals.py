@@ -26,8 +26,8 @@ _FIGURES = {
 class RunningTotals:
     """Orders, units and revenue per ``keys`` over the rows that ``counted`` derives from stored orders.
 
-    ``counted`` must treat every order by itself. The totals record which version of the orders they reflect, in the
-    same commit as their figures, so a change is added exactly once wherever a job is stopped.
+    ``counted`` must treat every order by itself and always alike. The totals record which version of the orders they
+    reflect, in the same commit as their figures, so a change is added exactly once wherever a job is stopped.
     """
 
     table: StoredTable

@@ -13,11 +13,14 @@ from tillhouse.plans import cleaning
 from tillhouse.plans.star import Star, build_dim_customers
 from tillhouse.schemas import CHANGE_KIND, UPDATE_NO, UPDATED_AT
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.stored_table import StoredTable
+from tillhouse.sources.stored_table import IS_NEW, StoredTable
 
 # What is known about a row that no update has touched.
 _UNTOUCHED = {UPDATED_AT: "CAST(NULL AS timestamp_ntz)", UPDATE_NO: "CAST(NULL AS bigint)", CHANGE_KIND: "'kept'"}
 
+# What a winning update carries beside its business columns.
+VERSION_COLUMNS = (*_UNTOUCHED, IS_NEW)
+
 
 def _with_versions(rows: DataFrame) -> DataFrame:
     stored = {name: name if name in rows.columns else "NULL" for name in _UNTOUCHED}
@@ -33,7 +36,7 @@ def upsert_newest(table: StoredTable, updates: DataFrame, prepare: Callable[[Dat
     """Store each key's newest update unless the table already holds that version or a newer one.
 
     Versions go by ``updated_at``, then ``update_no``, and any update beats a row of the original load. Updates without
-    a key are ignored. ``prepare`` turns the winning updates into table rows and must pass those columns on.
+    a key are ignored. ``prepare`` turns the winning updates into table rows and must keep ``VERSION_COLUMNS``.
     """
     commit = table.current()
     key = commit.key
@@ -46,6 +49,7 @@ def upsert_newest(table: StoredTable, updates: DataFrame, prepare: Callable[[Dat
             newest.join(stored, key, "left")
             .where(f"_kind IS NULL OR ({UPDATED_AT}, {UPDATE_NO}) > _version")
             .withColumn(CHANGE_KIND, F.expr("IF(_kind IN ('kept', 'updated'), 'updated', 'inserted')"))
+            .withColumn(IS_NEW, F.isnull("_kind"))
             .drop("_version", "_kind")
         )
         table.upsert(prepare(winners))
@@ -71,7 +75,7 @@ def upsert_customers(table: StoredTable, updates: DataFrame) -> None:
 
     def prepare(customers: DataFrame) -> DataFrame:
         clean = cleaning.fill_ages(cleaning.tidy_customers(customers), built_with["median_age"])
-        return build_dim_customers(clean, date.fromisoformat(built_with["run_date"]), keep=list(_UNTOUCHED))
+        return build_dim_customers(clean, date.fromisoformat(built_with["run_date"]), keep=VERSION_COLUMNS)
 
     upsert_newest(table, updates, prepare)
 

@@ -1,12 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -30,26 +28,29 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) ->
     return moved.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges that remain between the leaders."""
+    merged = edges.withColumn("_edge", F.xxhash64("a", "b"))
+    for end in ("a", "b"):
+        merged = _follow(merged, end, leaders, "_edge")
+    return merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that the undirected edges (``a``, ``b``) join to another.
 
     A component is named after an arbitrary one of its nodes. Each step merges nodes into neighbours and shrinks the
     graph by a constant factor on average, so chains of any length take a logarithmic number of ever cheaper steps.
     """
-    edges = materialize(edges.where("a <> b"))
-    merges = []
-    for step in count():
-        leaders = materialize(_leaders(edges, step))
-        merges.append(leaders)
-        merged = edges.withColumn("_edge", F.xxhash64("a", "b"))
-        for end in ("a", "b"):
-            merged = _follow(merged, end, leaders, "_edge")
-        edges = materialize(merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.isEmpty():
-            break
-
-    # Composing the merges from the last to the first keeps every join as small as the graph was at that step.
-    components = merges.pop()
-    while merges:
-        components = materialize(_follow(merges.pop(), "leader", components, "node"))
-    return components.withColumnRenamed("leader", "component")
+    with scratch_folder(edges.sparkSession) as scratch:
+        edges = materialize(edges.where("a <> b"), scratch)
+        merges = []
+        while not merges or not edges.isEmpty():
+            merges.append(materialize(_leaders(edges, step=len(merges)), scratch))
+            edges = materialize(_contract(edges, merges[-1]), scratch)
+
+        # Composing the merges from the last to the first keeps every join as small as the graph was at that step.
+        components = merges.pop()
+        while merges:
+            components = _follow(merges.pop(), "leader", materialize(components, scratch), "node")
+        return materialize(components.withColumnRenamed("leader", "component"))

@@ -90,4 +90,4 @@ def read_records(spark: SparkSession, paths: Sequence[str], header_lines: int) -
         F.array_join(in_order["text"], "\n").alias("text"), F.min(ROW_NO).alias(ROW_NO)
     )
     records = lines.where("starts + ends = 2").select("text", ROW_NO).union(joined.select("text", ROW_NO))
-    return records.withColumn("text", F.rtrim("text", F.lit("\r")))
+    return records.withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))

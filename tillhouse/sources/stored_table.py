@@ -3,16 +3,17 @@
 Plain Parquet has no transactions: an overwrite removes the old rows before the new ones exist, and cannot read the
 table that it writes. A table therefore alternates between two folders::
 
-    fact_orders/slot-1/order_year=2023/...      the rows of the last full load
-    fact_orders/slot-1/_changes/000000001/...   rows appended or upserted since, one folder per batch
-    fact_orders/slot-1/_commits/000000001.json  written last; whatever no commit covers is not data
-    fact_orders/slot-0/...                      the load before, which the next one overwrites
+    fact_orders/slot-1/order_year=2023/...  the rows of the last full load
+    fact_orders/slot-1/_changes/1/...       rows appended or upserted since, one folder per batch
+    fact_orders/slot-1/_commits/1.json      written last; whatever no commit covers is not data
+    fact_orders/slot-0/...                  the load before, which the next one overwrites
 
 A batch writes only its own rows. ``compact`` folds the batches into a new full load. One job writes at a time.
 """
 
 import json
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -24,10 +25,13 @@ from tillhouse.sources.files import Files
 
 _CHANGE_NO = "_change_no"
 
+# A boolean column by which the rows of an upsert may tell that their key is not stored yet.
+IS_NEW = "is_new_key"
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: a full load and the first ``changes`` batches after it, of which some are ``upserts``."""
+    """One state of a table: a full load and the first ``changes`` batches after it, some ``replacing`` older rows."""
 
     load_no: int
     schema: dict[str, Any]
@@ -35,7 +39,7 @@ class Commit:
     partition_by: list[str]
     properties: dict[str, Any]
     changes: int = 0
-    upserts: Sequence[int] = ()
+    replacing: Sequence[int] = ()
 
     @property
     def version(self) -> list[int]:
@@ -43,10 +47,10 @@ class Commit:
 
     def at(self, change_no: int) -> "Commit":
         """The state after an earlier batch."""
-        return replace(self, changes=change_no, upserts=[number for number in self.upserts if number <= change_no])
+        return replace(self, changes=change_no, replacing=[number for number in self.replacing if number <= change_no])
 
-    def upserts_after(self, change_no: int) -> list[int]:
-        return [number for number in self.upserts if number > change_no]
+    def replacing_after(self, change_no: int) -> list[int]:
+        return [number for number in self.replacing if number > change_no]
 
 
 class StoredTable:
@@ -56,17 +60,6 @@ class StoredTable:
         self.spark, self.path = spark, path
         self._files = Files(spark)
 
-    def _slot(self, load_no: int) -> str:
-        return f"{self.path}/slot-{load_no % 2}"
-
-    def _change_path(self, commit: Commit, change_no: int) -> str:
-        return f"{self._slot(commit.load_no)}/_changes/{change_no:09d}"
-
-    def _newest(self) -> Commit | None:
-        logs = (self._files.list(f"{self._slot(load_no)}/_commits") for load_no in (0, 1))
-        commits = [Commit(**json.loads(self._files.read(log[-1].path))) for log in logs if log]
-        return max(commits, key=lambda commit: commit.load_no, default=None)
-
     def exists(self) -> bool:
         return self._newest() is not None
 
@@ -79,47 +72,31 @@ class StoredTable:
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows now, or at the given commit. They stay readable until the second full load after it."""
         commit = commit or self.current()
-        return self._without_superseded(self._every_version(commit), commit, after=0)
+        return self._without_replaced(self._every_version(commit), commit, after=0)
 
     def read_keys(self, keys: DataFrame, commit: Commit) -> DataFrame:
-        """The rows whose key is in the key column of another table.
+        """The rows whose key is in the key column of another table, which is read twice.
 
-        The stored rows are narrowed to those keys before their versions are compared. So they are shuffled once at
-        most, and not at all if the keys are few enough for Spark to broadcast them.
+        The range of those keys is pushed into the scan, which skips most of the table when they are all recent. The
+        rest is narrowed to them before versions are compared, so it is shuffled once at most, and not at all if the
+        keys are few enough for Spark to broadcast.
         """
-        wanted = keys.select(F.col(commit.key).alias("_key"))
-        rows = self._every_version(commit).join(wanted, F.expr(f"{commit.key} <=> _key"), "left_semi")
-        if commit.upserts:
-            upsert_no = F.when(F.col(_CHANGE_NO).isin(*commit.upserts), F.col(_CHANGE_NO)).otherwise(0)
-            rows = rows.withColumn("_latest", F.max(upsert_no).over(Window.partitionBy(commit.key)))
+        key = F.col(commit.key)
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+        in_range = self._every_version(commit).where(key.isNull() | key.between(F.lit(lowest), F.lit(highest)))
+        rows = in_range.join(keys.select(key.alias("_key")), key.eqNullSafe(F.col("_key")), "left_semi")
+        if commit.replacing:
+            replaced_at = F.when(F.col(_CHANGE_NO).isin(*commit.replacing), F.col(_CHANGE_NO)).otherwise(0)
+            rows = rows.withColumn("_latest", F.max(replaced_at).over(Window.partitionBy(key)))
             rows = rows.where(f"{_CHANGE_NO} >= _latest")
         return rows.drop(_CHANGE_NO, "_latest")
 
     def changes_since(self, change_no: int, commit: Commit) -> tuple[DataFrame | None, DataFrame]:
-        """The rows that left and that entered between an earlier batch and the commit. None leave by appending."""
+        """The rows that left, or None if none did, and those that entered between an earlier batch and the commit."""
         changed = self._read_changes(commit, range(change_no + 1, commit.changes + 1))
-        entered = self._without_superseded(changed, commit, change_no + 1)
-        upserts = commit.upserts_after(change_no)
-        if not upserts:
-            return None, entered
-        return self.read_keys(self._read_changes(commit, upserts), commit.at(change_no)), entered
-
-    def _every_version(self, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        loaded = self.spark.read.schema(schema).parquet(self._slot(commit.load_no))
-        loaded = loaded.to(schema).withColumn(_CHANGE_NO, F.lit(0))
-        return loaded.union(self._read_changes(commit, range(1, commit.changes + 1))) if commit.changes else loaded
-
-    def _read_changes(self, commit: Commit, numbers: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(_CHANGE_NO, "integer")
-        return self.spark.read.schema(schema).parquet(*(self._change_path(commit, number) for number in numbers))
-
-    def _without_superseded(self, rows: DataFrame, commit: Commit, after: int) -> DataFrame:
-        if upserts := commit.upserts_after(after):
-            by_key = self._read_changes(commit, upserts).groupBy(F.col(commit.key).alias("_key"))
-            latest = by_key.agg(F.max(_CHANGE_NO).alias("_latest"))
-            rows = rows.join(latest, F.expr(f"{commit.key} <=> _key AND {_CHANGE_NO} < _latest"), "left_anti")
-        return rows.drop(_CHANGE_NO)
+        entered = self._without_replaced(changed, commit, after=change_no + 1)
+        replacements = self._replacements(commit, after=change_no)
+        return None if replacements is None else self.read_keys(replacements, commit.at(change_no)), entered
 
     def stage(
         self, rows: DataFrame, key: str | None = None, partition_by: Sequence[str] = (), **properties: Any
@@ -131,8 +108,7 @@ class StoredTable:
         return Commit(load_no, rows.schema.toNullable().jsonValue(), key, list(partition_by), properties)
 
     def publish(self, commit: Commit) -> None:
-        path = f"{self._slot(commit.load_no)}/_commits/{commit.changes:09d}.json"
-        self._files.write(path, json.dumps(asdict(commit)))
+        self._files.write(self._commit_path(commit.load_no, commit.changes), json.dumps(asdict(commit)))
 
     def replace(
         self, rows: DataFrame, key: str | None = None, partition_by: Sequence[str] = (), **properties: Any
@@ -141,33 +117,85 @@ class StoredTable:
         self.publish(self.stage(rows, key, partition_by, **properties))
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
-        self._change(rows, False, properties)
+        commit = self._next_change(rows, properties)
+        batch = rows.to(StructType.fromJson(commit.schema)).withColumn(_CHANGE_NO, F.lit(commit.changes))
+        batch.write.parquet(self._change_path(commit, commit.changes), mode="overwrite")
+        self.publish(commit)
 
-    def upsert(self, rows: DataFrame, **properties: Any) -> None:
-        """Add the rows in place of all stored rows with the same keys. Null is a key too."""
-        self._change(rows, True, properties)
+    def upsert(self, rows: DataFrame) -> None:
+        """Add the rows in place of all stored rows with the same keys; null is a key too. No rows, no commit.
 
-    def _change(self, rows: DataFrame, supersedes: bool, properties: dict[str, Any]) -> None:
-        commit = self.current()
-        if supersedes and commit.key is None:
+        Rows marked ``IS_NEW`` are kept apart, and readers do not look for older versions of them. So however large
+        the batches of new rows are, reading stays a plain scan.
+        """
+        commit = self._next_change(rows.drop(IS_NEW), {})
+        if commit.key is None:
             raise ValueError(f"The table at {self.path} was stored without a key")
-        stored = StructType.fromJson(commit.schema)
-        schema = StructType([*stored, *(field for field in rows.schema.toNullable() if field.name not in stored.names)])
-        change_no = commit.changes + 1
-        numbered = rows.to(schema).withColumn(_CHANGE_NO, F.lit(change_no))
-        numbered.write.parquet(self._change_path(commit, change_no), mode="overwrite")
-        self.publish(
-            replace(
-                commit,
-                schema=schema.jsonValue(),
-                properties=commit.properties | properties,
-                changes=change_no,
-                upserts=[*commit.upserts, change_no] if supersedes else commit.upserts,
-            )
-        )
+        path = self._change_path(commit, commit.changes)
+        marked = rows if IS_NEW in rows.columns else rows.withColumn(IS_NEW, F.lit(False))
+        batch = marked.to(StructType.fromJson(commit.schema).add(IS_NEW, "boolean"))
+        batch.withColumn(_CHANGE_NO, F.lit(commit.changes)).write.parquet(path, mode="overwrite", partitionBy=IS_NEW)
+        if self._files.exists(f"{path}/{IS_NEW}=false"):
+            self.publish(replace(commit, replacing=[*commit.replacing, commit.changes]))
+        elif self._files.exists(f"{path}/{IS_NEW}=true"):
+            self.publish(commit)
 
     def compact(self) -> None:
-        """Rewrite the table without superseded rows, so that reading it needs no join."""
+        """Rewrite the table without replaced rows, so that reading it needs no join."""
         commit = self.current()
         if commit.changes:
             self.replace(self.read(commit), commit.key, commit.partition_by, **commit.properties)
+
+    def _slot(self, load_no: int) -> str:
+        return f"{self.path}/slot-{load_no % 2}"
+
+    def _commit_path(self, load_no: int, change_no: int) -> str:
+        return f"{self._slot(load_no)}/_commits/{change_no}.json"
+
+    def _change_path(self, commit: Commit, change_no: int) -> str:
+        return f"{self._slot(commit.load_no)}/_changes/{change_no}"
+
+    def _last_in_slot(self, slot: int) -> Commit | None:
+        """Commits are numbered without gaps, so a binary search spares listing the thousands that a stream makes."""
+
+        def is_absent(change_no: int) -> bool:
+            return not self._files.exists(self._commit_path(slot, change_no))
+
+        bound = 1
+        while not is_absent(bound):
+            bound *= 2
+        count = bisect_left(range(bound), True, key=is_absent)
+        return Commit(**json.loads(self._files.read(self._commit_path(slot, count - 1)))) if count else None
+
+    def _newest(self) -> Commit | None:
+        return max(filter(None, map(self._last_in_slot, (0, 1))), key=lambda commit: commit.load_no, default=None)
+
+    def _next_change(self, rows: DataFrame, properties: dict[str, Any]) -> Commit:
+        """The commit that a batch will get. Columns that it brings along are null in the older rows."""
+        commit = self.current()
+        stored = StructType.fromJson(commit.schema)
+        schema = StructType([*stored, *(field for field in rows.schema.toNullable() if field.name not in stored.names)])
+        properties = commit.properties | properties
+        return replace(commit, schema=schema.jsonValue(), properties=properties, changes=commit.changes + 1)
+
+    def _every_version(self, commit: Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        loaded = self.spark.read.schema(schema).parquet(self._slot(commit.load_no))
+        loaded = loaded.to(schema).withColumn(_CHANGE_NO, F.lit(0))
+        return loaded.union(self._read_changes(commit, range(1, commit.changes + 1))) if commit.changes else loaded
+
+    def _read_changes(self, commit: Commit, numbers: Iterable[int], part: str = "") -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema).add(_CHANGE_NO, "integer"))
+        paths = (f"{self._change_path(commit, number)}/{part}" for number in numbers)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _replacements(self, commit: Commit, after: int) -> DataFrame | None:
+        numbers = commit.replacing_after(after)
+        return self._read_changes(commit, numbers, f"{IS_NEW}=false") if numbers else None
+
+    def _without_replaced(self, rows: DataFrame, commit: Commit, after: int) -> DataFrame:
+        replacements = self._replacements(commit, after)
+        if replacements is not None:
+            latest = replacements.groupBy(F.col(commit.key).alias("_key")).agg(F.max(_CHANGE_NO).alias("_latest"))
+            rows = rows.join(latest, F.expr(f"{commit.key} <=> _key AND {_CHANGE_NO} < _latest"), "left_anti")
+        return rows.drop(_CHANGE_NO)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.incremental.totals import RunningTotals
-from tillhouse.incremental.upserts import upsert_newest
+from tillhouse.incremental.upserts import VERSION_COLUMNS, upsert_newest
 from tillhouse.plans import cleaning
-from tillhouse.schemas import CHANGE_KIND, UPDATE_NO, UPDATED_AT
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.streaming.feed import Feed
 
@@ -30,7 +29,7 @@ def start_status_stream(feed: Feed, statuses: StoredTable, breakdown: RunningTot
     breakdown.catch_up(statuses)
 
     def prepare(updates: DataFrame) -> DataFrame:
-        return cleaning.tidy_orders(updates).select(*_TRACKED, UPDATED_AT, UPDATE_NO, CHANGE_KIND)
+        return cleaning.tidy_orders(updates).select(*_TRACKED, *VERSION_COLUMNS)
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         upsert_newest(statuses, batch, prepare)
