@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import nan_to_null
-from tillhouse.operators.ordering import total_before
-from tillhouse.operators.quantiles import exact_quantiles, interpolate, neighbour_positions
+from tillhouse.operators.quantiles import exact_quantiles, sorted_values
 
 IQR_FACTOR = 1.5
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -59,28 +58,17 @@ class Trim(NamedTuple):
 def trim_until_stable(rows: DataFrame, value: Column, factor: float = IQR_FACTOR) -> Iterator[Trim]:
     """Apply the rule to what it left over, up to and including the first time that it removes nothing.
 
-    The survivors are always one stretch of the sorted values. So the distinct values are sorted and given positions
-    once, and each repetition only looks up the four values around the quartiles and the two ends of the new stretch.
+    The survivors are always one stretch of the sorted values, so nothing has to be removed: each repetition only asks
+    for the stretch's quartiles and for the positions of the new fences. As these settle, the histogram already knows.
     """
-    counts = rows.select(value.alias("value")).dropna().groupBy("value").count()
-    placed = total_before(counts, ["value"], "count", "first").withColumn("end", F.expr("first + count")).persist()
-
-    def stretch_of(values: DataFrame) -> range:
-        first, end = values.agg(F.min("first"), F.max("end")).first()
-        return range(first or 0, end or 0)
-
-    try:
-        stretch = stretch_of(placed)
+    with sorted_values(rows, value, many_questions=True) as values:
+        stretch = values.positions
         while stretch:
-            wanted = neighbour_positions(len(stretch), QUARTILES.values())
-            holders = placed.where(" OR ".join(f"{stretch[p]} BETWEEN first AND end - 1" for p in wanted)).collect()
-            value_at = {p: row.value for row in holders for p in wanted if row.first <= stretch[p] < row.end}
-            q1, q3 = (interpolate(value_at, len(stretch), p) for p in QUARTILES.values())
+            q1, q3 = values.quantiles(QUARTILES.values(), stretch)
             fences = Fences.around(q1, q3, factor)
-            kept = stretch_of(placed.where(~fences.excludes(F.col("value"))))
+            inside = values.positions_between(*fences)
+            kept = range(max(stretch.start, inside.start), min(stretch.stop, inside.stop))
             yield Trim(len(stretch), q1, q3, *fences, len(stretch) - len(kept))
             if kept == stretch:
                 return
             stretch = kept
-    finally:
-        placed.unpersist()

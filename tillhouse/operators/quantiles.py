@@ -5,7 +5,10 @@ linearly between its two neighbours.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -24,80 +27,102 @@ CELLS_PER_CUT = 4096
 
 
 class _Cell(NamedTuple):
-    """The values at the positions ``first`` to ``last``, of which only the extremes are known."""
+    """A run of the sorted values, of which only the extremes are known."""
 
-    first: int
-    last: int
     low: float
     high: float
+    positions: range
 
-    def value_at(self, position: int) -> float | None:
-        if position == self.first or self.low == self.high:
-            return self.low
-        return self.high if position == self.last else None
+    def hides(self, position: int) -> bool:
+        return self.low < self.high and position in self.positions[1:-1]
 
 
-def neighbour_positions(count: int, probabilities: Iterable[float]) -> set[int]:
-    """The positions among ``count`` sorted values that the quantiles are interpolated from."""
-    return {side(p * (count - 1)) for p in probabilities for side in (math.floor, math.ceil)}
+def _histogram(weighted: DataFrame, *cell: Column) -> list[Row]:
+    figures = F.min("value").alias("low"), F.max("value").alias("high"), F.sum("count").alias("size")
+    return sorted(weighted.groupBy(*cell).agg(*figures).select("low", "high", "size").collect())
 
 
-def interpolate(value_at: Mapping[int, float], count: int, probability: float) -> float:
-    position = probability * (count - 1)
-    low, high = value_at[math.floor(position)], value_at[math.ceil(position)]
-    return low if low == high else low + (high - low) * (position - math.floor(position))
-
-
-def _histogram(values: DataFrame, *cell: Column) -> list[Row]:
-    extremes = F.min("value").alias("low"), F.max("value").alias("high")
-    cells = values.groupBy(*cell).agg(*extremes, F.count("*").alias("size"))
-    return sorted(cells.select("low", "high", "size").collect())
-
-
-def _line_up(histogram: Iterable[Row], first: int) -> list[_Cell]:
-    cells = []
+def _lined_up(histogram: Iterable[Row], start: int) -> Iterator[_Cell]:
     for low, high, size in histogram:
-        cells.append(_Cell(first, first + size - 1, low, high))
-        first += size
-    return cells
+        yield _Cell(low, high, range(start, start + size))
+        start += size
 
 
-def _cut(values: DataFrame, cells: Sequence[_Cell]) -> list[_Cell]:
-    value = F.col("value")
-    parts = [
-        F.when(value.between(cell.low, cell.high), F.floor((value - cell.low) / (cell.high - cell.low) * CELLS_PER_CUT))
-        for cell in cells
-    ]
-    histogram = _histogram(values.where(F.coalesce(*parts).isNotNull()), *parts)
-    return [
-        part
-        for cell in cells
-        for part in _line_up((row for row in histogram if cell.low <= row.low <= cell.high), cell.first)
-    ]
+def _part_of(cell: _Cell) -> Column:
+    """Which of the cell's equally wide parts a value lies in; null outside the cell."""
+    value, low, high = F.col("value"), cell.low, cell.high
+    return F.when(value.between(low, high), F.floor((value - low) / (high - low) * CELLS_PER_CUT))
 
 
-def exact_quantiles(rows: DataFrame, value: Column, probabilities: Sequence[float]) -> list[float | None]:
-    """Quantiles over the whole table, skipping null and NaN; None without values.
+class SortedValues:
+    """A column's sorted values, as if in a list, without sorting or gathering them.
 
-    Each pass counts the values into a histogram of bounded size and the next looks only into the cells that hold a
-    wanted position. Nothing is sorted and only cell counts are shuffled. Ages take one pass and money two or three.
+    One pass counts the values into a histogram of bounded size. A question that its cells cannot answer cuts just the
+    cells concerned into finer ones, by another pass. Only cell counts are ever shuffled.
     """
-    values = rows.select(value.cast("double").alias("value")).dropna().persist()
-    try:
-        cells = _line_up(_histogram(values, F.signum("value"), F.rint(F.ln(F.abs("value")) * CELLS_PER_E_FOLD)), 0)
-        if not cells:
-            return [None] * len(probabilities)
-        count = cells[-1].last + 1
-        wanted, value_at = neighbour_positions(count, probabilities), {}
+
+    def __init__(self, weighted: DataFrame):
+        """``weighted`` has the columns ``value`` and ``count``, and is read once per pass."""
+        self._weighted = weighted
+        magnitude = F.rint(F.ln(F.abs("value")) * CELLS_PER_E_FOLD)
+        self._cells = list(_lined_up(_histogram(weighted, F.signum("value"), magnitude), start=0))
+        self.positions = range(self._cells[-1].positions.stop if self._cells else 0)
+
+    def quantiles(self, probabilities: Iterable[float], within: range) -> list[float]:
+        """The quantiles of the values at a non-empty range of positions."""
+        places = [probability * (len(within) - 1) for probability in probabilities]
+        neighbours = self._values_at([within[side(place)] for place in places for side in (math.floor, math.ceil)])
+        return [
+            low if low == high else low + (high - low) * (place % 1)
+            for place, low, high in zip(places, neighbours[::2], neighbours[1::2])
+        ]
+
+    def positions_between(self, low: float, high: float) -> range:
+        """The positions of the values from ``low`` to ``high``, both included."""
         while True:
-            holders = {position: cell for cell in cells for position in wanted if cell.first <= position <= cell.last}
-            value_at |= {position: cell.value_at(position) for position, cell in holders.items()}
-            wanted = {position for position in wanted if value_at[position] is None}
-            if not wanted:
-                return [interpolate(value_at, count, p) for p in probabilities]
-            cells = _cut(values, sorted({holders[position] for position in wanted}))
+            start = bisect_left(self._cells, low, key=attrgetter("high"))
+            stop = bisect_right(self._cells, high, key=attrgetter("low"))
+            if start >= stop:
+                return range(0)
+            first, last = self._cells[start], self._cells[stop - 1]
+            straddling = {cell for cell in (first, last) if cell.low < low or cell.high > high}
+            if not straddling:
+                return range(first.positions.start, last.positions.stop)
+            self._cut(straddling)
+
+    def _values_at(self, positions: Sequence[int]) -> list[float]:
+        while hiding := {cell for position in positions if (cell := self._cell_at(position)).hides(position)}:
+            self._cut(hiding)
+        cells = map(self._cell_at, positions)
+        return [cell.low if position == cell.positions.start else cell.high for position, cell in zip(positions, cells)]
+
+    def _cell_at(self, position: int) -> _Cell:
+        return self._cells[bisect_right(self._cells, position, key=attrgetter("positions.stop"))]
+
+    def _cut(self, cells: set[_Cell]) -> None:
+        parts = [_part_of(cell) for cell in cells]
+        histogram = _histogram(self._weighted.where(F.coalesce(*parts).isNotNull()), *parts)
+        for cell in cells:
+            inside = (row for row in histogram if cell.low <= row.low <= cell.high)
+            place = bisect_left(self._cells, cell.low, key=attrgetter("low"))
+            self._cells[place : place + 1] = _lined_up(inside, cell.positions.start)
+
+
+@contextmanager
+def sorted_values(rows: DataFrame, value: Column, *, many_questions: bool = False) -> Iterator[SortedValues]:
+    """The values other than null and NaN, cached while in use. For many questions it pays to merge equal ones first."""
+    values = rows.select(value.cast("double").alias("value")).dropna()
+    weighted = (values.groupBy("value").count() if many_questions else values.withColumn("count", F.lit(1))).persist()
+    try:
+        yield SortedValues(weighted)
     finally:
-        values.unpersist()
+        weighted.unpersist()
+
+
+def exact_quantiles(rows: DataFrame, value: Column, probabilities: Sequence[float]) -> list[float | None]:
+    """Quantiles over the whole table; None without values. Ages take one pass and money two or three."""
+    with sorted_values(rows, value) as values:
+        return values.quantiles(probabilities, values.positions) if values.positions else [None] * len(probabilities)
 
 
 def exact_median(rows: DataFrame, value: Column) -> float | None:

@@ -1,5 +1,6 @@
 """Clean and deduplicate orders as they arrive, and keep totals over them current."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -12,10 +13,13 @@ from tillhouse.operators.literals import literal_rows
 from tillhouse.plans import cleaning
 from tillhouse.plans.star import build_fact_orders, delivered
 from tillhouse.schemas import RECEIVED_AT, ROW_NO
+from tillhouse.session import STATE_STORE
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.streaming.feed import Feed
 
+log = logging.getLogger(__name__)
+
 
 def _with_first_row_markers(orders: DataFrame) -> DataFrame:
     """The stream's rows, and for each id in a batch a marker that holds the lowest ``row_no`` ever seen for it.
@@ -42,8 +46,11 @@ def start_order_stream(feed: Feed, orders: StoredTable, totals: Sequence[Running
     """Append each order's first row, cleaned, to a stored table exactly once, and update the totals after each batch.
 
     Files must land in ``row_no`` order. A batch costs time in proportion to its own size, not to the orders so far.
+    Their ids are kept in the session's state store, which should be RocksDB as in ``build_session``.
     """
     spark = orders.spark
+    if spark.conf.get(STATE_STORE, None) is None:
+        log.warning("All order ids will be kept on the heap. For large streams set %s to RocksDB.", STATE_STORE)
     if not orders.exists():
         orders.replace(_cleaned(literal_rows(spark, [], SCHEMAS["raw_orders"])), key="order_id", batch_id=-1)
     for total in totals:
