@@ -23,8 +23,9 @@ def read_products(request, spark, tmp_path):
     """Read ``products.csv`` in file order, either as small files are read or as very large ones are."""
 
     def read():
+        export = CsvExport(spark, str(tmp_path), PRODUCTS)
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-            rows = CsvExport(spark, str(tmp_path), PRODUCTS).read(0 if request.param == "blocks" else None)
+            rows = export.read(split_above_bytes=0 if request.param == "blocks" else None)
         return rows.orderBy(ROW_NO).drop(ROW_NO)
 
     return read
@@ -88,6 +89,13 @@ def test_an_absent_file_is_named(spark, tmp_path):
         load_csv(spark, str(tmp_path), PRODUCTS)
 
 
+def test_files_in_a_nested_folder_are_not_passed_over(spark, tmp_path):
+    (tmp_path / "products.csv/late").mkdir(parents=True)
+    (tmp_path / "products.csv/1.csv").write_text(HEADER)
+    with pytest.raises(IsADirectoryError, match="late"):
+        load_csv(spark, str(tmp_path), PRODUCTS)
+
+
 def test_all_missing_columns_are_named(spark, tmp_path):
     (tmp_path / "products.csv").write_text("Product_id,product_name, category,cost_price,sell_price\n")
     with pytest.raises(MissingColumnsError, match="products.csv lacks .* product_id, category, brand"):

@@ -211,6 +211,12 @@ def test_a_failing_report_is_recorded_and_stops_no_other(spark, tmp_path, caplog
     assert "fact_orders now holds 9" in caplog.text
 
 
+def test_rejected_records_are_counted(spark, tmp_path, caplog):
+    write_exports(tmp_path, products=EXPORTS["products.csv"] + "p1,Pen,blue,Books,Acme,1,2\n")
+    assert run(spark, tmp_path)["dim_products"].count() == 5
+    assert "Rejected 1 records of products" in caplog.text
+
+
 @pytest.mark.parametrize(
     "owner, step",
     [(stages, "write_csv"), (StoredTable, "stage"), (StoredTable, "publish"), (stages, "write_report_csv")],

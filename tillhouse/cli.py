@@ -46,7 +46,10 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 def refresh_all(spark: SparkSession, options: Namespace) -> None:
     """run all stages: audit CSVs, warehouse and reports"""
-    refresh.refresh(_raw(spark, options), Outputs(spark, options.output), options.run_date)
+    if options.input:
+        refresh.full_refresh(spark, options.input, options.output, options.run_date)
+    else:
+        refresh.refresh(read_exports(spark, options.tables), Outputs(spark, options.output), options.run_date)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment_literal
@@ -48,7 +48,12 @@ def refresh(raw: Exports, outputs: Outputs, run_date: date) -> dict[str, DataFra
 
 def full_refresh(spark: SparkSession, input_dir: str, output_dir: str, run_date: date) -> dict[str, DataFrame]:
     """Refresh from the three CSV exports in a folder. Nothing is written if a file or a needed column is missing."""
-    return refresh(stages.ingest_all(spark, input_dir), Outputs(spark, output_dir), run_date)
+    rejected = {name: Observation() for name in Exports._fields}
+    stored = refresh(stages.ingest_all(spark, input_dir, rejected), Outputs(spark, output_dir), run_date)
+    for name, counter in rejected.items():
+        if counter.get["records"]:
+            log.warning("Rejected %d records of %s with more fields than their header", counter.get["records"], name)
+    return stored
 
 
 def refresh_each_morning(

@@ -37,10 +37,13 @@ class Outputs:
         self.warehouse = Warehouse(spark, f"{root}/warehouse")
 
 
-def ingest_all(spark: SparkSession, input_dir: str) -> Exports:
-    """The three CSV exports as typed tables. All headers are checked first, in order, up to the first failure."""
-    exports = [CsvExport(spark, input_dir, layout) for layout in LAYOUTS]
-    return Exports(*(export.read() for export in exports))
+def ingest_all(spark: SparkSession, input_dir: str, rejected: Mapping[str, Observation] | None = None) -> Exports:
+    """The three CSV exports as typed tables. All headers are checked first, in order, up to the first failure.
+
+    ``rejected`` may hold an observation per export, to count the records that have too many fields.
+    """
+    exports = {layout.name: CsvExport(spark, input_dir, layout) for layout in LAYOUTS}
+    return Exports(*(export.read((rejected or {}).get(name)) for name, export in exports.items()))
 
 
 class Deduplicated(NamedTuple):

@@ -3,11 +3,11 @@
 import csv
 import io
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_fields import is_blank, parse_field, split_fields
@@ -21,12 +21,16 @@ from tillhouse.sources.files import FileInfo, Files
 # A file is cut into blocks if it is larger than this and also more than one core's share of the export.
 SPLIT_ABOVE_BYTES = 256 * 2**20
 
+_TOO_LONG = "_too_long"
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that the job needs."""
 
 
 class Header(NamedTuple):
+    """A file's column names, the number of lines up to the header's end, and how its lines end."""
+
     names: tuple[str, ...]
     lines: int
     line_end: str
@@ -55,14 +59,14 @@ def _read_header(files: Files, path: str, limit: int = 4096) -> Header | None:
 
 
 @built_once
-def _is_accepted() -> Column:
+def _misfit_is_too_long() -> Column:
     # Spark notices a wrong number of fields only while it parses all columns. Zipping them keeps any from being pruned.
-    misfit = F.btrim("_misfit", F.lit("\r\n"))
-    fits_header = F.size(F.arrays_zip("fields", split_fields(misfit))) == F.size("fields")
-    return misfit.isNull() | (~is_blank(misfit) & fits_header)
+    as_written = split_fields(F.btrim("_misfit", F.lit("\r\n")))
+    return F.isnotnull("_misfit") & (F.size(F.arrays_zip("fields", as_written)) > F.size("fields"))
 
 
-def _fields_by_file(spark: SparkSession, paths: Sequence[str], header: Header) -> DataFrame:
+def _records_by_file(spark: SparkSession, paths: Sequence[str], header: Header) -> DataFrame:
+    """Each record's ``row_no``, its ``fields`` and whether it is too long, with one task per file."""
     # Spark warns about each file whose header differs from the schema, so the names are kept where they can be.
     usable = len({"", "_misfit", "_metadata", *(name.lower() for name in header.names)}) == len(header.names) + 3
     slots = [quoted(name) if usable else f"_c{position}" for position, name in enumerate(header.names)]
@@ -76,14 +80,16 @@ def _fields_by_file(spark: SparkSession, paths: Sequence[str], header: Header) -
         columnNameOfCorruptRecord="_misfit",
     )
     place = "struct(_metadata.file_name AS file, 0L AS block, monotonically_increasing_id() AS line)"
-    rows = parsed.select(F.array(*slots).alias("fields"), "_misfit", F.expr(place).alias(ROW_NO))
-    return rows.where(_is_accepted())
+    records = parsed.select(F.expr(place).alias(ROW_NO), F.array(*slots).alias("fields"), "_misfit")
+    filled = records.where(F.isnull("_misfit") | ~is_blank(F.col("_misfit")))
+    return filled.withColumn(_TOO_LONG, _misfit_is_too_long())
 
 
-def _fields_by_block(spark: SparkSession, paths: Sequence[str], header: Header) -> DataFrame:
-    records = csv_splits.read_records(spark, paths, header.lines).where(~is_blank(F.col("text")))
-    rows = records.select(F.explode(F.array(split_fields(F.col("text")))).alias("fields"), ROW_NO)
-    return rows.where(F.size("fields") <= len(header.names))
+def _records_by_block(spark: SparkSession, paths: Sequence[str], header: Header) -> DataFrame:
+    """The same, with one task per block of a file."""
+    filled = csv_splits.read_records(spark, paths, header.lines).where(~is_blank(F.col("text")))
+    records = filled.withColumn("fields", split_fields(F.col("text")))
+    return records.withColumn(_TOO_LONG, F.size("fields") > len(header.names))
 
 
 def _extra_columns(headers: Iterable[Header], layout: Layout) -> dict[str, str]:
@@ -124,12 +130,27 @@ class CsvExport:
         for file, header in self.headers.items():
             require_columns(header.names, layout.needed_by(INGEST, CLEANING), file.path)
 
-    def read(self, split_above_bytes: int | None = None) -> DataFrame:
+    def read(self, rejected: Observation | None = None, split_above_bytes: int | None = None) -> DataFrame:
         """The typed rows, bound by header name, with a ``row_no`` that sorts by file name and place in the file.
 
-        Undeclared columns follow as text, and declared ones that no file has are left out. Short records are padded
-        with nulls; blank ones and those longer than their header are not returned.
+        Undeclared columns follow as text, and declared ones that no file has are left out. Blank records are skipped
+        and short ones padded with nulls. Those longer than their header are rejected, and counted as ``records`` in
+        the given observation by the first job that reads the rows.
         """
+        delivered = {name for header in self.headers.values() for name in header.names}
+        columns = [(field.name, field.name, field.type) for field in self.layout.fields if field.name in delivered]
+        extras = _extra_columns(self.headers.values(), self.layout)
+        columns += [(name, alias, "string") for name, alias in extras.items()]
+        tables = (
+            reader(self.spark, paths, header).select(_TOO_LONG, ROW_NO, *_bound(header.names, tuple(columns)))
+            for (header, reader), paths in self._files_read_alike(split_above_bytes).items()
+        )
+        rows = reduce(DataFrame.union, tables)
+        if rejected is not None:
+            rows = rows.observe(rejected, F.count_if(_TOO_LONG).alias("records"))
+        return rows.where(~F.col(_TOO_LONG)).drop(_TOO_LONG)
+
+    def _files_read_alike(self, split_above_bytes: int | None) -> dict[tuple[Header, Callable], list[str]]:
         if split_above_bytes is None:
             share = sum(file.size for file in self.headers) // self.spark.sparkContext.defaultParallelism
             split_above_bytes = max(SPLIT_ABOVE_BYTES, share)
@@ -138,17 +159,8 @@ class CsvExport:
             oversized = file.size > split_above_bytes and not self._files.is_compressed(file.path)
             # Spark's reader would take a leading line of spaces for the header.
             by_block = header.line_end != "\r" and (oversized or header.lines > 1)
-            alike[header, _fields_by_block if by_block else _fields_by_file].append(file.path)
-
-        extras = _extra_columns(self.headers.values(), self.layout)
-        delivered = {name for header in self.headers.values() for name in header.names}
-        columns = [(field.name, field.name, field.type) for field in self.layout.fields if field.name in delivered]
-        columns += [(name, alias, "string") for name, alias in extras.items()]
-        tables = (
-            reader(self.spark, paths, header).select(ROW_NO, *_bound(header.names, tuple(columns)))
-            for (header, reader), paths in alike.items()
-        )
-        return reduce(DataFrame.union, tables)
+            alike[header, _records_by_block if by_block else _records_by_file].append(file.path)
+        return alike
 
 
 def load_csv(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:

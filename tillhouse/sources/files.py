@@ -35,11 +35,17 @@ class Files:
         return system.exists(location)
 
     def list(self, path: str) -> list[FileInfo]:
-        """The file itself or the files in the folder, by name, without those that Spark treats as hidden."""
+        """The file itself or the files in a flat folder, by name, without those that Spark treats as hidden."""
         system, location = self._locate(path)
-        entries = system.listStatus(location) if system.exists(location) else []
-        found = (FileInfo(entry.getPath().toString(), entry.getLen()) for entry in entries if entry.isFile())
-        return sorted(file for file in found if not file.path.rpartition("/")[2].startswith(("_", ".")))
+        found = []
+        for entry in system.listStatus(location) if system.exists(location) else []:
+            file = FileInfo(entry.getPath().toString(), entry.getLen())
+            if file.path.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                raise IsADirectoryError(f"{path} should hold only files, but {file.path} is a folder")
+            found.append(file)
+        return sorted(found)
 
     def is_compressed(self, path: str) -> bool:
         return self._codec(path) is not None
