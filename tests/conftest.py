@@ -1,8 +1,8 @@
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import AS_IF_LARGE, UNUSUAL_SESSION, sample_tables, settings, write_tables
-from tillhouse.session import build_session
+from tests.support import AS_IF_LARGE, UNUSUAL_SESSION, sample_tables, write_tables
+from tillhouse.session import build_session, settings
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",

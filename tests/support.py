@@ -103,21 +103,6 @@ def started_early(request, check: Callable[[str], None]) -> Iterator[dict[str, F
         pool.shutdown(cancel_futures=True)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 # Makes small tables take the paths of large ones: no broadcasts, and sorted tables in many chunks.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import ODD_TEXT
-from tests.support import assert_rows, frame, settings, tuples
+from tests.support import assert_rows, frame, tuples
 from tillhouse.schemas import PRODUCTS, ROW_NO
+from tillhouse.session import settings
 from tillhouse.sources.csv_exports import CsvExport, MissingColumnsError, load_csv
 from tillhouse.sources.csv_sinks import read_csv, write_csv, write_new_csv, write_report_csv
 

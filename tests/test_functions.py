@@ -13,8 +13,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import UNUSUAL_SESSION, frame, settings, tuples
+from tests.support import UNUSUAL_SESSION, frame, tuples
 from tillhouse.functions import bands, csv_fields, dates, money, numbers, text
+from tillhouse.session import settings
 
 
 @pytest.fixture

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, settings, tuples
+from tests.support import assert_rows, frame, tuples
 from tillhouse.operators import ordering
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import dedup_keep_first
@@ -17,6 +17,7 @@ from tillhouse.operators.outliers import flag_iqr_outliers, trim_until_stable
 from tillhouse.operators.quantiles import exact_quantiles, grouped_quantiles
 from tillhouse.operators.repair import drop_non_positive, impute_median
 from tillhouse.operators.versions import versions
+from tillhouse.session import settings
 
 RNG = np.random.default_rng(3)
 DISTRIBUTIONS = {

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.session import SHUFFLE_PARTITIONS
+
 # Hot keys are found on a sample. It only steers the partitioning; the join itself sees every row.
 SAMPLE_FRACTION = 0.02
 
@@ -12,12 +15,6 @@ SAMPLE_FRACTION = 0.02
 MIN_HOT_SHARE = 0.001
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for the table is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:
     """The ``xxhash64`` of each key that holds more than about ``share`` of the rows."""
     counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0).groupBy("hash").count()
@@ -47,7 +44,7 @@ def lookup(
     conditions = [f"{ours} {operator} {theirs}" for ours, theirs in zip(on, their_keys)]
 
     if not fits_broadcast(table):
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         hot = hot_key_hashes(rows if keys_like is None else keys_like, on, max(0.5 / partitions, MIN_HOT_SHARE))
         if hot:
             salts = max(partitions, 64)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import total_before
+from tillhouse.operators.sizes import estimated_bytes
 from tillhouse.sources.scratch import materialize
 
 # The first histogram is logarithmic. At this resolution all doubles together fill fewer than 750,000 cells, and
@@ -25,6 +26,8 @@ CELLS_PER_E_FOLD = 256
 # A cell that does not settle a position is cut into this many. Four cuts single out any double.
 CELLS_PER_CUT = 4096
 
+BYTES_PER_PARTITION = 8 * 2**20
+
 
 class _Cell(NamedTuple):
     """A run of the sorted values, of which only the extremes are known."""
@@ -112,7 +115,10 @@ class SortedValues:
 def sorted_values(rows: DataFrame, value: Column, *, many_questions: bool = False) -> Iterator[SortedValues]:
     """The values other than null and NaN, cached while in use. For many questions it pays to merge equal ones first."""
     values = rows.select(value.cast("double").alias("value")).dropna()
-    weighted = (values.groupBy("value").count() if many_questions else values.withColumn("count", F.lit(1))).persist()
+    weighted = values.groupBy("value").count() if many_questions else values.withColumn("count", F.lit(1))
+    # Spark does not merge the small shuffle partitions of a cached plan, and each would cost a task in every pass.
+    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(values) // BYTES_PER_PARTITION)
+    weighted = weighted.coalesce(min(partitions, 2**31 - 1)).persist()
     try:
         yield SortedValues(weighted)
     finally:

@@ -1,7 +1,11 @@
 """Session settings that suit the jobs. The library also runs in a session that the caller made."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 RECOMMENDED_SETTINGS = {
@@ -26,3 +30,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """A session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("tillhouse").config(map=RECOMMENDED_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change the session's settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import SHUFFLE_PARTITIONS, settings
 from tillhouse.sources.tables import SCHEMAS
 
 
@@ -14,13 +15,15 @@ class Feed:
     """A folder in which Parquet files land, as one job reads it.
 
     ``checkpoint_dir`` belongs to that job alone and must be on shared storage. With an ``interval`` such as
-    ``"1 minute"`` the job keeps running; without, it handles what has landed and stops.
+    ``"1 minute"`` the job keeps running; without, it handles what has landed and stops. ``partitions`` is how many
+    parts the job's state and shuffles have, if not the session's number; the first start fixes it for good.
     """
 
     landing_dir: str
     checkpoint_dir: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The landed rows as a stream, with the declared schema of one of the loader's tables."""
@@ -32,4 +35,6 @@ class Feed:
     def start(self, stream: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint_dir).start()
+        # A streaming query takes its own copy of the session's settings as it starts.
+        with settings(stream.sparkSession, {SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}):
+            return writer.option("checkpointLocation", self.checkpoint_dir).start()
