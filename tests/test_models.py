@@ -95,7 +95,7 @@ def test_the_forecast_beats_the_mean(spark):
 
 
 def test_later_facts_influence_no_forecast(odd, odd_tables):
-    rows = forecast.daily_revenue_forecast(odd.sales, OCTOBER).collect()
+    rows = forecast.daily_revenue_forecast(odd.sales("category"), OCTOBER).collect()
     actuals = f"""
         WITH facts AS ({sql_spec("delivered_facts")})
         SELECT c.category, DATE '{OCTOBER}' + ahead::INTEGER AS order_day, coalesce(sum(amount), 0)::DOUBLE
@@ -104,7 +104,7 @@ def test_later_facts_influence_no_forecast(odd, odd_tables):
         GROUP BY ALL"""
     assert_rows([row[:3] for row in rows], run_sql(odd_tables, actuals).fetchall())
     assert all(math.isfinite(row.forecast_revenue) for row in rows)
-    blind = forecast.daily_revenue_forecast(odd.sales.where(f"order_date < '{OCTOBER}'"), OCTOBER)
+    blind = forecast.daily_revenue_forecast(odd.sales("category").where(f"order_date < '{OCTOBER}'"), OCTOBER)
     assert_rows(blind, [(row.category, row.order_day, 0, row.forecast_revenue) for row in rows])
 
 

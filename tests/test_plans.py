@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.support import sample_tables
+from tests.support import sample_tables, tuples
 from tillhouse.insights import queries as insights
 from tillhouse.plans import queries as plans
+from tillhouse.plans import reports
+from tillhouse.plans.star import build_sales
 from tillhouse.quality import queries as quality
 
 
@@ -53,3 +55,20 @@ def test_two_distinct_counts_do_not_multiply_the_facts(plan_of):
 )
 def test_large_tables_are_never_broadcast_paired_or_sent_to_python(plan_of, as_if_large, query):
     assert not re.search("Broadcast|Cartesian|Python|Pandas|percentile", plan_of(query))
+
+
+def test_a_much_repeated_product_is_counted_and_not_paired(spark):
+    """Pairing these orders with the listings would make ten billion facts."""
+    size = 100_000
+    orders = spark.range(size).selectExpr(
+        "string(id) AS order_id",
+        "string(NULL) AS product_id",
+        "TIMESTAMP_NTZ '2023-01-01' AS order_date",
+        "'Delivered' AS status",
+        "2L AS quantity",
+        "0D AS discount",
+        "0.01D AS revenue",
+    )
+    listings = spark.range(size).selectExpr("string(NULL) AS product_id", "'Toys' AS category")
+    report = reports.category_analysis(build_sales(orders, None, listings, ["category"]))
+    assert tuples(report) == [("Toys", size**2, 2 * size**2, size**2 / 100, 0.01)]

@@ -19,20 +19,20 @@ def _whole_units(amount: Column) -> Column:
     return amount.try_cast("bigint")
 
 
-def exact_sum(amount: Column) -> Column:
-    """Aggregate doubles to their decimal total; null without values.
+def exact_sum(amount: Column, times: Column | int = 1) -> Column:
+    """Aggregate doubles, each taken a whole number of times, to their decimal total; null without values.
 
     Whole units and millionths are summed as two integers, which is about three times as fast as casting every row
     to a decimal. NaN, infinities and amounts beyond 9.2e18 are no money and count as missing.
     """
     units = _whole_units(amount)
     millionths = F.rint((amount - units) * 1e6).cast("bigint")
-    return F.sum(units) + F.sum(millionths) * F.lit(Decimal("0.000001"))
+    return F.sum(units * times) + F.sum(millionths * times) * F.lit(Decimal("0.000001"))
 
 
-def count_amounts(amount: Column) -> Column:
+def count_amounts(amount: Column, times: Column | int = 1) -> Column:
     """Aggregate to the number of values that ``exact_sum`` adds up."""
-    return F.count(_whole_units(amount))
+    return or_zero(F.sum(F.when(_whole_units(amount).isNotNull(), times)))
 
 
 def round_away(total: Column | str) -> Column:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import count_amounts, exact_sum, round_away
 from tillhouse.functions.numbers import or_zero
-from tillhouse.plans.star import build_fact_orders, delivered
+from tillhouse.plans import measures
+from tillhouse.plans.star import build_sales, delivered
+from tillhouse.schemas import COPIES
 from tillhouse.sources.stored_table import StoredTable
 
 # Only additive figures are stored. The counts of values tell a sum of 0 from one whose values have all left again.
@@ -35,17 +37,17 @@ class RunningTotals:
     counted: Callable[[DataFrame], DataFrame]
 
     def _figures(self, orders: DataFrame) -> DataFrame:
-        revenue = F.col("revenue")
+        revenue, copies = F.col("revenue"), F.col(COPIES)
         return (
-            self.counted(orders)
+            measures.weighted(self.counted(orders))
             .groupBy(*self.keys)
             .agg(
-                F.count("*").alias("row_count"),
-                F.count("order_id").alias("orders"),
-                F.sum("quantity").alias("units"),
-                F.count("quantity").alias("unit_values"),
-                exact_sum(revenue).alias("total"),
-                count_amounts(revenue).alias("total_values"),
+                measures.fact_rows().alias("row_count"),
+                measures.orders(),
+                measures.units(),
+                measures.fact_rows("quantity IS NOT NULL").alias("unit_values"),
+                exact_sum(revenue, copies).alias("total"),
+                count_amounts(revenue, copies).alias("total_values"),
             )
         )
 
@@ -76,7 +78,7 @@ def monthly_revenue(table: StoredTable, products: DataFrame) -> RunningTotals:
     """Dated, delivered facts by month."""
 
     def counted(orders: DataFrame) -> DataFrame:
-        return build_fact_orders(delivered(orders).where("order_date IS NOT NULL"), None, products)
+        return build_sales(delivered(orders).where("order_date IS NOT NULL"), None, products)
 
     return RunningTotals(table, ["year_month"], counted)
 

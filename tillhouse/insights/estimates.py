@@ -20,12 +20,12 @@ def _distinct_sketch(name: str) -> Column:
 
 def approx_total_kpis(facts: DataFrame) -> DataFrame:
     """The headline figures without shuffling any fact: distinct counts are estimates, the rest is exact."""
-    return delivered(facts).agg(
+    return measures.sold(facts).agg(
         F.hll_sketch_estimate(_distinct_sketch("order_id")).alias("total_orders"),
         F.hll_sketch_estimate(_distinct_sketch("customer_id")).alias("total_customers"),
         measures.revenue("total_revenue"),
         measures.avg_order_value(),
-        F.sum("quantity").alias("total_units"),
+        measures.units("total_units"),
     )
 
 

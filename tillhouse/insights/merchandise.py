@@ -8,9 +8,10 @@ from tillhouse.functions.money import exact_sum, round_away
 from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.dedup import dedup_keep_first, top_per_key
 from tillhouse.operators.ordering import period_delta
+from tillhouse.plans import measures
 from tillhouse.plans.measures import delivered_totals
 from tillhouse.plans.star import delivered
-from tillhouse.schemas import ROW_NO
+from tillhouse.schemas import COPIES, ROW_NO
 
 
 def discount_summary(facts: DataFrame) -> DataFrame:
@@ -19,15 +20,15 @@ def discount_summary(facts: DataFrame) -> DataFrame:
     A discount that was clamped to 1 gives a meaningless, inflated amount, so such facts are counted but not summed.
     """
     sound = F.col("discount") < 1
-    net = or_zero(exact_sum(F.when(sound, F.col("net_revenue"))))
-    given = or_zero(exact_sum(F.when(sound, F.col("discount_amount"))))
+    net = or_zero(exact_sum(F.when(sound, F.col("net_revenue")), F.col(COPIES)))
+    given = or_zero(exact_sum(F.when(sound, F.col("discount_amount")), F.col(COPIES)))
     return (
-        delivered(facts)
+        measures.sold(facts)
         .groupBy("category", "channel")
         .agg(
-            F.count("*").alias("fact_rows"),
-            F.expr("count_if(discount = 1) AS full_discount_rows"),
-            F.expr("count_if(discount > 0 AND discount < 1) AS discounted_rows"),
+            measures.fact_rows().alias("fact_rows"),
+            measures.fact_rows("discount = 1").alias("full_discount_rows"),
+            measures.fact_rows("discount > 0 AND discount < 1").alias("discounted_rows"),
             net.cast("double").alias("net_revenue"),
             given.cast("double").alias("discount_amount"),
             percent(given, net + given).alias("discount_pct"),

@@ -11,7 +11,7 @@ from tillhouse.sources.tables import read_table
 
 def discount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discounts given, by category and channel."""
-    return merchandise.discount_summary(Star.from_tables(spark, data_dir).sales)
+    return merchandise.discount_summary(Star.from_tables(spark, data_dir).sales("category"))
 
 
 def brand_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,18 +22,18 @@ def brand_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly revenue per category, with the change from the week before."""
-    return merchandise.category_weekly_growth(Star.from_tables(spark, data_dir).sales)
+    return merchandise.category_weekly_growth(Star.from_tables(spark, data_dir).sales("category"))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each category in each year."""
-    return merchandise.top_products_per_category(Star.from_tables(spark, data_dir).sales)
+    return merchandise.top_products_per_category(Star.from_tables(spark, data_dir).sales("category"))
 
 
 def signup_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signup year's buyers and revenue, quarter by quarter."""
     star = Star.from_tables(spark, data_dir)
-    return customers.signup_cohort_revenue(star.sales, star.customers)
+    return customers.signup_cohort_revenue(star.sales(), star.customers)
 
 
 def customer_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def customer_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_total_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures with estimated distinct counts."""
-    return estimates.approx_total_kpis(Star.from_tables(spark, data_dir).sales)
+    return estimates.approx_total_kpis(Star.from_tables(spark, data_dir).sales())
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -86,10 +86,11 @@ def warehouse_slices(warehouse: Warehouse) -> DataFrame:
 
 def facts_by_year_and_status(facts: DataFrame) -> DataFrame:
     """Figures in which a lost, doubled or half-enriched fact would show."""
-    return facts.groupBy("order_year", "status").agg(
-        F.count("*").alias("fact_rows"),
+    groups = measures.weighted(facts).groupBy("order_year", "status")
+    return groups.agg(
+        measures.fact_rows().alias("fact_rows"),
         F.count_distinct("order_id").alias("orders"),
-        F.count("segment").alias("with_segment"),
+        measures.fact_rows("segment IS NOT NULL").alias("with_segment"),
         measures.revenue(),
     )
 

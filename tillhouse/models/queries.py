@@ -28,7 +28,7 @@ def return_risk_scores(spark: SparkSession, data_dir: str, cut_off: date = date(
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str, cut_off: date = date(2023, 10, 1)) -> DataFrame:
     """Four weeks of forecast and actual revenue per category, from the cut-off on."""
-    return forecast.daily_revenue_forecast(Star.from_tables(spark, data_dir).sales, cut_off)
+    return forecast.daily_revenue_forecast(Star.from_tables(spark, data_dir).sales("category"), cut_off)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cut_off: date = date(2023, 10, 1)) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.ordering import paginate, top_k
 from tillhouse.plans import measures
-from tillhouse.plans.star import delivered
+from tillhouse.plans.measures import sold
+from tillhouse.schemas import COPIES
 from tillhouse.sources.scratch import materialize
 
 # The cube's dimensions, each with the bit that marks a row as summing over it.
@@ -16,17 +17,17 @@ CUBE_BITS = {"order_year": 8, "category": 4, "segment": 2, "channel": 1}
 
 
 def payment_breakdown(facts: DataFrame) -> DataFrame:
-    return delivered(facts).groupBy("payment_method").agg(measures.orders(), measures.revenue())
+    return sold(facts).groupBy("payment_method").agg(measures.orders(), measures.revenue())
 
 
 def weekday_heatmap(facts: DataFrame) -> DataFrame:
     """Revenue by weekday and month, all years together."""
-    return delivered(facts).groupBy("day_of_week", "order_month").agg(measures.revenue())
+    return sold(facts).groupBy("day_of_week", "order_month").agg(measures.revenue())
 
 
 def category_share(facts: DataFrame) -> DataFrame:
     """Each category's revenue and its percentage of the whole."""
-    categories = delivered(facts).groupBy("category").agg(F.round(measures.exact_revenue(), 2).alias("total"))
+    categories = sold(facts).groupBy("category").agg(F.round(measures.exact_revenue(), 2).alias("total"))
     total, whole = F.col("total"), categories.agg(F.sum("total")).scalar()
     return categories.withColumns({"revenue": total.cast("double"), "share_pct": percent(total, whole)}).drop("total")
 
@@ -74,13 +75,11 @@ def revenue_cube(facts: DataFrame) -> DataFrame:
     """
     cell = ["rolled_up", *CUBE_BITS]
     within_segment = [name for name in CUBE_BITS if name != "segment"]
-    sold = materialize(
-        delivered(facts).selectExpr(
-            "0 AS rolled_up", *CUBE_BITS, "customer_id", "order_id IS NOT NULL AS has_id", "net_revenue"
-        )
-    )
-    sums = sold.groupBy(*cell).agg(F.count_if("has_id").alias("orders"), measures.exact_revenue().alias("total"))
-    visited = sold.where("customer_id IS NOT NULL").select("customer_id", *cell).distinct().repartition("customer_id")
+    kept = ["customer_id", "order_id IS NOT NULL AS has_id", "net_revenue", COPIES]
+    sales = materialize(sold(facts).selectExpr("0 AS rolled_up", *CUBE_BITS, *kept))
+    orders = measures.fact_rows("has_id").alias("orders")
+    sums = sales.groupBy(*cell).agg(orders, measures.exact_revenue().alias("total"))
+    visited = sales.where("customer_id IS NOT NULL").select("customer_id", *cell).distinct().repartition("customer_id")
     buyers = _roll_up(visited, within_segment).distinct().groupBy(*cell).agg(F.count("*").alias("customers"))
     by_segment = _roll_up(sums, within_segment).unionByName(buyers, allowMissingColumns=True)
     return (

@@ -1,4 +1,8 @@
-"""The measures that reports, pre-aggregations and analyses share, so that they all mean the same by them."""
+"""The measures that reports, pre-aggregations and analyses share, so that they all mean the same by them.
+
+They aggregate rows that have passed through ``weighted`` or ``sold``, and so work alike on the stored facts and on the
+folded ones of ``build_sales``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,21 +10,36 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import count_amounts, exact_sum, round_away, rounded_mean
 from tillhouse.functions.reuse import built_once
 from tillhouse.plans.star import delivered
+from tillhouse.schemas import COPIES
+
+
+def weighted(facts: DataFrame) -> DataFrame:
+    return facts if COPIES in facts.columns else facts.withColumn(COPIES, F.lit(1))
+
+
+def sold(facts: DataFrame) -> DataFrame:
+    """The delivered facts, ready to be measured."""
+    return weighted(delivered(facts))
+
+
+def fact_rows(condition: str = "true") -> Column:
+    """The facts for which a SQL condition holds."""
+    return F.expr(f"coalesce(sum(IF({condition}, {COPIES}, 0)), 0)")
 
 
 def orders() -> Column:
     """Facts that have an order id. An order whose product is listed twice counts twice."""
-    return F.count("order_id").alias("orders")
+    return fact_rows("order_id IS NOT NULL").alias("orders")
 
 
-def units() -> Column:
-    return F.sum("quantity").alias("units")
+def units(name: str = "units") -> Column:
+    return F.expr(f"sum(quantity * {COPIES})").alias(name)
 
 
 @built_once
 def exact_revenue() -> Column:
     """The decimal total, for further arithmetic; null without values."""
-    return exact_sum(F.col("net_revenue"))
+    return exact_sum(F.col("net_revenue"), F.col(COPIES))
 
 
 def revenue(name: str = "revenue") -> Column:
@@ -29,7 +48,7 @@ def revenue(name: str = "revenue") -> Column:
 
 
 def revenue_values() -> Column:
-    return count_amounts(F.col("net_revenue"))
+    return count_amounts(F.col("net_revenue"), F.col(COPIES))
 
 
 @built_once
@@ -42,7 +61,7 @@ def delivered_totals(facts: DataFrame, *keys: str) -> DataFrame:
 
     Joining these totals to a dimension, instead of the facts themselves, turns the busiest key into a single row.
     """
-    return delivered(facts).groupBy(*keys).agg(orders(), units(), exact_revenue().alias("total"))
+    return sold(facts).groupBy(*keys).agg(orders(), units(), exact_revenue().alias("total"))
 
 
 def summed_totals(name: str = "revenue") -> Column:

@@ -38,120 +38,120 @@ def build_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders and unrounded revenue by month."""
-    return aggregates.monthly_revenue(Star.from_tables(spark, data_dir).sales)
+    return aggregates.monthly_revenue(Star.from_tables(spark, data_dir).sales())
 
 
 def agg_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered units and unrounded revenue by category."""
-    return aggregates.category_revenue(Star.from_tables(spark, data_dir).sales)
+    return aggregates.category_revenue(Star.from_tables(spark, data_dir).sales("category"))
 
 
 def agg_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the highest delivered spend, with their ids."""
     star = Star.from_tables(spark, data_dir)
-    return aggregates.top_customers(star.sales, star.customers)
+    return aggregates.top_customers(star.sales(), star.customers)
 
 
 def agg_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product listings with the highest delivered revenue, with their ids."""
     star = Star.from_tables(spark, data_dir)
-    return aggregates.top_products(star.sales, star.dim_products)
+    return aggregates.top_products(star.sales(), star.dim_products)
 
 
 def agg_quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue by quarter, with the change from the quarter before."""
-    return aggregates.quarterly_growth(Star.from_tables(spark, data_dir).sales)
+    return aggregates.quarterly_growth(Star.from_tables(spark, data_dir).sales())
 
 
 def agg_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded delivered revenue by customer segment."""
-    return aggregates.segment_revenue(Star.from_tables(spark, data_dir).segmented_sales)
+    return aggregates.segment_revenue(Star.from_tables(spark, data_dir).sales("segment"))
 
 
 def total_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for delivered orders."""
-    return reports.total_kpis(Star.from_tables(spark, data_dir).sales)
+    return reports.total_kpis(Star.from_tables(spark, data_dir).sales())
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of delivered orders and revenue."""
-    return reports.monthly_revenue(Star.from_tables(spark, data_dir).sales)
+    return reports.monthly_revenue(Star.from_tables(spark, data_dir).sales())
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who spent most."""
     star = Star.from_tables(spark, data_dir)
-    return reports.top_customers(star.sales, star.customers)
+    return reports.top_customers(star.sales(), star.customers)
 
 
 def best_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest delivered revenue."""
     star = Star.from_tables(spark, data_dir)
-    return reports.best_selling_products(star.sales, star.dim_products)
+    return reports.best_selling_products(star.sales(), star.dim_products)
 
 
 def category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, units, revenue and average order value by category."""
-    return reports.category_analysis(Star.from_tables(spark, data_dir).sales)
+    return reports.category_analysis(Star.from_tables(spark, data_dir).sales("category"))
 
 
 def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue by year and quarter."""
-    return reports.quarterly_growth(Star.from_tables(spark, data_dir).sales)
+    return reports.quarterly_growth(Star.from_tables(spark, data_dir).sales())
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by status."""
-    return reports.status_breakdown(Star.from_tables(spark, data_dir).sales)
+    return reports.status_breakdown(Star.from_tables(spark, data_dir).sales())
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders and revenue by sales channel."""
-    return reports.channel_performance(Star.from_tables(spark, data_dir).sales)
+    return reports.channel_performance(Star.from_tables(spark, data_dir).sales())
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers and delivered revenue by segment."""
     star = Star.from_tables(spark, data_dir)
-    return reports.customer_segments(star.sales, star.customers)
+    return reports.customer_segments(star.sales(), star.customers)
 
 
 def price_tier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders and revenue by price tier."""
     star = Star.from_tables(spark, data_dir)
-    return reports.price_tier_revenue(star.sales, star.dim_products)
+    return reports.price_tier_revenue(star.sales(), star.dim_products)
 
 
 def payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders and revenue by payment method."""
-    return dashboard.payment_breakdown(Star.from_tables(spark, data_dir).sales)
+    return dashboard.payment_breakdown(Star.from_tables(spark, data_dir).sales())
 
 
 def weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue by weekday and month of the year."""
-    return dashboard.weekday_heatmap(Star.from_tables(spark, data_dir).sales)
+    return dashboard.weekday_heatmap(Star.from_tables(spark, data_dir).sales())
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of delivered revenue."""
-    return dashboard.category_share(Star.from_tables(spark, data_dir).sales)
+    return dashboard.category_share(Star.from_tables(spark, data_dir).sales("category"))
 
 
 def category_tier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue by category and price tier, with subtotals."""
-    return dashboard.category_tier_revenue(Star.from_tables(spark, data_dir).sales)
+    return dashboard.category_tier_revenue(Star.from_tables(spark, data_dir).sales("category", "price_tier"))
 
 
 def age_group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying customers and delivered revenue by age group."""
     star = Star.from_tables(spark, data_dir)
-    return dashboard.age_group_revenue(star.sales, star.dim_customers)
+    return dashboard.age_group_revenue(star.sales(), star.dim_customers)
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten home cities with the highest delivered revenue."""
     star = Star.from_tables(spark, data_dir)
-    return dashboard.top_cities(star.sales, star.customers)
+    return dashboard.top_cities(star.sales(), star.customers)
 
 
 def paginate_fact_orders(spark: SparkSession, data_dir: str, page: int = 20, size: int = 50) -> DataFrame:
@@ -161,4 +161,4 @@ def paginate_fact_orders(spark: SparkSession, data_dir: str, page: int = 20, siz
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered figures for every combination of year, category, segment and channel."""
-    return dashboard.revenue_cube(Star.from_tables(spark, data_dir).segmented_sales)
+    return dashboard.revenue_cube(Star.from_tables(spark, data_dir).sales("category", "segment"))

@@ -13,8 +13,7 @@ from tillhouse.functions.money import round_away, rounded_mean
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.ordering import top_k
 from tillhouse.plans import measures
-from tillhouse.plans.measures import delivered_totals
-from tillhouse.plans.star import delivered
+from tillhouse.plans.measures import delivered_totals, sold, weighted
 
 
 def total_kpis(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +23,7 @@ def total_kpis(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     the threefold expansion of the facts that Spark plans for two of them.
     """
     per_customer = (
-        delivered(facts)
+        sold(facts)
         .groupBy(*by, "customer_id")
         .agg(
             F.count_distinct("order_id").alias("orders"),
@@ -43,7 +42,7 @@ def total_kpis(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def monthly_revenue(facts: DataFrame) -> DataFrame:
-    return delivered(facts).groupBy("year_month").agg(measures.orders(), measures.revenue()).orderBy("year_month")
+    return sold(facts).groupBy("year_month").agg(measures.orders(), measures.revenue()).orderBy("year_month")
 
 
 def top_customers(facts: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
@@ -63,14 +62,14 @@ def best_selling_products(facts: DataFrame, products: DataFrame, count: int = 10
     """The products with the highest revenue, each under the name and category of its listing that sorts first."""
     label = F.min(F.struct("product_name", "category")).alias("label")
     listings = products.groupBy("product_id").agg(F.count("*").alias("listings"), label)
-    sold = _totals_over_listings(facts, listings).withColumn("revenue", round_away("total"))
-    return top_k(sold, "revenue", count, ["product_id"]).selectExpr("label.*", "units AS units_sold", "revenue")
+    sellers = _totals_over_listings(facts, listings).withColumn("revenue", round_away("total"))
+    return top_k(sellers, "revenue", count, ["product_id"]).selectExpr("label.*", "units AS units_sold", "revenue")
 
 
 def category_analysis(facts: DataFrame) -> DataFrame:
     """The null category holds the orders of unknown products and of those dropped for their price."""
     return (
-        delivered(facts)
+        sold(facts)
         .groupBy("category")
         .agg(measures.orders(), measures.units(), measures.revenue(), measures.avg_order_value())
         .orderBy(F.desc("revenue"), "category")
@@ -79,15 +78,16 @@ def category_analysis(facts: DataFrame) -> DataFrame:
 
 def quarterly_growth(facts: DataFrame) -> DataFrame:
     quarter = ["order_year", "order_quarter"]
-    return delivered(facts).groupBy(*quarter).agg(measures.revenue("quarterly_revenue")).orderBy(*quarter)
+    return sold(facts).groupBy(*quarter).agg(measures.revenue("quarterly_revenue")).orderBy(*quarter)
 
 
 def status_breakdown(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("status").agg(measures.orders(), measures.revenue()).orderBy(F.desc("orders"), "status")
+    by_status = weighted(facts).groupBy("status").agg(measures.orders(), measures.revenue())
+    return by_status.orderBy(F.desc("orders"), "status")
 
 
 def channel_performance(facts: DataFrame) -> DataFrame:
-    by_channel = delivered(facts).groupBy("channel").agg(measures.orders(), measures.revenue())
+    by_channel = sold(facts).groupBy("channel").agg(measures.orders(), measures.revenue())
     return by_channel.orderBy(F.desc("revenue"), "channel")
 
 

@@ -15,9 +15,11 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.outliers import Fences
 from tillhouse.parallel import run_together
 from tillhouse.plans import cleaning
-from tillhouse.schemas import DELIVERED, LOADER_COLUMNS, PRODUCTS, Exports
+from tillhouse.schemas import COPIES, DELIVERED, LOADER_COLUMNS, PRODUCTS, Exports
 from tillhouse.sources.tables import SNAPSHOT_DATE, read_exports
 
+PRODUCT_ATTRIBUTES = ("category", "price_tier")
+
 
 def delivered(orders: DataFrame) -> DataFrame:
     """The orders or facts that count as revenue."""
@@ -61,16 +63,25 @@ def _amounts() -> dict[str, Column]:
     return {"discount_amount": discount_amount(revenue, F.col("discount")), "net_revenue": revenue}
 
 
-def _look_up(
-    orders: DataFrame, dimension: DataFrame, key: Sequence[str], wanted: Sequence[str], keys_like: DataFrame | None
+def _enriched(
+    orders: DataFrame,
+    listings: DataFrame,
+    customers: DataFrame | None,
+    scope: Sequence[str],
+    keys_like: DataFrame | None,
 ) -> DataFrame:
-    attributes = dimension.select(*key, *wanted)
-    return lookup(orders, attributes, key, spread_by="order_id", null_matches_null=True, keys_like=keys_like)
+    def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        return lookup(rows, table, [key, *scope], spread_by="order_id", null_matches_null=True, keys_like=keys_like)
+
+    facts = look_up(orders.withColumns(_calendar()), listings, "product_id")
+    if customers is not None:
+        facts = look_up(facts, customers.select("customer_id", *scope, "segment"), "customer_id")
+    return facts.withColumns(_amounts())
 
 
 def build_fact_orders(
     orders: DataFrame,
-    customers: DataFrame | None,
+    customers: DataFrame,
     products: DataFrame,
     scope: Sequence[str] = (),
     keys_like: DataFrame | None = None,
@@ -78,21 +89,35 @@ def build_fact_orders(
     """Clean orders with calendar fields, attributes of their product and customer, and amounts.
 
     An order appears once for each listing of its product, or once with null attributes if there is none. A null id
-    matches a null id. Without ``customers`` the facts have no segment, which saves a join. ``keys_like`` may name the
-    raw orders, where hot customers and products are cheaper to find than after deduplication.
+    matches a null id. ``keys_like`` may name the raw orders, where hot customers and products are cheaper to find
+    than after deduplication.
     """
-    facts = orders.withColumns(_calendar())
-    facts = _look_up(facts, products, ["product_id", *scope], ["category", "price_tier"], keys_like)
-    if customers is not None:
-        facts = _look_up(facts, customers, ["customer_id", *scope], ["segment"], keys_like)
-    return facts.withColumns(_amounts())
+    return _enriched(orders, products.select("product_id", *scope, *PRODUCT_ATTRIBUTES), customers, scope, keys_like)
+
+
+def build_sales(
+    orders: DataFrame,
+    customers: DataFrame | None,
+    products: DataFrame,
+    attributes: Sequence[str] = (),
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """The facts in a form for aggregating, in which a row stands for ``COPIES`` equal ones.
+
+    They have only the given product attributes, and a segment only if ``customers`` are given. Listings that agree in
+    those attributes are counted before the join, so a product listed a million times does not multiply its orders.
+    """
+    listings = products.groupBy("product_id", *attributes).agg(F.count("*").alias(COPIES))
+    if not attributes:
+        listings = listings.where(f"{COPIES} > 1")
+    return _enriched(orders, listings, customers, (), keys_like).fillna({COPIES: 1})
 
 
 class Star:
     """Every table that follows from one set of deduplicated exports, each planned when it is first asked for.
 
     The median age and the outlier fences take passes of their own over the data. Most questions need neither, so
-    ``customers``, ``orders`` and the three kinds of sales offer the same rows without the columns that cost extra.
+    ``customers``, ``orders`` and ``sales`` offer the same rows without the columns that cost extra.
     """
 
     def __init__(self, kept: Exports, run_date: date, raw_orders: DataFrame | None = None):
@@ -156,21 +181,13 @@ class Star:
     def dim_products(self) -> DataFrame:
         return build_dim_products(self.products)
 
-    @cached_property
-    def sales(self) -> DataFrame:
-        """The facts without outlier flag and segment."""
-        return build_fact_orders(self.orders, None, self.dim_products, keys_like=self._raw_orders)
-
-    @cached_property
-    def segmented_sales(self) -> DataFrame:
-        """The facts without the outlier flag."""
-        return build_fact_orders(self.orders, self.customers, self.dim_products, keys_like=self._raw_orders)
-
-    @cached_property
-    def flagged_sales(self) -> DataFrame:
-        """The facts without the segment."""
-        return cleaning.flag_outliers(self.sales, self.fences)
-
     @cached_property
     def fact_orders(self) -> DataFrame:
         return build_fact_orders(self.clean_orders, self.customers, self.dim_products, keys_like=self._raw_orders)
+
+    def sales(self, *wanted: str) -> DataFrame:
+        """The facts for aggregating. Of category, price_tier, segment and is_outlier they have only those named."""
+        orders = self.clean_orders if "is_outlier" in wanted else self.orders
+        customers = self.customers if "segment" in wanted else None
+        attributes = [name for name in PRODUCT_ATTRIBUTES if name in wanted]
+        return build_sales(orders, customers, self.dim_products, attributes, self._raw_orders)

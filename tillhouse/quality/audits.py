@@ -11,8 +11,9 @@ from tillhouse.functions.numbers import nan_to_null, or_zero
 from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.profile import profile_nulls, profile_shape, stack_tables
+from tillhouse.plans.measures import weighted
 from tillhouse.plans.star import Star
-from tillhouse.schemas import DELIVERED, LAYOUTS, LOADER_COLUMNS, ROW_NO, Exports, Layout
+from tillhouse.schemas import COPIES, DELIVERED, LAYOUTS, LOADER_COLUMNS, ROW_NO, Exports, Layout
 from tillhouse.sources.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS
 
 # Where a raw order's revenue can end up, in the order in which the cases are tried; the last one adds to the others.
@@ -96,14 +97,14 @@ def star_key_check(facts: DataFrame, customers: DataFrame, products: DataFrame)
 
     All uses of all keys are counted in one aggregation. That needs no join, and a hot key shrinks before the shuffle.
     """
-    uses = facts.unpivot([], ["order_id", "customer_id", "product_id"], "column_name", "key_value")
+    uses = weighted(facts).unpivot(COPIES, ["order_id", "customer_id", "product_id"], "column_name", "key_value")
     uses = uses.withColumn("dimension", F.lit(None).cast("string"))
     for name, dimension, key in ((DIM_CUSTOMERS, customers, "customer_id"), (DIM_PRODUCTS, products, "product_id")):
-        uses = uses.union(dimension.select(F.lit(key), key, F.lit(name)))
+        uses = uses.union(dimension.select(F.lit(0), F.lit(key), key, F.lit(name)))
     keys = uses.groupBy("column_name", "key_value").agg(
         F.max("dimension").alias("dimension"),
         F.count("dimension").alias("listings"),
-        F.count_if(F.isnull("dimension")).alias("facts"),
+        F.sum(COPIES).alias("facts"),
     )
 
     def finding(table: Column, rows: str, violation: Column) -> Column:

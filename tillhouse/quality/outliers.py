@@ -8,7 +8,8 @@ from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.outliers import QUARTILES, Fences, trim_until_stable
 from tillhouse.operators.quantiles import exact_quantiles, grouped_quantiles
-from tillhouse.plans.star import delivered
+from tillhouse.plans.measures import fact_rows, sold, weighted
+from tillhouse.schemas import COPIES
 from tillhouse.sources.scratch import materialize
 
 # An estimated quartile's rank is off by at most the number of values divided by this.
@@ -58,9 +59,10 @@ def iterated_outlier_fences(orders: DataFrame) -> DataFrame:
 def category_outliers(facts: DataFrame) -> DataFrame:
     """Outliers by each category's own quartiles, beside those by the flag that all categories share."""
     counts = materialize(
-        facts.where("revenue IS NOT NULL")
+        weighted(facts)
+        .where("revenue IS NOT NULL")
         .groupBy("category", "revenue")
-        .agg(F.count("*").alias("count"), F.sum("is_outlier").alias("flagged"))
+        .agg(fact_rows().alias("count"), fact_rows("is_outlier = 1").alias("flagged"))
     )
     quartiles = materialize(grouped_quantiles(counts, ["category"], "revenue", QUARTILES))
     own = Fences.around(F.col("q1"), F.col("q3")).flag(F.col("revenue"))
@@ -82,16 +84,16 @@ def outlier_impact(facts: DataFrame) -> DataFrame:
     """Each month's delivered revenue and average order value, with and without the flagged outliers."""
 
     def figures(amount: Column, prefix: str) -> list[Column]:
-        total = exact_sum(amount).cast("double")
-        mean = F.try_divide(total, count_amounts(amount))
+        total = exact_sum(amount, F.col(COPIES)).cast("double")
+        mean = F.try_divide(total, count_amounts(amount, F.col(COPIES)))
         return [total.alias(f"{prefix}revenue"), mean.alias(f"{prefix}avg_order_value")]
 
     return (
-        delivered(facts)
+        sold(facts)
         .groupBy("year_month")
         .agg(
-            F.count("*").alias("fact_rows"),
-            F.sum("is_outlier").alias("outlier_rows"),
+            fact_rows().alias("fact_rows"),
+            fact_rows("is_outlier = 1").alias("outlier_rows"),
             *figures(F.col("net_revenue"), ""),
             *figures(F.expr("IF(is_outlier = 0, net_revenue, NULL)"), "regular_"),
         )

@@ -43,7 +43,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, repeated and orphaned keys in the star schema."""
     star = Star.from_tables(spark, data_dir)
-    return audits.star_key_check(star.sales, star.customers, star.dim_products)
+    return audits.star_key_check(star.sales(), star.customers, star.dim_products)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +69,12 @@ def iterated_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers by each category's own quartiles, compared with the global flag."""
-    return outliers.category_outliers(Star.from_tables(spark, data_dir).flagged_sales)
+    return outliers.category_outliers(Star.from_tables(spark, data_dir).sales("category", "is_outlier"))
 
 
 def outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far flagged outliers move each month's revenue and average order value."""
-    return outliers.outlier_impact(Star.from_tables(spark, data_dir).flagged_sales)
+    return outliers.outlier_impact(Star.from_tables(spark, data_dir).sales("is_outlier"))
 
 
 def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ CHANGE_KIND = "change_kind"
 # What stored tables may carry for the incremental jobs' own use; analysts do not see these.
 BOOKKEEPING_COLUMNS = (*LOADER_COLUMNS, UPDATE_NO, UPDATED_AT, CHANGE_KIND)
 
+# How many equal facts a row stands for, in tables that fold them together.
+COPIES = "_copies"
+
 # What the fact table adds to a clean order, in column order.
 FACT_ADDITIONS = (
     "order_year",
@@ -116,7 +119,7 @@ ORDERS = Layout(
         Field("channel", "string", REPORT),
         Field("payment_method", "string"),
     ),
-    derived=("is_outlier", *FACT_ADDITIONS),
+    derived=("is_outlier", *FACT_ADDITIONS, COPIES),
 )
 
 LAYOUTS = (CUSTOMERS, PRODUCTS, ORDERS)

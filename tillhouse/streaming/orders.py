@@ -11,7 +11,7 @@ from tillhouse.functions.dates import day_of
 from tillhouse.incremental.totals import RunningTotals
 from tillhouse.operators.literals import literal_rows
 from tillhouse.plans import cleaning
-from tillhouse.plans.star import build_fact_orders, delivered
+from tillhouse.plans.star import build_sales, delivered
 from tillhouse.schemas import RECEIVED_AT, ROW_NO
 from tillhouse.session import STATE_STORE
 from tillhouse.sources.stored_table import StoredTable
@@ -84,6 +84,6 @@ def category_segment_revenue(table: StoredTable, customers: DataFrame, products:
     """Delivered facts by the category and segment that the two dimensions give them."""
 
     def counted(orders: DataFrame) -> DataFrame:
-        return build_fact_orders(delivered(orders), customers, products)
+        return build_sales(delivered(orders), customers, products, ["category"])
 
     return RunningTotals(table, ["category", "segment"], counted)
