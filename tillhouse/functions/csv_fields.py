@@ -37,6 +37,7 @@ QUOTED_FIELD = r'(?:"[^"]*+")++'
 
 
 def is_blank(record: Column) -> Column:
+    """Whether a record holds nothing but spaces, tabs and line ends."""
     return record.rlike(r"\A[ \t\r\n]*+\z")
 
 

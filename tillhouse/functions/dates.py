@@ -61,6 +61,7 @@ def week_start(moment: Column) -> Column:
 
 
 def day_name(moment: Column) -> Column:
+    """The full English name of the weekday, in any locale."""
     return F.get(F.lit(list(DAY_NAMES)), F.weekday(day_of(moment)))
 
 

@@ -56,6 +56,7 @@ def upsert_newest(table: StoredTable, updates: DataFrame, prepare: Callable[[Dat
 
 
 def store_clean_orders(star: Star, table: StoredTable) -> None:
+    """Start the table that ``upsert_orders`` maintains."""
     table.replace(star.clean_orders, key="order_id", fences=star.fences)
 
 
@@ -66,6 +67,7 @@ def upsert_orders(table: StoredTable, updates: DataFrame) -> None:
 
 
 def store_dim_customers(star: Star, table: StoredTable) -> None:
+    """Start the table that ``upsert_customers`` maintains, where no full refresh has."""
     table.replace(star.dim_customers, key="customer_id", run_date=star.run_date.isoformat(), median_age=star.median_age)
 
 

@@ -37,7 +37,7 @@ def _missing_columns(*stages: str) -> Column:
     return F.array_except(per_layout(lambda layout: F.lit(layout.needed_by(*stages)).cast("array<string>")), "names")
 
 
-def _judge(headers: DataFrame, stages: Sequence[str]) -> DataFrame:
+def _with_verdicts(headers: DataFrame, stages: Sequence[str]) -> DataFrame:
     """Add each file's ``outcome``, the ``error`` of a folder's first failure, and whether the ``folder_passed``."""
     missing = _missing_columns(*stages)
     failure = F.when(F.isnull("names"), "missing_file").when(F.size(missing) > 0, "missing_columns")
@@ -64,7 +64,7 @@ class Ingestion:
 
     def __init__(self, records: DataFrame, stages: Sequence[str]):
         self.deliveries = Deliveries(records)
-        self.verdicts = _judge(self.deliveries.headers, stages)
+        self.verdicts = _with_verdicts(self.deliveries.headers, stages)
 
     @property
     def failures(self) -> DataFrame:

@@ -149,6 +149,7 @@ class ReportsFailedError(RuntimeError):
 
 
 def require_success(outcomes: Mapping[str, ReportOutcome]) -> None:
+    """Raise ``ReportsFailedError`` with every error, if there is one."""
     errors = [f"{name}: {outcome.error}" for name, outcome in outcomes.items() if outcome.error]
     if errors:
         raise ReportsFailedError("\n".join(errors))

@@ -123,5 +123,6 @@ def report_cells(outcomes: Mapping[str, ReportOutcome]) -> DataFrame:
 
 
 def report_outcomes(spark: SparkSession, outcomes: Mapping[str, ReportOutcome]) -> DataFrame:
+    """One row per attempted report: its number of rows, or why it failed."""
     rows = [(name, outcome.error is None, outcome.row_count, outcome.error) for name, outcome in outcomes.items()]
     return literal_rows(spark, rows, "report string, succeeded boolean, row_count bigint, error_text string")

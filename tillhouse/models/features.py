@@ -24,6 +24,7 @@ def commonest_values(
 
 
 def indicators(column: str, values: Iterable[str]) -> list[Column]:
+    """For each value, 1 where the column holds it and else 0."""
     return [F.equal_null(column, F.lit(value)).cast("double") for value in values]
 
 

@@ -28,7 +28,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) ->
     return moved.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that remain between the leaders."""
     merged = edges.withColumn("_edge", F.xxhash64("a", "b"))
     for end in ("a", "b"):
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         while not merges or not edges.isEmpty():
             merges.append(materialize(_leaders(edges, step=len(merges)), scratch))
-            edges = materialize(_contract(edges, merges[-1]), scratch)
+            edges = materialize(_between_leaders(edges, merges[-1]), scratch)
 
         # Composing the merges from the last to the first keeps every join as small as the graph was at that step.
         components = merges.pop()

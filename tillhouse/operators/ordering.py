@@ -33,24 +33,33 @@ def sorted_chunks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFram
     return materialize(rows.orderBy(*order_by).withColumns({CHUNK: F.spark_partition_id(), SLOT: slot_in_partition()}))
 
 
-def _total_of_earlier_chunks(chunks: DataFrame, weight: Column) -> Column:
+def _chunk_starts(chunks: DataFrame, weight: Column) -> list[int]:
+    """For each chunk, the total weight of those before it."""
     totals = dict(chunks.groupBy(CHUNK).agg(F.sum(weight)).collect())
-    starts = accumulate((totals.get(chunk, 0) for chunk in range(max(totals, default=0))), initial=0)
-    return F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), F.col(CHUNK))
+    return list(accumulate((totals.get(chunk, 0) for chunk in range(max(totals, default=0))), initial=0))
+
+
+def _start_of_own_chunk(starts: Sequence[int]) -> Column:
+    literals = ", ".join(f"{start}L" for start in starts)
+    return F.expr(f"array({literals})[{CHUNK}]")
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in the sorted table, from 1."""
     chunks = sorted_chunks(rows, order_by)
-    return chunks.withColumn(name, _total_of_earlier_chunks(chunks, F.lit(1)) + F.col(SLOT) + 1).drop(CHUNK, SLOT)
+    start = _start_of_own_chunk(_chunk_starts(chunks, F.lit(1)))
+    return chunks.withColumn(name, start + F.col(SLOT) + 1).drop(CHUNK, SLOT)
 
 
 def total_before(rows: DataFrame, order_by: Sequence[Column | str], weight: str, name: str) -> DataFrame:
     """Add the sum of the whole-number column ``weight`` over all earlier rows of the sorted table."""
     chunks = sorted_chunks(rows, order_by)
+    starts = _chunk_starts(chunks, F.col(weight))
     so_far = Window.partitionBy(CHUNK).orderBy(SLOT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within_chunk = F.sum(weight).over(so_far) - F.col(weight)
-    return chunks.withColumn(name, _total_of_earlier_chunks(chunks, F.col(weight)) + within_chunk).drop(CHUNK, SLOT)
+    # Hashing the chunk numbers would give some tasks several chunks and others none.
+    one_per_task = chunks.repartitionById(len(starts), CHUNK)
+    return one_per_task.withColumn(name, _start_of_own_chunk(starts) + within_chunk).drop(CHUNK, SLOT)
 
 
 def rank_descending(rows: DataFrame, value: str, name: str, *, spread_by: str) -> DataFrame:

@@ -28,6 +28,7 @@ def _shape(rows: DataFrame) -> list[Column]:
 
 
 def profile_shape(rows: DataFrame) -> DataFrame:
+    """One row with the numbers of rows and columns."""
     return rows.agg(*_shape(rows))
 
 

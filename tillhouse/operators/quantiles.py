@@ -37,6 +37,7 @@ class _Cell(NamedTuple):
     positions: range
 
     def hides(self, position: int) -> bool:
+        """Whether the value at the position is in this cell but cannot be told from its extremes."""
         return self.low < self.high and position in self.positions[1:-1]
 
 
@@ -132,6 +133,7 @@ def exact_quantiles(rows: DataFrame, value: Column, probabilities: Sequence[floa
 
 
 def exact_median(rows: DataFrame, value: Column) -> float | None:
+    """The middle value, or the mean of the middle two; None without values."""
     return exact_quantiles(rows, value, [0.5])[0]
 
 

@@ -19,14 +19,17 @@ def _totals(facts: DataFrame, *keys: str) -> DataFrame:
 
 
 def monthly_revenue(facts: DataFrame) -> DataFrame:
+    """Orders and revenue per month, without the undated facts."""
     return _totals(facts, "year_month").select("year_month", "orders", "revenue")
 
 
 def category_revenue(facts: DataFrame) -> DataFrame:
+    """Revenue and units per category, without unknown and dropped products."""
     return _totals(facts, "category").select("category", "revenue", "units")
 
 
 def segment_revenue(facts: DataFrame) -> DataFrame:
+    """Revenue per the segment that the facts carry, without unknown customers."""
     return _totals(facts, "segment").selectExpr("segment", "revenue AS net_revenue")
 
 
@@ -54,6 +57,7 @@ def quarterly_growth(facts: DataFrame) -> DataFrame:
 
 
 def build_aggregations(facts: DataFrame, customers: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """All six by name. Each reads the facts anew, so these should be stored ones."""
     return {
         "monthly_revenue": monthly_revenue(facts),
         "category_revenue": category_revenue(facts),

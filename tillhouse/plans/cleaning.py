@@ -94,6 +94,7 @@ def median_age(customers: DataFrame) -> float | None:
 
 
 def fill_ages(customers: DataFrame, median: float | Column | None) -> DataFrame:
+    """Give the median to customers without an age. It is a column where each branch has its own."""
     return impute_constant(customers, {"age": median})
 
 

@@ -17,6 +17,7 @@ CUBE_BITS = {"order_year": 8, "category": 4, "segment": 2, "channel": 1}
 
 
 def payment_breakdown(facts: DataFrame) -> DataFrame:
+    """Orders and revenue per payment method as written."""
     return sold(facts).groupBy("payment_method").agg(measures.orders(), measures.revenue())
 
 
@@ -40,6 +41,7 @@ def category_tier_revenue(facts: DataFrame) -> DataFrame:
 
 
 def age_group_revenue(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Buying customers and revenue per age group; the null group holds implausible ages."""
     return measures.revenue_by_customer_attribute(facts, customers, "age_group")
 
 

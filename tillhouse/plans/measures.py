@@ -14,6 +14,7 @@ from tillhouse.schemas import COPIES
 
 
 def weighted(facts: DataFrame) -> DataFrame:
+    """The facts with ``COPIES``, which is 1 unless they are folded."""
     return facts if COPIES in facts.columns else facts.withColumn(COPIES, F.lit(1))
 
 
@@ -33,6 +34,7 @@ def orders() -> Column:
 
 
 def units(name: str = "units") -> Column:
+    """The total quantity; null without values."""
     return F.expr(f"sum(quantity * {COPIES})").alias(name)
 
 
@@ -48,11 +50,13 @@ def revenue(name: str = "revenue") -> Column:
 
 
 def revenue_values() -> Column:
+    """The facts that have a revenue."""
     return count_amounts(F.col("net_revenue"), F.col(COPIES))
 
 
 @built_once
 def avg_order_value() -> Column:
+    """The mean revenue of the facts that have one, to the cent."""
     return rounded_mean(exact_revenue(), revenue_values()).alias("avg_order_value")
 
 

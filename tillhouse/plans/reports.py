@@ -42,6 +42,7 @@ def total_kpis(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def monthly_revenue(facts: DataFrame) -> DataFrame:
+    """Orders and revenue per month. Undated facts form a null month, which comes first."""
     return sold(facts).groupBy("year_month").agg(measures.orders(), measures.revenue()).orderBy("year_month")
 
 
@@ -77,25 +78,30 @@ def category_analysis(facts: DataFrame) -> DataFrame:
 
 
 def quarterly_growth(facts: DataFrame) -> DataFrame:
+    """Revenue per quarter, in order. The pre-aggregation of the same name also has the change."""
     quarter = ["order_year", "order_quarter"]
     return sold(facts).groupBy(*quarter).agg(measures.revenue("quarterly_revenue")).orderBy(*quarter)
 
 
 def status_breakdown(facts: DataFrame) -> DataFrame:
+    """Orders and revenue of every status, the most frequent first."""
     by_status = weighted(facts).groupBy("status").agg(measures.orders(), measures.revenue())
     return by_status.orderBy(F.desc("orders"), "status")
 
 
 def channel_performance(facts: DataFrame) -> DataFrame:
+    """Orders and revenue per channel as written. It is the only report that needs that column."""
     by_channel = sold(facts).groupBy("channel").agg(measures.orders(), measures.revenue())
     return by_channel.orderBy(F.desc("revenue"), "channel")
 
 
 def customer_segments(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Buying customers and revenue per segment, as the dimension has it."""
     return measures.revenue_by_customer_attribute(facts, customers, "segment").orderBy("segment")
 
 
 def price_tier_revenue(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders and revenue per price tier. A fact counts once for each listing of its product."""
     listings = products.groupBy("product_id", "price_tier").agg(F.count("*").alias("listings"))
     return (
         _totals_over_listings(facts, listings)

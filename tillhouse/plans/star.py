@@ -127,6 +127,7 @@ class Star:
 
     @classmethod
     def from_raw(cls, raw: Exports, run_date: date) -> "Star":
+        """The star over exports that still hold their duplicates."""
         return cls(cleaning.deduplicate(raw), run_date, raw.orders)
 
     @classmethod

@@ -4,7 +4,8 @@ WITH keyed AS (
     FROM raw_customers
     UNION ALL
     SELECT 'products', product_id, row_no,
-        [product_name, category, brand, if(isnan(cost_price), NULL, cost_price + 0)::VARCHAR, if(isnan(sell_price), NULL, sell_price + 0)::VARCHAR]
+        [product_name, category, brand, if(isnan(cost_price), NULL, cost_price + 0)::VARCHAR,
+         if(isnan(sell_price), NULL, sell_price + 0)::VARCHAR]
     FROM raw_products
     UNION ALL
     SELECT 'orders', order_id, row_no,

@@ -1,10 +1,14 @@
 WITH customers AS (SELECT * EXCLUDE (row_no) REPLACE (if(isnan(age), NULL, age) AS age) FROM raw_customers),
 products AS (
-    SELECT * EXCLUDE (row_no) REPLACE (if(isnan(cost_price), NULL, cost_price) AS cost_price, if(isnan(sell_price), NULL, sell_price) AS sell_price)
+    SELECT * EXCLUDE (row_no) REPLACE (
+        if(isnan(cost_price), NULL, cost_price) AS cost_price, if(isnan(sell_price), NULL, sell_price) AS sell_price
+    )
     FROM raw_products
 ),
 order_rows AS (
-    SELECT * EXCLUDE (row_no, received_at) REPLACE (if(isnan(discount), NULL, discount) AS discount, if(isnan(revenue), NULL, revenue) AS revenue)
+    SELECT * EXCLUDE (row_no, received_at) REPLACE (
+        if(isnan(discount), NULL, discount) AS discount, if(isnan(revenue), NULL, revenue) AS revenue
+    )
     FROM raw_orders
 ),
 wide AS (

@@ -1,6 +1,7 @@
 WITH kept AS $tidy_orders,
 entries AS (
-    SELECT 'duplicate' AS bucket, if(isnan(revenue), NULL, revenue) AS revenue FROM raw_orders ANTI JOIN kept USING (row_no)
+    SELECT 'duplicate' AS bucket, if(isnan(revenue), NULL, revenue) AS revenue
+    FROM raw_orders ANTI JOIN kept USING (row_no)
     UNION ALL
     SELECT
         CASE WHEN status IS DISTINCT FROM 'Delivered' THEN 'not_delivered'

@@ -44,6 +44,8 @@ FACT_ADDITIONS = (
 
 
 class Field(NamedTuple):
+    """A column, its Spark type and the first stage that fails without it, if any does."""
+
     name: str
     type: str
     needed_by: str | None = None

@@ -66,6 +66,7 @@ class Files:
         self.rename(draft, path, overwrite=True)
 
     def rename(self, source: str, target: str, *, overwrite: bool = False) -> None:
+        """Move a file or folder into place. Only a file can be overwritten."""
         system, location = self._locate(target)
         if not system.exists(location):
             if not system.rename(self._path(source), location):

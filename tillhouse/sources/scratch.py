@@ -26,6 +26,7 @@ def new_output_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A folder for the intermediate results of one job, to be used in a ``with`` block."""
     return Files(spark).make_temporary_folder(shared_folder(spark))
 
 

@@ -64,6 +64,7 @@ class StoredTable:
         return self._newest() is not None
 
     def current(self) -> Commit:
+        """The newest commit. Raises ``FileNotFoundError`` if nothing was ever published."""
         commit = self._newest()
         if commit is None:
             raise FileNotFoundError(f"No complete table is stored at {self.path}")
@@ -108,6 +109,7 @@ class StoredTable:
         return Commit(load_no, rows.schema.toNullable().jsonValue(), key, list(partition_by), properties)
 
     def publish(self, commit: Commit) -> None:
+        """Make what was written for the commit visible, all at once."""
         self._files.write(self._commit_path(commit.load_no, commit.changes), json.dumps(asdict(commit)))
 
     def replace(
@@ -117,6 +119,7 @@ class StoredTable:
         self.publish(self.stage(rows, key, partition_by, **properties))
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
+        """Add the rows, and update the given properties in the same commit."""
         commit = self._next_change(rows, properties)
         batch = rows.to(StructType.fromJson(commit.schema)).withColumn(_CHANGE_NO, F.lit(commit.changes))
         batch.write.parquet(self._change_path(commit, commit.changes), mode="overwrite")

@@ -33,6 +33,7 @@ class Feed:
         return reader.parquet(self.landing_dir)
 
     def start(self, stream: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start a query that hands each batch and its id to ``store``. After a stop the last one may come again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
         # A streaming query takes its own copy of the session's settings as it starts.

@@ -18,6 +18,7 @@ def store_order_statuses(clean_orders: DataFrame, statuses: StoredTable) -> None
 
 
 def status_breakdown(table: StoredTable) -> RunningTotals:
+    """All orders by their current status. A status that loses its last order leaves the table."""
     return RunningTotals(table, ["status"], lambda orders: orders)
 
 
