@@ -10,6 +10,7 @@ from tillhouse.plans import queries as plans
 from tillhouse.plans import reports
 from tillhouse.plans.star import build_sales
 from tillhouse.quality import queries as quality
+from tillhouse.session import settings
 
 
 @pytest.fixture
@@ -37,6 +38,12 @@ def test_with_small_dimensions_the_orders_are_shuffled_once(plan_of):
     assert re.findall(r"hashpartitioning\((\w+)", plan_of(plans.build_fact_orders)) == ["order_id", "customer_id"]
 
 
+def test_the_few_repeated_products_of_a_large_catalogue_are_broadcast(spark, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        plans.status_breakdown(spark, sample_tables("sf0.1")).explain("formatted")
+    assert re.findall(r"hashpartitioning\((\w+)", capsys.readouterr().out) == ["order_id", "status"]
+
+
 def test_two_distinct_counts_do_not_multiply_the_facts(plan_of):
     assert "Expand" not in plan_of(plans.total_kpis)
 

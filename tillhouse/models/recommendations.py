@@ -16,6 +16,7 @@ from tillhouse.functions.dates import moment_literal
 from tillhouse.operators.dedup import dedup_keep_first, top_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.sizes import measured
 from tillhouse.plans.star import delivered
 from tillhouse.schemas import ROW_NO
 from tillhouse.sources.scratch import materialize
@@ -54,7 +55,7 @@ def _stretches(owned: DataFrame, stock: DataFrame, count: int) -> DataFrame:
     )
     tastes = owned.selectExpr("customer_id", _ON_BOTH_SHELVES).groupBy("customer_id", "shelf").count()
     loyalty = F.expr(f"IF(shelf IS NULL, 0, pow(count, {LOYALTY_EXPONENT}) / traffic)")
-    return lookup(tastes, shelves, ["shelf"], spread_by="customer_id", null_matches_null=True).select(
+    return lookup(tastes, measured(shelves), ["shelf"], spread_by="customer_id", null_matches_null=True).select(
         "customer_id",
         (loyalty + PRIOR_PURCHASES / max(owned.count(), 1)).alias("affinity"),
         "front",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import total_before
-from tillhouse.operators.sizes import estimated_bytes
+from tillhouse.operators.sizes import estimated_bytes, measured
 from tillhouse.sources.scratch import materialize
 
 # The first histogram is logarithmic. At this resolution all doubles together fill fewer than 750,000 cells, and
@@ -147,7 +147,7 @@ def grouped_quantiles(
     """
     placed = materialize(total_before(counts.select(*by, value, "count"), [*by, value], "count", "before"))
     groups = placed.groupBy(*by).agg(F.min("before").alias("start"), F.sum("count").alias("size"))
-    placed = lookup(placed, groups, by, spread_by=value, null_matches_null=True)
+    placed = lookup(placed, measured(groups), by, spread_by=value, null_matches_null=True)
     first = F.col("before") - F.col("start")
 
     def value_at(position: Column) -> Column:

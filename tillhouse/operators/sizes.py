@@ -1,7 +1,9 @@
-"""What Spark's optimiser believes about a table's size. No job is run."""
+"""How large Spark's optimiser takes a table to be, which decides whether a join shuffles."""
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources.scratch import materialize
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """An estimate from the sizes of the files read. It takes no credit for filters, so it errs on the large side."""
@@ -11,3 +13,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimate is within the session's broadcast threshold."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """A small result of a large input, written out if need be so that Spark knows its true size.
+
+    Left to its estimate, Spark would start to shuffle the other side of a join before it learns that a broadcast does.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)

@@ -13,6 +13,7 @@ from tillhouse.functions.money import discount_amount
 from tillhouse.functions.reuse import built_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.outliers import Fences
+from tillhouse.operators.sizes import measured
 from tillhouse.parallel import run_together
 from tillhouse.plans import cleaning
 from tillhouse.schemas import COPIES, DELIVERED, LOADER_COLUMNS, PRODUCTS, Exports
@@ -109,7 +110,7 @@ def build_sales(
     """
     listings = products.groupBy("product_id", *attributes).agg(F.count("*").alias(COPIES))
     if not attributes:
-        listings = listings.where(f"{COPIES} > 1")
+        listings = measured(listings.where(f"{COPIES} > 1"))
     return _enriched(orders, listings, customers, (), keys_like).fillna({COPIES: 1})
 
 

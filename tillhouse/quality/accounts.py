@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizes import measured
 from tillhouse.sources.scratch import materialize
 
 
@@ -20,7 +21,7 @@ def linked_accounts(customers: DataFrame) -> DataFrame:
     accounts = materialize(accounts)
     contacts = accounts.unpivot("customer_id", ["email", "phone"], "kind", "contact").dropna()
     holders = contacts.groupBy("kind", "contact").agg(F.min("customer_id").alias("b"), F.count("*").alias("holders"))
-    shared = materialize(holders.where("holders > 1"))
+    shared = measured(holders.where("holders > 1"))
     links = lookup(contacts, shared, ["kind", "contact"], spread_by="customer_id", how="inner")
 
     members = connected_components(links.selectExpr("customer_id AS a", "b"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import nan_to_null
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.profile import stack_tables
+from tillhouse.operators.sizes import measured
 from tillhouse.plans import cleaning
 from tillhouse.plans.star import Star
 from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, ROW_NO, Exports, Layout
@@ -44,7 +45,7 @@ def value_repairs(star: Star) -> DataFrame:
 def _later_copies(rows: DataFrame, layout: Layout) -> DataFrame:
     keyed = rows.select(ROW_NO, F.col(layout.key).alias("key_value"))
     keys = keyed.groupBy("key_value").agg(F.min(ROW_NO).alias("kept_row_no"), F.count("*").alias("copies"))
-    repeated = keys.where("copies > 1")
+    repeated = measured(keys.where("copies > 1"))
     copies = lookup(keyed, repeated, ["key_value"], spread_by=ROW_NO, how="inner", null_matches_null=True)
     later = copies.where(f"{ROW_NO} > kept_row_no")
     return later.selectExpr(ROW_NO, "key_value", "'duplicate' AS reason", "kept_row_no")

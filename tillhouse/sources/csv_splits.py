@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import total_before
+from tillhouse.operators.sizes import measured
 from tillhouse.schemas import ROW_NO
 from tillhouse.sources.scratch import materialize
 
@@ -74,7 +75,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], header_lines: int) -
         "file", "block", F.lag(at_end, default=0).over(Window.partitionBy("file").orderBy("block")).alias("at_start")
     )
     lines = (
-        lines.join(materialize(blocks), ["file", "block"])
+        lines.join(measured(blocks), ["file", "block"])
         .where(f"block > 0 OR line > {header_lines}")
         .select(
             "text",
