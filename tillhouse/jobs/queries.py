@@ -24,7 +24,7 @@ SELECT c.age_group, p.price_tier,
        count(DISTINCT f.order_id) AS orders,
        count(DISTINCT f.customer_id) AS customers,
        sum(f.quantity) AS units,
-       CAST(round(sum(CAST(f.net_revenue AS DECIMAL(28, 6))), 2) AS DOUBLE) AS revenue
+       CAST(round(sum(try_cast(f.net_revenue AS DECIMAL(28, 6))), 2) AS DOUBLE) AS revenue
 FROM fact_orders f
 JOIN dim_customers c ON c.customer_id = f.customer_id
 JOIN dim_products p ON p.product_id = f.product_id
