@@ -77,6 +77,17 @@ def test_orders_and_totals_are_stored_exactly_once(warehouse, feed, land, monkey
     assert_rows(daily.read(), expected)
 
 
+def test_files_that_land_twice_or_out_of_turn_double_no_order(warehouse, feed, land):
+    one_by_one, clean = replace(feed, max_files_per_batch=1, partitions=2), warehouse.table("orders")
+    land(order(5, "a", 10), order(6, "b", 20))
+    orders.start_order_stream(one_by_one, clean).awaitTermination()
+    land(order(6, "b", 20), order(5, "a", 10))
+    land(order(1, "a", 99), order(2, "c", 30))
+    orders.start_order_stream(one_by_one, clean).awaitTermination()
+    assert clean.current().changes == 3
+    assert_rows(clean.read().select("row_no", "order_id"), [(5, "a"), (6, "b"), (2, "c")])
+
+
 def test_a_running_stream_enriches_each_batch(spark, warehouse, feed, land):
     customers = frame(spark, [("c1", "Household")], "customer_id string, segment string")
     listings = [("p1", "Toys", "Budget"), ("p1", None, "Budget")]

@@ -22,18 +22,22 @@ log = logging.getLogger(__name__)
 
 
 def _with_first_row_markers(orders: DataFrame) -> DataFrame:
-    """The stream's rows, and for each id in a batch a marker that holds the lowest ``row_no`` ever seen for it.
+    """The stream's rows, and for each id that is new in a batch a marker that holds its lowest ``row_no``.
 
     ``dropDuplicates`` would keep an arbitrary copy within a batch and send all copies of a hot id to one task. This
-    aggregation combines before the shuffle, and its state is one number per order. There is no watermark, because a
+    aggregation combines before the shuffle, and its state is two numbers per order. There is no watermark, because a
     copy may come any time later.
     """
-    markers = orders.groupBy("order_id").agg(F.min(ROW_NO).alias(ROW_NO)).selectExpr(ROW_NO, "true AS _marker")
+    # In a stream this is the batch's own time, which stays the same when the batch is repeated after a stop.
+    this_batch = F.current_timestamp()
+    arrivals = orders.select("order_id", ROW_NO, this_batch.alias("batch"))
+    seen = arrivals.groupBy("order_id").agg(F.min(ROW_NO).alias(ROW_NO), F.min("batch").alias("first_batch"))
+    markers = seen.where(F.col("first_batch") == this_batch).selectExpr(ROW_NO, "true AS _marker")
     return orders.unionByName(markers, allowMissingColumns=True)
 
 
 def _marked_rows(batch: DataFrame) -> DataFrame:
-    """The rows that a marker points to. A marker for an order of an earlier batch points to none."""
+    """The rows that a marker points to."""
     marked = batch.withColumn("_first", F.max("_marker").over(Window.partitionBy(ROW_NO)))
     return marked.where("_first AND _marker IS NULL").drop("_first", "_marker")
 
@@ -45,8 +49,9 @@ def _cleaned(orders: DataFrame) -> DataFrame:
 def start_order_stream(feed: Feed, orders: StoredTable, totals: Sequence[RunningTotals] = ()) -> StreamingQuery:
     """Append each order's first row, cleaned, to a stored table exactly once, and update the totals after each batch.
 
-    Files must land in ``row_no`` order. A batch costs time in proportion to its own size, not to the orders so far.
-    Their ids are kept in the session's state store, which should be RocksDB as in ``build_session``.
+    The first row is the one with the lowest ``row_no`` in the first batch that has the id. A batch costs time in
+    proportion to its own size, not to the orders so far. Their ids are kept in the session's state store, which
+    should be RocksDB as in ``build_session``.
     """
     spark = orders.spark
     if spark.conf.get(STATE_STORE, None) is None:
