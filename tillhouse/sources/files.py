@@ -80,6 +80,11 @@ class Files:
         else:
             raise FileExistsError(target)
 
+    def hadoop_temporary_folder(self) -> str:
+        """The full path of ``hadoop.tmp.dir`` on the default file system."""
+        system, location = self._locate(self._conf.get("hadoop.tmp.dir"))
+        return system.makeQualified(location).toString()
+
     def make_temporary_folder(self, parent: str) -> "TemporaryFolder":
         return TemporaryFolder(self, parent)
 

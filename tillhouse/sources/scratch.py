@@ -1,23 +1,26 @@
 """Intermediate results, kept in the shared folder ``spark.checkpoint.dir`` so that they outlive any executor."""
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.reuse import built_once
 from tillhouse.sources.files import Files, TemporaryFolder
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names. Only a local session may go without; it gets a temporary one."""
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if not context.master.startswith("local"):
+@built_once
+def _default_folder(spark: SparkSession) -> str:
+    files = Files(spark)
+    parent, master = files.hadoop_temporary_folder(), spark.sparkContext.master
+    if parent.startswith("file:") and master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return files.make_temporary_folder(parent).path
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names, or else one on the default file system that goes with the application."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named.rstrip("/") if named else _default_folder(spark)
 
 
 def new_output_folder(spark: SparkSession, label: str) -> str:
