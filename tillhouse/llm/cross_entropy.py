@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import hash_strings, offsets_of, slices, split_words, valid_text
+from tillhouse.llm.batches import hash_strings, offsets_of, slices, split_words, struct_array, valid_text
 from tillhouse.session import SHUFFLE_PARTITIONS
 
 ORDER = 2
@@ -37,8 +37,10 @@ _EMPTY_GRAM = np.uint64(0)
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-_QUESTION = "block bigint, shard bigint, grams binary, target binary, background binary"
-_ANSWER = "block bigint, shard bigint, target binary, background binary"
+_LARGE = 255
+_COUNTS = "struct<small: binary, large: binary>"
+_QUESTION = f"block bigint, shard bigint, grams binary, target {_COUNTS}, background {_COUNTS}"
+_ANSWER = f"block bigint, shard bigint, target {_COUNTS}, background {_COUNTS}"
 _SCORES = "n_tokens bigint, target_bits double, background_bits double, score double"
 
 
@@ -90,6 +92,20 @@ def _unpack(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_numpy()), dtype)
 
 
+def _pack_counts(counts: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Nearly all counts fit a byte. The others leave the highest byte in their place and follow in full."""
+    large = np.flatnonzero(counts >= _LARGE)
+    small = np.minimum(counts, _LARGE).astype(np.uint8)
+    return struct_array(small=_pack(small, cuts), large=_pack(counts[large].astype(np.int64), np.searchsorted(large, cuts)))
+
+
+def _unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:
+    small, large = packed.flatten()
+    counts = _unpack(small, np.uint8).astype(np.int64)
+    counts[counts == _LARGE] = _unpack(large, np.int64)
+    return counts
+
+
 def _ask(rows: pa.Table, order: int, shards: int) -> pa.Table:
     """A block's messages to the shards. Each shard has a range of hashes, so in shard order they stay sorted."""
     _, is_target, sizes, grams, places = _read_block(rows, order)
@@ -97,9 +113,9 @@ def _ask(rows: pa.Table, order: int, shards: int) -> pa.Table:
     cuts = np.append(starts, len(grams))
 
     def counted(chosen: np.ndarray) -> pa.Array:
-        counts = np.bincount(chosen.ravel(), minlength=len(grams)).astype(np.uint32)
+        counts = np.bincount(chosen.ravel(), minlength=len(grams))
         counts[0] = chosen.shape[1]
-        return _pack(counts, cuts)
+        return _pack_counts(counts, cuts)
 
     address = {"block": pa.repeat(rows["block"][0], len(receivers)), "shard": receivers}
     counts = {"target": counted(places[:, np.repeat(is_target, sizes)]), "background": counted(places)}
@@ -111,7 +127,7 @@ def _answer(messages: pa.Table) -> pa.Table:
     places = pa.array(_unpack(messages["grams"], np.uint64)).dictionary_encode().indices.to_numpy()
     cuts = offsets_of([len(grams) // 8 for grams in messages["grams"].to_numpy()])
     totals = {
-        name: _pack(np.bincount(places, _unpack(messages[name], np.uint32)).astype(np.float32)[places], cuts)
+        name: _pack_counts(np.bincount(places, _unpack_counts(messages[name]))[places], cuts)
         for name in ("target", "background")
     }
     return pa.table({"block": messages["block"], "shard": messages["shard"], **totals})
@@ -141,12 +157,12 @@ def _score(rows: pa.Table, answers: pa.Table, order: int, vocabulary: int, prior
     ids, is_target, sizes, _, places = _read_block(rows, order)
     owners = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
     own = [_own_counts(of_length, owners) for of_length in places]
-    in_target, in_all = (_unpack(answers.sort_by("shard")[model], np.float32) for model in ("target", "background"))
+    in_target, in_all = (_unpack_counts(answers.sort_by("shard")[model]) for model in ("target", "background"))
     matched_size = in_target[0] - sizes * is_target
 
     def mean_loss(totals: np.ndarray, is_member: np.ndarray) -> np.ndarray:
         scale = (matched_size / np.maximum(totals[0] - sizes * is_member, 1)).astype(np.float32)[owners]
-        counts = [(totals[at] - itself * is_member[owners]) * scale for at, itself in zip(places, own)]
+        counts = [(totals.astype(np.float32)[at] - mine * is_member[owners]) * scale for at, mine in zip(places, own)]
         mass = (matched_size + vocabulary).astype(np.float32)[owners]
         return np.bincount(owners, _losses(counts, mass, sizes, prior)) / sizes
 
