@@ -11,28 +11,29 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import ODD_TEXT
 from tests.support import assert_rows, frame, tuples
+from tillhouse.functions.csv_fields import parse_field
 from tillhouse.schemas import PRODUCTS, ROW_NO
 from tillhouse.session import settings
 from tillhouse.sources.csv_exports import CsvExport, MissingColumnsError, load_csv
 from tillhouse.sources.csv_sinks import read_csv, write_csv, write_new_csv, write_report_csv
+from tillhouse.sources.csv_splits import UnclosedQuoteError
 
 HEADER = ",".join(PRODUCTS.columns)
 
 
-@pytest.fixture(params=["whole files", "blocks"])
+@pytest.fixture(params=["128m", "400"], ids=["whole files", "tiny blocks"])
 def read_products(request, spark, tmp_path):
-    """Read ``products.csv`` in file order, either as small files are read or as very large ones are."""
+    """Read ``products.csv`` in file order. The block size is back to normal by the time that the rows are used."""
 
-    def read():
-        export = CsvExport(spark, str(tmp_path), PRODUCTS)
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-            rows = export.read(split_above_bytes=0 if request.param == "blocks" else None)
-        return rows.orderBy(ROW_NO).drop(ROW_NO)
+    def read(rejected=False):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+            export = CsvExport(spark, str(tmp_path), PRODUCTS).read()
+        return export.rejected.orderBy("position") if rejected else export.rows.orderBy(ROW_NO).drop(ROW_NO)
 
     return read
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_odd_records(read_products, tmp_path, line_end):
     records = [
         "\ufeff" + HEADER,
@@ -54,11 +55,28 @@ def test_odd_records(read_products, tmp_path, line_end):
         ("#p7", "two\nlines", " pad ", None, None, 0),
     ]
     assert read_products().count() == 4
+    rejected = [("products.csv", line, records[line - 1], "too_many_fields") for line in (7, 8, 9)]
+    assert tuples(read_products(rejected=True)) == rejected
+
+
+@pytest.mark.parametrize("after_header, after_rows", [("\r\n", "\n"), ("\n", "\r\n"), ("\r\n", "\r\n")])
+def test_each_line_may_end_in_its_own_way(read_products, tmp_path, after_header, after_rows):
+    text = f'{HEADER}{after_header}p1,"a\r\nb",c\rd,"e\r",1,2{after_rows}p2,n,c,b,3,"4"{after_rows}'
+    (tmp_path / "products.csv").write_bytes(text.encode())
+    assert tuples(read_products()) == [("p1", "a\r\nb", "c\rd", "e\r", 1, 2), ("p2", "n", "c", "b", 3, 4)]
+
+
+@pytest.mark.parametrize("rest", ["", 'p,"two\nlines",c,b,1,2\n', 'p,"quoted",c,b,1,2\np,Nail 7",c,b,1,2\n'])
+def test_an_unclosed_quote_is_an_error_that_names_its_place(read_products, tmp_path, rest):
+    sound = "p,n,c,b,1,2\n" * 50
+    (tmp_path / "products.csv").write_text(f'{HEADER}\n{sound}p,"open,c,b,1,2\n{sound}{rest}')
+    with pytest.raises(UnclosedQuoteError, match="line 52 of products.csv"):
+        read_products()
 
 
 def test_line_breaks_in_quotes_survive_wherever_blocks_are_cut(read_products, tmp_path):
     rng = random.Random(8)
-    names = ["x" + "".join(rng.choices('a,"\n', k=rng.randrange(12))) for _ in range(200)]
+    names = ["x" + "".join(rng.choices(["a", ",", '"', "\n", "\r\n"], k=rng.randrange(12))) for _ in range(200)]
     names[50] = "a,line,that,looks,like,1\n" * 60
     rows = [(f"p{number}", name, rng.choice(names[:50]), "b", 1.0, 2.0) for number, name in enumerate(names)]
     text = io.StringIO()
@@ -85,6 +103,13 @@ def test_each_file_binds_by_its_own_header(read_products, tmp_path):
     ]
 
 
+def test_whole_numbers_are_judged_by_their_text(spark):
+    texts = {"3.0": 3, " -30e-1 ": -3, "0.25E2": 25, "0.0e-9": 0, "9007199254740993.": 9007199254740993}
+    texts |= dict.fromkeys(["3.00000000000000001", "2.99999999999999999", "31e-1", "1e-400", "1e19", "3d", "."])
+    rows = frame(spark, zip(texts), "text string")
+    assert dict(tuples(rows.select("text", parse_field(F.col("text"), "bigint")))) == texts
+
+
 def test_an_absent_file_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="products.csv"):
         load_csv(spark, str(tmp_path), PRODUCTS)

@@ -3,6 +3,7 @@
 import csv
 import json
 import logging
+import re
 from datetime import date
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from tillhouse.jobs import refresh, stages
 from tillhouse.jobs.stages import Outputs, ReportsFailedError
 from tillhouse.plans import aggregates
 from tillhouse.sources.csv_exports import MissingColumnsError
+from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.stored_table import StoredTable
 
 RUN_DATE = date(2024, 1, 2)
@@ -211,10 +213,31 @@ def test_a_failing_report_is_recorded_and_stops_no_other(spark, tmp_path, caplog
     assert "fact_orders now holds 9" in caplog.text
 
 
-def test_rejected_records_are_counted(spark, tmp_path, caplog):
+def test_bad_records_are_stored_and_a_cut_off_file_changes_nothing(spark, tmp_path, caplog):
     write_exports(tmp_path, products=EXPORTS["products.csv"] + "p1,Pen,blue,Books,Acme,1,2\n")
     assert run(spark, tmp_path)["dim_products"].count() == 5
-    assert "Rejected 1 records of products" in caplog.text
+    assert "Rejected 1 records" in caplog.text
+    rejected = Outputs(spark, f"{tmp_path}/out").warehouse.read("rejected_records")
+    assert tuples(rejected) == [("products", "products.csv", 8, "p1,Pen,blue,Books,Acme,1,2", "too_many_fields")]
+
+    before = {path: path.stat().st_mtime_ns for path in (tmp_path / "out").rglob("*")}
+    write_exports(tmp_path, orders=EXPORTS["orders.csv"] + '"o10,c1,p1')
+    assert cli.main(["refresh", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]) == 1
+    assert "line 12 of orders.csv never closes" in caplog.text
+    assert {path: path.stat().st_mtime_ns for path in (tmp_path / "out").rglob("*")} == before
+
+
+def test_day_first_dates_and_mixed_line_ends_give_the_same_outputs_and_leave_no_scratch(spark, stored, tmp_path):
+    texts = {name[:-4]: re.sub(r"(\d{4})-(\d\d)-(\d\d)", r"\3/\2/\1", text) for name, text in EXPORTS.items()}
+    texts["customers"] = texts["customers"].replace("bad-date", "2021-01-01")
+    texts["orders"] = texts["orders"].replace("\n", "\r\n", 1)
+    texts["products"] = texts["products"].replace("\n", "\r\n").replace("\r", "", 1)
+    write_exports(tmp_path, **texts)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    for name, rows in refresh.full_refresh(spark, f"{tmp_path}/in", f"{tmp_path}/out", RUN_DATE, "dd/MM/yyyy").items():
+        assert_rows(rows, tuples(stored[name]))
+    assert set(scratch.iterdir()) == before
 
 
 @pytest.mark.parametrize(

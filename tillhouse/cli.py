@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.incremental import facts, upserts
 from tillhouse.jobs import refresh, stages, summaries
 from tillhouse.jobs.stages import Outputs
+from tillhouse.plans.cleaning import with_iso_dates
 from tillhouse.quality.audits import export_nulls, export_shapes
 from tillhouse.schemas import Exports
 from tillhouse.session import build_session
@@ -33,7 +34,14 @@ def _print(rows: DataFrame) -> None:
 
 
 def _raw(spark: SparkSession, options: Namespace) -> Exports:
-    return stages.ingest_all(spark, options.input) if options.input else read_exports(spark, options.tables)
+    if options.tables:
+        return with_iso_dates(read_exports(spark, options.tables), options.date_format)
+    raw, rejected = stages.ingest_all(spark, options.input)
+    if "output" in options:
+        stages.store_rejected(rejected, _warehouse(spark, options))
+    elif count := rejected.count():
+        log.warning("Rejected %d records; refresh, clean and load store them", count)
+    return with_iso_dates(raw, options.date_format)
 
 
 def _deduplicated(spark: SparkSession, options: Namespace) -> stages.Deduplicated:
@@ -47,9 +55,9 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 def refresh_all(spark: SparkSession, options: Namespace) -> None:
     """run all stages: audit CSVs, warehouse and reports"""
     if options.input:
-        refresh.full_refresh(spark, options.input, options.output, options.run_date)
+        refresh.full_refresh(spark, options.input, options.output, options.run_date, options.date_format)
     else:
-        refresh.refresh(read_exports(spark, options.tables), Outputs(spark, options.output), options.run_date)
+        refresh.refresh(_raw(spark, options), Outputs(spark, options.output), options.run_date)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -138,6 +146,7 @@ def _parser() -> ArgumentParser:
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--input", help="folder with customers.csv, products.csv and orders.csv")
     either.add_argument("--tables", help="folder with the loader's Parquet tables")
+    source.add_argument("--date-format", help="pattern of the dates if they are not ISO, such as dd/MM/yyyy")
     target.add_argument("--output", required=True, help="folder for audit/, warehouse/ and reports/")
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="day that tenure counts up to")
     batch.add_argument("batch", help="Parquet file or folder")

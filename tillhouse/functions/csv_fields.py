@@ -30,6 +30,7 @@ NULL_TOKENS = (
 
 # A decimal number with optional sign, exponent and outer spaces.
 NUMBER_PATTERN = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_NUMBER_PARTS = r"\A *+[+-]?(\d*+)\.?(\d*+)[eE]?([+-]?\d*+)"
 
 # A quoted field is a run of quoted pieces, which is what doubling its inner quotes amounts to. The possessive
 # quantifiers keep the matcher from recursing, so a field may be of any length.
@@ -65,15 +66,22 @@ def is_null_token(field: Column) -> Column:
     return field.isin(_null_tokens())
 
 
+def _is_whole(number: Column) -> Column:
+    """Whether a number's text has only zeros after the point once its exponent is applied. A double could not tell."""
+    units, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3))
+    last_digit = F.length(F.rtrim(F.concat(units, fraction), F.lit("0")))
+    return (last_digit == 0) | (last_digit <= F.length(units) + F.coalesce(exponent.try_cast("double"), F.lit(0)))
+
+
 def parse_field(field: Column, data_type: str) -> Column:
     """A field as a string, double or bigint; null for null tokens and for text that is no such number."""
     if data_type == "string":
         return F.when(~is_null_token(field), field)
-    number = F.when(field.rlike(NUMBER_PATTERN), field.try_cast("double"))
+    is_number = field.rlike(NUMBER_PATTERN)
     if data_type == "double":
-        return number
+        return F.when(is_number, field.try_cast("double"))
     if data_type == "bigint":
         # Spellings such as 3.0 and 1e1 go through a decimal, which unlike a double holds every bigint.
         plain = F.when(field.rlike(r"\A\d++\z"), field.try_cast("bigint"))
-        return plain.when(number == F.rint(number), field.try_cast("decimal(20,0)").try_cast("bigint"))
+        return plain.when(is_number & _is_whole(field), field.try_cast("decimal(20,0)").try_cast("bigint"))
     raise ValueError(f"CSV fields cannot be read as {data_type}")

@@ -8,13 +8,14 @@ import logging
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment_literal
 from tillhouse.jobs import stages
 from tillhouse.jobs.stages import Outputs, ReportOutcome
 from tillhouse.parallel import run_together
+from tillhouse.plans import cleaning
 from tillhouse.schemas import RECEIVED_AT, Exports
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import KEYS
@@ -25,7 +26,7 @@ log = logging.getLogger(__name__)
 MORNING = time(6, 0)
 
 
-def refresh(raw: Exports, outputs: Outputs, run_date: date) -> dict[str, DataFrame]:
+def refresh(raw: Exports, outputs: Outputs, run_date: date, rejected: DataFrame | None = None) -> dict[str, DataFrame]:
     """Refresh all outputs and return each by name, as it reads back from storage.
 
     If a report fails, everything else is still refreshed before ``ReportsFailedError`` is raised.
@@ -38,22 +39,26 @@ def refresh(raw: Exports, outputs: Outputs, run_date: date) -> dict[str, DataFra
             stages.load_warehouse(source.star, outputs.warehouse)
             return stages.run_reports(outputs.warehouse, outputs.reports_dir)
 
-        reports, audit_copies = run_together(
-            outputs.spark, [load_and_report, lambda: stages.write_audit_copies(source, outputs.audit_dir)]
-        )
+        writes = [load_and_report, lambda: stages.write_audit_copies(source, outputs.audit_dir)]
+        if rejected is not None:
+            writes.append(lambda: stages.store_rejected(rejected, outputs.warehouse))
+        reports, audit_copies, *_ = run_together(outputs.spark, writes)
     stages.require_success(reports)
     tables = {name: outputs.warehouse.read(name) for name in KEYS}
     return audit_copies | tables | {name: outcome.rows for name, outcome in reports.items()}
 
 
-def full_refresh(spark: SparkSession, input_dir: str, output_dir: str, run_date: date) -> dict[str, DataFrame]:
-    """Refresh from the three CSV exports in a folder. Nothing is written if a file or a needed column is missing."""
-    rejected = {name: Observation() for name in Exports._fields}
-    stored = refresh(stages.ingest_all(spark, input_dir, rejected), Outputs(spark, output_dir), run_date)
-    for name, counter in rejected.items():
-        if counter.get["records"]:
-            log.warning("Rejected %d records of %s with more fields than their header", counter.get["records"], name)
-    return stored
+def full_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str, run_date: date, date_format: str | None = None
+) -> dict[str, DataFrame]:
+    """Refresh from the three CSV exports in a folder. Their dates are ISO unless a pattern like dd/MM/yyyy is given.
+
+    Nothing is written if a file or a needed column is missing, or if a quote never closes. Records with too many
+    fields are left out, and stored in the warehouse as ``rejected_records``.
+    """
+    with scratch_folder(spark) as scratch:
+        raw, rejected = stages.ingest_all(spark, input_dir, scratch)
+        return refresh(cleaning.with_iso_dates(raw, date_format), Outputs(spark, output_dir), run_date, rejected)
 
 
 def refresh_each_morning(

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.profile import null_counts
+from tillhouse.operators.profile import null_counts, stack_tables
 from tillhouse.parallel import run_together
 from tillhouse.plans import aggregates, cleaning
 from tillhouse.plans.reports import REPORTS, Report
@@ -26,6 +26,8 @@ from tillhouse.sources.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS
 
 log = logging.getLogger(__name__)
 
+REJECTED_RECORDS = "rejected_records"
+
 
 class Outputs:
     """Where a refresh writes, below one folder."""
@@ -37,13 +39,25 @@ class Outputs:
         self.warehouse = Warehouse(spark, f"{root}/warehouse")
 
 
-def ingest_all(spark: SparkSession, input_dir: str, rejected: Mapping[str, Observation] | None = None) -> Exports:
-    """The three CSV exports as typed tables. All headers are checked first, in order, up to the first failure.
+class Ingested(NamedTuple):
+    """The typed exports, and the records of all three that were rejected."""
 
-    ``rejected`` may hold an observation per export, to count the records that have too many fields.
-    """
-    exports = {layout.name: CsvExport(spark, input_dir, layout) for layout in LAYOUTS}
-    return Exports(*(export.read((rejected or {}).get(name)) for name, export in exports.items()))
+    raw: Exports
+    rejected: DataFrame
+
+
+def ingest_all(spark: SparkSession, input_dir: str, scratch: str | None = None) -> Ingested:
+    """Read the three CSV exports. All headers are checked first, in order, and then all quoting."""
+    exports = [CsvExport(spark, input_dir, layout) for layout in LAYOUTS]
+    tables, rejected = zip(*run_together(spark, (partial(export.read, scratch) for export in exports)))
+    return Ingested(Exports(*tables), stack_tables(dict(zip(Exports._fields, rejected)), "export"))
+
+
+def store_rejected(rejected: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the stored rejected records, and warn if there are any."""
+    (count,) = warehouse.replace({REJECTED_RECORDS: rejected}).values()
+    if count:
+        log.warning("Rejected %d records; they are stored in %s", count, warehouse.table(REJECTED_RECORDS).path)
 
 
 class Deduplicated(NamedTuple):

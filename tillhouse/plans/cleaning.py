@@ -23,6 +23,21 @@ from tillhouse.schemas import CUSTOMERS, ORDERS, ROW_NO, STATUSES, Exports
 UNKNOWN = "Unknown"
 
 
+def with_iso_dates(raw: Exports, date_format: str | None) -> Exports:
+    """Exports whose dates follow a Spark datetime pattern, respelt as the ISO dates that cleaning expects.
+
+    Text that does not follow the pattern is marked as unreadable, even if it happens to be ISO.
+    """
+
+    def respelt(rows: DataFrame, name: str) -> DataFrame:
+        iso = F.substring(parse_timestamp(F.col(name), date_format).cast("string"), 1, 19)
+        return rows.withColumn(name, F.coalesce(iso, F.concat(name, F.lit(f" (not {date_format})"))))
+
+    if date_format is None:
+        return raw
+    return raw._replace(customers=respelt(raw.customers, "signup_date"), orders=respelt(raw.orders, "order_date"))
+
+
 def first_customers(customers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each customer's earliest row. ``scope`` names columns, such as a branch, that ids are local to."""
     return dedup_keep_first(customers, [*scope, CUSTOMERS.key], [ROW_NO])

@@ -1,39 +1,34 @@
 """Read an export from CSV: ``<name>.csv`` is one file, or a folder of files that each have their own header."""
 
+import codecs
 import csv
-import io
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import is_blank, parse_field, split_fields
+from tillhouse.functions.csv_fields import parse_field
 from tillhouse.functions.reuse import built_once
-from tillhouse.functions.text import quoted
+from tillhouse.operators.ordering import number_rows
 from tillhouse.parallel import run_together
 from tillhouse.schemas import BOOKKEEPING_COLUMNS, CLEANING, INGEST, ROW_NO, Layout
-from tillhouse.sources import csv_splits
-from tillhouse.sources.files import FileInfo, Files
-
-# A file is cut into blocks if it is larger than this and also more than one core's share of the export.
-SPLIT_ABOVE_BYTES = 256 * 2**20
-
-_TOO_LONG = "_too_long"
+from tillhouse.sources.csv_splits import Header, Records, read_records
+from tillhouse.sources.files import Files
+from tillhouse.sources.scratch import scratch_folder
 
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that the job needs."""
 
 
-class Header(NamedTuple):
-    """A file's column names, the number of lines up to the header's end, and how its lines end."""
+class ReadExport(NamedTuple):
+    """An export's typed rows, and its rejected records with ``file``, ``position`` as a line, text and ``reason``."""
 
-    names: tuple[str, ...]
-    lines: int
-    line_end: str
+    rows: DataFrame
+    rejected: DataFrame
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
@@ -45,51 +40,19 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
 
 
 def _read_header(files: Files, path: str, limit: int = 4096) -> Header | None:
-    """The file's first record that is not blank, if there is one."""
+    """The file's first record that is not blank, if there is one. If it ends in a lone CR, so do all lines."""
     start = files.read(path, limit)
-    lines = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="").readlines()
-    records = csv.reader(lines)
+    lines = start.removeprefix(codecs.BOM_UTF8).splitlines(keepends=True)
+    records = csv.reader(line.decode(errors="replace") for line in lines)
     names = next((fields for fields in records if ",".join(fields).strip(" \t")), None)
     if len(start) == limit and records.line_num == len(lines):
         return _read_header(files, path, 16 * limit)
     if names is None:
         return None
-    last_line = lines[records.line_num - 1]
-    return Header(tuple(names), records.line_num, last_line[len(last_line.rstrip("\r\n")) :] or "\n")
-
-
-@built_once
-def _misfit_is_too_long() -> Column:
-    # Spark notices a wrong number of fields only while it parses all columns. Zipping them keeps any from being pruned.
-    as_written = split_fields(F.btrim("_misfit", F.lit("\r\n")))
-    return F.isnotnull("_misfit") & (F.size(F.arrays_zip("fields", as_written)) > F.size("fields"))
-
-
-def _records_by_file(spark: SparkSession, paths: Sequence[str], header: Header) -> DataFrame:
-    """Each record's ``row_no``, its ``fields`` and whether it is too long, with one task per file."""
-    # Spark warns about each file whose header differs from the schema, so the names are kept where they can be.
-    usable = len({"", "_misfit", "_metadata", *(name.lower() for name in header.names)}) == len(header.names) + 3
-    slots = [quoted(name) if usable else f"_c{position}" for position, name in enumerate(header.names)]
-    parsed = spark.read.csv(
-        list(paths),
-        schema=", ".join(f"{name} string" for name in [*slots, "_misfit"]),
-        header=True,
-        multiLine=True,
-        escape='"',
-        lineSep="\n" if header.line_end == "\n" else None,
-        columnNameOfCorruptRecord="_misfit",
-    )
-    place = "struct(_metadata.file_name AS file, 0L AS block, monotonically_increasing_id() AS line)"
-    records = parsed.select(F.expr(place).alias(ROW_NO), F.array(*slots).alias("fields"), "_misfit")
-    filled = records.where(F.isnull("_misfit") | ~is_blank(F.col("_misfit")))
-    return filled.withColumn(_TOO_LONG, _misfit_is_too_long())
-
-
-def _records_by_block(spark: SparkSession, paths: Sequence[str], header: Header) -> DataFrame:
-    """The same, with one task per block of a file."""
-    filled = csv_splits.read_records(spark, paths, header.lines).where(~is_blank(F.col("text")))
-    records = filled.withColumn("fields", split_fields(F.col("text")))
-    return records.withColumn(_TOO_LONG, F.size("fields") > len(header.names))
+    written = b"".join(lines[: records.line_num])
+    separator = b"\r" if written.endswith(b"\r") else b"\n"
+    lines = written.removesuffix(separator).split(separator)
+    return Header(tuple(names), len(lines), lines[-1], separator.decode())
 
 
 def _extra_columns(headers: Iterable[Header], layout: Layout) -> dict[str, str]:
@@ -119,50 +82,44 @@ class CsvExport:
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, layout: Layout):
-        self.spark, self.layout = spark, layout
-        self._files = Files(spark)
-        path = f"{input_dir}/{layout.file_name}"
-        found = self._files.list(path)
-        headers = run_together(spark, (partial(_read_header, self._files, file.path) for file in found))
-        self.headers: dict[FileInfo, Header] = {file: header for file, header in zip(found, headers) if header}
-        if not self.headers:
-            raise FileNotFoundError(f"The export {path} is absent or empty")
-        for file, header in self.headers.items():
-            require_columns(header.names, layout.needed_by(INGEST, CLEANING), file.path)
-
-    def read(self, rejected: Observation | None = None, split_above_bytes: int | None = None) -> DataFrame:
+        self.spark, self.layout, self.path = spark, layout, f"{input_dir}/{layout.file_name}"
+        files = Files(spark)
+        paths = [file.path for file in files.list(self.path)]
+        self.paths_by_header: dict[Header, list[str]] = defaultdict(list)
+        for path, header in zip(paths, run_together(spark, (partial(_read_header, files, path) for path in paths))):
+            if header:
+                require_columns(header.names, layout.needed_by(INGEST, CLEANING), path)
+                self.paths_by_header[header].append(path)
+        if not self.paths_by_header:
+            raise FileNotFoundError(f"The export {self.path} is absent or empty")
+
+    def read(self, scratch: str | None = None) -> ReadExport:
         """The typed rows, bound by header name, with a ``row_no`` that sorts by file name and place in the file.
 
-        Undeclared columns follow as text, and declared ones that no file has are left out. Blank records are skipped
-        and short ones padded with nulls. Those longer than their header are rejected, and counted as ``records`` in
-        the given observation by the first job that reads the rows.
+        Undeclared columns follow as text, and declared ones that no file has are left out. Blank records are skipped,
+        short ones padded with nulls, and those longer than their header rejected. The files are scanned once at this
+        call, which raises ``UnclosedQuoteError`` for a damaged one, and again whenever the rows are used.
         """
-        delivered = {name for header in self.headers.values() for name in header.names}
+        delivered = {name for header in self.paths_by_header for name in header.names}
         columns = [(field.name, field.name, field.type) for field in self.layout.fields if field.name in delivered]
-        extras = _extra_columns(self.headers.values(), self.layout)
-        columns += [(name, alias, "string") for name, alias in extras.items()]
-        tables = (
-            reader(self.spark, paths, header).select(_TOO_LONG, ROW_NO, *_bound(header.names, tuple(columns)))
-            for (header, reader), paths in self._files_read_alike(split_above_bytes).items()
-        )
-        rows = reduce(DataFrame.union, tables)
-        if rejected is not None:
-            rows = rows.observe(rejected, F.count_if(_TOO_LONG).alias("records"))
-        return rows.where(~F.col(_TOO_LONG)).drop(_TOO_LONG)
-
-    def _files_read_alike(self, split_above_bytes: int | None) -> dict[tuple[Header, Callable], list[str]]:
-        if split_above_bytes is None:
-            share = sum(file.size for file in self.headers) // self.spark.sparkContext.defaultParallelism
-            split_above_bytes = max(SPLIT_ABOVE_BYTES, share)
-        alike = defaultdict(list)
-        for file, header in self.headers.items():
-            oversized = file.size > split_above_bytes and not self._files.is_compressed(file.path)
-            # Spark's reader would take a leading line of spaces for the header.
-            by_block = header.line_end != "\r" and (oversized or header.lines > 1)
-            alike[header, _records_by_block if by_block else _records_by_file].append(file.path)
-        return alike
+        columns += [(name, alias, "string") for name, alias in _extra_columns(self.paths_by_header, self.layout).items()]
+
+        def read_alike(header: Header) -> Records:
+            accepted, rejected = read_records(self.spark, self.path, self.paths_by_header[header], header, scratch)
+            return Records(accepted.select(ROW_NO, *_bound(header.names, tuple(columns))), rejected)
+
+        parts = run_together(self.spark, (partial(read_alike, header) for header in self.paths_by_header))
+        return ReadExport(*(reduce(DataFrame.union, tables) for tables in zip(*parts)))
 
 
 def load_csv(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
     """Validate and read one export."""
-    return CsvExport(spark, input_dir, layout).read()
+    return CsvExport(spark, input_dir, layout).read().rows
+
+
+def load_numbered_csv(spark: SparkSession, input_dir: str, layout: Layout) -> DataFrame:
+    """The declared columns of one export, after each accepted record's ``position`` in it, from 1 and without gaps."""
+    with scratch_folder(spark) as scratch:
+        rows = CsvExport(spark, input_dir, layout).read(scratch).rows
+        declared = [name for name in rows.columns if name in layout.columns]
+        return number_rows(rows.select(ROW_NO, *declared), [ROW_NO], "position").select("position", *declared)

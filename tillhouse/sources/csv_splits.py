@@ -1,94 +1,188 @@
-"""Read a very large CSV file in parallel although its quoted fields may hold line breaks.
+"""Cut CSV files into records in parallel, although quoted fields may hold line breaks.
 
 Spark's own reader gives such a file to a single task, because a task that starts in the middle cannot know whether
-it is inside quotes. Here each block of lines is summarised by what it does to that state, the summaries are chained,
-and the few lines that turn out to be parts of a longer record are joined again.
+it is inside quotes. Here every file is read in blocks of lines. Nearly all lines are *regular*: a well-formed record
+of the header's width, which leaves the quoting state as it finds it. Those go straight from the scan to the result.
+
+A first scan sets the other lines aside, with one summary row per block. Chaining their effects on the state tells
+which of them belong together, and whether any regular-looking line really lies inside a quoted field.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordering import total_before
-from tillhouse.operators.sizes import measured
+from tillhouse.functions.csv_fields import QUOTED_FIELD, is_blank, split_fields
+from tillhouse.functions.reuse import built_once
+from tillhouse.operators.literals import literal_rows
+from tillhouse.operators.ordering import slot_in_partition
 from tillhouse.schemas import ROW_NO
 from tillhouse.sources.scratch import materialize
 
-_OPENED = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
+_CLOSES_IN_MID_FIELD = rf'\A{_IN_QUOTES}"(?!,|\r?\z)'
+
+_BLOCK, _PLACE = ["file", "block"], ["file", "block", "slot"]
+
+
+class UnclosedQuoteError(ValueError):
+    """A quoted field runs on to the end of its file, or to a quote that does not end a field."""
+
+
+class Header(NamedTuple):
+    """A file's column names, the number of lines up to the header's end, the last of them, and what ends a line."""
+
+    names: tuple[str, ...]
+    lines: int
+    last_line: bytes
+    separator: str
+
+
+class Records(NamedTuple):
+    """``accepted`` has ``row_no`` and ``fields``; ``rejected`` has ``file``, ``position``, ``record_text``, ``reason``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+def _lines(spark: SparkSession, paths: Sequence[str], header: Header) -> DataFrame:
+    """Every line's ``text`` and place, and whether it is ``regular``. Every scan gives a line the same place.
+
+    Spark sizes blocks by the settings of the session that opened the files and by the cores that it has just then.
+    So they are opened in a copy of the session that nothing changes afterwards.
+    """
+    frozen = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    frozen.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    text = frozen.read.text(list(paths), lineSep=header.separator)
+    placed = text.select("_metadata.file_name", "_metadata.file_block_start", slot_in_partition(), "value")
+    lines = literal_rows(spark, [], "file string, block bigint, slot bigint, text string").limit(0).union(placed)
+    field = f'(?:{QUOTED_FIELD}|[^,"]*+)'
+    well_formed = F.col("text").rlike(rf"\A(?:{field},){{{len(header.names) - 1}}}+{field}\r?\z")
+    return lines.withColumn("regular", well_formed & (F.col("text") != F.lit(header.last_line).cast("string")))
+
+
+def _survey(lines: DataFrame) -> DataFrame:
+    """The irregular lines, and before them one row without text for all regular lines of their block."""
+    keyed = lines.selectExpr(*_BLOCK, "IF(regular, -1, slot) AS slot", "IF(regular, NULL, text) AS text", "slot AS at")
+    return keyed.groupBy(*_PLACE, "text").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+
 
+def _so_far(aggregate: str, group: str, order: str, until: str = "CURRENT ROW") -> Column:
+    return F.expr(f"{aggregate} OVER (PARTITION BY {group} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {until})")
 
-def _chain(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+
+def _chain(steps: DataFrame, group: str, order: str) -> DataFrame:
     """Add the combined effect of each step and those before it, as ``flipped`` and ``base``.
 
     A step either ``sets`` the state to 0 or 1, or else keeps or ``flips`` it. The state after a step is
     ``base XOR flipped``, where a null base stands for the state before the first step.
     """
-    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = steps.withColumn("flipped", F.bit_xor("flips").over(so_far))
-    return counted.withColumn("base", F.last(F.expr("sets ^ flipped"), ignorenulls=True).over(so_far))
+    counted = steps.withColumn("flipped", _so_far("bit_xor(flips)", group, order))
+    return counted.withColumn("base", _so_far("last(sets ^ flipped, true)", group, order))
 
 
-def _ends_inside(line: Column, starts_inside: bool) -> Column:
-    as_read = F.concat(F.lit('"'), line) if starts_inside else line
-    return F.when(line.contains('"'), as_read.rlike(_ENDS_INSIDE_QUOTES)).otherwise(starts_inside).cast("int")
+@built_once
+def _effect() -> dict[str, Column]:
+    from_outside, from_inside = (
+        F.concat_ws("", F.lit(opening), "text").rlike(_ENDS_INSIDE_QUOTES).cast("int") for opening in ("", '"')
+    )
+    return {"sets": F.when(from_outside == from_inside, from_outside), "flips": (from_outside > from_inside).cast("int")}
 
 
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line with its place in its block and the block's effect on the state up to it and through it."""
-    lines = spark.read.text(list(paths), lineSep="\n").select(
-        F.col("value").alias("text"),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("seq"),
-        _ends_inside(F.col("value"), False).alias("from_outside"),
-        _ends_inside(F.col("value"), True).alias("from_inside"),
+def _block_starts(chained: DataFrame) -> DataFrame:
+    """For each block, the state ``at_start``, the ``offset`` from slots to line numbers, and the ``open`` record."""
+    last_starts = (f"max(IF(coalesce(base_before, {state}) = flipped_before, slot, NULL))" for state in (0, 1))
+    blocks = chained.groupBy(*_BLOCK, "first", "last").agg(
+        F.expr("max_by(base ^ flipped, slot) AS sets"),
+        F.expr("max_by(IF(base IS NULL, flipped, 0), slot) AS flips"),
+        F.expr(f"array({', '.join(last_starts)}) AS last_start"),
     )
-    steps = lines.withColumns(
+
+    def earlier(aggregate: str) -> Column:
+        return F.coalesce(_so_far(aggregate, "file", "block", "1 PRECEDING"), F.lit(0))
+
+    at_start, offset = earlier("last(coalesce(base, 0) ^ flipped)"), earlier("sum(last - first + 1)") + F.expr("1 - first")
+    started = _chain(blocks, "file", "block").withColumns({"at_start": at_start, "offset": offset})
+    return started.select(*_BLOCK, "at_start", "offset", earlier("max(offset + last_start[at_start])").alias("open"))
+
+
+def _resolve(survey: DataFrame) -> DataFrame:
+    """The surveyed lines with their ``line`` in the file and the ``position``, as a line, of their record.
+
+    ``swallowed`` counts the regular lines that follow inside quotes, and ``ends_inside`` is the state after the line.
+    """
+    block = Window.partitionBy(*_BLOCK)
+    chained = _chain(survey.withColumns(_effect()), "file, block", "slot").withColumns(
         {
-            "sets": F.expr("IF(from_outside = from_inside, from_outside, NULL)"),
-            "flips": F.expr("int(from_outside > from_inside)"),
+            "flipped_before": F.lag("flipped", default=0).over(block.orderBy("slot")),
+            "base_before": F.lag("base").over(block.orderBy("slot")),
+            "next": F.lead("slot").over(block.orderBy("slot")),
+            "first": F.min("first").over(block),
+            "last": F.max("last").over(block),
         }
     )
-    in_block = Window.partitionBy("file", "block").orderBy("seq")
-    return _chain(steps, ["file", "block"], "seq").select(
+    starts = "IF(coalesce(base_before, at_start) = flipped_before, offset + slot, open)"
+    inside, own_slot = "coalesce(base, at_start) <> flipped", "greatest(slot, first - 1)"
+    return chained.join(_block_starts(chained), _BLOCK).select(
+        *_PLACE,
         "text",
-        "file",
-        "block",
-        F.row_number().over(in_block).cast("bigint").alias("line"),
-        "flipped",
-        "base",
-        F.lag("flipped", default=0).over(in_block).alias("flipped_before"),
-        F.lag("base").over(in_block).alias("base_before"),
+        "offset",
+        F.expr(f"offset + {own_slot} AS line"),
+        _so_far(f"max({starts})", "file, block", "slot").alias("position"),
+        F.expr(f"{inside} AS ends_inside"),
+        F.expr(f"IF({inside}, coalesce(next - 1, last) - {own_slot}, 0) AS swallowed"),
     )
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], header_lines: int) -> DataFrame:
-    """The ``text`` of each record after the files' first lines, and a ``row_no`` that sorts in file order."""
-    lines = materialize(_lines(spark, paths))
-    effects = lines.groupBy("file", "block").agg(
-        F.expr("max_by(base ^ flipped, line) AS sets"), F.expr("max_by(IF(base IS NULL, flipped, 0), line) AS flips")
-    )
-    at_end = F.expr("coalesce(base, 0) ^ flipped")
-    blocks = _chain(effects, ["file"], "block").select(
-        "file", "block", F.lag(at_end, default=0).over(Window.partitionBy("file").orderBy("block")).alias("at_start")
-    )
-    lines = (
-        lines.join(measured(blocks), ["file", "block"])
-        .where(f"block > 0 OR line > {header_lines}")
-        .select(
-            "text",
-            F.struct("file", "block", "line").alias(ROW_NO),
-            F.expr("1 - (coalesce(base_before, at_start) ^ flipped_before) AS starts"),
-            F.expr("1 - (coalesce(base, at_start) ^ flipped) AS ends"),
-        )
+def _require_closed_quotes(pieces: DataFrame, source: str) -> bool:
+    """Raise if a record never ends properly, and tell whether any swallows regular lines."""
+    misplaced = (F.col("line") > F.col("position")) & F.col("text").rlike(_CLOSES_IN_MID_FIELD)
+    still_open = F.expr("max_by(IF(ends_inside, position, NULL), (line, block))")
+    files = pieces.groupBy("file").agg(
+        F.least(F.min(F.when(misplaced, F.col("position"))), still_open).alias("line"), F.max("swallowed").alias("most")
     )
+    unclosed, most = files.selectExpr("min(IF(line IS NULL, NULL, (file, line)))", "max(most)").first()
+    if unclosed:
+        raise UnclosedQuoteError(f"{source} is damaged: a quote in line {unclosed.line} of {unclosed.file} never closes")
+    return bool(most)
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
 
-    parts = total_before(lines.where("starts + ends < 2"), [ROW_NO], "starts", "earlier_starts")
-    in_order = F.sort_array(F.collect_list(F.struct(ROW_NO, "text")))
-    joined = parts.groupBy(F.expr("earlier_starts + starts")).agg(
-        F.array_join(in_order["text"], "\n").alias("text"), F.min(ROW_NO).alias(ROW_NO)
+def read_records(spark: SparkSession, source: str, paths: Sequence[str], header: Header, scratch: str | None) -> Records:
+    """The records after the header of files that share it, without blank ones. ``row_no`` sorts in file order.
+
+    Every line may end in LF or CRLF, and line breaks inside quotes are kept as they are. Records with more fields than
+    the header are rejected. Raises ``UnclosedQuoteError`` before any lines are gathered.
+    """
+    lines = _lines(spark, paths, header)
+    regular = lines.where("regular").drop("regular")
+    pieces = materialize(_resolve(materialize(_survey(lines), scratch)), scratch)
+    if _require_closed_quotes(pieces, source):
+        following = F.expr("explode(sequence(line + 1, line + swallowed))")
+        inside = pieces.where("swallowed > 0").drop("text").withColumn("line", following)
+        inside = materialize(inside.withColumn("slot", F.expr("line - offset")), scratch)
+        pieces = pieces.unionByName(materialize(regular.join(inside, _PLACE), scratch))
+        regular = regular.join(inside, _PLACE, "left_anti")
+        _require_closed_quotes(pieces, source)
+
+    text = _without_line_end(F.expr(r"array_join(sort_array(collect_list((line, text))).text, '\n')"))
+    joined = (
+        pieces.where(f"text IS NOT NULL AND position > {header.lines}")
+        .groupBy("file", "position")
+        .agg(F.min(F.struct(*_PLACE)).alias(ROW_NO), text.alias("record_text"))
+        .where(~is_blank(F.col("record_text")))
+        .withColumn("fields", split_fields(F.col("record_text")))
+    )
+    too_long = F.size("fields") > len(header.names)
+    whole = regular.select(F.struct(*_PLACE).alias(ROW_NO), _without_line_end(F.col("text")).alias("text"))
+    whole = whole.select(ROW_NO, split_fields(F.col("text")).alias("fields"))
+    return Records(
+        whole.union(joined.where(~too_long).select(ROW_NO, "fields")),
+        joined.where(too_long).selectExpr("file", "position", "record_text", "'too_many_fields' AS reason"),
     )
-    records = lines.where("starts + ends = 2").select("text", ROW_NO).union(joined.select("text", ROW_NO))
-    return records.withColumn("text", F.expr(r"trim(TRAILING '\r' FROM text)"))

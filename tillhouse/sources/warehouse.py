@@ -34,8 +34,13 @@ class Warehouse:
         """A table as analysts see it, without the incremental jobs' bookkeeping."""
         return self.table(name).read().drop(*BOOKKEEPING_COLUMNS)
 
-    def replace(self, tables: Mapping[str, DataFrame], keys: Mapping[str, str] = KEYS, **properties: Any) -> None:
-        """Replace several tables. None is published until all are written, so a failure leaves the old ones whole."""
+    def replace(
+        self, tables: Mapping[str, DataFrame], keys: Mapping[str, str] = KEYS, **properties: Any
+    ) -> dict[str, int]:
+        """Replace several tables and return their numbers of rows.
+
+        None is published until all are written, so a failure leaves the old ones whole.
+        """
 
         def stage(name: str) -> tuple[Commit, int]:
             counter = Observation()
@@ -47,6 +52,7 @@ class Warehouse:
         for name, (commit, row_count) in zip(tables, staged):
             self.table(name).publish(commit)
             log.info("%s now holds %d rows", name, row_count)
+        return {name: row_count for name, (_, row_count) in zip(tables, staged)}
 
     def run_sql(self, text: str) -> DataFrame:
         """Answer a query in Spark SQL, with the three star tables as temporary views under their own names.
