@@ -111,14 +111,34 @@ def test_a_full_discount_inflates_its_amount(spark):
 def test_sums_are_exact_in_any_partitioning(spark, partitions):
     rng = random.Random(2)
     amounts = [Decimal(rng.randint(-10**11, 10**12)) / 1000 for _ in range(2000)]
-    rows = frame(spark, zip([*map(float, amounts), None, nan, inf, 1e30]), "value double").repartition(partitions)
+    rows = frame(spark, zip([*map(float, amounts), None, nan]), "value double").repartition(partitions)
     value = F.col("value")
-    assert tuples(rows.agg(money.exact_sum(value), money.count_amounts(value))) == [(sum(amounts), 2000)]
+    assert tuples(rows.agg(money.exact_sum(value), money.count_amounts(value))) == [(float(sum(amounts)), 2000)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_no_amount_is_skipped_cut_or_wrapped(spark, ansi):
+    cases = {
+        (1e19, 5): (1e19, 1e19, 5e18),
+        (1e19, 5, -1e19): (5, 5, 1.67),
+        (5e18, 5e18): (1e19, 1e19, 5e18),
+        (9e12, 9e12, 0.01): (18000000000000.01, 18000000000000.01, 6e12),
+        (0.0049996,): (0.0049996, 0, 0),
+        (0.004999999999999999,): (0.004999999999999999, 0, 0),
+        (1.005, 1.005, 1.005): (3.015, 3.02, 1.01),
+        (1e-20, 1e-20): (2e-20, 0, 0),
+        (1e300, inf): (inf, inf, inf),
+    }
+    rows = frame(spark, [(n, value) for n, values in enumerate(cases) for value in values], "n int, value double")
+    total, count = money.exact_sum("value"), money.count_amounts(F.col("value"))
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        figures = rows.groupBy("n").agg(total, money.round_away(total), money.rounded_mean(total, count))
+        assert tuples(figures.orderBy("n").drop("n")) == list(cases.values())
 
 
 @pytest.mark.parametrize("total, count", [("1.005", 1), ("-1.005", 1), ("0.01", 2), ("49999.99", 10**7), ("2", 3)])
 def test_means_are_rounded_once_with_halves_away_from_zero(spark, total, count):
-    mean = money.rounded_mean(F.lit(total).cast("decimal(38,6)"), F.lit(count).cast("bigint"))
+    mean = money.rounded_mean(F.lit(float(total)), F.lit(count).cast("bigint"))
     expected = (Decimal(total) / count).quantize(Decimal("0.01"), ROUND_HALF_UP)
     assert tuples(spark.range(1).select(mean)) == [(float(expected),)]
 

@@ -1,58 +1,69 @@
 """Money arithmetic.
 
-Amounts are stored as doubles, but a sum of doubles depends on how the rows were partitioned. Totals are therefore
-exact decimals, to a millionth, and become doubles only when they are shown.
+Amounts are stored as doubles, but a sum of doubles depends on how the rows were partitioned. An amount is therefore
+taken as the decimal that it prints as, and a total is the double nearest to the exact sum of those decimals. Up to
+15 digits that double prints as the exact sum, so totals are amounts too and can be added up in the same way.
 """
 
-from decimal import Decimal
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import clip, or_zero, round_even
+from tillhouse.functions.numbers import clip, nan_to_null, or_zero, round_even
 
 # The highest discount that a gross amount is worked back from; at 1 the divisor would be 0.
 MAX_REVERSIBLE_DISCOUNT = 0.9999
 
+# Twelve places of any amount under 1e13, from where on doubles no longer hold cents reliably.
+_DECIMAL = "decimal(25,12)"
 
-def _whole_units(amount: Column) -> Column:
-    return amount.try_cast("bigint")
 
+def exact_sum(amount: Column | str, times: Column | int = 1) -> Column:
+    """Aggregate amounts, each taken a whole number of times, to their total; null without values. NaN is no value.
 
-def exact_sum(amount: Column, times: Column | int = 1) -> Column:
-    """Aggregate doubles, each taken a whole number of times, to their decimal total; null without values.
-
-    Whole units and millionths are summed as two integers, which is about three times as fast as casting every row
-    to a decimal. NaN, infinities and amounts beyond 9.2e18 are no money and count as missing.
+    Amounts are added as whole numbers of trillionths. What those cannot hold, be it further places, a huge amount or
+    an infinity, is added up beside them in floating point, so nothing is skipped and nothing overflows.
     """
-    units = _whole_units(amount)
-    millionths = F.rint((amount - units) * 1e6).cast("bigint")
-    return F.sum(units * times) + F.sum(millionths * times) * F.lit(Decimal("0.000001"))
+    amount = nan_to_null(amount)
+    cents, decimal = F.rint(amount * 100), amount.try_cast(_DECIMAL)
+    # Casting a double to a decimal goes through its text, which whole cents can do without.
+    is_whole_cents = (cents / 100 == amount) & (F.abs(amount) < 1e13)
+    from_cents = cents.cast("bigint").cast("decimal(15,0)") * 10**10
+    trillionths = F.when(is_whole_cents, from_cents).otherwise((decimal * 10**12).cast("decimal(25,0)"))
+    remainder = F.when(is_whole_cents, 0.0).otherwise(amount - or_zero(decimal.cast("double")))
+    exact = F.concat(F.sum(trillionths * times).cast("string"), F.lit("e-12")).cast("double")
+    return or_zero(exact) + F.sum(F.when(F.lit(times) != 0, remainder * times))
 
 
 def count_amounts(amount: Column, times: Column | int = 1) -> Column:
     """Aggregate to the number of values that ``exact_sum`` adds up."""
-    return or_zero(F.sum(F.when(_whole_units(amount).isNotNull(), times)))
+    return or_zero(F.sum(F.when(nan_to_null(amount).isNotNull(), times)))
 
 
-def round_away(total: Column | str) -> Column:
-    """A decimal total as a double, rounded to cents with halves away from zero."""
-    return F.round(total, 2).cast("double")
+def _in_decimals(formula: Callable[..., Column], *amounts: Column) -> Column:
+    """The formula in decimal arithmetic where that holds all amounts without loss, and else in floating point."""
+    decimals = (F.when(amount.try_cast(_DECIMAL).cast("double") == amount, amount.try_cast(_DECIMAL)) for amount in amounts)
+    return F.coalesce(formula(*decimals).cast("double"), formula(*amounts))
 
 
-def unrounded(total: Column | str) -> Column:
-    """A decimal total as a double, 0 without values."""
-    return or_zero(total).cast("double")
+def exact_difference(amount: Column, less: Column) -> Column:
+    return _in_decimals(lambda a, b: a - b, amount, less)
 
 
-def rounded_mean(total: Column, count: Column) -> Column:
-    """``total / count`` to the cent; null if the count is 0.
+def exact_multiple(amount: Column, times: Column | int) -> Column:
+    """An amount times a whole number."""
+    return F.coalesce(_in_decimals(lambda a: a * F.lit(times).try_cast("decimal(12,0)"), amount), amount * times)
 
-    Decimal division would round once and the cents a second time. Cutting the quotient off after three places keeps
-    it on the same side of every half cent.
-    """
-    thousandths = F.call_function("div", total * 1000, F.nullif(count, F.lit(0)))
-    return round_away(thousandths * F.lit(Decimal("0.001")))
+
+def round_away(total: Column | str) -> Column:
+    """A total to the cent, with halves away from zero."""
+    return F.round(total, 2)
+
+
+def rounded_mean(total: Column, count: Column) -> Column:
+    """``total / count`` to the cent; null if the count is 0. Counted in cents, a half is exact even as a double."""
+    return F.round(F.try_divide(exact_multiple(total, 100), count)) / 100
 
 
 def margin_pct(sell_price: Column, cost_price: Column) -> Column:

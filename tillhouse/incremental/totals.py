@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import count_amounts, exact_sum, round_away
+from tillhouse.functions.money import count_amounts, exact_difference, exact_sum, round_away
 from tillhouse.functions.numbers import or_zero
 from tillhouse.plans import measures
 from tillhouse.plans.star import build_sales, delivered
@@ -14,14 +15,7 @@ from tillhouse.schemas import COPIES
 from tillhouse.sources.stored_table import StoredTable
 
 # Only additive figures are stored. The counts of values tell a sum of 0 from one whose values have all left again.
-_FIGURES = {
-    "row_count": "bigint",
-    "orders": "bigint",
-    "units": "bigint",
-    "unit_values": "bigint",
-    "total": "decimal(28,6)",
-    "total_values": "bigint",
-}
+_COUNTS = ("row_count", "orders", "units", "unit_values", "total_values")
 
 
 @dataclass(frozen=True)
@@ -36,7 +30,8 @@ class RunningTotals:
     keys: Sequence[str]
     counted: Callable[[DataFrame], DataFrame]
 
-    def _figures(self, orders: DataFrame) -> DataFrame:
+    def figures(self, orders: DataFrame) -> DataFrame:
+        """What the orders contribute. Those with negative ``COPIES`` are taken away."""
         revenue, copies = F.col("revenue"), F.col(COPIES)
         return (
             measures.weighted(self.counted(orders))
@@ -46,27 +41,31 @@ class RunningTotals:
                 measures.orders(),
                 measures.units(),
                 measures.fact_rows("quantity IS NOT NULL").alias("unit_values"),
-                exact_sum(revenue, copies).alias("total"),
                 count_amounts(revenue, copies).alias("total_values"),
+                exact_sum(revenue, copies).alias("total"),
             )
         )
 
+    def add(self, figures: DataFrame, **properties: Any) -> None:
+        """Add figures to the stored ones, in one commit with the properties. A group without rows leaves."""
+        sums = (F.sum(name).alias(name) for name in _COUNTS)
+        totals = self.table.read().unionByName(figures).groupBy(*self.keys).agg(*sums, exact_sum("total").alias("total"))
+        self.table.replace(totals.where("row_count > 0"), **properties)
+
     def catch_up(self, orders: StoredTable) -> None:
         """Bring the totals up to date. They are built afresh only at first, and after the orders were loaded anew."""
         source = orders.current()
         load_no, change_no = self.table.current().properties["source_version"] if self.table.exists() else (None, None)
         if [load_no, change_no] == source.version:
             return
-        if load_no == source.load_no:
-            left, entered = orders.changes_since(change_no, source)
-            parts = self.table.read().union(self._figures(entered))
-            if left is not None:
-                parts = parts.union(self._figures(left).selectExpr(*self.keys, *(f"-{name}" for name in _FIGURES)))
-            sums = (F.sum(name).cast(kind).alias(name) for name, kind in _FIGURES.items())
-            totals = parts.groupBy(*self.keys).agg(*sums).where("row_count > 0")
-        else:
-            totals = self._figures(orders.read(source))
-        self.table.replace(totals, source_version=source.version)
+        if load_no != source.load_no:
+            self.table.replace(self.figures(orders.read(source)), source_version=source.version)
+            return
+        left, entered = orders.changes_since(change_no, source)
+        change = self.figures(entered)
+        if left is not None:
+            change = change.union(self.figures(left).selectExpr(*self.keys, *(f"-{name}" for name in _COUNTS), "-total"))
+        self.add(change, source_version=source.version)
 
     def read(self) -> DataFrame:
         """The keys with ``orders``, ``units`` and ``revenue`` to the cent; sums are null without values."""
@@ -97,5 +96,5 @@ def restate(totals: RunningTotals, orders: StoredTable) -> DataFrame:
         round_away(figure("total", "before")).alias("revenue_before"),
         figure("orders", "after").alias("orders_after"),
         round_away(figure("total", "after")).alias("revenue_after"),
-        round_away(figure("total", "after") - figure("total", "before")).alias("revenue_change"),
+        round_away(exact_difference(figure("total", "after"), figure("total", "before"))).alias("revenue_change"),
     )

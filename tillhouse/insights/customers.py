@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, days_before, tenure_days, year_of
-from tillhouse.functions.money import exact_sum, round_away, unrounded
+from tillhouse.functions.money import exact_sum, round_away
 from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.ordering import rank_descending
 from tillhouse.plans.measures import delivered_totals
@@ -24,7 +24,7 @@ def signup_cohort_revenue(facts: DataFrame, customers: DataFrame) -> DataFrame:
         .dropna(subset=quarter)
         .join(members, "customer_id")
         .groupBy(cohort, *quarter)
-        .agg(F.count("*").alias("active_customers"), unrounded(F.sum("total")).alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), or_zero(exact_sum("total")).alias("revenue"))
     )
     active_pct = percent(F.col("active_customers"), F.col("cohort_customers")).alias("active_pct")
     figures = ["cohort_customers", "active_customers", active_pct, "revenue"]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import iso_week, week_start
-from tillhouse.functions.money import exact_sum, round_away
+from tillhouse.functions.money import exact_difference, exact_sum, round_away
 from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.dedup import dedup_keep_first, top_per_key
 from tillhouse.operators.ordering import period_delta
@@ -29,8 +29,8 @@ def discount_summary(facts: DataFrame) -> DataFrame:
             measures.fact_rows().alias("fact_rows"),
             measures.fact_rows("discount = 1").alias("full_discount_rows"),
             measures.fact_rows("discount > 0 AND discount < 1").alias("discounted_rows"),
-            net.cast("double").alias("net_revenue"),
-            given.cast("double").alias("discount_amount"),
+            net.alias("net_revenue"),
+            given.alias("discount_amount"),
             percent(given, net + given).alias("discount_pct"),
         )
     )
@@ -48,15 +48,15 @@ def brand_gross_margin(orders: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.sum("quantity").alias("units"), exact_sum(F.col("revenue")).alias("total"))
     )
     costed = dedup_keep_first(products, ["product_id"], [ROW_NO]).where("cost_price IS NOT NULL")
-    revenue, cost = F.sum("total"), exact_sum(F.expr("units * cost_price"))
+    revenue, cost = exact_sum("total"), or_zero(exact_sum("cost_price", F.col("units")))
     return (
         sold.join(costed, "product_id")
         .groupBy("category", "brand")
         .agg(
             F.sum("units").alias("units"),
-            revenue.cast("double").alias("revenue"),
-            cost.cast("double").alias("cost"),
-            percent(revenue - cost, revenue).alias("margin_pct"),
+            revenue.alias("revenue"),
+            cost.alias("cost"),
+            percent(exact_difference(revenue, cost), revenue).alias("margin_pct"),
         )
     )
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_before
-from tillhouse.functions.money import exact_sum, unrounded
+from tillhouse.functions.money import exact_sum
+from tillhouse.functions.numbers import or_zero
 from tillhouse.models.features import feature_vector
 from tillhouse.parallel import run_together
 from tillhouse.plans.star import delivered
@@ -38,7 +39,7 @@ def customer_clusters(orders: DataFrame, run_date: date, clusters: int = 5, seed
         .agg(
             days_before(F.max("order_date"), run_date).alias("recency_days"),
             F.count("*").alias("orders"),
-            unrounded(exact_sum(F.col("revenue"))).alias("total_spent"),
+            or_zero(exact_sum("revenue")).alias("total_spent"),
         )
     )
     spend = F.greatest("total_spent", F.lit(0.0))

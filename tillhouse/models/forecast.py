@@ -1,60 +1,75 @@
-"""Daily revenue per category for the coming weeks, as level times weekday factor times season factor."""
+"""Daily revenue per category for the coming weeks, as level times weekday factor times season factor.
+
+All three are means over the whole history, in which a day weighs the less the older it is.
+"""
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_before
-from tillhouse.functions.money import unrounded
 from tillhouse.functions.numbers import or_zero
 from tillhouse.plans.measures import delivered_totals
 from tillhouse.sources.scratch import materialize
 
-# Both are whole weeks, so that every weekday is equally often in them.
-LEVEL_DAYS = 56
+# The ages at which a day's weight has halved: for the level, and for the patterns of week and year.
+LEVEL_DAYS, PATTERN_DAYS = 42, 728
+
+# Whole weeks, so that a day is compared with the same weekday.
 YEAR_DAYS = 364
 
 # Added to both sides of a factor, in orders per day, so that thin history pulls it towards 1.
 SMOOTHING = 1.0
 
 
-def _orders_per_day(days: range) -> Column:
-    """Aggregate to the smoothed mean over the days, which count from the first day of the forecast."""
-    within = F.expr(f"day >= {days.start} AND day < {days.stop} AND pmod(day - {days.start}, {days.step}) = 0")
-    return or_zero(F.sum(F.when(within, F.col("orders")))) / len(days) + SMOOTHING
+def _weight(age: np.ndarray | Column, halved_at: int) -> np.ndarray | Column:
+    """Nearly 1 for recent days and never 0, however old a day is."""
+    return 1 / (1 + (age / halved_at) ** 4)
+
+
+def _recent_mean(orders: np.ndarray, halved_at: int, step: int = 1) -> float:
+    """The smoothed, weighted mean of counts that lie ``step`` days apart, the newest first."""
+    weights = _weight(np.arange(len(orders)) * step, halved_at)
+    return orders @ weights / max(weights.sum(), 1) + SMOOTHING
 
 
-def _day_factors(history: DataFrame, horizon: int) -> list[float]:
-    """For each of the horizon's first seven days, how it relates to the recent daily mean.
+def _day_factors(orders: np.ndarray, horizon: int) -> list[float]:
+    """For each of the horizon's first seven days, how it relates to the level, from the daily orders, newest first.
 
-    The factors come from order counts over all categories, which long-tailed amounts and small categories disturb
-    far less than they do revenue. The season is last year's step from the level's weeks to the horizon's, which
-    includes the trend; it is 1 while the history is too short to tell.
+    Order counts over all categories are far less disturbed by long-tailed amounts and small categories than revenue
+    is. The season is each earlier year's step from its level to its horizon, which includes the trend; it is 1 while
+    the history is too short to tell.
     """
-    whole_year = _orders_per_day(range(-YEAR_DAYS, 0))
-    weekdays = (_orders_per_day(range(weekday - YEAR_DAYS, 0, 7)) / whole_year for weekday in range(7))
-    level_then = range(-YEAR_DAYS - LEVEL_DAYS, -YEAR_DAYS)
-    step = _orders_per_day(range(-YEAR_DAYS, min(horizon - YEAR_DAYS, 0))) / _orders_per_day(level_then)
-    traded_then = F.bool_or(F.col("day").between(level_then.start - 7, level_then.start))
-    season = F.when(traded_then, step).otherwise(1.0)
-    return list(history.agg(*(weekday * season for weekday in weekdays)).first())
+    weekdays = np.array([_recent_mean(orders[6 - ahead :: 7], PATTERN_DAYS, step=7) for ahead in range(7)])
+    years = np.arange(YEAR_DAYS, len(orders) - LEVEL_DAYS, YEAR_DAYS)
+    steps = [
+        (orders[max(back - horizon, 0) : back].mean() + SMOOTHING) / _recent_mean(orders[back:], LEVEL_DAYS)
+        for back in years
+    ]
+    season = np.average(steps, weights=_weight(years, PATTERN_DAYS)) if steps else 1.0
+    return (weekdays / weekdays.mean() * season).tolist()
 
 
 def daily_revenue_forecast(facts: DataFrame, first_day: date, horizon: int = 28) -> DataFrame:
     """Forecast and actual delivered revenue for each day of the horizon and each category that sold before it."""
     dated = facts.withColumn("day", -days_before(F.col("order_date"), first_day))
     days = materialize(delivered_totals(dated, "category", "day").where(F.col("day") < horizon))
-    history = days.where("day < 0")
-    factors = F.lit(_day_factors(history, horizon))
+    history = days.where("day < 0").withColumn("age", F.expr("-1 - day"))
+    by_age = dict(history.groupBy("age").agg(F.sum("orders")).collect())
+    orders = np.array([by_age.get(age, 0) for age in range(max(by_age, default=0) + 1)])
+    factors = F.lit(_day_factors(orders, horizon))
 
-    level = unrounded(F.sum(F.when(F.col("day") >= -LEVEL_DAYS, F.col("total")))) / LEVEL_DAYS
+    finite_total = F.when(F.abs("total") < float("inf"), F.col("total"))
+    weighted_days = float(_weight(np.arange(len(orders)), LEVEL_DAYS).sum())
+    level = or_zero(F.sum(finite_total * _weight(F.col("age"), LEVEL_DAYS))) / weighted_days
     levels = history.groupBy("category").agg(level.alias("level"))
     grid = levels.withColumn("ahead", F.expr(f"explode(sequence(0, {horizon - 1}))"))
     actuals = days.where("day >= 0").selectExpr("category AS sold_category", "day", "total")
     return grid.join(actuals, F.expr("category <=> sold_category AND ahead = day"), "left").select(
         "category",
         F.date_add(F.lit(first_day.isoformat()).cast("date"), "ahead").alias("order_day"),
-        unrounded("total").alias("actual_revenue"),
+        or_zero("total").alias("actual_revenue"),
         F.round(F.col("level") * F.get(factors, F.col("ahead") % 7), 2).alias("forecast_revenue"),
     )

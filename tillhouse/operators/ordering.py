@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import exact_difference
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -75,11 +76,11 @@ def top_k(rows: DataFrame, measure: str, count: int, tie_break: Sequence[str]) -
 
 
 def period_delta(value: str, periods: Sequence[str], by: Sequence[str] = ()) -> Column:
-    """The change from the previous period present; null for the first.
+    """An amount's change from the previous period present; null for the first.
 
     For tables with one row per calendar period and group, so that the calendar bounds the window's size.
     """
-    return F.col(value) - F.lag(value).over(Window.partitionBy(*by).orderBy(*periods))
+    return exact_difference(F.col(value), F.lag(value).over(Window.partitionBy(*by).orderBy(*periods)))
 
 
 def paginate(rows: DataFrame, order_by: Sequence[Column | str], page: int, size: int) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_sum, unrounded
+from tillhouse.functions.money import exact_sum
 from tillhouse.functions.numbers import nan_to_null
 from tillhouse.functions.text import quoted
 from tillhouse.operators.literals import literal_rows
@@ -47,5 +47,5 @@ def control_totals(tables: Mapping[str, DataFrame], summed: Mapping[str, str], l
     return (
         stacked.unionByName(names, allowMissingColumns=True)
         .groupBy(label)
-        .agg(F.sum("weight").alias("row_count"), unrounded(exact_sum(F.col("value"))).alias("control_total"))
+        .agg(F.sum("weight").alias("row_count"), or_zero(exact_sum("value")).alias("control_total"))
     )

@@ -7,7 +7,6 @@ unrounded, and a sum without values is 0.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import unrounded
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.ordering import period_delta, top_k
 from tillhouse.plans.measures import delivered_totals
@@ -15,7 +14,7 @@ from tillhouse.plans.measures import delivered_totals
 
 def _totals(facts: DataFrame, *keys: str) -> DataFrame:
     totals = delivered_totals(facts, *keys).dropna(subset=keys)
-    return totals.withColumns({"units": or_zero("units"), "total": or_zero("total"), "revenue": unrounded("total")})
+    return totals.withColumns({"units": or_zero("units"), "revenue": or_zero("total")})
 
 
 def monthly_revenue(facts: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def top_products(facts: DataFrame, products: DataFrame, count: int = 10) -> Data
 def quarterly_growth(facts: DataFrame) -> DataFrame:
     """Revenue per quarter and, as an amount, its change from the previous quarter that had any."""
     quarter = ["order_year", "order_quarter"]
-    delta = F.bround(period_delta("total", quarter), 2).cast("double")
+    delta = F.bround(period_delta("revenue", quarter), 2)
     return _totals(facts, *quarter).select(*quarter, F.col("revenue").alias("quarterly_revenue"), delta.alias("delta"))
 
 

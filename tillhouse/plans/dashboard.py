@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import exact_sum
 from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.ordering import paginate, top_k
 from tillhouse.plans import measures
@@ -28,9 +29,8 @@ def weekday_heatmap(facts: DataFrame) -> DataFrame:
 
 def category_share(facts: DataFrame) -> DataFrame:
     """Each category's revenue and its percentage of the whole."""
-    categories = sold(facts).groupBy("category").agg(F.round(measures.exact_revenue(), 2).alias("total"))
-    total, whole = F.col("total"), categories.agg(F.sum("total")).scalar()
-    return categories.withColumns({"revenue": total.cast("double"), "share_pct": percent(total, whole)}).drop("total")
+    categories = sold(facts).groupBy("category").agg(measures.revenue())
+    return categories.withColumn("share_pct", percent(F.col("revenue"), categories.agg(exact_sum("revenue")).scalar()))
 
 
 def category_tier_revenue(facts: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def units(name: str = "units") -> Column:
 
 @built_once
 def exact_revenue() -> Column:
-    """The decimal total, for further arithmetic; null without values."""
+    """The unrounded total; null without values."""
     return exact_sum(F.col("net_revenue"), F.col(COPIES))
 
 
@@ -61,16 +61,22 @@ def avg_order_value() -> Column:
 
 
 def delivered_totals(facts: DataFrame, *keys: str) -> DataFrame:
-    """``orders``, ``units`` and the decimal ``total`` of the delivered facts per key.
+    """``orders``, ``units`` and the unrounded ``total`` of the delivered facts per key.
 
     Joining these totals to a dimension, instead of the facts themselves, turns the busiest key into a single row.
     """
     return sold(facts).groupBy(*keys).agg(orders(), units(), exact_revenue().alias("total"))
 
 
+@built_once
+def total_of_totals() -> Column:
+    """The unrounded sum of the column ``total``."""
+    return exact_sum("total")
+
+
 def summed_totals(name: str = "revenue") -> Column:
-    """The sum of decimal totals to the cent."""
-    return round_away(F.sum("total")).alias(name)
+    """The same to the cent."""
+    return round_away(total_of_totals()).alias(name)
 
 
 def revenue_by_customer_attribute(facts: DataFrame, customers: DataFrame, attribute: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import round_away, rounded_mean
+from tillhouse.functions.money import exact_multiple, round_away, rounded_mean
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.ordering import top_k
 from tillhouse.plans import measures
@@ -36,7 +36,7 @@ def total_kpis(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         or_zero(F.sum("orders")).alias("total_orders"),
         F.count("customer_id").alias("total_customers"),
         measures.summed_totals("total_revenue"),
-        rounded_mean(F.sum("total"), F.sum("values")).alias("avg_order_value"),
+        rounded_mean(measures.total_of_totals(), F.sum("values")).alias("avg_order_value"),
         F.sum("units").alias("total_units"),
     )
 
@@ -56,7 +56,8 @@ def top_customers(facts: DataFrame, customers: DataFrame, count: int = 10) -> Da
 def _totals_over_listings(facts: DataFrame, listings: DataFrame) -> DataFrame:
     """What pairing every fact with every listing of its product would add up to, without making the pairs."""
     paired = delivered_totals(facts, "product_id").join(listings, "product_id")
-    return paired.withColumns({name: F.expr(f"{name} * listings") for name in ("orders", "units", "total")})
+    counts = {name: F.expr(f"{name} * listings") for name in ("orders", "units")}
+    return paired.withColumns(counts | {"total": exact_multiple(F.col("total"), F.col("listings"))})
 
 
 def best_selling_products(facts: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:

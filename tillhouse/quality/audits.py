@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_timestamp
-from tillhouse.functions.money import exact_sum, unrounded
+from tillhouse.functions.money import exact_sum
 from tillhouse.functions.numbers import nan_to_null, or_zero
 from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.lookup import lookup
@@ -149,12 +149,13 @@ def revenue_reconciliation(raw: Exports, star: Star) -> DataFrame:
     postings = "stack(3, bucket, 1L, 'duplicate', -1L, 'fan_out', repeats) AS (bucket, times)"
     entries = (
         kept.selectExpr(postings, "row_count", "total")
-        .selectExpr("bucket", "row_count * times AS row_count", "total * times AS total")
-        .union(raw.orders.agg(F.lit("duplicate"), *sums))
+        .selectExpr("bucket", "row_count * times AS row_count", "total", "times")
+        .union(raw.orders.agg(F.lit("duplicate"), *sums, F.lit(1)))
     )
+    revenue = or_zero(exact_sum("total", F.col("times")))
     every_bucket = literal_rows(raw.orders.sparkSession, zip(REVENUE_BUCKETS), "bucket string")
     return (
         entries.unionByName(every_bucket, allowMissingColumns=True)
         .groupBy("bucket")
-        .agg(or_zero(F.sum("row_count")).alias("row_count"), unrounded(F.sum("total")).alias("revenue"))
+        .agg(or_zero(F.sum("row_count")).alias("row_count"), revenue.alias("revenue"))
     )

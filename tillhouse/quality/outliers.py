@@ -84,7 +84,7 @@ def outlier_impact(facts: DataFrame) -> DataFrame:
     """Each month's delivered revenue and average order value, with and without the flagged outliers."""
 
     def figures(amount: Column, prefix: str) -> list[Column]:
-        total = exact_sum(amount, F.col(COPIES)).cast("double")
+        total = exact_sum(amount, F.col(COPIES))
         mean = F.try_divide(total, count_amounts(amount, F.col(COPIES)))
         return [total.alias(f"{prefix}revenue"), mean.alias(f"{prefix}avg_order_value")]
 
