@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, run_sql, sample_tables, tuples, write_tables
+from tests.support import assert_rows, frame, run_sql, sample_tables, tuples, write_tables
 from tillhouse.models import ages, forecast, queries, recommendations, returns
 from tillhouse.plans.star import Star
 from tillhouse.sql_specs import sql_spec
@@ -70,7 +70,7 @@ def test_return_risk_ranks_and_is_calibrated(sample):
     rows = result.rows.toPandas()
     returned, kept = rows.was_returned.sum(), (~rows.was_returned).sum()
     area = (rows.risk.rank()[rows.was_returned].sum() - returned * (returned + 1) / 2) / (returned * kept)
-    assert area > 0.69 and result.area_under_roc == pytest.approx(area, abs=0.002)
+    assert area > 0.69 and result.area_under_roc == pytest.approx(area)
     assert rows.risk.mean() == pytest.approx(rows.was_returned.mean(), abs=0.02)
 
 
@@ -84,6 +84,37 @@ def test_later_outcomes_influence_no_risk(odd):
     assert_rows(returns.return_risk(swapped, odd.products, JULY).rows, expected)
 
 
+def test_every_one_of_many_categories_gets_its_own_risk(spark):
+    products = spark.range(40).selectExpr("id AS row_no", "string(id) AS product_id", "string(id) AS category")
+    orders = spark.range(2040).selectExpr(
+        "string(id) AS order_id",
+        "string(id % 40) AS product_id",
+        "IF(id < 2000, TIMESTAMP_NTZ '2023-01-01', TIMESTAMP_NTZ '2023-08-01') AS order_date",
+        "IF(id % 2 = 0, 'Returned', 'Delivered') AS status",
+        *("0D AS discount", "'App' AS channel", "'Card' AS payment_method"),
+    )
+    rows = returns.return_risk(orders, products, JULY).rows.collect()
+    assert len(rows) == 40 and all(abs(row.risk - row.was_returned) < 0.05 for row in rows)
+
+
+def test_every_one_of_many_segments_gets_its_own_age(spark, odd):
+    customers = spark.range(4000).selectExpr(
+        "string(id) AS customer_id",
+        "string(id % 40) AS segment",
+        "20D + id % 40 AS age",
+        "CAST(date_add(DATE '2020-01-01', int(id div 40)) AS timestamp_ntz) AS signup_date",
+    )
+    assert ages.impute_ages(customers, odd.orders.limit(0)).model_error < 0.5
+
+
+def test_even_the_oldest_sales_count_in_a_forecast(spark):
+    sales = [("Old", datetime(2021, 1, 1), 1e9), ("New", datetime(2023, 9, 30), 1e9)]
+    facts = frame(spark, sales, "category string, order_date timestamp_ntz, net_revenue double")
+    facts = facts.selectExpr("*", "category AS order_id", "'Delivered' AS status", "1L AS quantity")
+    lowest = dict(tuples(forecast.daily_revenue_forecast(facts, OCTOBER).groupBy("category").min("forecast_revenue")))
+    assert 0 < lowest["Old"] < lowest["New"] / 1000
+
+
 def test_the_forecast_beats_the_mean(spark):
     tables = sample_tables("sf0.1")
     days = queries.daily_revenue_forecast(spark, tables).toPandas().groupby("order_day").sum(numeric_only=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import clip, or_zero, round_even
-from tillhouse.models.features import commonest_values, feature_vector, indicators, linear_score
+from tillhouse.models.features import feature_vector, linear_score, value_effects, with_effect
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.sources.scratch import materialize
 
@@ -23,8 +23,6 @@ LAST_HELD_OUT_DAY = 6
 # How many orders it takes for a customer's channels to weigh as much as their segment.
 PRIOR_ORDERS = 2.0
 
-VALUES_PER_COLUMN = 12
-
 
 class AgeImputation(NamedTuple):
     """The customers' ages, and the mean absolute errors on the held-out ones; None if there are none."""
@@ -34,22 +32,27 @@ class AgeImputation(NamedTuple):
     median_error: float | None
 
 
-def _channel_counts(orders: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each buyer's ``orders``, and in the columns that are returned too, how many went through each common channel."""
+def _with_effects(customers: DataFrame, training: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add the effect of each customer's segment on age, their number of ``orders`` and the sum of those' channel effects.
+
+    In a channel's effect every customer weighs about the same, so that no single busy account decides it.
+    """
+    deviation = F.col("known_age") - training.agg(F.avg("known_age")).first()[0]
     habits = materialize(orders.groupBy("customer_id", "channel").count())
-    channels = commonest_values(habits, ["channel"], VALUES_PER_COLUMN)["channel"]
-    names = [f"channel_{place}" for place in range(len(channels))]
-    counts = (F.sum(F.when(F.col("channel") == channel, F.col("count"))) for channel in channels)
-    return habits.groupBy("customer_id").agg(F.sum("count"), *counts).toDF("customer_id", "orders", *names), names
+    totals = habits.groupBy("customer_id").agg(F.sum("count").alias("orders"))
+    examples = habits.join(totals, "customer_id").join(training, "customer_id")
+    by_channel = value_effects(examples, "channel", deviation, F.col("count") / (F.col("orders") + PRIOR_ORDERS))
+    summed = F.sum("count").alias("orders"), F.expr("sum(channel_effect * count) AS channel_effects")
+    buyers = with_effect(habits, by_channel, "customer_id").groupBy("customer_id").agg(*summed)
+    by_segment = value_effects(training, "segment", deviation)
+    return materialize(with_effect(customers, by_segment, "customer_id").join(buyers, "customer_id", "left"))
 
 
-def _features(segments: list[str], channel_columns: list[str]) -> list[Column]:
-    """Channel shares, and the segment with a weight that fades as the customer's own orders tell more."""
+def _features() -> list[Column]:
+    """The channels, and the segment with a weight that fades as the customer's own orders tell more."""
     evidence = or_zero("orders") + PRIOR_ORDERS
-    prior_weight = PRIOR_ORDERS / evidence
-    in_segment = indicators("segment", segments)
-    channel_shares = (or_zero(name) / evidence for name in channel_columns)
-    return [prior_weight, *in_segment, *(one * prior_weight for one in in_segment), *channel_shares]
+    prior_weight, segment, channels = PRIOR_ORDERS / evidence, F.col("segment_effect"), or_zero("channel_effects") / evidence
+    return [prior_weight, segment, segment * prior_weight, channels, channels * prior_weight]
 
 
 def _labelled(customers: DataFrame) -> DataFrame:
@@ -65,18 +68,16 @@ def impute_ages(customers: DataFrame, orders: DataFrame) -> AgeImputation:
     ``customers`` are clean but for their missing ages. A ridge regression is solved from one pass over them, and its
     error on the held-out customers is logged beside that of the median.
     """
-    labelled = _labelled(customers)
-    habits, channel_columns = _channel_counts(orders)
-    examples = materialize(labelled.join(habits, "customer_id", "left"))
-    training = examples.where("known_age IS NOT NULL AND NOT held_out")
+    examples = materialize(_labelled(customers))
+    for_training = F.expr("known_age IS NOT NULL AND NOT held_out")
 
-    youngest, median, oldest = exact_quantiles(training, F.col("known_age"), [0, 0.5, 1])
+    youngest, median, oldest = exact_quantiles(examples.where(for_training), F.col("known_age"), [0, 0.5, 1])
     if youngest == oldest:
         prediction = F.lit(median).cast("double")
     else:
-        features = _features(commonest_values(training, ["segment"], VALUES_PER_COLUMN)["segment"], channel_columns)
+        examples, features = _with_effects(examples, examples.where(for_training), orders), _features()
         regression = LinearRegression(labelCol="known_age", solver="normal", regParam=0.01)
-        model = regression.fit(training.select("known_age", feature_vector(features)))
+        model = regression.fit(examples.where(for_training).select("known_age", feature_vector(features)))
         prediction = clip(round_even(linear_score(model, features)), youngest, oldest)
     estimated = examples.select("customer_id", "known_age", "held_out", prediction.alias("predicted_age"))
 

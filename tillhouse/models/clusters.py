@@ -1,5 +1,6 @@
 """Behavioural segments from how recently, how often and how much customers buy."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -15,6 +16,10 @@ from tillhouse.parallel import run_together
 from tillhouse.plans.star import delivered
 from tillhouse.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
+
 # k-means can settle in a poor optimum, so the best of several starts is kept.
 STARTS = 3
 
@@ -49,8 +54,11 @@ def customer_clusters(orders: DataFrame, run_date: date, clusters: int = 5, seed
 
     points = buyers.select("*", feature_vector(scaled))
     starts = (
-        KMeans(k=clusters, seed=seed + start, maxIter=100, tol=0.02, predictionCol="cluster_id")
+        KMeans(k=clusters, seed=seed + start, maxIter=MAX_ITERATIONS, tol=0.02, predictionCol="cluster_id")
         for start in range(STARTS)
     )
     models = run_together(orders.sparkSession, (partial(start.fit, points) for start in starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("The clusters had not settled after %d iterations", MAX_ITERATIONS)
+    return best.transform(points).drop("features")

@@ -1,6 +1,6 @@
-"""Feature vectors of bounded width from text columns that may hold any number of spellings."""
+"""Features from text columns that may hold any number of values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -8,24 +8,23 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import top_per_key
+from tillhouse.operators.lookup import lookup
+from tillhouse.sources.scratch import materialize
 
+# A value's effect is halved if it has only this many examples, so that a rare value cannot memorise its labels.
+PRIOR_EXAMPLES = 10
 
-def commonest_values(
-    rows: DataFrame, columns: Sequence[str], count: int, weight: Column | int = 1
-) -> dict[str, list[str]]:
-    """Up to ``count`` values of each column, the most frequent first. Models treat all other values as one."""
-    weighted = rows.select(*columns, F.lit(weight).alias("weight"))
-    uses = weighted.unpivot("weight", list(columns), "column", "value").dropna()
-    totals = uses.groupBy("column", "value").agg(F.sum("weight").alias("weight"))
-    ranked = top_per_key(totals, ["column"], [F.desc("weight"), "value"], count, "place").collect()
-    ranked.sort(key=lambda row: row.place)
-    return {column: [row.value for row in ranked if row.column == column] for column in columns}
 
+def value_effects(examples: DataFrame, column: str, deviation: Column, weight: Column | int = 1) -> DataFrame:
+    """For every value of a column, null included, ``<column>_effect``: the label's mean deviation where it occurs."""
+    effect = F.sum(deviation * weight) / (F.sum(F.lit(weight)) + PRIOR_EXAMPLES)
+    return materialize(examples.groupBy(column).agg(effect.alias(f"{column}_effect")))
 
-def indicators(column: str, values: Iterable[str]) -> list[Column]:
-    """For each value, 1 where the column holds it and else 0."""
-    return [F.equal_null(column, F.lit(value)).cast("double") for value in values]
+
+def with_effect(rows: DataFrame, effects: DataFrame, spread_by: Column | str) -> DataFrame:
+    """Add the effect of each row's value; 0 for one that training never saw."""
+    column, effect = effects.columns
+    return lookup(rows, effects, [column], spread_by=spread_by, null_matches_null=True).fillna({effect: 0.0})
 
 
 def feature_vector(features: Sequence[Column]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment_literal
 from tillhouse.functions.numbers import or_zero, round_even
-from tillhouse.models.features import commonest_values, feature_vector, indicators, linear_score
+from tillhouse.models.features import feature_vector, linear_score, value_effects, with_effect
 from tillhouse.operators.dedup import dedup_keep_first
 from tillhouse.operators.lookup import lookup
 from tillhouse.schemas import DELIVERED, RETURNED, ROW_NO
@@ -20,7 +20,6 @@ from tillhouse.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 TRAITS = ("category", "channel", "payment_method")
-VALUES_PER_TRAIT = 24
 
 
 class ReturnRisk(NamedTuple):
@@ -39,11 +38,14 @@ def _count_outcomes(orders: DataFrame, *by: str) -> DataFrame:
 def _score(training: DataFrame, later: DataFrame) -> DataFrame:
     # Orders that look alike become one weighted example, so the iterations run on a small table however many there are.
     examples = _count_outcomes(training, *TRAITS, "discount")
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return later.withColumn("risk", F.lit(lowest).cast("double"))
-    values = commonest_values(examples, TRAITS, VALUES_PER_TRAIT, F.col("count"))
-    features = [F.col("discount"), *(one for trait in TRAITS for one in indicators(trait, values[trait]))]
+    (share,) = examples.selectExpr("sum(label * count) / sum(count)").first()
+    if share in (None, 0, 1):
+        return later.withColumn("risk", F.lit(share).cast("double"))
+    for effects in [value_effects(examples, trait, F.col("label") - share, F.col("count")) for trait in TRAITS]:
+        examples = with_effect(examples, effects, F.struct(*TRAITS, "discount"))
+        later = with_effect(later, effects, "order_id")
+    shares = (F.col(f"{trait}_effect") + share for trait in TRAITS)
+    features = [F.col("discount"), *(F.log(returned / (1 - returned)) for returned in shares)]
     regression = LogisticRegression(weightCol="count", regParam=0.002)
     model = regression.fit(examples.select("label", "count", feature_vector(features)))
     return later.withColumn("risk", round_even(1 / (1 + F.exp(-linear_score(model, features))), 6))
@@ -52,7 +54,8 @@ def _score(training: DataFrame, later: DataFrame) -> DataFrame:
 def return_risk(orders: DataFrame, products: DataFrame, first_scored_day: date) -> ReturnRisk:
     """Fit a logistic regression to the delivered and returned orders before a day, and score those from that day on.
 
-    An order takes the category of its product's first listing. The scores' quality is logged.
+    Its features are the discount and, for each trait, the log-odds of a return among orders with the same value. An
+    order takes the category of its product's first listing. The scores' quality is logged.
     """
     listings = dedup_keep_first(products, ["product_id"], [ROW_NO]).select("product_id", "category")
     settled = orders.where(F.col("status").isin(DELIVERED, RETURNED)).dropna(subset=["order_id", "order_date"])
@@ -70,7 +73,7 @@ def return_risk(orders: DataFrame, products: DataFrame, first_scored_day: date)
     outcomes = _count_outcomes(scored, "risk")
     means = (f"sum({name} * count) / sum(count)" for name in ("risk", "label"))
     mean_risk, share_returned = outcomes.selectExpr(*means).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="count", numBins=0)
     area = None if mean_risk is None else evaluator.evaluate(outcomes)
     log.info("Return risk: area under ROC %s, mean risk %s, share returned %s", area, mean_risk, share_returned)
     return ReturnRisk(scored, area, mean_risk, share_returned)
