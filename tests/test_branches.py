@@ -22,15 +22,18 @@ FILES = {
 }
 
 
-def records(spark):
-    lines = ((*file, text) for file, texts in FILES.items() for text in texts)
+def records(spark, files=FILES):
+    lines = ((*file, text) for file, texts in files.items() for text in texts)
     return frame(spark, [(number, *line) for number, line in enumerate(lines)], SCHEMAS["csv_records"])
 
 
-def test_ingestion_names_failures_and_hands_on_the_other_folders(spark, caplog):
-    tables = branches.ingest_folders(records(spark)).tables
-    assert "north/products.csv lacks the required columns product_name, category" in caplog.text
-    assert "south/customers.csv is absent" in caplog.text
+def test_ingestion_stores_every_failure_and_hands_on_the_other_folders(spark, tmp_path, caplog):
+    warehouse, many = Warehouse(spark, str(tmp_path)), {(f"kiosk{n}", "orders.csv"): ["x"] for n in range(148)}
+    tables = branches.ingest_folders(records(spark, FILES | many), warehouse).tables
+    errors = {row.error for row in warehouse.read("ingestion_failures").collect()}
+    assert len(errors) == 150 and "150 folders failed" in caplog.text
+    assert "north/products.csv lacks the required columns product_name, category" in errors
+    assert "south/customers.csv is absent" in errors
     assert_rows(tables.customers.select("folder", "age"), [("east", 20), ("east", None), ("west", None), ("west", 60)])
     assert_rows(tables.orders.select("folder", "revenue"), [("east", 10), ("west", 20)])
 

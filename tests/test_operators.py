@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, tuples
+from tillhouse.functions.numbers import nan_to_null
 from tillhouse.operators import ordering
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import dedup_keep_first
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.outliers import flag_iqr_outliers, trim_until_stable
-from tillhouse.operators.quantiles import exact_quantiles, grouped_quantiles
-from tillhouse.operators.repair import drop_non_positive, impute_median
+from tillhouse.operators.outliers import iqr_fences, trim_until_stable
+from tillhouse.operators.quantiles import exact_median, exact_quantiles, grouped_quantiles
+from tillhouse.operators.repair import drop_non_positive
 from tillhouse.operators.versions import versions
 from tillhouse.session import settings
 
@@ -40,9 +41,10 @@ def test_the_first_row_of_each_key_stays_whole(spark):
 
 def test_repairs_treat_nan_as_missing(spark):
     rows = frame(spark, enumerate([-1, 0, 2, 3, 4, 50, None, np.nan]), "id int, v double")
-    assert_rows(impute_median(rows, "v").where("id > 4"), [(5, 50), (6, 2.5), (7, 2.5)])
+    assert exact_median(rows, F.col("v")) == 2.5
     assert_rows(drop_non_positive(rows, "v").select("id"), zip(range(2, 8)))
-    assert_rows(flag_iqr_outliers(rows, "v").select("id", "is_outlier"), [(n, int(n == 5)) for n in range(8)])
+    flag = iqr_fences(rows, F.col("v")).flag(nan_to_null("v"))
+    assert_rows(rows.select("id", flag), [(n, int(n == 5)) for n in range(8)])
 
 
 @pytest.mark.parametrize("name", DISTRIBUTIONS)

@@ -177,6 +177,7 @@ def test_a_later_session_can_query_the_warehouse(spark, stored, shop):
     "text",
     [
         "SELEC 1",
+        "SELECT 1) UNION ALL (SELECT 2",
         "SELECT email FROM dim_customers",
         "DROP VIEW fact_orders",
         "INSERT OVERWRITE dim_products TABLE dim_products",

@@ -1,13 +1,13 @@
 """Stored tables and scratch space."""
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
+from tillhouse.session import settings
 from tillhouse.sources.scratch import materialize, scratch_folder, shared_folder
 from tillhouse.sources.stored_table import StoredTable
 
@@ -81,7 +81,16 @@ def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
     assert not local.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_reload_replaces_every_partition_in_any_session(spark, table):
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for year in (2019, 2020, 2021):
+            table.upsert(frame(spark, [("u", 1999, 0)], DDL))
+            table.replace(frame(spark, [("a", year, 1)], DDL), key="k", partition_by=["year"])
+    assert_rows(table.read(), [("a", 2021, 1)])
+
+
+def test_a_cluster_without_a_shared_file_system_must_name_a_folder(spark, monkeypatch):
+    assert shared_folder(spark).startswith("file:") and spark.sparkContext.getCheckpointDir() is None
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(spark.newSession())

@@ -28,8 +28,7 @@ log = logging.getLogger(__name__)
 
 SCOPE = ["folder"]
 
-# The log shows this many failures; ``Ingestion.failures`` has them all.
-LOGGED_FAILURES = 100
+INGESTION_FAILURES = "ingestion_failures"
 
 
 def _missing_columns(*stages: str) -> Column:
@@ -90,11 +89,12 @@ class Ingestion:
         )
 
 
-def ingest_folders(records: DataFrame, stages: Sequence[str] = (INGEST,)) -> Ingestion:
-    """Validate every folder and log the failures."""
+def ingest_folders(records: DataFrame, warehouse: Warehouse, stages: Sequence[str] = (INGEST,)) -> Ingestion:
+    """Validate every folder, and replace the stored table of failures."""
     ingestion = Ingestion(records, stages)
-    for failure in ingestion.failures.orderBy("folder").take(LOGGED_FAILURES):
-        log.warning(failure.error)
+    (count,) = warehouse.replace({INGESTION_FAILURES: ingestion.failures}).values()
+    if count:
+        log.warning("%d folders failed; %s tells why", count, warehouse.table(INGESTION_FAILURES).path)
     return ingestion
 
 
@@ -122,7 +122,7 @@ def refresh_folders(records: DataFrame, warehouse: Warehouse, run_date: date) ->
     A folder has ``failed`` if it cannot be cleaned, and is ``partial`` if only a report misses a column. The facts keep
     each folder's undeclared order columns as text in the map ``extra_columns``.
     """
-    ingestion = ingest_folders(records, (INGEST, CLEANING))
+    ingestion = ingest_folders(records, warehouse, (INGEST, CLEANING))
     kept = cleaning.deduplicate(ingestion.tables, SCOPE)
     with scratch_folder(warehouse.spark) as scratch:
         customers, orders = run_together(

@@ -74,9 +74,10 @@ def quarantine_csv_records(spark: SparkSession, data_dir: str, output_dir: str |
     return quarantine.read()
 
 
-def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each branch's three files in order and count their contents."""
-    return branches.ingest_folders(read_table(spark, data_dir, "csv_records")).summary()
+def ingest_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate each branch's three files in order, store the failures and count the files' contents."""
+    records = read_table(spark, data_dir, "csv_records")
+    return branches.ingest_folders(records, _outputs(spark, output_dir).warehouse).summary()
 
 
 def refresh_each_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

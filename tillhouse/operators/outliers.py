@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import nan_to_null
 from tillhouse.operators.quantiles import exact_quantiles, sorted_values
 
 IQR_FACTOR = 1.5
@@ -39,11 +38,6 @@ def iqr_fences(rows: DataFrame, value: Column, factor: float = IQR_FACTOR) -> Fe
     return Fences.around(*exact_quantiles(rows, value, list(QUARTILES.values())), factor)
 
 
-def flag_iqr_outliers(rows: DataFrame, column: str, factor: float = IQR_FACTOR, flag: str = "is_outlier") -> DataFrame:
-    """Add a flag for the column's outliers. No row is removed."""
-    return rows.withColumn(flag, iqr_fences(rows, F.col(column), factor).flag(nan_to_null(column)))
-
-
 class Trim(NamedTuple):
     """One application of the rule."""
 

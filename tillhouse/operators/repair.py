@@ -5,21 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import nan_to_null
-from tillhouse.operators.quantiles import exact_median
-
 
 def impute_constant(rows: DataFrame, values: Mapping[str, Column | str | float | None]) -> DataFrame:
     """Fill the nulls of each named column. Unlike ``fillna`` this takes columns too, and None, which fills nothing."""
     return rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in values.items()})
 
 
-def impute_median(rows: DataFrame, column: str) -> DataFrame:
-    """Fill a column's nulls and NaNs with the exact median of its other values."""
-    rows = rows.withColumn(column, nan_to_null(column))
-    return impute_constant(rows, {column: exact_median(rows, F.col(column))})
-
-
 def drop_non_positive(rows: DataFrame, column: str) -> DataFrame:
     """Drop the rows whose value is 0 or less. A missing value is neither, so its row stays."""
     return rows.where((F.col(column) > 0) | F.isnull(column) | F.isnan(column))

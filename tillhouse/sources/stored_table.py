@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,6 +53,11 @@ class Commit:
         return [number for number in self.replacing if number > change_no]
 
 
+def _overwriting(rows: DataFrame) -> DataFrameWriter:
+    """A session may be set to replace only the partitions that are written, which would bring old rows back."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 class StoredTable:
     """The table in the folder ``path``."""
 
@@ -105,7 +110,7 @@ class StoredTable:
         """Write a full load that readers do not see until its commit is published."""
         newest = self._newest()
         load_no = newest.load_no + 1 if newest else 1
-        rows.write.parquet(self._slot(load_no), mode="overwrite", partitionBy=list(partition_by) or None)
+        _overwriting(rows).parquet(self._slot(load_no), partitionBy=list(partition_by) or None)
         return Commit(load_no, rows.schema.toNullable().jsonValue(), key, list(partition_by), properties)
 
     def publish(self, commit: Commit) -> None:
@@ -122,7 +127,7 @@ class StoredTable:
         """Add the rows, and update the given properties in the same commit."""
         commit = self._next_change(rows, properties)
         batch = rows.to(StructType.fromJson(commit.schema)).withColumn(_CHANGE_NO, F.lit(commit.changes))
-        batch.write.parquet(self._change_path(commit, commit.changes), mode="overwrite")
+        _overwriting(batch).parquet(self._change_path(commit, commit.changes))
         self.publish(commit)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -137,7 +142,7 @@ class StoredTable:
         path = self._change_path(commit, commit.changes)
         marked = rows if IS_NEW in rows.columns else rows.withColumn(IS_NEW, F.lit(False))
         batch = marked.to(StructType.fromJson(commit.schema).add(IS_NEW, "boolean"))
-        batch.withColumn(_CHANGE_NO, F.lit(commit.changes)).write.parquet(path, mode="overwrite", partitionBy=IS_NEW)
+        _overwriting(batch.withColumn(_CHANGE_NO, F.lit(commit.changes))).parquet(path, partitionBy=IS_NEW)
         if self._files.exists(f"{path}/{IS_NEW}=false"):
             self.publish(replace(commit, replacing=[*commit.replacing, commit.changes]))
         elif self._files.exists(f"{path}/{IS_NEW}=true"):

@@ -57,8 +57,11 @@ class Warehouse:
     def run_sql(self, text: str) -> DataFrame:
         """Answer a query in Spark SQL, with the three star tables as temporary views under their own names.
 
-        Only a query can stand in parentheses, so a statement that would change anything fails to parse.
+        The text must parse as one query, so a statement that would change anything is an error.
         """
+        text = text.strip().rstrip(";")
+        self.spark._jsparkSession.sessionState().sqlParser().parsePlan(text)
         for name in KEYS:
             self.read(name).createOrReplaceTempView(name)
-        return self.spark.sql(f"({text.strip().rstrip(';')}\n)")
+        # Of all texts that are a statement on their own, only a query can also stand in parentheses.
+        return self.spark.sql(f"({text}\n)")
