@@ -114,7 +114,8 @@ def test_a_new_checkpoint_cannot_continue_an_old_table(warehouse, feed, land, tm
         orders.start_order_stream(forgetful, warehouse.table("orders")).awaitTermination()
 
 
-def test_orders_move_between_statuses(spark, warehouse, feed, land, monkeypatch):
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_orders_move_between_statuses(spark, warehouse, feed, land, monkeypatch, after_commit):
     current, breakdown = warehouse.table("statuses"), statuses.status_breakdown(warehouse.table("breakdown"))
     at_first = [("a", "Pending", 1, 10), ("b", "Shipped", 1, 20), ("c", "Shipped", 1, None), (None, "Lost", 1, 5)]
     ddl = "order_id string, status string, quantity bigint, revenue double"
@@ -123,15 +124,45 @@ def test_orders_move_between_statuses(spark, warehouse, feed, land, monkeypatch)
     def start():
         return statuses.start_status_stream(feed, current, breakdown)
 
+    start().awaitTermination()
+    assert_rows(breakdown.read(), [("Pending", 1, 1, 10), ("Shipped", 2, 2, 20)])
     newest = order(2, "a", 11, "returned", at=datetime(2023, 6, 2))
     land(newest, order(3, "b", 21, None), order(4, None, 99), order(6, "new", 7, " "), table="order_updates")
-    run_until_stopped(monkeypatch, start, current, after_commit=True)
+    run_until_stopped(monkeypatch, start, breakdown.table, after_commit)
     land(order(9, "a", 99, at=datetime(2023, 6, 1)), newest, order(5, "new", 99), table="order_updates")
     for _ in range(2):
         start().awaitTermination()
     assert_rows(breakdown.read().drop("units"), [("Returned", 1, 11), (None, 1, 21), ("Shipped", 1, None), ("", 1, 7)])
 
 
+@pytest.mark.parametrize("stored_orders", [1_000, 10_000])
+def test_a_status_batch_touches_only_its_own_orders(spark, warehouse, feed, land, tmp_path, stored_orders):
+    current, breakdown = warehouse.table("statuses"), statuses.status_breakdown(warehouse.table("breakdown"))
+    columns = "format_string('O%05d', id) AS order_id", "'Pending' AS status", "1L AS quantity", "1D AS revenue"
+    statuses.store_order_statuses(spark.range(stored_orders).selectExpr(*columns), current)
+    statuses.start_status_stream(feed, current, breakdown).awaitTermination()
+    for file in (tmp_path / "warehouse/statuses").rglob("*.parquet"):
+        file.write_text("spoilt for the test, so that any further read would fail")
+
+    land(order(1, "O00001", 5), order(2, "O00999", 5), table="order_updates")
+    stream = statuses.start_status_stream(feed, current, breakdown)
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert (stream.lastProgress.numInputRows, state.numRowsUpdated) == (2, 2) and "rocksdbGetCount" in state.customMetrics
+    assert_rows(breakdown.read().select("status", "orders"), [("Pending", stored_orders - 2), ("Delivered", 2)])
+    assert not list(tmp_path.rglob("_changes"))
+
+
+def test_the_order_stream_keeps_its_state_on_disk_and_compacts(warehouse, feed, land):
+    clean, daily = warehouse.table("orders"), orders.daily_revenue(warehouse.table("daily"))
+    for number in range(3):
+        land(order(number, f"o{number}", 10))
+    stream = orders.start_order_stream(replace(feed, max_files_per_batch=1), clean, [daily], compact_after=2)
+    stream.awaitTermination()
+    assert "rocksdbGetCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert (clean.current().changes, clean.read().count(), daily.read().first().revenue) == (1, 3, 30)
+
+
 def test_faults_are_counted_by_day_of_arrival(warehouse, feed, land, monkeypatch):
     counts = warehouse.table("faults")
 

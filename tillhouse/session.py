@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -16,9 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Lets a task write its few year partitions side by side instead of sorting the facts by year first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # The order stream remembers every order id, which has to live on disk and not on the heap.
-    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column method makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -80,6 +80,11 @@ class StoredTable:
         commit = commit or self.current()
         return self._without_replaced(self._every_version(commit), commit, after=0)
 
+    def read_load_as_stream(self) -> DataFrame:
+        """The rows of the last full load, as a stream that delivers them once."""
+        commit = self.current()
+        return self.spark.readStream.schema(StructType.fromJson(commit.schema)).parquet(self._slot(commit.load_no))
+
     def read_keys(self, keys: DataFrame, commit: Commit) -> DataFrame:
         """The rows whose key is in the key column of another table, which is read twice.
 

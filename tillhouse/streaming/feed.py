@@ -2,13 +2,26 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import SHUFFLE_PARTITIONS, settings
+from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import SCHEMAS
 
+# The streams remember every order, which has to live on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Streams that start side by side must not undo each other's settings.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -36,6 +49,23 @@ class Feed:
         """Start a query that hands each batch and its id to ``store``. After a stop the last one may come again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
+        partitions = {SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}
         # A streaming query takes its own copy of the session's settings as it starts.
-        with settings(stream.sparkSession, {SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}):
+        with _STARTING, settings(stream.sparkSession, STATE_ON_DISK | partitions):
             return writer.option("checkpointLocation", self.checkpoint_dir).start()
+
+
+def once_per_batch(table: StoredTable, store: Callable[..., None]) -> Callable[[DataFrame, int], None]:
+    """Call ``store`` with each batch that the table lacks, and with properties that it must commit together with it."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stream_id, stored = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), table.current().properties
+        if stored.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"{table.path} was filled from another checkpoint, whose state this one lacks")
+        if batch_id > stored.get("batch_id", -1):
+            store(batch, stream_id=stream_id, batch_id=batch_id)
+        else:
+            # The job stopped after storing this batch. It must still be run through, or the state would miss it.
+            batch.write.format("noop").mode("append").save()
+
+    return handle

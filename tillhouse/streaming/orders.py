@@ -1,6 +1,5 @@
 """Clean and deduplicate orders as they arrive, and keep totals over them current."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -13,12 +12,11 @@ from tillhouse.operators.literals import literal_rows
 from tillhouse.plans import cleaning
 from tillhouse.plans.star import build_sales, delivered
 from tillhouse.schemas import RECEIVED_AT, ROW_NO
-from tillhouse.session import STATE_STORE
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import SCHEMAS
-from tillhouse.streaming.feed import Feed
+from tillhouse.streaming.feed import Feed, once_per_batch
 
-log = logging.getLogger(__name__)
+COMPACT_AFTER = 500
 
 
 def _with_first_row_markers(orders: DataFrame) -> DataFrame:
@@ -46,30 +44,26 @@ def _cleaned(orders: DataFrame) -> DataFrame:
     return cleaning.tidy_orders(orders).drop(RECEIVED_AT)
 
 
-def start_order_stream(feed: Feed, orders: StoredTable, totals: Sequence[RunningTotals] = ()) -> StreamingQuery:
+def start_order_stream(
+    feed: Feed, orders: StoredTable, totals: Sequence[RunningTotals] = (), compact_after: int = COMPACT_AFTER
+) -> StreamingQuery:
     """Append each order's first row, cleaned, to a stored table exactly once, and update the totals after each batch.
 
     The first row is the one with the lowest ``row_no`` in the first batch that has the id. A batch costs time in
-    proportion to its own size, not to the orders so far. Their ids are kept in the session's state store, which
-    should be RocksDB as in ``build_session``.
+    proportion to its own size, not to the orders so far. Only after every ``compact_after`` batches is the table
+    rewritten, so that their folders do not pile up.
     """
     spark = orders.spark
-    if spark.conf.get(STATE_STORE, None) is None:
-        log.warning("All order ids will be kept on the heap. For large streams set %s to RocksDB.", STATE_STORE)
     if not orders.exists():
-        orders.replace(_cleaned(literal_rows(spark, [], SCHEMAS["raw_orders"])), key="order_id", batch_id=-1)
+        orders.replace(_cleaned(literal_rows(spark, [], SCHEMAS["raw_orders"])), key="order_id")
     for total in totals:
         total.catch_up(orders)
+    append = once_per_batch(orders, lambda batch, **progress: orders.append(_cleaned(_marked_rows(batch)), **progress))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stream_id, stored = spark.sparkContext.getLocalProperty("sql.streaming.queryId"), orders.current().properties
-        if stored.get("stream_id", stream_id) != stream_id:
-            raise RuntimeError(f"{orders.path} was filled from another checkpoint, whose order ids this one lacks")
-        if batch_id > stored["batch_id"]:
-            orders.append(_cleaned(_marked_rows(batch)), stream_id=stream_id, batch_id=batch_id)
-        else:
-            # The job stopped after storing this batch. It must still be run through, or the state would miss it.
-            batch.write.format("noop").mode("append").save()
+        append(batch, batch_id)
+        if orders.current().changes >= compact_after:
+            orders.compact()
         for total in totals:
             total.catch_up(orders)
 

@@ -1,20 +1,30 @@
-"""Keep the status breakdown current as order changes stream in."""
+"""Keep the status breakdown current as order changes stream in.
 
-from pyspark.sql import DataFrame
+Each order's current version lives in the stream's keyed state. A batch touches only the state of its own orders and
+yields what moved, so it costs the same however many orders there are.
+"""
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from tillhouse.incremental.totals import RunningTotals
-from tillhouse.incremental.upserts import VERSION_COLUMNS, upsert_newest
 from tillhouse.plans import cleaning
+from tillhouse.schemas import COPIES, UPDATE_NO, UPDATED_AT
 from tillhouse.sources.stored_table import StoredTable
-from tillhouse.streaming.feed import Feed
+from tillhouse.streaming.feed import Feed, once_per_batch
 
-_TRACKED = ("order_id", "status", "quantity", "revenue")
+_TRACKED = ("status", "quantity", "revenue")
+_STATE = "orders array<struct<order_id: string, moment: bigint, update_no: bigint, tracked: string>>"
 
 
 def store_order_statuses(clean_orders: DataFrame, statuses: StoredTable) -> None:
-    """Start the table of each order's current status. An order without an id can never be updated and is left out."""
-    statuses.replace(clean_orders.where("order_id IS NOT NULL").select(*_TRACKED), key="order_id")
+    """Store the statuses that the stream starts from. An order without an id can never be updated and is left out."""
+    statuses.replace(clean_orders.where("order_id IS NOT NULL").select("order_id", *_TRACKED), key="order_id")
 
 
 def status_breakdown(table: StoredTable) -> RunningTotals:
@@ -22,18 +32,51 @@ def status_breakdown(table: StoredTable) -> RunningTotals:
     return RunningTotals(table, ["status"], lambda orders: orders)
 
 
+def _versions(orders: DataFrame, moment: Column, update_no: Column) -> DataFrame:
+    """The tracked values travel as JSON, in which pandas cannot confuse null, NaN and whole numbers."""
+    tracked = F.to_json(F.struct(*_TRACKED)).alias("tracked")
+    return orders.select("order_id", moment.alias("moment"), update_no.alias(UPDATE_NO), tracked)
+
+
+def _moves(versions: DataFrame) -> DataFrame:
+    """For each order whose version changes, its new values with ``COPIES`` 1 and its old ones with -1.
+
+    Ids that differ only in their last two characters share an entry of the state, which saves calls into Python.
+    """
+
+    def move(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = {order_id: tuple(version) for order_id, *version in state.get[0]} if state.exists else {}
+        newer = {}
+        for batch in batches:
+            for order_id, *version, _ in batch.to_numpy().tolist():
+                if tuple(version) > newer.get(order_id, before.get(order_id, ())):
+                    newer[order_id] = tuple(version)
+        if newer:
+            state.update(([(order_id, *version) for order_id, version in (before | newer).items()],))
+            sides = ((newer, 1), (before, -1))
+            yield pd.DataFrame([(key, side[key][-1], sign) for key in newer for side, sign in sides if key in side])
+
+    neighbours = versions.withColumn("prefix", F.expr("left(order_id, length(order_id) - 2)")).groupBy("prefix")
+    moved = neighbours.applyInPandasWithState(
+        move, f"order_id string, tracked string, {COPIES} int", _STATE, "append", "NoTimeout"
+    )
+    values = F.from_json("tracked", "status string, quantity bigint, revenue double")
+    return moved.select("order_id", COPIES, F.inline(F.array(values)))
+
+
 def start_status_stream(feed: Feed, statuses: StoredTable, breakdown: RunningTotals) -> StreamingQuery:
     """Apply order updates in whatever order they land, moving each changed order from its old status to its new one.
 
-    A repeated batch holds no version newer than the stored ones, so it moves nothing.
+    The stored starting statuses enter the first batch as versions older than any update, and are never read again.
     """
-    breakdown.catch_up(statuses)
-
-    def prepare(updates: DataFrame) -> DataFrame:
-        return cleaning.tidy_orders(updates).select(*_TRACKED, *VERSION_COLUMNS)
+    if not breakdown.table.exists():
+        breakdown.table.replace(breakdown.figures(statuses.read().limit(0)))
+    updates = cleaning.tidy_orders(feed.read(statuses.spark, "order_updates").where("order_id IS NOT NULL"))
+    moment = F.expr(f"unix_micros(timestamp(string({UPDATED_AT}) || 'Z'))")
+    versions = _versions(updates, moment, F.col(UPDATE_NO))
+    starting = _versions(statuses.read_load_as_stream(), F.lit(-(2**63)), F.lit(0))
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        upsert_newest(statuses, batch, prepare)
-        breakdown.catch_up(statuses)
+    def store(moved: DataFrame, **progress) -> None:
+        breakdown.add(breakdown.figures(moved), **progress)
 
-    return feed.start(feed.read(statuses.spark, "order_updates"), "append", store)
+    return feed.start(_moves(versions.union(starting)), "append", once_per_batch(breakdown.table, store))
