@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import sample_tables, tuples
 from tillhouse.insights import queries as insights
+from tillhouse.jobs import queries as jobs
 from tillhouse.plans import queries as plans
 from tillhouse.plans import reports
 from tillhouse.plans.star import build_sales
@@ -44,6 +45,22 @@ def test_the_few_repeated_products_of_a_large_catalogue_are_broadcast(spark, cap
     assert re.findall(r"hashpartitioning\((\w+)", capsys.readouterr().out) == ["order_id", "status"]
 
 
+def test_a_page_joins_only_the_orders_up_to_its_end(spark, as_if_large):
+    page = plans.paginate_fact_orders(spark, sample_tables("sf0.01"))
+    orders = [path for path in page.inputFiles() if not re.search("raw_(customers|products)", path)]
+    assert spark.read.parquet(*orders).count() == 1050
+
+
+@pytest.mark.parametrize("query", [quality.revenue_outlier_fences, quality.approx_outlier_fences])
+def test_outliers_are_counted_without_deduplicating_again(plan_of, query):
+    assert "order_id" not in plan_of(query)
+
+
+def test_the_example_sql_totals_the_facts_before_it_joins(plan_of, as_if_large):
+    first_shuffle = re.search(r"hashpartitioning\((.*)\)", plan_of(jobs.run_sql))[1]
+    assert re.findall(r"(\w+)#", first_shuffle)[:2] == ["customer_id", "product_id"]
+
+
 def test_two_distinct_counts_do_not_multiply_the_facts(plan_of):
     assert "Expand" not in plan_of(plans.total_kpis)
 

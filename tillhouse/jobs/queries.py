@@ -18,17 +18,28 @@ from tillhouse.sources.scratch import materialize, new_output_folder, scratch_fo
 from tillhouse.sources.tables import SNAPSHOT_DATE, read_exports, read_table
 from tillhouse.synthetic.exports import write_missing_exports
 
-# An analyst's question to the warehouse: who returns goods of which price tier?
+# An analyst's question to the warehouse: who returns goods of which price tier? The facts are totalled before the
+# joins, so a busy account or product is no hot key. An order has one customer and one product, so distinct orders add
+# up as long as a product counts once in each of its tiers. Amounts that fit no decimal are summed as doubles.
 RETURNS_BY_AGE_AND_TIER = """
+WITH returned AS (
+    SELECT customer_id, product_id, count(DISTINCT order_id) AS orders, sum(quantity) AS units,
+           sum(amount) AS exact, sum(IF(amount IS NULL, net_revenue, 0)) AS beyond
+    FROM (SELECT *, try_cast(net_revenue AS DECIMAL(28, 14)) AS amount FROM fact_orders WHERE status = 'Returned')
+    GROUP BY customer_id, product_id
+),
+listings AS (
+    SELECT product_id, price_tier, row_number() OVER (PARTITION BY product_id, price_tier ORDER BY product_id) AS copy
+    FROM dim_products
+)
 SELECT c.age_group, p.price_tier,
-       count(DISTINCT f.order_id) AS orders,
-       count(DISTINCT f.customer_id) AS customers,
-       sum(f.quantity) AS units,
-       CAST(round(sum(try_cast(f.net_revenue AS DECIMAL(28, 6))), 2) AS DOUBLE) AS revenue
-FROM fact_orders f
-JOIN dim_customers c ON c.customer_id = f.customer_id
-JOIN dim_products p ON p.product_id = f.product_id
-WHERE f.status = 'Returned'
+       sum(IF(p.copy = 1, r.orders, 0)) AS orders,
+       count(DISTINCT r.customer_id) AS customers,
+       sum(r.units) AS units,
+       round(double(coalesce(sum(r.exact), 0)) + sum(r.beyond), 2) AS revenue
+FROM returned r
+JOIN dim_customers c ON c.customer_id = r.customer_id
+JOIN listings p ON p.product_id = r.product_id
 GROUP BY c.age_group, p.price_tier
 """
 

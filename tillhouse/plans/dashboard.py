@@ -10,9 +10,12 @@ from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.ordering import paginate, top_k
 from tillhouse.plans import measures
 from tillhouse.plans.measures import sold
+from tillhouse.plans.star import Star, build_fact_orders
 from tillhouse.schemas import COPIES
 from tillhouse.sources.scratch import materialize
 
+EXPLORER_PAGE, PAGE_SIZE = 20, 50
+
 # The cube's dimensions, each with the bit that marks a row as summing over it.
 CUBE_BITS = {"order_year": 8, "category": 4, "segment": 2, "channel": 1}
 
@@ -51,9 +54,25 @@ def top_cities(facts: DataFrame, customers: DataFrame, count: int = 10) -> DataF
     return top_k(cities, "revenue", count, ["city"])
 
 
-def newest_facts(facts: DataFrame, page: int, size: int) -> DataFrame:
+def _newest_first() -> list[Column | str]:
+    return [F.desc("order_date"), "order_id"]
+
+
+def newest_facts(facts: DataFrame, page: int = EXPLORER_PAGE, size: int = PAGE_SIZE) -> DataFrame:
     """One page of the data explorer. Facts that tie in this order are identical, so pages never overlap."""
-    return paginate(facts, [F.desc("order_date"), "order_id", "category", "price_tier"], page, size)
+    return paginate(facts, [*_newest_first(), "category", "price_tier"], page, size)
+
+
+def newest_unstored_facts(star: Star, page: int = EXPLORER_PAGE, size: int = PAGE_SIZE) -> DataFrame:
+    """The same without building all facts: each order gives at least one, so the first n come from the first n orders."""
+    newest = paginate(star.clean_orders, _newest_first(), 0, max((page + 1) * size, 1))
+    orders = materialize(newest.drop("position"))
+
+    def needed(dimension: DataFrame, key: str) -> DataFrame:
+        return dimension.join(orders.selectExpr(f"{key} AS _wanted"), F.expr(f"{key} <=> _wanted"), "left_semi")
+
+    customers, products = needed(star.customers, "customer_id"), needed(star.dim_products, "product_id")
+    return newest_facts(build_fact_orders(orders, customers, products), page, size)
 
 
 def _roll_up(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:

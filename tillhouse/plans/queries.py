@@ -156,7 +156,7 @@ def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paginate_fact_orders(spark: SparkSession, data_dir: str, page: int = 20, size: int = 50) -> DataFrame:
     """One page of the fact table, newest orders first."""
-    return dashboard.newest_facts(Star.from_tables(spark, data_dir).fact_orders, page, size)
+    return dashboard.newest_unstored_facts(Star.from_tables(spark, data_dir), page, size)
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:

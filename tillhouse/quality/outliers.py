@@ -22,7 +22,7 @@ def _constants(**values: float | None) -> list[Column]:
 
 def revenue_outlier_fences(orders: DataFrame) -> DataFrame:
     """One row: the exact quartiles, the fences and the number of revenues beyond each."""
-    revenue = F.col("revenue")
+    orders, revenue = materialize(orders.select("revenue")), F.col("revenue")
     q1, median, q3 = exact_quantiles(orders, revenue, [0.25, 0.5, 0.75])
     lower, upper = Fences.around(q1, q3)
     return orders.agg(
@@ -35,6 +35,7 @@ def revenue_outlier_fences(orders: DataFrame) -> DataFrame:
 
 def approx_outlier_fences(orders: DataFrame, accuracy: int = QUARTILE_ACCURACY) -> DataFrame:
     """One row: quartiles from a mergeable sketch, their fences and the exact number of revenues beyond those."""
+    orders = materialize(orders.select("revenue"))
     (quartiles,) = orders.agg(F.percentile_approx("revenue", list(QUARTILES.values()), accuracy)).first()
     q1, q3 = quartiles or (None, None)
     fences = Fences.around(q1, q3)
