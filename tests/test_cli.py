@@ -23,6 +23,18 @@ def test_a_day_in_the_life_of_a_warehouse(spark, odd_tables, tmp_path):
     assert_matches_sql(Outputs(spark, str(tmp_path)).warehouse.read("fact_orders"), odd_tables, expected)
 
 
+def test_feeds_may_come_in_either_order_and_again(spark, odd_tables, tmp_path):
+    target = ["--output", str(tmp_path)]
+    orders, customers = ([f"--{feed}s", f"{odd_tables}/{feed}_updates.parquet"] for feed in ("order", "customer"))
+    assert cli.main(["load", "--tables", odd_tables, *target, "--run-date", "2024-01-02"]) == 0
+    for feeds in (orders, customers + orders):
+        assert cli.main(["apply-feeds", *target, *feeds]) == 0
+    facts = Outputs(spark, str(tmp_path)).warehouse.read("fact_orders")
+    assert_matches_sql(facts, odd_tables, sql_spec("facts_after_feeds"))
+    returned = facts.where("status = 'Returned' AND order_id IS NOT NULL").count()
+    assert f"\nReturned,{returned}," in (tmp_path / "reports/07_status_breakdown.csv").read_text()
+
+
 def test_streaming_what_has_landed(spark, odd_tables, tmp_path):
     (tmp_path / "landing").mkdir()
     shutil.copy(f"{odd_tables}/raw_orders.parquet", tmp_path / "landing")

@@ -14,7 +14,7 @@ from tests.support import assert_rows, tuples
 from tillhouse import cli
 from tillhouse.jobs import refresh, stages
 from tillhouse.jobs.stages import Outputs, ReportsFailedError
-from tillhouse.plans import aggregates
+from tillhouse.plans import aggregates, dashboard
 from tillhouse.sources.csv_exports import MissingColumnsError
 from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.stored_table import StoredTable
@@ -166,6 +166,37 @@ def test_pre_aggregations_drop_null_groups_and_sum_nothing_to_zero(stored):
     assert_rows(tables["segment_revenue"], segments)
 
 
+@pytest.mark.parametrize(
+    "name, lines",
+    {
+        "payment_breakdown": "COD,2,300.0;Credit Card,1,20000.0;UPI,5,1109.99",
+        "weekday_heatmap": "Friday,2,-100.0;Friday,4,900.0;Monday,1,0.0;Saturday,1,199.99;Saturday,2,110.0;"
+        "Sunday,1,20000.0;Thursday,3,300.0",
+        "age_group_revenue": ",1,0.0;18-25,1,1099.99;26-35,2,20200.0;60+,1,",
+        "top_cities": "Pune,20000.0;New Delhi,1099.99;Navi-Mumbai,200.0;,0.0",
+    }.items(),
+)
+def test_panels_come_from_the_warehouse(stored, shop, capsys, name, lines):
+    assert cli.main(["panel", name, "--output", f"{shop}/out"]) == 0
+    assert ";".join(capsys.readouterr().out.splitlines()[1:]) == lines
+
+
+def test_shares_subtotals_and_the_cube(stored):
+    facts = stored["fact_orders"]
+    assert_rows(dashboard.category_share(facts).where("category = 'Sports'"), [("Sports", 200, 20000 / 21409.99)])
+    tiles = dashboard.category_tier_revenue(facts).where("category IS NULL OR category = 'Toys'")
+    expected = [("Toys", "Luxury", 0, 110), ("Toys", None, 1, 110), (None, None, 0, 0), (None, None, 1, 0)]
+    assert_rows(tiles, [*expected, (None, None, 2, 21409.99)])
+    cube = dashboard.revenue_cube(facts).where("rolled_up IN (7, 15)").select("order_year", "orders", "customers", "revenue")
+    assert_rows(cube, [(2022, 3, 2, 1399.99), (2023, 4, 4, 20010), (2024, 1, 1, None), (None, 8, 6, 21409.99)])
+
+
+def test_pages_come_from_the_warehouse(stored, shop, capsys):
+    order = ["--order-by", "order_year:desc", "quantity", "--page", "1", "--size", "3"]
+    assert cli.main(["page", "fact_orders", "--output", f"{shop}/out", *order]) == 0
+    assert [line[:4] for line in capsys.readouterr().out.splitlines()[1:]] == ["4,o7", "5,o5", "6,o4"]
+
+
 def test_a_later_session_can_query_the_warehouse(spark, stored, shop):
     warehouse = Outputs(spark.newSession(), f"{shop}/out").warehouse
     text = "WITH big AS (SELECT * FROM fact_orders WHERE revenue >= 900) SELECT order_id FROM big ORDER BY revenue; "

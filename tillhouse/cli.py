@@ -9,11 +9,13 @@ from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.incremental import facts, upserts
+from tillhouse.incremental import facts, feeds, upserts
 from tillhouse.jobs import refresh, stages, summaries
 from tillhouse.jobs.stages import Outputs
 from tillhouse.plans.cleaning import with_iso_dates
+from tillhouse.plans.dashboard import PAGE_SIZE, PANELS
 from tillhouse.quality.audits import export_nulls, export_shapes
 from tillhouse.schemas import Exports
 from tillhouse.session import build_session
@@ -93,6 +95,25 @@ def sql(spark: SparkSession, options: Namespace) -> None:
     _print(_warehouse(spark, options).run_sql(options.text))
 
 
+def panel(spark: SparkSession, options: Namespace) -> None:
+    """print one dashboard panel from the stored warehouse"""
+    _print(PANELS[options.name](*_warehouse(spark, options).read_star()))
+
+
+def page(spark: SparkSession, options: Namespace) -> None:
+    """print one page of a stored table"""
+    keys = (key.partition(":") for key in options.order_by)
+    order_by = [F.desc(name) if direction == "desc" else F.asc(name) for name, _, direction in keys]
+    _print(_warehouse(spark, options).page(options.table, order_by, options.page, options.size))
+
+
+def apply_feeds(spark: SparkSession, options: Namespace) -> None:
+    """apply batches of order and customer changes to the stored warehouse and replace the reports"""
+    order_batches = [read_as(spark, path, "order_updates") for path in options.orders]
+    customer_batches = [read_as(spark, path, "customer_updates") for path in options.customers]
+    feeds.apply_feeds(Outputs(spark, options.output), order_batches, customer_batches)
+
+
 def merge_orders(spark: SparkSession, options: Namespace) -> None:
     """merge a batch of newly received orders into the stored facts"""
     facts.merge_new_orders(_warehouse(spark, options), read_as(spark, options.batch, "raw_orders"))
@@ -166,10 +187,21 @@ def _parser() -> ArgumentParser:
     add("load", load, source, target, dated)
     add("report", report, target)
     add("sql", sql, target).add_argument("text", help="a query on dim_customers, dim_products and fact_orders")
+    add("panel", panel, target).add_argument("name", choices=PANELS)
     add("merge-orders", merge_orders, target, batch)
     add("update-customers", update_customers, target, batch)
     add("compact", compact, target).add_argument("names", nargs="*", default=list(KEYS), help="tables to compact")
 
+    paging = add("page", page, target)
+    paging.add_argument("table", help="a stored table, such as fact_orders")
+    paging.add_argument("--order-by", nargs="+", default=[], help="columns, each optionally followed by :desc")
+    paging.add_argument("--page", type=int, default=0, help="counted from 0")
+    paging.add_argument("--size", type=int, default=PAGE_SIZE)
+
+    applying = add("apply-feeds", apply_feeds, target)
+    for feed in ("orders", "customers"):
+        applying.add_argument(f"--{feed}", nargs="+", default=[], help=f"Parquet files or folders of changed {feed}")
+
     streaming = add("stream-orders", stream_orders, target)
     streaming.add_argument("--landing", required=True, help="folder in which Parquet files of raw orders land")
     streaming.add_argument("--interval", help="keep running and look this often, such as '1 minute'")

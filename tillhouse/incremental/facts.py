@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.incremental.upserts import upsert_newest
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.outliers import Fences
 from tillhouse.plans import cleaning
@@ -46,6 +47,18 @@ def merge_new_orders(warehouse: Warehouse, raw_orders: DataFrame) -> None:
         table.upsert(facts)
 
 
+def upsert_fact_orders(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Replace all facts of each updated order by those of its newest version, judged by the table's own fences."""
+    table = warehouse.table(FACT_ORDERS)
+    fences = Fences(*table.current().properties["fences"])
+
+    def as_facts(orders: DataFrame) -> DataFrame:
+        clean = cleaning.flag_outliers(cleaning.tidy_orders(orders), fences)
+        return build_fact_orders(clean, warehouse.read(DIM_CUSTOMERS), warehouse.read(DIM_PRODUCTS), keys_like=updates)
+
+    upsert_newest(table, updates, as_facts)
+
+
 def restate_fact_segments(warehouse: Warehouse) -> DataFrame:
     """Give each stored fact the segment that its customer has now, and return one row per order that changed.
 

@@ -5,13 +5,13 @@ Without a ``warehouse_dir`` the tables go to a new folder below the session's sh
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental import facts, history, totals, upserts
-from tillhouse.jobs.stages import load_warehouse
+from tillhouse.incremental import facts, feeds, history, totals, upserts
+from tillhouse.jobs.stages import Outputs, load_warehouse
 from tillhouse.plans.star import Star
 from tillhouse.schemas import UPDATE_NO
 from tillhouse.sources.scratch import new_output_folder
 from tillhouse.sources.tables import read_table
-from tillhouse.sources.warehouse import DIM_CUSTOMERS, Warehouse
+from tillhouse.sources.warehouse import DIM_CUSTOMERS, FACT_ORDERS, Warehouse
 
 
 def _warehouse(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
@@ -59,6 +59,15 @@ def restate_fact_segments(spark: SparkSession, data_dir: str, warehouse_dir: str
     return facts.restate_fact_segments(warehouse)
 
 
+def refresh_from_feeds(spark: SparkSession, data_dir: str, batches: int = 3, output_dir: str | None = None) -> DataFrame:
+    """The stored facts after both feeds have updated the warehouse and its reports."""
+    outputs = Outputs(spark, output_dir or new_output_folder(spark, "outputs"))
+    load_warehouse(Star.from_tables(spark, data_dir), outputs.warehouse)
+    backlogs = (read_table(spark, data_dir, name) for name in ("order_updates", "customer_updates"))
+    feeds.apply_feeds(outputs, *(upserts.in_batches(backlog, UPDATE_NO, batches) for backlog in backlogs))
+    return outputs.warehouse.read(FACT_ORDERS)
+
+
 def customer_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stored history of each customer's city and segment."""
     table = _warehouse(spark, warehouse_dir).table("customer_history")

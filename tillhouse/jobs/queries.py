@@ -122,6 +122,11 @@ def run_sql(
     return _loaded(spark, data_dir, output_dir).warehouse.run_sql(text)
 
 
+def dashboard_from_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the warehouse and return every cell of the dashboard's panels, made from the stored tables alone."""
+    return summaries.dashboard_cells(_loaded(spark, data_dir, output_dir).warehouse)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, mornings: int = 2, output_dir: str | None = None) -> DataFrame:
     """Refresh the same outputs for each of the last mornings, and give one row of figures per run."""
     run_dates = [SNAPSHOT_DATE - timedelta(days=back) for back in reversed(range(mornings))]

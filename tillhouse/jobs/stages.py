@@ -137,8 +137,7 @@ def run_reports(
 
     A failed report writes no file and leaves an older one in place, so ``outcomes.json`` records which are current.
     """
-    spark = warehouse.spark
-    tables = [warehouse.read(name) for name in (FACT_ORDERS, DIM_CUSTOMERS, DIM_PRODUCTS)]
+    spark, tables = warehouse.spark, warehouse.read_star()
 
     def export(name: str) -> ReportOutcome:
         path = f"{reports_dir}/{name}.csv"

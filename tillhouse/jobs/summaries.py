@@ -1,17 +1,23 @@
 """Control figures for checking a job, taken from its outputs as they read back from storage."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import exact_sum
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import quoted
 from tillhouse.jobs.stages import ReportOutcome
 from tillhouse.operators.literals import literal_rows
-from tillhouse.operators.ordering import slot_in_partition
+from tillhouse.operators.ordering import in_one_partition, slot_in_partition
 from tillhouse.operators.profile import control_totals, stack_tables
+from tillhouse.parallel import run_together
 from tillhouse.plans import measures
+from tillhouse.plans.dashboard import PANELS
+from tillhouse.plans.reports import Report
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, KEYS, Warehouse
 
 # The column that each control total adds up, where it is not revenue.
@@ -106,20 +112,44 @@ def run_figures(outputs: Mapping[str, DataFrame]) -> DataFrame:
     return parts.agg(*(F.max(name).alias(name) for name in parts.columns))
 
 
-def _cells(report: DataFrame) -> DataFrame:
-    """A report file is read by one task, so a row's slot in its partition is its place in the file."""
+def _cells(rows: DataFrame, position: Column) -> DataFrame:
+    """One row for each cell, with its row's position and its value as text or as a number."""
     cells = [
-        f"'{name}', nullif({name}, ''), NULL" if kind == "string" else f"'{name}', NULL, double({name})"
-        for name, kind in report.dtypes
+        f"'{name}', string({name}), double(NULL)"
+        if kind in ("string", "timestamp_ntz")
+        else f"'{name}', string(NULL), double({name})"
+        for name, kind in rows.dtypes
     ]
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text_value, number_value)"
-    return report.withColumn("position", slot_in_partition() + 1).selectExpr("position", stacked)
+    return rows.withColumn("_position", position).selectExpr("bigint(_position) AS position", stacked)
 
 
 def report_cells(outcomes: Mapping[str, ReportOutcome]) -> DataFrame:
-    """Every data cell of the exported reports, with its row's position in the file."""
-    exported = {name: _cells(outcome.rows) for name, outcome in outcomes.items() if not outcome.error}
-    return stack_tables(exported, "report")
+    """Every data cell of the exported reports. A file is read by one task, so a row's slot is its place in the file."""
+    reports = {name: outcome.rows for name, outcome in outcomes.items() if not outcome.error}
+    cells = stack_tables({name: _cells(rows, slot_in_partition() + 1) for name, rows in reports.items()}, "report")
+    return cells.withColumn("text_value", F.expr("nullif(text_value, '')"))
+
+
+def dashboard_cells(warehouse: Warehouse) -> DataFrame:
+    """Every cell of every dashboard panel, from the stored tables alone. A finished panel is numbered in one task."""
+    tables = warehouse.read_star()
+
+    def cells(panel: Report) -> DataFrame:
+        return materialize(_cells(in_one_partition(panel(*tables)), slot_in_partition() + 1))
+
+    panels = run_together(warehouse.spark, (partial(cells, panel) for panel in PANELS.values()))
+    return stack_tables(dict(zip(PANELS, panels)), "panel")
+
+
+def rows_by_day(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """The stored customers by day of signup with their tenure, and the facts by day of order with their revenue."""
+    dated = {
+        DIM_CUSTOMERS: outputs[DIM_CUSTOMERS].selectExpr("date(signup_date) AS calendar_day", "double(tenure_days) AS x"),
+        FACT_ORDERS: outputs[FACT_ORDERS].selectExpr("date(order_date) AS calendar_day", "net_revenue AS x"),
+    }
+    figures = F.count("*").alias("row_count"), or_zero(exact_sum("x")).alias("control_total")
+    return stack_tables(dated, "table_name").groupBy("table_name", "calendar_day").agg(*figures)
 
 
 def report_outcomes(spark: SparkSession, outcomes: Mapping[str, ReportOutcome]) -> DataFrame:

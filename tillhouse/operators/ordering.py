@@ -25,6 +25,12 @@ def slot_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
+def in_one_partition(report: DataFrame) -> DataFrame:
+    """A finished report in one partition and in its own order, which merging partitions on a cluster would not keep."""
+    numbered = report.withColumn("_line", F.monotonically_increasing_id())
+    return numbered.repartition(1).sortWithinPartitions("_line").drop("_line")
+
+
 def sorted_chunks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """The rows with their chunk of the sorted table and their slot in it.
 

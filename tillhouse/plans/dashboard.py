@@ -10,6 +10,7 @@ from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.ordering import paginate, top_k
 from tillhouse.plans import measures
 from tillhouse.plans.measures import sold
+from tillhouse.plans.reports import REPORTS, Report
 from tillhouse.plans.star import Star, build_fact_orders
 from tillhouse.schemas import COPIES
 from tillhouse.sources.scratch import materialize
@@ -75,6 +76,26 @@ def newest_unstored_facts(star: Star, page: int = EXPLORER_PAGE, size: int = PAG
     return newest_facts(build_fact_orders(orders, customers, products), page, size)
 
 
+# Every panel in the order in which it shows its rows, as a function of the facts, the customers and the products.
+PANELS: dict[str, Report] = {
+    "r01_total_kpis": REPORTS["01_total_kpis"],
+    "r02_monthly_revenue": REPORTS["02_monthly_revenue"],
+    "r03_top_10_customers": REPORTS["03_top_10_customers"],
+    "r04_best_selling_products": REPORTS["04_best_selling_products"],
+    "r05_category_analysis": REPORTS["05_category_analysis"],
+    "r06_quarterly_growth": REPORTS["06_quarterly_growth"],
+    "r07_status_breakdown": REPORTS["07_status_breakdown"],
+    "r09_customer_segments": REPORTS["09_customer_segments"],
+    "payment_breakdown": lambda facts, *_: payment_breakdown(facts).orderBy("payment_method"),
+    "weekday_heatmap": lambda facts, *_: weekday_heatmap(facts).orderBy("day_of_week", "order_month"),
+    "category_share": lambda facts, *_: category_share(facts).orderBy("category"),
+    "category_tier_revenue": lambda facts, *_: category_tier_revenue(facts).orderBy("level", "category", "price_tier"),
+    "age_group_revenue": lambda facts, customers, _: age_group_revenue(facts, customers).orderBy("age_group"),
+    "top_cities": lambda facts, customers, _: top_cities(facts, customers),
+    "paginate_fact_orders": lambda facts, *_: newest_facts(facts),
+}
+
+
 def _roll_up(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Repeat each row for every subset of the dimensions, with that subset nulled and its bits in ``rolled_up``.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import quoted
+from tillhouse.operators.ordering import in_one_partition
 from tillhouse.sources.files import Files
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
@@ -41,10 +42,8 @@ def write_report_csv(report: DataFrame, path: str) -> int:
     cells = [
         F.col(quoted(name)).cast("decimal(38,2)") if kind == "double" else quoted(name) for name, kind in report.dtypes
     ]
-    # Merging partitions keeps no order on a cluster, so the order is noted first and restored in the one task.
-    gathered = report.withColumn("_line", F.monotonically_increasing_id()).repartition(1).sortWithinPartitions("_line")
     files, counter = Files(report.sparkSession), Observation()
-    lines = gathered.select(*cells).observe(counter, F.count("*").alias("rows"))
+    lines = in_one_partition(report).select(*cells).observe(counter, F.count("*").alias("rows"))
     with files.make_temporary_folder(path.rpartition("/")[0]) as draft:
         write_csv(lines, f"{draft}/report", "errorifexists")
         (written,) = files.list(f"{draft}/report")

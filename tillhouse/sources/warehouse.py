@@ -1,13 +1,15 @@
 """The stored star schema."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import quoted
+from tillhouse.operators.ordering import paginate
 from tillhouse.parallel import run_together
 from tillhouse.schemas import BOOKKEEPING_COLUMNS
 from tillhouse.sources.stored_table import Commit, StoredTable
@@ -34,6 +36,16 @@ class Warehouse:
         """A table as analysts see it, without the incremental jobs' bookkeeping."""
         return self.table(name).read().drop(*BOOKKEEPING_COLUMNS)
 
+    def read_star(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The facts, the customers and the products, as reports and panels take them."""
+        return self.read(FACT_ORDERS), self.read(DIM_CUSTOMERS), self.read(DIM_PRODUCTS)
+
+    def page(self, name: str, order_by: Sequence[Column | str], page: int, size: int) -> DataFrame:
+        """One page of a table, counted from 0. All its columns break ties, so pages never overlap."""
+        rows = self.read(name)
+        sortable = [quoted(column) for column, kind in rows.dtypes if not kind.startswith("map")]
+        return paginate(rows, [*order_by, *sortable], page, size)
+
     def replace(
         self, tables: Mapping[str, DataFrame], keys: Mapping[str, str] = KEYS, **properties: Any
     ) -> dict[str, int]:
