@@ -89,8 +89,11 @@ def test_a_reload_replaces_every_partition_in_any_session(spark, table):
     assert_rows(table.read(), [("a", 2021, 1)])
 
 
-def test_a_cluster_without_a_shared_file_system_must_name_a_folder(spark, monkeypatch):
-    assert shared_folder(spark).startswith("file:") and spark.sparkContext.getCheckpointDir() is None
+def test_only_a_local_session_may_go_without_a_shared_folder(spark, monkeypatch):
+    local, cluster = spark.newSession(), spark.newSession()
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    assert Path(shared_folder(local).removeprefix("file:")).is_dir()
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(spark.newSession())
+        shared_folder(cluster)

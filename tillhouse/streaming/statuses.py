@@ -54,7 +54,8 @@ def _moves(versions: DataFrame) -> DataFrame:
         if newer:
             state.update(([(order_id, *version) for order_id, version in (before | newer).items()],))
             sides = ((newer, 1), (before, -1))
-            yield pd.DataFrame([(key, side[key][-1], sign) for key in newer for side, sign in sides if key in side])
+            rows = [(key, side[key][-1], sign) for key in newer for side, sign in sides if key in side]
+            yield pd.DataFrame(rows, columns=["order_id", "tracked", COPIES])
 
     neighbours = versions.withColumn("prefix", F.expr("left(order_id, length(order_id) - 2)")).groupBy("prefix")
     moved = neighbours.applyInPandasWithState(
