@@ -10,7 +10,6 @@ some tasks of one stage.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.mixing import mix_sources
@@ -28,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of close fingerprints. Texts without words are one group."""
+    """Keep the row with the smallest id of each group of close fingerprints. Texts without words are one group."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -41,7 +40,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder and bring ``n_chars`` up to date. All rows stay; clean ones are unchanged."""
+    """Replace each secret by a placeholder and correct ``n_chars``. All rows stay, and clean ones are unchanged."""
     return redact_secrets(docs, length_column="n_chars")
 
 
