@@ -187,7 +187,8 @@ def test_shares_subtotals_and_the_cube(stored):
     tiles = dashboard.category_tier_revenue(facts).where("category IS NULL OR category = 'Toys'")
     expected = [("Toys", "Luxury", 0, 110), ("Toys", None, 1, 110), (None, None, 0, 0), (None, None, 1, 0)]
     assert_rows(tiles, [*expected, (None, None, 2, 21409.99)])
-    cube = dashboard.revenue_cube(facts).where("rolled_up IN (7, 15)").select("order_year", "orders", "customers", "revenue")
+    cube = dashboard.revenue_cube(facts).where("rolled_up IN (7, 15)")
+    cube = cube.select("order_year", "orders", "customers", "revenue")
     assert_rows(cube, [(2022, 3, 2, 1399.99), (2023, 4, 4, 20010), (2024, 1, 1, None), (None, 8, 6, 21409.99)])
 
 

@@ -148,7 +148,8 @@ def test_a_status_batch_touches_only_its_own_orders(spark, warehouse, feed, land
     stream = statuses.start_status_stream(feed, current, breakdown)
     stream.awaitTermination()
     (state,) = stream.lastProgress.stateOperators
-    assert (stream.lastProgress.numInputRows, state.numRowsUpdated) == (2, 2) and "rocksdbGetCount" in state.customMetrics
+    assert (stream.lastProgress.numInputRows, state.numRowsUpdated) == (2, 2)
+    assert "rocksdbGetCount" in state.customMetrics
     assert_rows(breakdown.read().select("status", "orders"), [("Pending", stored_orders - 2), ("Delivered", 2)])
     assert not list(tmp_path.rglob("_changes"))
 

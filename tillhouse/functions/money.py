@@ -43,7 +43,8 @@ def count_amounts(amount: Column, times: Column | int = 1) -> Column:
 
 def _in_decimals(formula: Callable[..., Column], *amounts: Column) -> Column:
     """The formula in decimal arithmetic where that holds all amounts without loss, and else in floating point."""
-    decimals = (F.when(amount.try_cast(_DECIMAL).cast("double") == amount, amount.try_cast(_DECIMAL)) for amount in amounts)
+    casts = [amount.try_cast(_DECIMAL) for amount in amounts]
+    decimals = (F.when(cast.cast("double") == amount, cast) for cast, amount in zip(casts, amounts))
     return F.coalesce(formula(*decimals).cast("double"), formula(*amounts))
 
 

@@ -59,7 +59,9 @@ def restate_fact_segments(spark: SparkSession, data_dir: str, warehouse_dir: str
     return facts.restate_fact_segments(warehouse)
 
 
-def refresh_from_feeds(spark: SparkSession, data_dir: str, batches: int = 3, output_dir: str | None = None) -> DataFrame:
+def refresh_from_feeds(
+    spark: SparkSession, data_dir: str, batches: int = 3, output_dir: str | None = None
+) -> DataFrame:
     """The stored facts after both feeds have updated the warehouse and its reports."""
     outputs = Outputs(spark, output_dir or new_output_folder(spark, "outputs"))
     load_warehouse(Star.from_tables(spark, data_dir), outputs.warehouse)

@@ -49,7 +49,8 @@ class RunningTotals:
     def add(self, figures: DataFrame, **properties: Any) -> None:
         """Add figures to the stored ones, in one commit with the properties. A group without rows leaves."""
         sums = (F.sum(name).alias(name) for name in _COUNTS)
-        totals = self.table.read().unionByName(figures).groupBy(*self.keys).agg(*sums, exact_sum("total").alias("total"))
+        parts = self.table.read().unionByName(figures)
+        totals = parts.groupBy(*self.keys).agg(*sums, exact_sum("total").alias("total"))
         self.table.replace(totals.where("row_count > 0"), **properties)
 
     def catch_up(self, orders: StoredTable) -> None:
@@ -64,7 +65,8 @@ class RunningTotals:
         left, entered = orders.changes_since(change_no, source)
         change = self.figures(entered)
         if left is not None:
-            change = change.union(self.figures(left).selectExpr(*self.keys, *(f"-{name}" for name in _COUNTS), "-total"))
+            negated = (f"-{name}" for name in (*_COUNTS, "total"))
+            change = change.union(self.figures(left).selectExpr(*self.keys, *negated))
         self.add(change, source_version=source.version)
 
     def read(self) -> DataFrame:

@@ -144,11 +144,12 @@ def dashboard_cells(warehouse: Warehouse) -> DataFrame:
 
 def rows_by_day(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """The stored customers by day of signup with their tenure, and the facts by day of order with their revenue."""
+    columns = {DIM_CUSTOMERS: ("signup_date", "tenure_days"), FACT_ORDERS: ("order_date", "net_revenue")}
     dated = {
-        DIM_CUSTOMERS: outputs[DIM_CUSTOMERS].selectExpr("date(signup_date) AS calendar_day", "double(tenure_days) AS x"),
-        FACT_ORDERS: outputs[FACT_ORDERS].selectExpr("date(order_date) AS calendar_day", "net_revenue AS x"),
+        name: outputs[name].selectExpr(f"date({moment}) AS calendar_day", f"double({summed}) AS value")
+        for name, (moment, summed) in columns.items()
     }
-    figures = F.count("*").alias("row_count"), or_zero(exact_sum("x")).alias("control_total")
+    figures = F.count("*").alias("row_count"), or_zero(exact_sum("value")).alias("control_total")
     return stack_tables(dated, "table_name").groupBy("table_name", "calendar_day").agg(*figures)
 
 

@@ -33,7 +33,7 @@ class AgeImputation(NamedTuple):
 
 
 def _with_effects(customers: DataFrame, training: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add the effect of each customer's segment on age, their number of ``orders`` and the sum of those' channel effects.
+    """Add the effect of each customer's segment on age, their ``orders``, and the summed effects of their channels.
 
     In a channel's effect every customer weighs about the same, so that no single busy account decides it.
     """
@@ -51,7 +51,8 @@ def _with_effects(customers: DataFrame, training: DataFrame, orders: DataFrame)
 def _features() -> list[Column]:
     """The channels, and the segment with a weight that fades as the customer's own orders tell more."""
     evidence = or_zero("orders") + PRIOR_ORDERS
-    prior_weight, segment, channels = PRIOR_ORDERS / evidence, F.col("segment_effect"), or_zero("channel_effects") / evidence
+    prior_weight = PRIOR_ORDERS / evidence
+    segment, channels = F.col("segment_effect"), or_zero("channel_effects") / evidence
     return [prior_weight, segment, segment * prior_weight, channels, channels * prior_weight]
 
 

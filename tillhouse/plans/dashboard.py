@@ -65,7 +65,7 @@ def newest_facts(facts: DataFrame, page: int = EXPLORER_PAGE, size: int = PAGE_S
 
 
 def newest_unstored_facts(star: Star, page: int = EXPLORER_PAGE, size: int = PAGE_SIZE) -> DataFrame:
-    """The same without building all facts: each order gives at least one, so the first n come from the first n orders."""
+    """The same without building all facts. Each order gives at least one, so the first n need only n orders."""
     newest = paginate(star.clean_orders, _newest_first(), 0, max((page + 1) * size, 1))
     orders = materialize(newest.drop("position"))
 

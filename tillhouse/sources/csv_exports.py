@@ -102,7 +102,8 @@ class CsvExport:
         """
         delivered = {name for header in self.paths_by_header for name in header.names}
         columns = [(field.name, field.name, field.type) for field in self.layout.fields if field.name in delivered]
-        columns += [(name, alias, "string") for name, alias in _extra_columns(self.paths_by_header, self.layout).items()]
+        extras = _extra_columns(self.paths_by_header, self.layout)
+        columns += [(name, alias, "string") for name, alias in extras.items()]
 
         def read_alike(header: Header) -> Records:
             accepted, rejected = read_records(self.spark, self.path, self.paths_by_header[header], header, scratch)

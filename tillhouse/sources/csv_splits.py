@@ -42,7 +42,7 @@ class Header(NamedTuple):
 
 
 class Records(NamedTuple):
-    """``accepted`` has ``row_no`` and ``fields``; ``rejected`` has ``file``, ``position``, ``record_text``, ``reason``."""
+    """Records as ``row_no`` and ``fields``, and rejected ones as ``file``, ``position``, text and ``reason``."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -71,7 +71,8 @@ def _survey(lines: DataFrame) -> DataFrame:
 
 
 def _so_far(aggregate: str, group: str, order: str, until: str = "CURRENT ROW") -> Column:
-    return F.expr(f"{aggregate} OVER (PARTITION BY {group} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {until})")
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
+    return F.expr(f"{aggregate} OVER (PARTITION BY {group} ORDER BY {order} {frame})")
 
 
 def _chain(steps: DataFrame, group: str, order: str) -> DataFrame:
@@ -89,7 +90,8 @@ def _effect() -> dict[str, Column]:
     from_outside, from_inside = (
         F.concat_ws("", F.lit(opening), "text").rlike(_ENDS_INSIDE_QUOTES).cast("int") for opening in ("", '"')
     )
-    return {"sets": F.when(from_outside == from_inside, from_outside), "flips": (from_outside > from_inside).cast("int")}
+    sets, flips = F.when(from_outside == from_inside, from_outside), (from_outside > from_inside).cast("int")
+    return {"sets": sets, "flips": flips}
 
 
 def _block_starts(chained: DataFrame) -> DataFrame:
@@ -104,7 +106,8 @@ def _block_starts(chained: DataFrame) -> DataFrame:
     def earlier(aggregate: str) -> Column:
         return F.coalesce(_so_far(aggregate, "file", "block", "1 PRECEDING"), F.lit(0))
 
-    at_start, offset = earlier("last(coalesce(base, 0) ^ flipped)"), earlier("sum(last - first + 1)") + F.expr("1 - first")
+    at_start = earlier("last(coalesce(base, 0) ^ flipped)")
+    offset = earlier("sum(last - first + 1)") + F.expr("1 - first")
     started = _chain(blocks, "file", "block").withColumns({"at_start": at_start, "offset": offset})
     return started.select(*_BLOCK, "at_start", "offset", earlier("max(offset + last_start[at_start])").alias("open"))
 
@@ -146,7 +149,8 @@ def _require_closed_quotes(pieces: DataFrame, source: str) -> bool:
     )
     unclosed, most = files.selectExpr("min(IF(line IS NULL, NULL, (file, line)))", "max(most)").first()
     if unclosed:
-        raise UnclosedQuoteError(f"{source} is damaged: a quote in line {unclosed.line} of {unclosed.file} never closes")
+        place = f"line {unclosed.line} of {unclosed.file}"
+        raise UnclosedQuoteError(f"{source} is damaged: a quote in {place} never closes")
     return bool(most)
 
 
@@ -154,7 +158,9 @@ def _without_line_end(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def read_records(spark: SparkSession, source: str, paths: Sequence[str], header: Header, scratch: str | None) -> Records:
+def read_records(
+    spark: SparkSession, source: str, paths: Sequence[str], header: Header, scratch: str | None
+) -> Records:
     """The records after the header of files that share it, without blank ones. ``row_no`` sorts in file order.
 
     Every line may end in LF or CRLF, and line breaks inside quotes are kept as they are. Records with more fields than

@@ -59,7 +59,8 @@ def once_per_batch(table: StoredTable, store: Callable[..., None]) -> Callable[[
     """Call ``store`` with each batch that the table lacks, and with properties that it must commit together with it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stream_id, stored = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), table.current().properties
+        stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stored = table.current().properties
         if stored.get("stream_id", stream_id) != stream_id:
             raise RuntimeError(f"{table.path} was filled from another checkpoint, whose state this one lacks")
         if batch_id > stored.get("batch_id", -1):
