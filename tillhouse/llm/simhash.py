@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_texts
+from tillhouse.llm.removal import without_keys
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sizes import measured
@@ -207,7 +208,7 @@ def drop_near_duplicates(
     rows = materialize(docs.select(member.alias("member"), simhash(text_column, shingle_words).alias("fingerprint")))
     members = _with_first_member(rows, max_distance=max_distance, **join_options).groupBy("member", "first").count()
     surplus = materialize(members.where("member <> first OR count > 1").selectExpr("member", "member = first AS stays"))
-    kept = docs.join(surplus, member == surplus["member"], "left_anti")
+    kept = without_keys(docs, member, surplus.select("member"))
     repeated = surplus.where("stays")
     if repeated.isEmpty():
         return kept
