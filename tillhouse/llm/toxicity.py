@@ -14,7 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Words, hash_strings, list_array, map_texts, split_words, struct_array, valid_text
+from tillhouse.llm.batches import (
+    Words,
+    hash_strings,
+    list_array,
+    map_texts,
+    slices,
+    split_words,
+    struct_array,
+    valid_text,
+)
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 THRESHOLD = 0.3
@@ -73,22 +82,45 @@ def _hazards(logits: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, logits)
 
 
-def _evidence(
-    features: np.ndarray, codes: np.ndarray, texts: np.ndarray, toxic: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _word_counts(texts: pa.Array, toxic: np.ndarray) -> pa.Table:
+    """Each ``word`` with the numbers of ``toxic`` and of ``clean`` texts that have it."""
+    words = split_words(texts)
+    encoded = words.values.dictionary_encode()
+    owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+    owners, codes = np.divmod(pc.unique(owners << 32 | encoded.indices.to_numpy()).to_numpy(), 2**32)
+    counts = (np.bincount(codes[toxic[owners] == label], minlength=len(encoded.dictionary)) for label in (True, False))
+    return pa.table([encoded.dictionary, *counts], ["word", "toxic", "clean"])
+
+
+def _evidence(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that toxic texts have several times as often as clean ones, and the logarithm of that ratio."""
-    texts, codes = np.divmod(pc.unique(texts.astype(np.int64) * len(features) + codes).to_numpy(), len(features))
+    counts = pa.concat_tables(_word_counts(texts[part], toxic[part]) for part in slices(texts))
+    counts = counts.group_by("word", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
+    features = _features(counts["word"].combine_chunks())
     distinct, inverse = np.unique(features.ravel(), return_inverse=True)
+    in_toxic, in_clean = counts["toxic_sum"].to_numpy(), counts["clean_sum"].to_numpy()
 
-    def smoothed_rate(chosen: np.ndarray) -> np.ndarray:
-        counts = np.bincount(inverse, np.repeat(np.bincount(chosen, minlength=len(features)), features.shape[1]))
-        return counts * len(codes) / max(len(chosen), 1) + _SMOOTHING
+    def smoothed_rate(by_word: np.ndarray) -> np.ndarray:
+        by_feature = np.bincount(inverse, np.repeat(by_word, features.shape[1]))
+        return by_feature * (in_toxic.sum() + in_clean.sum()) / max(by_word.sum(), 1) + _SMOOTHING
 
-    evidence = np.log(smoothed_rate(codes[toxic[texts]]) / smoothed_rate(codes[~toxic[texts]]))
+    evidence = np.log(smoothed_rate(in_toxic) / smoothed_rate(in_clean))
     suspect = (evidence > _MIN_EVIDENCE) & (distinct != 0)
     return distinct[suspect], evidence[suspect]
 
 
+def _bags(texts: pa.Array, known: np.ndarray) -> list[np.ndarray]:
+    """Each sentence's text, and the sentence and the slot of each occurrence of a known feature."""
+    parts, sentences = [np.empty((3, 0), np.int64)], 0
+    for part in slices(texts):
+        _, vocabulary, codes, firsts, text_of = _sentences(texts[part])
+        slots = _slots(_features(vocabulary), known)[codes]
+        at, kinds = np.nonzero(slots < len(known))
+        parts.append((part.start + text_of, sentences + np.searchsorted(firsts, at, "right") - 1, slots[at, kinds]))
+        sentences += len(firsts)
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
 def _descend(gradient_at: Callable[[np.ndarray], np.ndarray], values: np.ndarray, floor: np.ndarray) -> np.ndarray:
     """Minimise by Adam with a falling step size, keeping the values at or above ``floor``."""
     mean, square = np.zeros_like(values), np.zeros_like(values)
@@ -107,21 +139,15 @@ def _fit(texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, penalty: fl
     The penalty eases as a feature's evidence grows; otherwise any rare word of a toxic document would explain it as
     well as its insults. Weights are never negative, so that harmless words cannot talk an insult away.
     """
-    vocabulary, codes, firsts, text_of = _sentences(texts)[1:]
+    known, evidence = _evidence(texts, toxic) if len(texts) else (np.empty(0, np.uint64), np.empty(0))
+    text_of, in_sentence, slot = _bags(texts, known)
     if not toxic[text_of].any():
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
-    sentence_of = np.repeat(np.arange(len(firsts), dtype=np.int32), np.diff(firsts, append=len(codes)))
-    features = _features(vocabulary)
-    known, evidence = _evidence(features, codes, text_of[sentence_of], toxic)
-    slots = _slots(features, known)
-    suspects = np.flatnonzero((slots < len(known)).any(axis=1)[codes])
-    rows, columns = np.nonzero(slots[codes[suspects]] < len(known))
-    in_sentence, slot = sentence_of[suspects[rows]], slots[codes[suspects[rows]], columns]
+        return ToxicityModel(known, evidence, -np.inf)
     expected, stiffness = (evidence - _MIN_EVIDENCE) / 2, penalty / evidence**4
 
     def gradient_at(values: np.ndarray) -> np.ndarray:
         weights, bias = values[:-1], values[-1]
-        hazards = _hazards(bias + np.bincount(in_sentence, weights[slot], len(firsts)))
+        hazards = _hazards(bias + np.bincount(in_sentence, weights[slot], len(text_of)))
         totals = np.bincount(text_of, hazards, len(texts)).clip(1e-12, 500)
         by_logit = (importance * np.where(toxic, -1 / np.expm1(totals), 1))[text_of] * -np.expm1(-hazards)
         by_weight = np.bincount(slot, by_logit[in_sentence], len(known)) + stiffness * (weights - expected)
