@@ -33,7 +33,8 @@ def brute_force(texts, target, order, prior):
 
     for number, own in enumerate(events):
         wanted, everything = (
-            [gram for other in chosen if other != number for gram in events[other]] for chosen in (target, range(len(texts)))
+            [gram for other in chosen if other != number for gram in events[other]]
+            for chosen in (target, range(len(texts)))
         )
         losses = mean_loss(own, wanted, len(wanted)), mean_loss(own, everything, len(wanted))
         yield len(own), *losses, losses[0] - losses[1]
@@ -44,7 +45,8 @@ def test_it_matches_brute_force_at_any_block_size(spark, order, block_bytes):
     texts = [prose(seed, seed, "abcdefgh"[: 3 + seed % 6]) for seed in range(60)] + ODD_TEXTS
     target = range(0, len(texts), 6)
     marks = ids(spark, [*target, 0, None, *range(1000, 1100)])
-    rows = by_id(cross_entropy_difference(documents(spark, texts), marks, order=order, prior_count=5, block_bytes=block_bytes))
+    docs = documents(spark, texts)
+    rows = by_id(cross_entropy_difference(docs, marks, order=order, prior_count=5, block_bytes=block_bytes))
     assert np.allclose([row[1:] for row in rows], list(brute_force(texts, target, order, 5)), atol=1e-5)
 
 

@@ -67,7 +67,8 @@ def test_it_matches_brute_force_however_the_benchmark_is_cut(spark, shard_bytes)
 
 def test_a_leak_at_the_end_of_a_very_long_text(spark):
     item = prose(1, 12)
-    (row,) = find_contamination(documents(spark, [f"{prose(2, 700_000)} {item}"]), benchmark_of(spark, [(7, item)])).collect()
+    docs = documents(spark, [f"{prose(2, 700_000)} {item}"])
+    (row,) = find_contamination(docs, benchmark_of(spark, [(7, item)])).collect()
     assert row[1:] == (700_012, [(700_000, 700_012)], 12, ["7"])
 
 

@@ -96,6 +96,7 @@ def test_the_query_counts_the_core_phrases_without_python_or_a_shuffle(spark):
             if words[start : start + len(phrase.split())] == phrase.split()
         ]
         starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        first, last = min(starts, default=None), max(starts, default=None)
+        assert row[1:6] == (len(words), len(places), first, last, ",".join(labels))
         assert set(labels) <= set(row.labels.split(","))
-    assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString().replace("python", ""))
+    assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())

@@ -39,8 +39,12 @@ def close_pairs(fingerprints, distance=4):
 
 def test_fingerprints_are_the_majority_of_sparks_own_hashes(spark):
     texts = [*ODD_TEXTS, "A b\x0bC\x1cd É e f", "a a a a a b", "a b c d", prose(1, 3000)]
-    split = [[word.encode().lower().decode() for word in re.findall(r"[^\x20\x09-\x0D]+", text or "")] for text in texts]
-    shingles = [(n, " ".join(words[at : at + 4])) for n, words in enumerate(split) for at in range(max(len(words) - 3, bool(words)))]
+    split = [re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode()) for text in texts]
+    shingles = [
+        (number, " ".join(words[at : at + 4]))
+        for number, words in enumerate(split)
+        for at in range(max(len(words) - 3, bool(words)))
+    ]
     hashes = tuples(frame(spark, shingles, "n bigint, shingle string").select("n", F.xxhash64("shingle")))
     for number, fingerprint in by_id(documents(spark, texts).select("doc_id", simhash("text"))):
         own = [value for n, value in hashes if n == number]
@@ -51,9 +55,13 @@ def test_fingerprints_are_the_majority_of_sparks_own_hashes(spark):
 def test_the_embedding_holds_each_segments_popcount(spark, bits):
     values = [signed(random.Random(seed).getrandbits(64)) for seed in range(20)] + [0, -1]
     points = tuples(frame(spark, zip(values), "f bigint").select("f", popcount_embedding(F.col("f"), bits)))
-    counts = {value: np.array([(value % 2**64 >> at & 2**bits - 1).bit_count() for at in range(0, 64, bits)]) for value in values}
+    counts = {
+        value: np.array([(value % 2**64 >> at & 2**bits - 1).bit_count() for at in range(0, 64, bits)])
+        for value in values
+    }
     for (a, point_a), (b, point_b) in combinations(points, 2):
-        assert ((point_a ^ point_b) % 2**64).bit_count() == abs(counts[a] - counts[b]).sum() <= ((a ^ b) % 2**64).bit_count()
+        manhattan = abs(counts[a] - counts[b]).sum()
+        assert ((point_a ^ point_b) % 2**64).bit_count() == manhattan <= ((a ^ b) % 2**64).bit_count()
 
 
 @pytest.mark.parametrize(("points", "grids"), [(0, 15), (10**6, 15), (10**8, 35), (10**10, 210)])
@@ -89,7 +97,8 @@ def test_one_row_of_each_group_stays(spark, as_if_large):
 
 
 def test_empty_tables(spark):
-    assert near_duplicate_groups(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
+    docs = documents(spark, [])
+    assert near_duplicate_groups(docs).count() == drop_near_duplicates(docs).count() == 0
 
 
 def test_the_query_matches_all_pairs(spark):

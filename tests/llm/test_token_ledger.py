@@ -14,7 +14,8 @@ from tillhouse.sources.stored_table import StoredTable
 
 
 def counts(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "doc_id bigint, tokenizer string, source string, lang string, tokens bigint"))
+    columns = "doc_id bigint, tokenizer string, source string, lang string, tokens bigint"
+    return with_clashing_columns(frame(spark, rows, columns))
 
 
 def deletes(spark, rows):
@@ -32,7 +33,8 @@ def test_counts_agree_with_another_implementation_of_the_vocabulary(spark):
     texts = [*ODD_TEXTS, "It's  <|endoftext|>\n\n 2024!", prose(1, 100_000)]
     tokenizer = Tokenizer(spark)
     docs = documents(spark, texts).withColumns({"source": F.lit("web"), "lang": F.lit("en")})
-    assert [row.tokens for row in by_id(count_tokens(docs, tokenizer))] == [len(other.encode(text or "")) for text in texts]
+    expected = [len(other.encode(text or "")) for text in texts]
+    assert [row.tokens for row in by_id(count_tokens(docs, tokenizer))] == expected
     assert tokenizer.version != Tokenizer(spark, pieces=r"\s+|\S+").version
 
 
@@ -41,7 +43,10 @@ def test_totals_equal_a_recount_after_every_batch(spark, ledger):
     keys = [(doc_id, version) for doc_id in [None, *range(15)] for version in ("v1", None)]
     for batch_id in (5, 2, 3, 9):
         gone = chance.sample(keys, 8)
-        changed = {key: (chance.choice(["a", None]), chance.choice(["en", "de"]), chance.randrange(4)) for key in chance.sample(keys, 14)}
+        changed = {
+            key: (chance.choice(["a", None]), chance.choice(["en", "de"]), chance.randrange(4))
+            for key in chance.sample(keys, 14)
+        }
         assert ledger.commit(batch_id, counts(spark, [key + new for key, new in changed.items()]), deletes(spark, gone))
         state = {key: old for key, old in state.items() if key not in gone} | changed
         sizes, sums = Counter(), Counter()

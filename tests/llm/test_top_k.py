@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,12 @@ def vectors_of(spark, rows, kind="int64"):
 
 
 def brute_force(asking, rows, k):
-    return [
-        (query_id, rank, vec_id, -negated)
-        for query_id, query in sorted(asking)
-        for rank, (negated, vec_id) in enumerate(
-            sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id)[:k], 1
-        )
-    ]
+    found = []
+    for query_id, query in sorted(asking):
+        scored = [(vec_id, sum(map(mul, query, vector))) for vec_id, vector in rows if vec_id != query_id]
+        best = sorted(scored, key=lambda pair: (-pair[1], pair[0]))[:k]
+        found += [(query_id, rank, *pair) for rank, pair in enumerate(best, start=1)]
+    return found
 
 
 def test_the_tree_prunes_and_a_shared_score_prunes_more():
@@ -44,7 +44,8 @@ def test_ties_copies_and_ragged_vectors_at_any_tiling(spark, sizes):
     vectors = [chance.integers(-2, 3, chance.integers(0, 5)).tolist() for _ in range(800)] + [[2, 2, 2, 2]] * 400
     rows = [*enumerate(vectors, -100), (5, vectors[105])]
     asking = rows[:-1:25]
-    found = top_k_inner_products(vectors_of(spark, asking * 2), vectors_of(spark, [*rows, (None, [9]), (7, None)]), 7, **sizes)
+    candidates = vectors_of(spark, [*rows, (None, [9]), (7, None)])
+    found = top_k_inner_products(vectors_of(spark, asking * 2), candidates, 7, **sizes)
     assert sorted(tuples(found)) == brute_force(asking, rows, 7)
 
 

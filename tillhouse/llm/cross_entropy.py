@@ -96,7 +96,8 @@ def _pack_counts(counts: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """Nearly all counts fit a byte. The others leave the highest byte in their place and follow in full."""
     large = np.flatnonzero(counts >= _LARGE)
     small = np.minimum(counts, _LARGE).astype(np.uint8)
-    return struct_array(small=_pack(small, cuts), large=_pack(counts[large].astype(np.int64), np.searchsorted(large, cuts)))
+    in_full = _pack(counts[large].astype(np.int64), np.searchsorted(large, cuts))
+    return struct_array(small=_pack(small, cuts), large=in_full)
 
 
 def _unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:

@@ -61,7 +61,8 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     kept = (kinds | np.roll(kinds, 1)) > 0
     kept[starts[:-1]] = True
     kept &= np.repeat(np.maximum.reduceat(kinds, starts[:-1]) == 2, np.diff(starts))
-    return np.where(kinds, points, _SPACE)[kept], np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(starts))[kept]
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(starts))
+    return np.where(kinds, points, _SPACE)[kept], owners[kept]
 
 
 def _count_trigrams(texts: pa.Array, row_of_text: np.ndarray) -> _Trigrams:
@@ -105,7 +106,8 @@ def _counts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         for part in slices(batch["text"]):
             languages = batch["language"][part].dictionary_encode()
             codes, rows, columns, counts = _count_trigrams(batch["text"][part], languages.indices.to_numpy())
-            yield pa.record_batch({"language": languages.dictionary.take(rows), "code": codes[columns], "count": counts})
+            names = languages.dictionary.take(rows)
+            yield pa.record_batch({"language": names, "code": codes[columns], "count": counts})
 
 
 def _bundles_by_language(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
@@ -124,7 +126,7 @@ def train_languages(
 
     Rows without a language or without a letter are ignored. Only counts of trigrams are shuffled.
     """
-    labelled = docs.select(F.col(language_column).cast("string").alias("language"), valid_text(text_column).alias("text"))
+    labelled = docs.select(F.col(language_column).cast("string"), valid_text(text_column)).toDF("language", "text")
     sums = (
         labelled.dropna()
         .mapInArrow(_counts_by_language, "language string, code bigint, count bigint")
@@ -134,7 +136,7 @@ def train_languages(
         .groupBy("language", "axis")
         .agg(F.sum("value").alias("value"))
     )
-    vectors = sums.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("sum"))
+    vectors = sums.groupBy("language").agg(F.expr("sort_array(collect_list((axis, value))).value AS sum"))
     found = vectors.orderBy("language").limit(MAX_LANGUAGES + 1).toArrow()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"The column {language_column} has over {MAX_LANGUAGES} values, so they are hardly languages")

@@ -41,7 +41,7 @@ SPDX = "spdx license identifier"
 
 _OVERRULING = (
     ("gpl-compatible", "compatible", f"(gnu )?gpl(v2|v3)? compatible|compatible with the (gnu )?(gpl|{GPL})"),
-    ("gpl-classpath-exception", "classpath", f"((gnu )?(gpl|gplv2|{GPL}) ({V}2 (0 )?)?with (the )?)?classpath exception"),
+    ("gpl-classpath-exception", "classpath", f"((gpl|gplv2|{GPL}) ({V}2 (0 )?)?with (the )?)?classpath exception"),
     ("gpl-gcc-exception", "gcc", "gcc runtime library exception"),
     ("gpl-font-exception", "font", "as a special exception if you create a document which uses this font"),
     ("gpl-bison-exception", "bison", "larger work that contains part or all of the bison parser skeleton"),
@@ -57,7 +57,7 @@ _WORDING = (
     ("mit", "spdx", f"{SPDX} mit"),
     ("mit-0", "spdx", f"{SPDX} mit 0"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
-    ("apache-2.0", "apache", f"licensed under the apache {LICENSE} version 2 0 the {LICENSE} you may not use this file"),
+    ("apache-2.0", "apache", f"apache {LICENSE} version 2 0 the {LICENSE} you may not use this file"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more contributor"),
     ("apache-1.1", "apache", "this product includes software developed by the apache (software foundation|group)"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
@@ -103,7 +103,7 @@ _WORDING = (
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
     ("proprietary", "prohibited", r"unauthori[sz]ed (copying|reproduction|distribution) (\w+ ){0,10}prohibited"),
     ("proprietary", "confidential", "(proprietary and confidential|confidential and proprietary)( information)?"),
-    ("proprietary", "written", r"(reproduced|copied|republished) (\w+ ){0,8}without (\w+ ){0,3}written (permission|consent)"),
+    ("proprietary", "written", r"(reproduced|copied) (\w+ ){0,8}without (\w+ ){0,3}written (permission|consent)"),
     ("proprietary", "genehmigung", r"nachdruck (\w+ ){0,4}nur mit (\w+ ){0,2}genehmigung"),
     ("proprietary", "interdite", r"reproduction (\w+ ){0,6}interdite"),
     ("proprietary", "prohibida", "prohibida (la|su) reproducción"),

@@ -51,7 +51,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as kind:start:end, with the number and a digest of those that a signature found."""
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     def of_kinds(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))

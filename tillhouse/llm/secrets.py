@@ -13,11 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import constant, indexes, let, merge_spans, running_maxima, running_sums
+from tillhouse.llm.arrays import constant, let, merge_spans, running_maxima, running_sums
 
 
 class Signature(NamedTuple):
-    """The secret is ``group``, with which the pattern must end. Matches where it is under ``min_length`` are dropped."""
+    """The secret is ``group``, with which the pattern must end. A match is dropped if that is under ``min_length``."""
 
     kind: str
     pattern: str
@@ -95,7 +95,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         lost = F.when(leaves >= 0, gains[counts[leaves] - 1]).otherwise(0.0)
         total = before["total"] + F.when(enters == leaves, 0.0).otherwise(gains[counts[enters]] - lost)
         return state(
-            F.transform(counts, lambda count, code: count + (code == enters).cast("int") - (code == leaves).cast("int")),
+            F.transform(counts, lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int")),
             total,
             F.when(step["full"], F.least(before["lowest"], total)).otherwise(before["lowest"]),
         )
@@ -237,14 +237,19 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def redact_secrets(
-    docs: DataFrame, text_column: str = "text", length_column: str | None = None, placeholder: str = PLACEHOLDER, **rules
+    docs: DataFrame,
+    text_column: str = "text",
+    length_column: str | None = None,
+    placeholder: str = PLACEHOLDER,
+    **rules,
 ) -> DataFrame:
     """All rows and columns, with each secret replaced and, if the table has ``length_column``, its new length there.
 
     Rows without a secret, those with a null or empty text too, stay as they are. ``rules`` go to ``secret_spans``.
     """
     text, row = F.col(text_column), F.col("row")
-    redacted = docs.select(F.struct("*").alias("row"), redact(text, secret_spans(text, **rules), placeholder).alias("text"))
+    safe_text = redact(text, secret_spans(text, **rules), placeholder)
+    redacted = docs.select(F.struct("*").alias("row"), safe_text.alias("text"))
     changed = row.withField(text_column, F.col("text"))
     if length_column in docs.columns:
         changed = changed.withField(length_column, F.length("text").cast(docs.schema[length_column].dataType))
