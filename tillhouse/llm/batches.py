@@ -21,17 +21,21 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def slices(texts: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
-    """Consecutive runs of whole texts of at most ``SLICE_BYTES``. A longer text makes a run of its own."""
-    offsets = offsets_of(pc.binary_length(texts).to_numpy())
-    start = 0
-    while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+def runs_within(sizes: np.ndarray, limit: int, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
+    """Consecutive runs of rows whose sizes add up to at most ``limit``. A larger row makes a run of its own."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        fitting = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
 
 
+def slices(texts: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
+    """Runs of whole texts of at most ``SLICE_BYTES``."""
+    return runs_within(pc.binary_length(texts).to_numpy(), SLICE_BYTES, max_rows)
+
+
 def map_texts(
     text: Column | str, kernel: Callable[[pa.Array], pa.Array], result_type: str, max_rows: int = SLICE_ROWS
 ) -> Column:

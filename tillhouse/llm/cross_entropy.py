@@ -17,14 +17,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import hash_strings, offsets_of, slices, split_words, struct_array, valid_text
-from tillhouse.session import SHUFFLE_PARTITIONS
+from tillhouse.functions.numbers import or_zero
+from tillhouse.llm.batches import hash_strings, offsets_of, runs_within, slices, split_words, struct_array, valid_text
 
 ORDER = 2
-BLOCK_BYTES = 2**23
+MIN_BLOCK_BYTES = 2**23
+_TEXT_BYTES_A_MESSAGE, _TOKENS_AT_ONCE = 128, 2**16
 
 # A context's own counts and the next shorter model weigh the same once the context has been seen this often.
 PRIOR_COUNT = 200.0
@@ -39,8 +40,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _LARGE = 255
 _COUNTS = "struct<small: binary, large: binary>"
-_QUESTION = f"block bigint, shard bigint, grams binary, target {_COUNTS}, background {_COUNTS}"
-_ANSWER = f"block bigint, shard bigint, target {_COUNTS}, background {_COUNTS}"
+_QUESTION = f"block int, shard int, grams binary, target {_COUNTS}, background {_COUNTS}"
+_ANSWER = f"block int, shard int, target {_COUNTS}, background {_COUNTS}"
 _SCORES = "n_tokens bigint, target_bits double, background_bits double, score double"
 
 
@@ -66,20 +67,36 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(sizes)
 
 
-def _read_block(rows: pa.Table, order: int) -> _Block:
-    """The rows with a text are the documents; the others only mark their id as part of the target."""
-    docs, marks = rows.filter(rows["text"].is_valid()), rows["id"].filter(rows["text"].is_null())
-    tokens, sizes = _tokens(docs["text"].combine_chunks())
+def _gram_hashes(tokens: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    """For each length, the hash of the n-gram that ends at each token."""
     grams = np.empty((order, len(tokens)), np.uint64)
     grams[0] = earlier = tokens
     for length in range(1, order):
         earlier = np.roll(earlier, 1)
         earlier[offsets_of(sizes)[:-1]] = _BOUNDARY
         grams[length] = (grams[length - 1] ^ grams[length - 1] >> np.uint64(29)) * _MIXER + earlier
-    encoded = pa.array(grams.ravel()).dictionary_encode()
-    distinct, ranks = np.unique(np.append(encoded.dictionary.to_numpy(), _EMPTY_GRAM), return_inverse=True)
-    places = ranks.astype(np.int32)[encoded.indices.to_numpy()].reshape(order, -1)
-    return _Block(docs["id"], pc.is_in(docs["id"], marks.combine_chunks()).to_numpy(), sizes, distinct, places)
+    return grams
+
+
+def _numbered(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The empty n-gram and the distinct others, sorted, and each given one's place among them.
+
+    This takes half the memory of ``np.unique``.
+    """
+    order = np.argsort(grams, axis=None)
+    in_order = np.append(_EMPTY_GRAM, grams.ravel()[order])
+    is_new = in_order[1:] != in_order[:-1]
+    places = np.empty(grams.size, np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32)
+    return in_order[np.append(True, is_new)], places.reshape(grams.shape)
+
+
+def _read_block(rows: pa.Table, order: int) -> _Block:
+    """The rows with a text are the documents; the others only mark their id as part of the target."""
+    docs, marks = rows.filter(rows["text"].is_valid()), rows["id"].filter(rows["text"].is_null())
+    tokens, sizes = _tokens(docs["text"].combine_chunks())
+    is_target = pc.is_in(docs["id"], marks.combine_chunks()).to_numpy()
+    return _Block(docs["id"], is_target, sizes, *_numbered(_gram_hashes(tokens, sizes, order)))
 
 
 def _pack(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
@@ -118,14 +135,14 @@ def _ask(rows: pa.Table, order: int, shards: int) -> pa.Table:
         counts[0] = chosen.shape[1]
         return _pack_counts(counts, cuts)
 
-    address = {"block": pa.repeat(rows["block"][0], len(receivers)), "shard": receivers}
+    address = {"block": pa.repeat(rows["block"][0], len(receivers)), "shard": receivers.astype(np.int32)}
     counts = {"target": counted(places[:, np.repeat(is_target, sizes)]), "background": counted(places)}
     return pa.table({**address, "grams": _pack(grams, cuts), **counts})
 
 
 def _answer(messages: pa.Table) -> pa.Table:
     """A shard's messages with the totals of all blocks in place of each block's counts, and without the n-grams."""
-    places = pa.array(_unpack(messages["grams"], np.uint64)).dictionary_encode().indices.to_numpy()
+    places = _numbered(_unpack(messages["grams"], np.uint64))[1]
     cuts = offsets_of([len(grams) // 8 for grams in messages["grams"].to_numpy()])
     totals = {
         name: _pack_counts(np.bincount(places, _unpack_counts(messages[name]))[places], cuts)
@@ -134,7 +151,7 @@ def _answer(messages: pa.Table) -> pa.Table:
     return pa.table({"block": messages["block"], "shard": messages["shard"], **totals})
 
 
-def _losses(counts: list[np.ndarray], mass: np.ndarray, sizes: np.ndarray, prior: float) -> np.ndarray:
+def _losses(counts: np.ndarray, mass: np.ndarray, sizes: np.ndarray, prior: float) -> np.ndarray:
     """Each token's loss in bits, from the counts of the n-grams that end with it, shortest first.
 
     Single words get add-one smoothing, and each longer model takes the shorter as its Dirichlet prior.
@@ -150,26 +167,34 @@ def _losses(counts: list[np.ndarray], mass: np.ndarray, sizes: np.ndarray, prior
 
 def _own_counts(places: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """How often the n-gram at each token occurs in the token's own text."""
-    cells = pa.array(owners.astype(np.int64) << 32 | places).dictionary_encode().indices.to_numpy()
-    return np.bincount(cells).astype(np.float32)[cells]
+    _, cells, counts = np.unique(owners << 32 | places, return_inverse=True, return_counts=True)
+    return counts[cells].reshape(places.shape)
 
 
-def _score(rows: pa.Table, answers: pa.Table, order: int, vocabulary: int, prior: float) -> pa.Table:
-    ids, is_target, sizes, _, places = _read_block(rows, order)
-    owners = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
-    own = [_own_counts(of_length, owners) for of_length in places]
-    in_target, in_all = (_unpack_counts(answers.sort_by("shard")[model]) for model in ("target", "background"))
-    matched_size = in_target[0] - sizes * is_target
+def _mean_losses(
+    places: np.ndarray, sizes: np.ndarray, is_target: np.ndarray, models: list, vocabulary: int, prior: float
+) -> np.ndarray:
+    """The texts' mean losses under the target's counts and under the corpus's, both without the text's own."""
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    own, matched_size = _own_counts(places, owners), models[0][0] - sizes * is_target
 
     def mean_loss(totals: np.ndarray, is_member: np.ndarray) -> np.ndarray:
-        scale = (matched_size / np.maximum(totals[0] - sizes * is_member, 1)).astype(np.float32)[owners]
-        counts = [(totals.astype(np.float32)[at] - mine * is_member[owners]) * scale for at, mine in zip(places, own)]
-        mass = (matched_size + vocabulary).astype(np.float32)[owners]
-        return np.bincount(owners, _losses(counts, mass, sizes, prior)) / sizes
+        scale = matched_size / np.maximum(totals[0] - sizes * is_member, 1)
+        counts = (totals[places] - own * is_member[owners]) * scale[owners]
+        return np.bincount(owners, _losses(counts, (matched_size + vocabulary)[owners], sizes, prior)) / sizes
 
-    target, background = mean_loss(in_target, is_target), mean_loss(in_all, np.ones(len(ids), bool))
-    columns = {"n_tokens": sizes, "target_bits": target, "background_bits": background, "score": target - background}
-    return pa.table({"id": ids, **columns})
+    return np.stack([mean_loss(models[0], is_target), mean_loss(models[1], np.ones_like(is_target))])
+
+
+def _score(rows: pa.Table, answers: pa.Table, order: int, vocabulary: int, prior: float) -> pa.Table:
+    ids, is_target, sizes, _, places = _read_block(rows, order)
+    models = [_unpack_counts(answers.sort_by("shard")[name]) for name in ("target", "background")]
+    bounds, losses = offsets_of(sizes), np.empty((2, len(ids)))
+    for part in runs_within(sizes, _TOKENS_AT_ONCE):
+        tokens = places[:, bounds[part.start] : bounds[part.stop]]
+        losses[:, part] = _mean_losses(tokens, sizes[part], is_target[part], models, vocabulary, prior)
+    columns = [ids, sizes, *losses, losses[0] - losses[1]]
+    return pa.table(columns, ["id", "n_tokens", "target_bits", "background_bits", "score"])
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +210,7 @@ def cross_entropy_difference(
     *,
     order: int = ORDER,
     prior_count: float = PRIOR_COUNT,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -199,22 +224,27 @@ def cross_entropy_difference(
     Null, unknown and repeated target ids change nothing. Any ASCII character but a letter or digit separates words,
     and A-Z are lower-cased. Words and n-grams are told apart by 64-bit hashes.
 
-    Rows with the same id share a block, and a task needs about 25 times ``block_bytes`` of memory. Larger blocks send
-    fewer and fuller messages, so raise it as far as that allows for corpora of terabytes.
+    Rows with the same id share a block. Unless ``block_bytes`` is given, blocks grow with the root of the corpus so
+    that messages stay full, from 8 MB up to about 110 MB at 100 TB. A task needs some 15 times as much memory.
     """
     texts = docs.select(F.col(id_column).alias("id"), valid_text(text_column).alias("text"))
     words = texts.select("text").mapInArrow(_distinct_words, "word bigint, bytes bigint")
-    vocabulary, size = words.agg(F.count_distinct("word"), F.sum("bytes")).first()
-    blocks = max(math.ceil((size or 0) / block_bytes), int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    vocabulary, size = words.agg(F.count_distinct("word"), or_zero(F.sum("bytes"))).first()
+    block_bytes = block_bytes or max(MIN_BLOCK_BYTES, math.sqrt(size * _TEXT_BYTES_A_MESSAGE))
+    blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+
+    def one_task_each(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(blocks, number).groupBy(number)
 
     id_type = texts.schema["id"].dataType
     marks = target_ids.select(F.col(id_column).cast(id_type).alias("id")).dropna().distinct()
     # A block depends on nothing but its rows, so a task that is run again asks for and scores the very same n-grams.
     block = F.pmod(F.when(F.isnull("id"), F.xxhash64("text")).otherwise(F.xxhash64("id")), F.lit(blocks))
-    by_block = texts.unionByName(marks, allowMissingColumns=True).withColumn("block", block).groupBy("block")
+    dealt = texts.unionByName(marks, allowMissingColumns=True).withColumn("block", block.cast("int"))
+    by_block = one_task_each(dealt, "block")
     questions = by_block.applyInArrow(lambda rows: _ask(rows, order, blocks), _QUESTION)
-    answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWER)
-    scores = by_block.cogroup(answers.groupBy("block")).applyInArrow(
+    answers = one_task_each(questions, "shard").applyInArrow(_answer, _ANSWER)
+    scores = by_block.cogroup(one_task_each(answers, "block")).applyInArrow(
         lambda rows, totals: _score(rows, totals, order, vocabulary, prior_count),
         f"id {id_type.simpleString()}, {_SCORES}",
     )
