@@ -30,7 +30,7 @@ def ledger(spark, tmp_path):
 def test_counts_agree_with_another_implementation_of_the_vocabulary(spark):
     other = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     other.encode_special_tokens = True
-    texts = [*ODD_TEXTS, "It's  <|endoftext|>\n\n 2024!", prose(1, 100_000)]
+    texts = [*ODD_TEXTS, "It's  <|endoftext|>\n\n 2024!", prose(1, 100_000), "\n" * 1_100_000 + "é \x1c 数's"]
     tokenizer = Tokenizer(spark)
     docs = documents(spark, texts).withColumns({"source": F.lit("web"), "lang": F.lit("en")})
     expected = [len(other.encode(text or "")) for text in texts]

@@ -3,9 +3,11 @@
 import base64
 import hashlib
 import os
+from collections import Counter
 from pathlib import PurePosixPath
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 
@@ -17,24 +19,35 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE cuts a text into pieces before it merges bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern matcher of tiktoken overflows on a run of a million spaces, so longer texts than this are cut for it.
+_LONG_TEXT = 200_000
+
 
 class _Counter:
-    """Builds its encoder on first use, which is in the task and not on the driver."""
+    """Builds its encoders on first use, so that only the vocabulary file travels to the tasks."""
 
     def __init__(self, vocabulary: bytes, pieces: str):
-        self.vocabulary, self.pieces, self.encoder = vocabulary, pieces, None
+        self.vocabulary, self.pieces, self.encoders = vocabulary, pieces, {}
 
-    def count(self, texts: pa.Array) -> pa.Array:
-        if self.encoder is None:
+    def _encode(self, text: str, pattern: str) -> list[int]:
+        if pattern not in self.encoders:
             lines = map(bytes.split, filter(None, self.vocabulary.splitlines()))
             ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-            self.encoder = tiktoken.Encoding("counter", pat_str=self.pieces, mergeable_ranks=ranks, special_tokens={})
-        tokens = map(self.encoder.encode_ordinary, texts.to_numpy(zero_copy_only=False))
-        return pa.array(map(len, tokens), pa.int64())
+            self.encoders[pattern] = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return self.encoders[pattern].encode_ordinary(text)
+
+    def _count(self, text: str) -> int:
+        if len(text) < _LONG_TEXT:
+            return len(self._encode(text, self.pieces))
+        pieces = Counter(found[0] for found in regex.finditer(self.pieces, text))
+        return sum(times * len(self._encode(piece, "(?s).+")) for piece, times in pieces.items())
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._count, texts.to_numpy(zero_copy_only=False)), pa.int64())
 
 
 class Tokenizer:
-    """The vocabulary in a ``.tiktoken`` rank file, which only the driver has to reach.
+    """The vocabulary in a ``.tiktoken`` rank file, which the executors need not be able to reach.
 
     A bare file name is looked up in the folder that ``TOKENIZER_DIR`` names. The ``version`` is the file's
     name and a digest of what it holds, so counts from a changed vocabulary never mix with older ones.
