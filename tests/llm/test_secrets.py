@@ -102,6 +102,11 @@ def test_a_very_long_text_with_very_many_secrets(spark):
     assert redact_secrets(documents(spark, [text])).first().text == "ü passwd=[SECRET] " * 30_000 + "[SECRET]"
 
 
+def test_a_random_stretch_is_found_wherever_it_lies_in_a_long_run(spark):
+    texts = ["A" * before + "B1C2D3E4F5G6H7I8J" + "A" * 1500 for before in range(1000, 1030)]
+    assert spans_of(spark, texts) == [[("entropy_upper", 0, len(text))] for text in texts]
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     docs = frame(spark, [(None, "secret: made.up")] * 2, "doc_id bigint, text string")
     assert tuples(scan_secrets(docs)) == [(None, [("assign", 8, 15, None)])] * 2

@@ -112,6 +112,17 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
     return F.aggregate(let(codes, steps), empty, slide, lambda last: (terms[window] - last["lowest"]) / window)
 
 
+def _entropy_until_random(value: Column, chars: CharacterClass) -> Column:
+    """The peak entropy, page by page to bound memory, up to the first page that has a random enough window."""
+    pages = F.regexp_extract_all(value, F.lit(f"(?=(.{{1,{_PAGE + chars.window - 1}}}+)).{{1,{_PAGE}}}+"), 1)
+
+    def read_on(peak: Column, page: Column) -> Column:
+        higher = F.greatest(peak, peak_entropy(page, chars.alphabet, chars.window))
+        return F.when(peak < chars.min_bits, higher).otherwise(peak)
+
+    return F.aggregate(pages, F.lit(0.0), read_on)
+
+
 def _occurrences(text: Column, pattern: str) -> Column:
     """Each leftmost match as ``value``, with its ``end`` in the text and the ``gap`` since the match before."""
 
@@ -156,7 +167,7 @@ def _candidate_spans(text: Column, chars: CharacterClass, allow_list: AllowList,
         mixed = value.rlike(r"\A" + "".join(f"(?=.*?{need})" for need in chars.needs))
 
         def measured(allowed: Column) -> Column:
-            entropy = F.when(~allowed & mixed, peak_entropy(value, chars.alphabet, chars.window))
+            entropy = F.when(~allowed & mixed, _entropy_until_random(value, chars))
             start = found["end"] - F.length(value)
             return F.struct(start, F.lit(rank), found["end"], F.lit(chars.kind), entropy, allowed)
 
