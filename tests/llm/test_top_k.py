@@ -57,10 +57,16 @@ def test_scores_beyond_the_precision_of_doubles_and_few_candidates(spark):
     assert top_k_inner_products(vectors, vectors.limit(0)).count() == 0
 
 
+def test_huge_vectors_take_part_and_their_scores_saturate(spark):
+    vectors = vectors_of(spark, [(0, [2**40, 2**40]), (1, [2**40, 1 - 2**40]), (2, [2**40, 0]), (3, [0, -(2**40)])])
+    found = top_k_inner_products(vectors.where("vec_id = 0"), vectors)
+    assert sorted(tuples(found)) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 2**40), (0, 3, 3, 2 - 2**63)]
+
+
 def test_quantizing_floors_and_refuses_unusable_vectors(spark):
     vectors = [[0.5, -0.0001], [], None, [1.0, None], [math.nan], [-math.inf], [1e30]]
     found = vectors_of(spark, enumerate(vectors), "float32").select("vec_id", quantize("embedding", 1024))
-    assert [vector for _, vector in sorted(tuples(found))] == [[512, -1], [], None, None, None, None, None]
+    assert [vector for _, vector in sorted(tuples(found))] == [[512, -1], [], None, None, None, None, [2**63 - 1]]
 
 
 def test_the_query_matches_brute_force(spark):

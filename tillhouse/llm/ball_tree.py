@@ -52,17 +52,18 @@ class Search:
 
     def run(self, ids: np.ndarray, points: np.ndarray, leaf_rows: int = LEAF_ROWS) -> "Search":
         tree = build_tree(points, np.arange(len(points)), leaf_rows)
-        # Doubles multiply much faster than integers, and exactly as long as no sum passes 2^53.
-        fits_double = self.norms.max() * (np.linalg.norm(tree.centre) + tree.radius) < 2**52
-        queries = self.directions if fits_double else self.queries
-        points = points.astype(queries.dtype, copy=False)
+        # Doubles multiply much faster than integers, and those than Python's. Each is exact up to its own limit.
+        reach = self.norms.max() * (np.linalg.norm(tree.centre) + tree.radius)
+        exact_type = np.float64 if reach < 2**52 else np.int64 if reach < 2**62 else object
+        queries, points = self.queries.astype(exact_type), points.astype(exact_type)
 
         def visit(ball: Ball, asking: np.ndarray, bounds: np.ndarray) -> None:
             asking = asking[bounds >= self.bars[asking]]
             if not len(asking):
                 return
             if not ball.halves:
-                self._offer(asking, ids[ball.rows], (queries[asking] @ points[ball.rows].T).astype(np.int64))
+                scores = queries[asking] @ points[ball.rows].T
+                self._offer(asking, ids[ball.rows], scores.clip(NO_SCORE + 1, -NO_SCORE).astype(np.int64))
                 return
             # Each query takes the half with its higher bound first, which may raise its bar above the other's.
             left, right = ball.halves
@@ -78,7 +79,7 @@ class Search:
 
     def _bounds(self, ball: Ball, asking: np.ndarray) -> np.ndarray:
         """The most that a point in the ball can score, by the Cauchy-Schwarz inequality."""
-        return self.directions[asking] @ ball.centre + self.norms[asking] * ball.radius
+        return (self.directions[asking] @ ball.centre + self.norms[asking] * ball.radius).clip(NO_SCORE + 1)
 
     def _offer(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         self.products += scores.size

@@ -23,12 +23,10 @@ WAVE_GROWTH = 8
 def quantize(vector: Column | str, scale: int) -> Column:
     """Each component x as the whole number floor(scale · x), on which inner products are exact.
 
-    The result is null if the vector is, if a component is null or not finite, or if the vector is so long that its
-    inner products might not fit a bigint.
+    The result is null if the vector is, or if a component is null or not finite. Beyond a bigint, numbers saturate.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    return F.when(squared_length < 2.0**63, F.transform(scaled, lambda x: F.floor(x)))
+    is_usable = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
+    return F.when(is_usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -79,7 +77,7 @@ def top_k_inner_products(
     Both tables have whole-number ids and vectors from ``quantize``. Rows where either is null take no part. A query is
     not matched with its own id, ties go to the smaller id, and where there are fewer candidates all are returned.
     Shorter vectors count as padded with zeros. A repeated candidate is found repeatedly, whereas a repeated query id
-    is asked once, with the smallest of its vectors.
+    is asked once, with the smallest of its vectors. Scores beyond a bigint saturate.
     """
     spark = queries.sparkSession
     queries, candidates = (
