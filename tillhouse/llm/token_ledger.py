@@ -9,6 +9,7 @@ totals gives what a recount would. Only the changed texts are tokenised.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ class TokenLedger:
         language in the alphabet. Null tokens are 0, and any other null is a value like the rest.
 
         The entries and the batch's id become visible in one step. After a stop at any point, the batch can be
-        committed again without loss or doubling. Replacing entries scans the journal, but never any text.
+        committed again without loss or doubling. Of the journal, only the batch's range of ids is scanned.
         """
         journal = self._journal.current() if self._journal.exists() else None
         committed = journal.properties["batches"] if journal else []
@@ -76,7 +77,7 @@ class TokenLedger:
         if is_new:
             with scratch_folder(self.spark) as scratch:
                 entries = self._entries(materialize(self._changes(counts, deletes), scratch), journal)
-                write = self._journal.append if journal else self._journal.replace
+                write = self._journal.append if journal else partial(self._journal.replace, key="doc_id")
                 write(entries, batches=_including(committed, batch_id))
         self._roll_up()
         return is_new
@@ -92,7 +93,7 @@ class TokenLedger:
     def compact(self) -> None:
         """Rewrite the journal with one entry for each current count. Committed batches stay known."""
         journal = self._journal.current()
-        self._journal.replace(_per_document(self._journal.read(journal)), **journal.properties)
+        self._journal.replace(_per_document(self._journal.read(journal)), journal.key, **journal.properties)
         self._roll_up()
 
     @staticmethod
@@ -113,7 +114,7 @@ class TokenLedger:
         entering = changes.where("new IS NOT NULL").selectExpr(*KEY, "new.*", "1L AS documents")
         if journal is None:
             return entering.select("doc_id", *GROUP, "documents", "tokens")
-        earlier = self._journal.read(journal)
+        earlier = self._journal.read_keys(changes, journal)
         touched = earlier.join(changes, _same_key(earlier, changes), "left_semi")
         leaving = touched.withColumns({"documents": -F.col("documents"), "tokens": -F.col("tokens")})
         return _per_document(entering.unionByName(leaving))
