@@ -48,7 +48,7 @@ def test_the_shift_table_rules_out_most_positions():
 
 
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 150])
-def test_it_matches_brute_force_however_the_benchmark_is_cut(spark, shard_bytes):
+def test_it_matches_brute_force_however_the_benchmark_is_cut(spark, as_if_large, shard_bytes):
     few = ["A", "b,", "É", "c-"]
     items = [(seed % 11, prose(seed, 4 + seed % 6, few)) for seed in range(25)]
     items += [(None, "one TWO"), (30, None), (31, "..."), (32, "x"), (32, "x"), (33, "two one")]

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import merge_spans
 from tillhouse.llm.batches import expand_ranges, list_array, map_texts, split_words, struct_array, valid_text
+from tillhouse.llm.removal import without_keys
 from tillhouse.llm.wu_manber import WuManber
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sizes import measured
 from tillhouse.sources.scratch import materialize
 
@@ -87,15 +89,16 @@ def _search(items: DataFrame, text: str, window: int) -> Column:
     return map_texts(text, _Benchmark(item_ids, texts, window).search, _FOUND)
 
 
-def _searches(benchmark: DataFrame, text: str, window: int, shard_bytes: int) -> Iterator[Column]:
-    """What the column ``text`` holds of each shard of the benchmark."""
+def _searches(benchmark: DataFrame, text: str, window: int, shard_bytes: int) -> tuple[Column, Iterator[Column] | None]:
+    """What the column ``text`` holds of the benchmark's first shard, and of the others if there are any."""
     items = benchmark.select(F.col("item_id").cast("string"), valid_text("text").alias("text")).distinct()
     shards = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
-    for shard in range(shards):
-        yield _search(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard), text, window)
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
+    searches = (_search(items.where(shard == number), text, window) for number in range(shards))
+    return next(searches), searches if shards > 1 else None
 
 
-def _hits_by_text(docs: DataFrame, digest: Column, searches: list[Column]) -> DataFrame:
+def _hits_by_text(docs: DataFrame, digest: Column, searches: Iterator[Column]) -> DataFrame:
     """What the searches find in each distinct text that any of them hits. Only one is held in memory at a time."""
     found = (docs.select(digest.alias("digest"), F.inline(F.array(search))) for search in searches)
     hits = reduce(DataFrame.union, (materialize(one.where("size(spans) > 0").distinct()) for one in found))
@@ -122,13 +125,14 @@ def find_contamination(
     ``n_hit``     The words in them.
     ``item_ids``  The items with a window in the text, sorted as strings.
     """
-    first, *others = _searches(benchmark, text_column, window, shard_bytes)
+    first, others = _searches(benchmark, text_column, window, shard_bytes)
     digest = F.sha2(text_column, 256)
     found = docs.select(F.col(id_column).alias("id"), digest.alias("digest"), first.alias("found"))
     found = found.select("id", "digest", "found.*")
     if others:
+        digests = docs.select(digest.alias("digest"))
         spans, item_ids = (F.concat(name, F.coalesce(f"more_{name}", F.array())) for name in ("spans", "item_ids"))
-        found = found.join(_hits_by_text(docs, digest, others), "digest", "left")
+        found = lookup(found, _hits_by_text(docs, digest, others), ["digest"], spread_by="id", keys_like=digests)
         found = found.withColumns({"spans": merge_spans(spans), "item_ids": F.sort_array(F.array_distinct(item_ids))})
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return found.select(F.col("id").alias(id_column), "n_words", "spans", n_hit.alias("n_hit"), "item_ids")
@@ -142,9 +146,8 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with all their columns. Null and empty texts stay."""
-    first, *others = _searches(benchmark, text_column, window, shard_bytes)
+    first, others = _searches(benchmark, text_column, window, shard_bytes)
     if others:
         digest = F.sha2(docs[text_column], 256)
-        hits = _hits_by_text(docs, digest, others)
-        docs = docs.join(hits, digest == hits["digest"], "left_anti")
+        docs = without_keys(docs, digest, _hits_by_text(docs, digest, others).select("digest"))
     return docs.where(F.size(first["spans"]) == 0)
