@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import constant, let
 from tillhouse.llm.license_rules import CONFIDENCE, RULES, Rule
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word of lower-cased text. Written as a negated class, this would take Java over twenty times as long.
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]++"
 
 _MATCHES = "array<struct<start: bigint, end: bigint, priority: int, rule: int, label: string>>"
 
