@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import prose, sample_rows, with_clashing_columns
 from tests.support import frame, sample_tables
 from tillhouse.llm import queries
 from tillhouse.llm.mixing import mix_sources, solve_exponent
@@ -27,15 +27,15 @@ def docs(spark):
 
 
 def test_the_exponent_meets_the_entropy():
-    weights = weights_at(solve_exponent(SIZES, ONE_EACH, 100, 0.8, 4))
-    assert -(weights * np.log(weights)).sum() == pytest.approx(0.8 * math.log(3))
+    weights = weights_at(solve_exponent(SIZES, ONE_EACH, 100, 1.25, 4))
+    assert -(weights * np.log2(weights)).sum() == pytest.approx(1.25)
     assert solve_exponent(SIZES, ONE_EACH, 100, 0.01, 4) == 1
 
 
 def test_the_repetition_limit_wins():
-    assert weights_at(solve_exponent(SIZES, ONE_EACH, 10_000, 0.8, 4))[0] * 10_000 / 10 == pytest.approx(4)
+    assert weights_at(solve_exponent(SIZES, ONE_EACH, 10_000, 1.25, 4))[0] * 10_000 / 10 == pytest.approx(4)
     with pytest.raises(ValueError, match="cannot fill"):
-        solve_exponent(SIZES, ONE_EACH, 50_000, 0.8, 4)
+        solve_exponent(SIZES, ONE_EACH, 50_000, 1.25, 4)
 
 
 def test_budgets_are_met_by_whole_blocks_in_an_even_order(docs):
@@ -78,6 +78,14 @@ def test_given_sizes_and_empty_tables(spark, docs):
     assert mix_sources(docs.limit(0)).rows.count() == mix_sources(docs.where("source = 'void'")).rows.count() == 0
 
 
-def test_the_query_leaves_an_even_corpus_as_it_is(spark):
+def test_the_query_evens_out_the_sources_within_the_same_budget(spark):
+    before, after, weights = Counter(), Counter(), {}
+    for doc in sample_rows("sf0.01", "documents"):
+        before[doc["source"]] += len(doc["text"].split())
     rows = queries.source_mixture(spark, sample_tables("sf0.01")).collect()
-    assert sorted(row.doc_id for row in rows) == list(range(1000))
+    for row in rows:
+        after[row.source] += row.n_words
+        weights[row.source] = row.weight
+    longest = max(row.n_words for row in rows)
+    assert all(abs(after[source] - weights[source] * before.total()) <= longest / 2 for source in before)
+    assert np.std(list(after.values())) < 0.6 * np.std(list(before.values()))

@@ -8,7 +8,6 @@ order. The last epoch ends where the budget is spent. That place is found on tok
 from its own hashes whether it lies before it, so the texts are neither sorted nor grouped.
 """
 
-import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -19,7 +18,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize, scratch_folder
 
-EVENNESS, MAX_EPOCHS = 0.95, 4.0
+# Unless a target is given, the entropy rises by this share of the way to that of equal weights.
+FLATTENING = 0.8
+MAX_EPOCHS = 4.0
 ADDED_COLUMNS = ("epoch", "block", "position")
 
 
@@ -33,7 +34,7 @@ class Mixture(NamedTuple):
 
 def word_count(text: Column | str) -> Column:
     """A cheap stand-in for a token count: the runs between white space."""
-    return F.regexp_count(text, F.lit(r"\S+"))
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("bigint")
 
 
 def _bisect(holds: Callable[[float], bool], good: float, wanted: float) -> float:
@@ -46,7 +47,9 @@ def _bisect(holds: Callable[[float], bool], good: float, wanted: float) -> float
     return good
 
 
-def solve_exponent(sizes: np.ndarray, sources: np.ndarray, budget: int, evenness: float, max_epochs: float) -> float:
+def solve_exponent(
+    sizes: np.ndarray, sources: np.ndarray, budget: int, entropy: float | None, max_epochs: float
+) -> float:
     """The exponent for ``sources[i]`` sources of ``sizes[i]`` tokens each. Where the two aims clash, the limit wins."""
     if budget > max_epochs * (sizes @ sources):
         raise ValueError(f"{sizes @ sources} tokens cannot fill a budget of {budget} in {max_epochs} epochs")
@@ -54,22 +57,22 @@ def solve_exponent(sizes: np.ndarray, sources: np.ndarray, budget: int, evenness
     def weights(exponent: float) -> np.ndarray:
         return sizes**exponent / (sizes**exponent @ sources)
 
-    def is_even(exponent: float) -> bool:
-        entropy = -(weights(exponent) * np.log(weights(exponent))) @ sources
-        return entropy >= evenness * math.log(sources.sum())
+    def bits(exponent: float) -> float:
+        return -(weights(exponent) * np.log2(weights(exponent))) @ sources
 
-    def is_within_limit(exponent: float) -> bool:
-        return (weights(exponent) * budget / sizes).max() <= max_epochs
+    target = bits(1.0) + FLATTENING * (bits(0.0) - bits(1.0)) if entropy is None else entropy
+    even_enough = _bisect(lambda exponent: bits(exponent) >= target, 0.0, 1.0)
+    return _bisect(lambda exponent: (weights(exponent) * budget / sizes).max() <= max_epochs, 1.0, even_enough)
 
-    return _bisect(is_within_limit, 1.0, _bisect(is_even, 0.0, 1.0))
 
-
-def _budgets(totals: DataFrame, budget: int | None, evenness: float, max_epochs: float) -> tuple[float, DataFrame]:
+def _budgets(
+    totals: DataFrame, budget: int | None, entropy: float | None, max_epochs: float
+) -> tuple[float, DataFrame]:
     # Different sizes that add up to n number under √(2n), so this stays small however many sources there are.
     histogram = totals.where("tokens > 0").groupBy("tokens").count().orderBy("tokens").toArrow()
     sizes, sources = (column.to_numpy() for column in histogram.columns)
     budget = int(sizes @ sources) if budget is None else budget
-    exponent = solve_exponent(sizes, sources, budget, evenness, max_epochs) if len(sizes) else 1.0
+    exponent = solve_exponent(sizes, sources, budget, entropy, max_epochs) if len(sizes) else 1.0
     weight = F.when(F.col("tokens") > 0, F.try_divide(F.pow("tokens", exponent), F.lit(sizes**exponent @ sources)))
     return exponent, (
         totals.withColumn("weight", weight.otherwise(0.0))
@@ -115,14 +118,14 @@ def mix_sources(
     docs: DataFrame,
     *,
     budget: int | None = None,
-    evenness: float = EVENNESS,
+    entropy: float | None = None,
     max_epochs: float = MAX_EPOCHS,
     seed: int = 0,
     tokens: Column | None = None,
     id_column: str = "doc_id",
     source_column: str = "source",
 ) -> Mixture:
-    """Draw ``budget`` tokens, by default as many as there are, with weights of ``evenness`` times the highest entropy.
+    """Draw ``budget`` tokens, by default as many as there are, with source weights of at least ``entropy`` bits.
 
     No source is read more than ``max_epochs`` times; a budget that cannot be met so is an error. ``tokens`` is each
     row's size, by default the words of ``text``. Each source's budget is met to within half a document.
@@ -140,7 +143,7 @@ def mix_sources(
     with scratch_folder(docs.sparkSession) as scratch:
         counts = materialize(docs.select(*keys, F.greatest(tokens.cast("bigint"), F.lit(0)).alias("n_tokens")), scratch)
         totals = counts.groupBy("source").agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens"))
-        exponent, sources = _budgets(materialize(totals), budget, evenness, max_epochs)
+        exponent, sources = _budgets(materialize(totals), budget, entropy, max_epochs)
         drawn = sources.where("budget > 0").selectExpr(
             "source", "documents", "epochs", "budget div tokens AS last_epoch", "budget % tokens AS rest"
         )

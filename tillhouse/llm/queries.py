@@ -13,10 +13,12 @@ from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.languages import identify_languages, train_languages
 from tillhouse.llm.license_rules import CORE_RULES
 from tillhouse.llm.licenses import scan_licenses
-from tillhouse.llm.mixing import mix_sources
+from tillhouse.llm.mixing import mix_sources, word_count
 from tillhouse.llm.secrets import SIGNATURES, scan_secrets
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.top_k import quantize, top_k_inner_products
+from tillhouse.operators.lookup import lookup
+from tillhouse.sources.scratch import materialize
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,9 +113,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A reading list with as many words as the corpus and nearly even sources: a row each time a document is drawn."""
-    mixture = mix_sources(read_corpus_table(spark, data_dir, "documents"))
-    return mixture.rows.select("doc_id", "source", "epoch", "block", "position")
+    """A reading list with as many words as the corpus but more even sources: a row each time a document is drawn."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("n_words")))
+    mixture = mix_sources(sizes, tokens=F.col("n_words"))
+    weights = mixture.sources.select("source", "weight")
+    return lookup(mixture.rows, weights, ["source"], spread_by="doc_id", null_matches_null=True, keys_like=sizes)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
