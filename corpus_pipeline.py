@@ -45,7 +45,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as are left, from nearly even sources, none more than four times over.
+    """Draw as many words as are left, from more even sources, none more than four times over.
 
     Adds ``epoch``, ``block`` and ``position``, in place of any columns of those names. Null is a source too.
     """
