@@ -113,6 +113,13 @@ def test_injected_duplicates(spark, odd_tables):
     assert_about(len(copies), 0.2 * len(originals))
 
 
+@pytest.mark.parametrize("name", ["customer", "product"])
+def test_a_ready_made_export_is_as_large_as_the_real_one(spark, odd_tables, tmp_path, name):
+    rows = getattr(queries, f"generate_{name}s")(spark, odd_tables, output_dir=str(tmp_path))
+    assert rows.select(f"{name}_id").distinct().count() == read_table(spark, odd_tables, f"raw_{name}s").count()
+    assert spark.read.csv(f"{tmp_path}/{name}s.csv", header=True).count() == rows.count()
+
+
 def test_existing_exports_are_kept_and_used(spark, tmp_path):
     catalogue = ",".join(PRODUCTS.columns) + "\nmine,Lamp,Home,Acme,1,2\n"
     (tmp_path / "products.csv").write_text(catalogue)
