@@ -1,10 +1,11 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words_of
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, sample_tables
 from tillhouse.llm import queries
 from tillhouse.llm.cross_entropy import cross_entropy_difference
@@ -14,9 +15,13 @@ def ids(spark, values):
     return frame(spark, zip(values), "doc_id bigint")
 
 
+def tokens_of(text):
+    return re.findall(rb"[a-z0-9\x80-\xFF]+|[!-/:-@\[-`{-~]+", (text or "").encode().lower())
+
+
 def brute_force(texts, target, order, prior):
     """Both models counted afresh without each text in turn."""
-    padded = [[None] * (order - 1) + words_of(text) + [None] for text in texts]
+    padded = [[None] * (order - 1) + tokens_of(text) + [None] for text in texts]
     events = [[tuple(words[at : at + order]) for at in range(len(words) - order + 1)] for words in padded]
     vocabulary = len({word for words in padded for word in words})
 
@@ -42,7 +47,7 @@ def brute_force(texts, target, order, prior):
 
 @pytest.mark.parametrize(("order", "block_bytes"), [(1, 2**20), (2, 2**20), (2, 200), (3, 900)])
 def test_it_matches_brute_force_at_any_block_size(spark, order, block_bytes):
-    texts = [prose(seed, seed, "abcdefgh"[: 3 + seed % 6]) for seed in range(60)] + ODD_TEXTS
+    texts = [prose(seed, seed, "abcdefgh"[: 3 + seed % 6]) for seed in range(60)] + ODD_TEXTS + ["A, b...c?! a,b"]
     target = range(0, len(texts), 6)
     marks = ids(spark, [*target, 0, None, *range(1000, 1100)])
     docs = documents(spark, texts)

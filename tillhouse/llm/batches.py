@@ -1,6 +1,7 @@
 """Work on texts inside a task, on Arrow batches cut to a bounded size."""
 
 from collections.abc import Callable, Iterator
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES, SLICE_ROWS = 2**21, 10_000
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII. This lower-cases A-Z and zeroes separators.
-_FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+# Each byte's kind: 1 for ASCII letters, digits and all beyond ASCII, 2 for punctuation if that counts, and else 0.
+_WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
+_TOKEN_BYTES = bytes(2 if chr(byte) in punctuation else kind for byte, kind in enumerate(_WORD_BYTES))
 
 
 def valid_text(text: Column | str) -> Column:
@@ -91,13 +93,18 @@ class Words(NamedTuple):
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut texts at every ASCII character that is no letter or digit, and lower-case A-Z."""
+def split_words(texts: pa.Array, with_punctuation: bool = False) -> Words:
+    """Cut texts at every ASCII character that is no letter or digit, and lower-case A-Z.
+
+    If asked, each run of ASCII punctuation is kept as a word of its own.
+    """
+    kind_of = _TOKEN_BYTES if with_punctuation else _WORD_BYTES
     data = b"\n".join([*texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False), b""])
     text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
-    folded = data.translate(_FOLDED)
-    edges = np.flatnonzero(np.diff(np.frombuffer(folded, np.uint8) != 0, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
-    buffers = pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(folded.translate(None, b"\0"))
-    values = pa.LargeStringArray.from_buffers(len(starts), *buffers)
+    kinds = np.frombuffer(data.translate(kind_of), np.uint8)
+    edges = np.flatnonzero(kinds != np.roll(kinds, 1))
+    opening = np.flatnonzero(kinds[edges])
+    starts, ends = edges[opening], edges[opening + 1]
+    spelt = data.translate(None, bytes(byte for byte, kind in enumerate(kind_of) if not kind)).lower()
+    values = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets_of(ends - starts)), pa.py_buffer(spelt))
     return Words(values, np.searchsorted(starts, text_starts), np.frombuffer(data, np.uint8), text_starts, starts, ends)

@@ -59,7 +59,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' words, with a boundary after each text, and each text's number of them."""
     tokens, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for part in slices(texts):
-        words = split_words(texts[part])
+        words = split_words(texts[part], with_punctuation=True)
         encoded = words.values.dictionary_encode()
         hashes = hash_strings(encoded.dictionary)[encoded.indices.to_numpy()]
         tokens.append(np.insert(hashes, words.bounds[1:], _BOUNDARY))
@@ -221,8 +221,8 @@ def cross_entropy_difference(
     ``background_bits``  The same under the model of all rows.
     ``score``            Their difference: the lower, the more the text is like the target. Without a target it is 0.
 
-    Null, unknown and repeated target ids change nothing. Any ASCII character but a letter or digit separates words,
-    and A-Z are lower-cased. Words and n-grams are told apart by 64-bit hashes.
+    Null, unknown and repeated target ids change nothing. A run of ASCII punctuation is a word of its own, and A-Z
+    are lower-cased. Words and n-grams are told apart by 64-bit hashes.
 
     Rows with the same id share a block. Unless ``block_bytes`` is given, blocks grow with the root of the corpus so
     that messages stay full, from 8 MB up to about 110 MB at 100 TB. A task needs some 15 times as much memory.
