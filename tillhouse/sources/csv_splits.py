@@ -64,7 +64,7 @@ def _lines(spark: SparkSession, paths: Sequence[str], header: Header) -> DataFra
     return lines.withColumn("regular", well_formed & (F.col("text") != F.lit(header.last_line).cast("string")))
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _set_aside(lines: DataFrame) -> DataFrame:
     """The irregular lines, and before them one row without text for all regular lines of their block."""
     keyed = lines.selectExpr(*_BLOCK, "IF(regular, -1, slot) AS slot", "IF(regular, NULL, text) AS text", "slot AS at")
     return keyed.groupBy(*_PLACE, "text").agg(F.min("at").alias("first"), F.max("at").alias("last"))
@@ -112,13 +112,13 @@ def _block_starts(chained: DataFrame) -> DataFrame:
     return started.select(*_BLOCK, "at_start", "offset", earlier("max(offset + last_start[at_start])").alias("open"))
 
 
-def _resolve(survey: DataFrame) -> DataFrame:
-    """The surveyed lines with their ``line`` in the file and the ``position``, as a line, of their record.
+def _resolve(set_aside: DataFrame) -> DataFrame:
+    """The lines set aside, with their ``line`` in the file and the ``position``, as a line, of their record.
 
     ``swallowed`` counts the regular lines that follow inside quotes, and ``ends_inside`` is the state after the line.
     """
     block = Window.partitionBy(*_BLOCK)
-    chained = _chain(survey.withColumns(_effect()), "file, block", "slot").withColumns(
+    chained = _chain(set_aside.withColumns(_effect()), "file, block", "slot").withColumns(
         {
             "flipped_before": F.lag("flipped", default=0).over(block.orderBy("slot")),
             "base_before": F.lag("base").over(block.orderBy("slot")),
@@ -168,7 +168,7 @@ def read_records(
     """
     lines = _lines(spark, paths, header)
     regular = lines.where("regular").drop("regular")
-    pieces = materialize(_resolve(materialize(_survey(lines), scratch)), scratch)
+    pieces = materialize(_resolve(materialize(_set_aside(lines), scratch)), scratch)
     if _require_closed_quotes(pieces, source):
         following = F.expr("explode(sequence(line + 1, line + swallowed))")
         inside = pieces.where("swallowed > 0").drop("text").withColumn("line", following)
