@@ -8,16 +8,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES, SLICE_ROWS = 2**21, 10_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Each byte's kind: 1 for ASCII letters, digits and all beyond ASCII, 2 for punctuation if that counts, and else 0.
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _TOKEN_BYTES = bytes(2 if chr(byte) in punctuation else kind for byte, kind in enumerate(_WORD_BYTES))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session chose a size, send texts to Python in small batches. Each is held several times over."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def valid_text(text: Column | str) -> Column:
     """The text as tasks expect it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

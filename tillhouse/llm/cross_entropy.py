@@ -25,7 +25,7 @@ from tillhouse.llm.batches import hash_strings, offsets_of, runs_within, slices,
 
 ORDER = 2
 MIN_BLOCK_BYTES = 2**23
-_TEXT_BYTES_A_MESSAGE, _TOKENS_AT_ONCE = 128, 2**16
+_TEXT_BYTES_A_MESSAGE, _TOKENS_AT_ONCE, _REMEMBERED_WORDS = 128, 2**16, 2**19
 
 # A context's own counts and the next shorter model weigh the same once the context has been seen this often.
 PRIOR_COUNT = 200.0
@@ -198,10 +198,13 @@ def _score(rows: pa.Table, answers: pa.Table, order: int, vocabulary: int, prior
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's words, the first of them with the batch's size."""
+    """Each batch's size, on the row of the boundary, and its words but for those that the task remembers sending."""
+    sent = np.empty(0, np.uint64)
     for batch in batches:
-        words = pa.array(_tokens(batch["text"])[0].view(np.int64)).unique()
-        yield pa.record_batch({"word": words, "bytes": np.pad([batch.nbytes], (0, len(words) - 1))})
+        unsent = np.setdiff1d(pc.unique(_tokens(batch["text"])[0]).to_numpy(), sent, assume_unique=True)
+        sent = np.append(sent, unsent)[:_REMEMBERED_WORDS]
+        words = np.append(_BOUNDARY, unsent).view(np.int64)
+        yield pa.record_batch({"word": words, "bytes": np.pad([batch.nbytes], (0, len(unsent)))})
 
 
 def cross_entropy_difference(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import toxicity
+from tillhouse.llm.batches import use_small_batches
 from tillhouse.llm.cross_entropy import cross_entropy_difference
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.languages import identify_languages, train_languages
@@ -22,6 +23,8 @@ from tillhouse.sources.scratch import materialize
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the folder's tables, in a session made ready for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
