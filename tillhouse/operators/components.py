@@ -45,12 +45,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with scratch_folder(edges.sparkSession) as scratch:
         edges = materialize(edges.where("a <> b"), scratch)
         merges = []
-        while not merges or not edges.isEmpty():
-            merges.append(materialize(_leaders(edges, step=len(merges)), scratch))
-            edges = materialize(_between_leaders(edges, merges[-1]), scratch)
+        while (size := edges.count()) or not merges:
+            leaders = materialize(_leaders(edges, step=len(merges)), scratch, 2 * size)
+            merges.append((leaders, 2 * size))
+            edges = materialize(_between_leaders(edges, leaders), scratch, size)
 
         # Composing the merges from the last to the first keeps every join as small as the graph was at that step.
-        components = merges.pop()
-        while merges:
-            components = _follow(merges.pop(), "leader", materialize(components, scratch), "node")
-        return materialize(components.withColumnRenamed("leader", "component"))
+        components, nodes = merges.pop()
+        for leaders, earlier_nodes in reversed(merges):
+            components = _follow(leaders, "leader", materialize(components, scratch, nodes), "node")
+            nodes = earlier_nodes
+        return materialize(components.withColumnRenamed("leader", "component"), known_bound=nodes)

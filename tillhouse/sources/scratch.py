@@ -5,8 +5,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.reuse import built_once
+from tillhouse.session import SHUFFLE_PARTITIONS
 from tillhouse.sources.files import Files, TemporaryFolder
 
+ROWS_PER_FILE = 50_000
+
 
 @built_once
 def _default_folder(spark: SparkSession) -> str:
@@ -33,13 +36,16 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return Files(spark).make_temporary_folder(shared_folder(spark))
 
 
-def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, scratch: str | None = None, known_bound: int | None = None) -> DataFrame:
     """Compute the rows once and continue from the written copy, which lasts as long as the scratch folder.
 
     Unlike ``checkpoint`` this writes Parquet: later steps read only the columns that they use, and Spark knows the
-    true size when it decides on a broadcast.
+    true size when it decides on a broadcast. A ``known_bound`` on the number of rows only keeps a small table from
+    being written as many tiny files.
     """
     spark = rows.sparkSession
+    if known_bound is not None and known_bound < ROWS_PER_FILE * int(spark.conf.get(SHUFFLE_PARTITIONS)):
+        rows = rows.repartition(known_bound // ROWS_PER_FILE + 1)
     path = f"{scratch or scratch_folder(spark).path}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
