@@ -28,7 +28,6 @@ from tillhouse.llm.batches import map_texts
 from tillhouse.llm.removal import without_keys
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sizes import measured
 from tillhouse.sources.scratch import materialize
 
 SHINGLE_WORDS, MAX_DISTANCE, SEGMENT_BITS = 4, 4, 2
@@ -89,13 +88,13 @@ def grid_masks(points: int, max_distance: int, segment_bits: int) -> list[int]:
     return [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
 
 
-def _tiles(cells: DataFrame, block_size: int) -> DataFrame:
+def _tiles(cells: DataFrame, entries: int, block_size: int) -> DataFrame:
     """``tile`` and ``fingerprint``, such that any two members of a cell meet in a tile of about two blocks at most.
 
     Most cells are one tile. A crowded one is dealt into blocks by hash and gets a tile for each pair of blocks.
     """
     crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 2")
-    members = lookup(cells, materialize(crowded), ["cell"], spread_by="fingerprint")
+    members = lookup(cells, materialize(crowded, known_bound=entries // block_size), ["cell"], spread_by="fingerprint")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
     tiles = F.transform(others, lambda other: F.xxhash64("cell", F.least(own, other), F.greatest(own, other)))
@@ -150,25 +149,28 @@ def link_fingerprints(
 
     The values should be distinct, and are read three times.
     """
-    masks = grid_masks(fingerprints.count(), max_distance, segment_bits)
+    count = fingerprints.count()
+    masks = grid_masks(count, max_distance, segment_bits)
     point = popcount_embedding(F.col("fingerprint"), segment_bits).alias("point")
     on_grids = fingerprints.select("fingerprint", point).withColumn("mask", F.explode(F.lit(masks)))
     cells = on_grids.select(F.xxhash64("mask", F.expr("point & mask")).alias("cell"), "fingerprint")
-    members = _tiles(cells, block_size).repartition("tile").sortWithinPartitions("tile", "fingerprint")
+    members = _tiles(cells, count * len(masks), block_size)
+    members = members.repartition("tile").sortWithinPartitions("tile", "fingerprint")
     link = partial(_link_tiles, max_distance=max_distance)
     return members.select("tile", "fingerprint", point).mapInArrow(link, "a bigint, b bigint").distinct()
 
 
 def _with_first_member(rows: DataFrame, **join_options: int) -> DataFrame:
     """Add ``first``: the smallest ``member`` among the rows whose fingerprints are connected to the row's."""
-    classes = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("rows")))
+    written = partial(materialize, known_bound=rows.count())
+    classes = written(rows.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("rows")))
     linked = connected_components(link_fingerprints(classes, **join_options)).withColumnRenamed("node", "fingerprint")
     # Rows that are alone, which most are, stay out of the joins below.
     shared = classes.join(linked, "fingerprint", "left").where("rows > 1 OR component IS NOT NULL")
-    shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")))
-    firsts = measured(shared.groupBy("component").agg(F.min("first").alias("first")))
+    shared = written(shared.withColumn("component", F.coalesce("component", "fingerprint")))
+    firsts = written(shared.groupBy("component").agg(F.min("first").alias("first")))
     shared = lookup(shared.select("fingerprint", "component"), firsts, ["component"], spread_by="fingerprint")
-    grouped = lookup(rows, measured(shared.drop("component")), ["fingerprint"], spread_by="member")
+    grouped = lookup(rows, written(shared.drop("component")), ["fingerprint"], spread_by="member")
     return grouped.withColumn("first", F.coalesce("first", "member"))
 
 
@@ -207,7 +209,8 @@ def drop_near_duplicates(
     member = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(docs[text_column]).alias("text"))
     rows = materialize(docs.select(member.alias("member"), simhash(text_column, shingle_words).alias("fingerprint")))
     members = _with_first_member(rows, max_distance=max_distance, **join_options).groupBy("member", "first").count()
-    surplus = materialize(members.where("member <> first OR count > 1").selectExpr("member", "member = first AS stays"))
+    surplus = members.where("member <> first OR count > 1").selectExpr("member", "member = first AS stays")
+    surplus = materialize(surplus, known_bound=rows.count())
     kept = without_keys(docs, member, surplus.select("member"))
     repeated = surplus.where("stays")
     if repeated.isEmpty():
