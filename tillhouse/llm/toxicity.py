@@ -197,7 +197,7 @@ def train_toxicity(
     return _fit(sample["text"].combine_chunks(), toxic, importance, penalty)
 
 
-def _judge(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
+def _assess(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
     words, vocabulary, codes, firsts, text_of = _sentences(texts)
     word_weights = np.append(model.weights, 0)[_slots(_features(vocabulary), model.features)].sum(axis=1)
     hazards = _hazards(model.bias + np.add.reduceat(word_weights[codes], firsts))
@@ -224,7 +224,7 @@ def toxicity(text: Column | str, model: ToxicityModel, threshold: float = THRESH
     ``!``, ``?`` and line feeds. A text without words, null included, scores 0.
     """
     result_type = "struct<score: double, sentences: array<struct<start: bigint, end: bigint, score: double>>>"
-    return map_texts(text, lambda texts: _judge(texts, model, threshold), result_type)
+    return map_texts(text, lambda texts: _assess(texts, model, threshold), result_type)
 
 
 def score_toxicity(
@@ -235,8 +235,8 @@ def score_toxicity(
     text_column: str = "text",
 ) -> DataFrame:
     """The id, ``score`` and ``sentences`` of each input row, repeated ones too, without a shuffle."""
-    judged = docs.select(F.col(id_column).alias("id"), toxicity(text_column, model, threshold).alias("found"))
-    return judged.select(F.col("id").alias(id_column), "found.*")
+    scored = docs.select(F.col(id_column).alias("id"), toxicity(text_column, model, threshold).alias("found"))
+    return scored.select(F.col("id").alias(id_column), "found.*")
 
 
 def drop_toxic(
