@@ -1,4 +1,5 @@
 import hashlib
+import pickle
 from collections import defaultdict
 
 import numpy as np
@@ -15,6 +16,11 @@ def benchmark_of(spark, items):
     return with_clashing_columns(frame(spark, items, "item_id bigint, text string"))
 
 
+def searcher_of(patterns):
+    count, length = patterns.shape
+    return WuManber(patterns.ravel(), np.arange(count) * length, length)
+
+
 def brute_force(texts, items, window=10):
     """For each text, its number of words, the hit ones and the items."""
     holders = defaultdict(set)
@@ -36,17 +42,24 @@ def test_the_search_finds_every_occurrence(length):
     words = chance.integers(0, 3, 5000, np.uint32)
     patterns = np.unique(chance.integers(0, 3, (200, length), np.uint32), axis=0)
     equal = (np.lib.stride_tricks.sliding_window_view(words, length)[:, None] == patterns).all(axis=2)
-    assert sorted(zip(*WuManber(patterns).search(words))) == list(zip(*np.nonzero(equal)))
-    assert not WuManber(patterns).search(words[: length - 1])[0].size
+    assert sorted(zip(*searcher_of(patterns).search(words))) == list(zip(*np.nonzero(equal)))
+    assert not searcher_of(patterns).search(words[: length - 1])[0].size
 
 
 def test_the_shift_table_rules_out_most_positions():
     chance = np.random.default_rng(0)
-    searcher = WuManber(chance.integers(0, 1000, (5000, 10), np.uint32))
+    searcher = searcher_of(chance.integers(0, 1000, (5000, 10), np.uint32))
     assert searcher.shifts.mean() > 7
     assert len(searcher.candidates(chance.integers(0, 1000, 100_000, np.uint32))) < 200
 
 
+def test_overlapping_patterns_share_their_memory():
+    words = np.random.default_rng(0).integers(0, 1000, 100_000, np.uint32)
+    searcher = WuManber(words, np.arange(len(words) - 9), 10)
+    assert len(pickle.dumps(searcher)) < 50 * len(words) and searcher.shifts.mean() > 7
+    assert sorted(zip(*searcher.search(words[500:512]))) == [(0, 500), (1, 501), (2, 502)]
+
+
 @pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 150])
 def test_it_matches_brute_force_however_the_benchmark_is_cut(spark, as_if_large, shard_bytes):
     few = ["A", "b,", "É", "c-"]

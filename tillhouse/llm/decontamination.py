@@ -23,11 +23,24 @@ from tillhouse.operators.sizes import measured
 from tillhouse.sources.scratch import materialize
 
 WINDOW = 10
-SHARD_BYTES = 2**22
+SHARD_BYTES = 2**24
 
 _FOUND = "struct<n_words: bigint, spans: array<struct<start: bigint, end: bigint>>, item_ids: array<string>>"
 
 
+def _distinct_windows(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start for each distinct window, and each given window's place among those.
+
+    Windows are told apart word by word, which spares holding a copy of each.
+    """
+    places = np.zeros(len(starts), np.int64)
+    for offset in range(length):
+        places = np.unique(places << 32 | words[starts + offset], return_inverse=True)[1]
+    distinct = np.empty(places.max() + 1, np.int64)
+    distinct[places] = starts
+    return distinct, places
+
+
 class _Benchmark:
     """The distinct windows of some items, with one searcher for each length, and the items that hold each window."""
 
@@ -38,17 +51,16 @@ class _Benchmark:
         numbers, sizes = self._numbers(words.values), np.diff(words.bounds)
         item_of = pc.index_in(item_ids, self.item_ids).fill_null(-1).to_numpy()
 
-        self.searchers, holders, known = [], [np.empty((0, 2), np.int64)], 0
+        self.searchers, holders, known = [], [np.empty(0, np.int64)], 0
         for length in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
             items = np.flatnonzero(np.minimum(sizes, window) == length)
             owners, starts = expand_ranges(words.bounds[items], words.bounds[items + 1] - length + 1)
-            windows = np.lib.stride_tricks.sliding_window_view(numbers, length)[starts]
-            patterns, rows = np.unique(windows, axis=0, return_inverse=True)
-            self.searchers.append((known, WuManber(patterns)))
-            holders.append(np.column_stack([known + rows.ravel(), item_of[items[owners]]]))
+            patterns, places = _distinct_windows(numbers, starts, length)
+            self.searchers.append((known, WuManber(numbers, patterns, length)))
+            held_by = item_of[items[owners]]
+            holders.append(((known + places) << 32 | held_by)[held_by >= 0])
             known += len(patterns)
-        pairs = np.unique(np.concatenate(holders), axis=0)
-        self.held_windows, self.holders = pairs[pairs[:, 1] >= 0].T.copy()
+        self.held_windows, self.holders = np.array(np.divmod(np.unique(np.concatenate(holders)), 2**32), np.int32)
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the vocabulary. All words that no item has share the number after the last."""
@@ -56,7 +68,7 @@ class _Benchmark:
 
     def _items_found(self, texts: np.ndarray, windows: np.ndarray, rows: int) -> pa.Array:
         texts, windows = np.divmod(np.unique(texts << 32 | windows), 2**32)
-        ranges = (np.searchsorted(self.held_windows, windows, side) for side in ("left", "right"))
+        ranges = (np.searchsorted(self.held_windows, windows.astype(np.int32), side) for side in ("left", "right"))
         owners, places = expand_ranges(*ranges)
         texts, items = np.divmod(np.unique(texts[owners] << 32 | self.holders[places]), 2**32)
         return list_array(self.item_ids.take(items), texts, rows)

@@ -18,27 +18,28 @@ def _hash(words: np.ndarray, starts: np.ndarray, length: int, bits: int) -> np.n
 
 
 class WuManber:
-    """Finds all occurrences of patterns of one length, given as the rows of a matrix of unsigned word numbers.
+    """Finds all occurrences of patterns of one length, given by where they start among some unsigned word numbers.
 
     A window of that length slides over the text. The hash of its last few words, its block, is looked up in a table
     that tells how far the window can jump without passing an occurrence. Where it cannot jump, the hashes of the
     block and of the words before it select a bucket of patterns, which are compared with the window word by word.
+
+    Patterns that overlap share their words and their blocks, so each takes only some 50 bytes, whatever its length.
     """
 
-    def __init__(self, patterns: np.ndarray):
-        self.patterns = patterns
-        count, self.length = patterns.shape
+    def __init__(self, words: np.ndarray, starts: np.ndarray, length: int):
+        self.pattern_words, self.pattern_starts, self.length = words, starts.astype(np.int32), length
         self.block = min(3, (self.length + 1) // 2)
         self.before_block = self.length - self.block
-        self.table_bits = max(12, (16 * count * (self.before_block + 1)).bit_length())
+        blocks = np.diff(np.sort(starts), append=len(words)).clip(max=self.before_block + 1).sum()
+        self.table_bits = max(16, int(16 * blocks).bit_length())
 
-        words, starts = patterns.ravel(), np.arange(count) * self.length
         self.shifts = np.full(1 << self.table_bits, self.before_block + 1, np.min_scalar_type(self.length))
         for offset in range(self.before_block + 1):
             self.shifts[_hash(words, starts + offset, self.block, self.table_bits)] = self.before_block - offset
 
         buckets = self._bucket(words, starts)
-        self.by_bucket = np.argsort(buckets)
+        self.by_bucket = np.argsort(buckets).astype(np.int32)
         self.buckets = buckets[self.by_bucket]
 
     def _suffix(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -61,12 +62,12 @@ class WuManber:
         return np.concatenate(stops)
 
     def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the pattern's row for each occurrence, overlapping ones too, in no particular order."""
+        """The start and the pattern's number for each occurrence, overlapping ones too, in no particular order."""
         starts = self.candidates(words)
         buckets = self._bucket(words, starts)
         owners, members = expand_ranges(*(np.searchsorted(self.buckets, buckets, side) for side in ("left", "right")))
         starts, rows = starts[owners], self.by_bucket[members]
         for offset in range(self.length):
-            same = words[starts + offset] == self.patterns[rows, offset]
+            same = words[starts + offset] == self.pattern_words[self.pattern_starts[rows] + offset]
             starts, rows = starts[same], rows[same]
         return starts, rows
