@@ -8,7 +8,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, sample_tables
 from tillhouse.llm import queries
-from tillhouse.llm.cross_entropy import cross_entropy_difference
+from tillhouse.llm.cross_entropy import cross_entropy_difference, deal_into_blocks
 
 
 def ids(spark, values):
@@ -71,6 +71,28 @@ def test_long_texts_null_ids_repeated_rows_and_empty_tables(spark):
     assert cross_entropy_difference(docs.limit(0), ids(spark, [1])).count() == 0
 
 
+@pytest.mark.parametrize("crowded_id", ["7L", "NULL"])
+def test_a_third_of_the_rows_being_equal_leaves_the_blocks_even(spark, crowded_id):
+    texts = spark.range(30_000).selectExpr(f"IF(id % 3 = 0, {crowded_id}, id) AS id", "'same' AS text")
+    dealt = deal_into_blocks(texts, spark.range(7, 9), 20).collect()
+    sizes = Counter(row.block for row in dealt if row.text)
+    assert sizes.total() == 30_000 and max(sizes.values()) < 1.2 * 30_000 / 20
+    marked = [(row.id, row.block) for row in dealt if row.text is None]
+    assert sorted(marked) == sorted({(row.id, row.block) for row in dealt if row.text and row.id in (7, 8)})
+
+
+def test_ids_that_are_spread_over_blocks_match_brute_force(spark, as_if_large):
+    rows = [((None, 1, number)[number % 3], prose(number % 7, 4, "abcd")) for number in range(210)]
+    target = [number for number, (doc_id, _) in enumerate(rows) if doc_id in (1, 5)]
+    docs = frame(spark, rows, "doc_id bigint, text string")
+    found = cross_entropy_difference(docs, ids(spark, [1, 5]), prior_count=5, block_bytes=300).collect()
+    expected = zip(rows, brute_force([text for _, text in rows], target, 2, 5))
+    assert np.allclose(
+        sorted((row.doc_id or 0, row.score) for row in found),
+        sorted((doc_id or 0, score) for (doc_id, _), (*_, score) in expected),
+    )
+
+
 def test_the_query_scores_every_document(spark):
     rows = by_id(queries.quality_affinity(spark, sample_tables("sf0.01")))
     assert [row.doc_id for row in rows] == list(range(1000))

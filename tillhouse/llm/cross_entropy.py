@@ -22,11 +22,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.llm.batches import hash_strings, offsets_of, runs_within, slices, split_words, struct_array, valid_text
+from tillhouse.operators.lookup import lookup
+from tillhouse.sources.scratch import materialize
 
 ORDER = 2
 MIN_BLOCK_BYTES = 2**23
 _TEXT_BYTES_A_MESSAGE, _TOKENS_AT_ONCE, _REMEMBERED_WORDS = 128, 2**16, 2**19
 
+# An id with more rows than this is spread over several blocks.
+ROWS_AN_ID = 64
+
 # A context's own counts and the next shorter model weigh the same once the context has been seen this often.
 PRIOR_COUNT = 200.0
 
@@ -207,6 +212,23 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"word": words, "bytes": np.pad([batch.nbytes], (0, len(unsent)))})
 
 
+def deal_into_blocks(texts: DataFrame, marks: DataFrame, blocks: int) -> DataFrame:
+    """``id``, ``text`` and ``block`` of the texts, and of the marks with a null text, in every block that has their id.
+
+    A task that is run again finds the same rows in its block, so it asks for and scores the very same n-grams.
+    """
+    rows = texts.unionByName(marks, allowMissingColumns=True).withColumn("part", F.lit(0))
+    parts = F.least(F.ceil(F.count("*") / ROWS_AN_ID), F.lit(blocks))
+    crowded = texts.groupBy("id").agg(parts.alias("parts")).where("parts > 1")
+    if not crowded.isEmpty():
+        rows = lookup(rows, materialize(crowded), ["id"], spread_by="text", null_matches_null=True)
+        # Only chance can part equal rows, so the draw is written down before anything depends on it.
+        drawn = F.expr("IF(text IS NULL, sequence(0L, parts - 1), array(floor(chance * parts)))")
+        spread = rows.where("parts IS NOT NULL").withColumn("chance", F.rand(0)).withColumn("part", F.explode(drawn))
+        rows = rows.where("parts IS NULL").unionByName(materialize(spread.drop("chance")))
+    return rows.selectExpr("id", "text", f"int((pmod(xxhash64(id), {blocks}) + part) % {blocks}) AS block")
+
+
 def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
@@ -217,7 +239,7 @@ def cross_entropy_difference(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Score each row, repeated ones too, against the rows whose id is in ``target_ids``. Reads ``docs`` twice.
+    """Score each row, repeated ones too, against the rows whose id is in ``target_ids``. Reads ``docs`` repeatedly.
 
     ``n_tokens``         The whole text's words and its end. A null or empty text has only the end.
     ``target_bits``      The mean loss per token under the target model.
@@ -227,8 +249,8 @@ def cross_entropy_difference(
     Null, unknown and repeated target ids change nothing. A run of ASCII punctuation is a word of its own, and A-Z
     are lower-cased. Words and n-grams are told apart by 64-bit hashes.
 
-    Rows with the same id share a block. Unless ``block_bytes`` is given, blocks grow with the root of the corpus so
-    that messages stay full, from 8 MB up to about 110 MB at 100 TB. A task needs some 15 times as much memory.
+    Unless ``block_bytes`` is given, blocks grow with the root of the corpus so that messages stay full, from 8 MB up
+    to about 110 MB at 100 TB. A task needs some 15 times as much memory. The scores do not depend on the blocks.
     """
     texts = docs.select(F.col(id_column).alias("id"), valid_text(text_column).alias("text"))
     words = texts.select("text").mapInArrow(_distinct_words, "word bigint, bytes bigint")
@@ -241,10 +263,7 @@ def cross_entropy_difference(
 
     id_type = texts.schema["id"].dataType
     marks = target_ids.select(F.col(id_column).cast(id_type).alias("id")).dropna().distinct()
-    # A block depends on nothing but its rows, so a task that is run again asks for and scores the very same n-grams.
-    block = F.pmod(F.when(F.isnull("id"), F.xxhash64("text")).otherwise(F.xxhash64("id")), F.lit(blocks))
-    dealt = texts.unionByName(marks, allowMissingColumns=True).withColumn("block", block.cast("int"))
-    by_block = one_task_each(dealt, "block")
+    by_block = one_task_each(deal_into_blocks(texts, marks, blocks), "block")
     questions = by_block.applyInArrow(lambda rows: _ask(rows, order, blocks), _QUESTION)
     answers = one_task_each(questions, "shard").applyInArrow(_answer, _ANSWER)
     scores = by_block.cogroup(one_task_each(answers, "block")).applyInArrow(
