@@ -61,6 +61,22 @@ def test_the_example_sql_totals_the_facts_before_it_joins(plan_of, as_if_large):
     assert re.findall(r"(\w+)#", first_shuffle)[:2] == ["customer_id", "product_id"]
 
 
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (plans.category_analysis, "product_id"),
+        (plans.agg_category_revenue, "product_id"),
+        (plans.category_share, "product_id"),
+        (plans.category_tier_revenue, "product_id"),
+        (plans.agg_segment_revenue, "customer_id"),
+    ],
+)
+def test_orders_are_totalled_by_key_before_they_meet_a_large_dimension(plan_of, as_if_large, query, key):
+    plan = plan_of(query)
+    totalled = re.search(rf"Keys \[1\]: \[{key}#\d+\]\nFunctions .*partial_sum", plan)
+    assert totalled and totalled.start() < re.search(rf"Left keys .*{key}", plan).start()
+
+
 def test_two_distinct_counts_do_not_multiply_the_facts(plan_of):
     assert "Expand" not in plan_of(plans.total_kpis)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_sum
+from tillhouse.functions.money import exact_sum, round_away
 from tillhouse.functions.numbers import or_zero, percent
 from tillhouse.operators.ordering import paginate, top_k
 from tillhouse.plans import measures
@@ -33,7 +33,7 @@ def weekday_heatmap(facts: DataFrame) -> DataFrame:
 
 def category_share(facts: DataFrame) -> DataFrame:
     """Each category's revenue and its percentage of the whole."""
-    categories = sold(facts).groupBy("category").agg(measures.revenue())
+    categories = measures.delivered_totals(facts, "category").select("category", round_away("total").alias("revenue"))
     return categories.withColumn("share_pct", percent(F.col("revenue"), categories.agg(exact_sum("revenue")).scalar()))
 
 

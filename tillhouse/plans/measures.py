@@ -7,11 +7,14 @@ folded ones of ``build_sales``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import count_amounts, exact_sum, round_away, rounded_mean
+from tillhouse.functions.money import count_amounts, exact_multiple, exact_sum, round_away, rounded_mean
 from tillhouse.functions.reuse import built_once
 from tillhouse.plans.star import delivered
 from tillhouse.schemas import COPIES
 
+# The columns of ``delivered_totals`` that are whole numbers.
+_COUNTS = ("orders", "units", "values")
+
 
 def weighted(facts: DataFrame) -> DataFrame:
     """The facts with ``COPIES``, which is 1 unless they are folded."""
@@ -61,11 +64,39 @@ def avg_order_value() -> Column:
 
 
 def delivered_totals(facts: DataFrame, *keys: str) -> DataFrame:
-    """``orders``, ``units`` and the unrounded ``total`` of the delivered facts per key.
+    """``orders``, ``units``, the unrounded ``total`` and its number of ``values`` of the delivered facts per key.
 
     Joining these totals to a dimension, instead of the facts themselves, turns the busiest key into a single row.
+    They add up, so totals by finer keys may stand in for the facts.
     """
-    return sold(facts).groupBy(*keys).agg(orders(), units(), exact_revenue().alias("total"))
+    if {*_COUNTS, "total"} <= set(facts.columns):
+        counts = (F.sum(name).alias(name) for name in _COUNTS)
+        return facts.groupBy(*keys).agg(*counts, total_of_totals().alias("total"))
+    counts = orders(), units(), revenue_values().alias("values")
+    return sold(facts).groupBy(*keys).agg(*counts, exact_revenue().alias("total"))
+
+
+def repeated_totals(totals: DataFrame, times: Column) -> DataFrame:
+    """The totals that would result if each fact were there ``times`` times."""
+    counts = {name: F.col(name) * times for name in _COUNTS}
+    return totals.withColumns(counts | {"total": exact_multiple(F.col("total"), times)})
+
+
+def _totals_with(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    known = dimension.withColumnRenamed(key, "_known")
+    return delivered_totals(facts, key).join(known, F.expr(f"{key} <=> _known"), "left").drop("_known")
+
+
+def product_totals(clean_orders: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+    """The facts' ``delivered_totals`` by product and the given attributes, without joining any single order."""
+    listings = products.groupBy("product_id", *attributes).agg(F.count("*").alias("listings"))
+    totals = _totals_with(clean_orders.withColumnRenamed("revenue", "net_revenue"), listings, "product_id")
+    return repeated_totals(totals, F.coalesce("listings", F.lit(1)))
+
+
+def customer_totals(facts: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
+    """``delivered_totals`` by customer with the given attributes, which are null for an unknown one."""
+    return _totals_with(facts, customers.select("customer_id", *attributes), "customer_id")
 
 
 @built_once

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import aggregates, dashboard, reports
+from tillhouse.plans.measures import customer_totals, product_totals
 from tillhouse.plans.star import Star
 
 
+def _by_product(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    star = Star.from_tables(spark, data_dir)
+    return product_totals(star.orders, star.dim_products, *attributes)
+
+
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer, with the median for a missing age, no malformed email and tidy text."""
     return Star.from_tables(spark, data_dir).clean_customers
@@ -43,7 +49,7 @@ def agg_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered units and unrounded revenue by category."""
-    return aggregates.category_revenue(Star.from_tables(spark, data_dir).sales("category"))
+    return aggregates.category_revenue(_by_product(spark, data_dir, "category"))
 
 
 def agg_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +71,8 @@ def agg_quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded delivered revenue by customer segment."""
-    return aggregates.segment_revenue(Star.from_tables(spark, data_dir).sales("segment"))
+    star = Star.from_tables(spark, data_dir)
+    return aggregates.segment_revenue(customer_totals(star.sales(), star.customers, "segment"))
 
 
 def total_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +99,7 @@ def best_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, units, revenue and average order value by category."""
-    return reports.category_analysis(Star.from_tables(spark, data_dir).sales("category"))
+    return reports.category_analysis(_by_product(spark, data_dir, "category"))
 
 
 def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +141,12 @@ def weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of delivered revenue."""
-    return dashboard.category_share(Star.from_tables(spark, data_dir).sales("category"))
+    return dashboard.category_share(_by_product(spark, data_dir, "category"))
 
 
 def category_tier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue by category and price tier, with subtotals."""
-    return dashboard.category_tier_revenue(Star.from_tables(spark, data_dir).sales("category", "price_tier"))
+    return dashboard.category_tier_revenue(_by_product(spark, data_dir, "category", "price_tier"))
 
 
 def age_group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

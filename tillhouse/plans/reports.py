@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_multiple, round_away, rounded_mean
+from tillhouse.functions.money import round_away, rounded_mean
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.ordering import top_k
 from tillhouse.plans import measures
@@ -56,8 +56,7 @@ def top_customers(facts: DataFrame, customers: DataFrame, count: int = 10) -> Da
 def _totals_over_listings(facts: DataFrame, listings: DataFrame) -> DataFrame:
     """What pairing every fact with every listing of its product would add up to, without making the pairs."""
     paired = delivered_totals(facts, "product_id").join(listings, "product_id")
-    counts = {name: F.expr(f"{name} * listings") for name in ("orders", "units")}
-    return paired.withColumns(counts | {"total": exact_multiple(F.col("total"), F.col("listings"))})
+    return measures.repeated_totals(paired, F.col("listings"))
 
 
 def best_selling_products(facts: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
@@ -70,10 +69,10 @@ def best_selling_products(facts: DataFrame, products: DataFrame, count: int = 10
 
 def category_analysis(facts: DataFrame) -> DataFrame:
     """The null category holds the orders of unknown products and of those dropped for their price."""
+    mean = rounded_mean(F.col("total"), F.col("values"))
     return (
-        sold(facts)
-        .groupBy("category")
-        .agg(measures.orders(), measures.units(), measures.revenue(), measures.avg_order_value())
+        delivered_totals(facts, "category")
+        .select("category", "orders", "units", round_away("total").alias("revenue"), mean.alias("avg_order_value"))
         .orderBy(F.desc("revenue"), "category")
     )
 
