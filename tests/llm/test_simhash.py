@@ -16,6 +16,7 @@ from tillhouse.llm.simhash import (
     near_duplicate_groups,
     popcount_embedding,
     simhash,
+    tiles_of_loose_members,
 )
 from tillhouse.session import settings
 
@@ -84,6 +85,24 @@ def test_links_connect_what_all_pairs_connect(spark, options):
     assert smallest_reachable(values, edges) == smallest_reachable(values, pairs)
 
 
+def test_only_loose_members_are_compared_with_their_whole_cell(spark):
+    members = spark.range(2003).selectExpr("id div 1003 AS cell", "id AS fingerprint", "least(id, 3) AS component")
+    tiles = tiles_of_loose_members(members, block_size=20).groupBy("tile").agg(F.collect_list("fingerprint"))
+    tiles = [set(tile) for _, tile in tiles.collect()]
+    assert len(tiles) == 1000 // 20 and all({0, 1, 2} <= tile and len(tile) <= 40 for tile in tiles)
+    assert set.union(*tiles) == set(range(1003))
+
+
+@pytest.mark.parametrize("block_size", [4, 50])
+def test_rare_links_between_the_blocks_of_a_crowded_cell_are_found(spark, block_size):
+    """Every segment has one bit set, so all of these fingerprints are the same point."""
+    codes = random.Random(0).sample(range(2**16), 400)
+    values = [sum(1 << 2 * at + (code >> at & 1) for at in range(16)) for code in codes]
+    edges = tuples(link_fingerprints(frame(spark, zip(values), "fingerprint bigint"), block_size=block_size))
+    expected = smallest_reachable(values, [(values[a], values[b]) for a, b in close_pairs(values)])
+    assert smallest_reachable(values, edges) == expected and 100 < len(set(expected.values())) < 300
+
+
 def test_one_row_of_each_group_stays(spark, as_if_large):
     long, other, nameless = prose(1, 200_000), prose(2, 50), prose(3, 50)
     rows = [(9, long), (4, long + " more"), (None, long), (5, None), (6, ""), (7, other), (7, other), (7, "x")]

@@ -10,7 +10,8 @@ r groups to leave out, and every pair in range shares a cell in one of them. Cel
 distance and then verified bit by bit.
 
 Texts are never shuffled, and copies become one fingerprint before the join. A cell yields a spanning forest instead
-of its pairs, and a crowded cell is cut into tiles of bounded size.
+of its pairs. A crowded cell is dealt into blocks, each of which is linked on its own. That connects nearly all of a
+large group of near copies, and only the members that it leaves loose are then compared with the rest of their cell.
 """
 
 import math
@@ -88,17 +89,27 @@ def grid_masks(points: int, max_distance: int, segment_bits: int) -> list[int]:
     return [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
 
 
-def _tiles(cells: DataFrame, entries: int, block_size: int) -> DataFrame:
-    """``tile`` and ``fingerprint``, such that any two members of a cell meet in a tile of about two blocks at most.
+def tiles_of_loose_members(members: DataFrame, block_size: int, most_cells: int | None = None) -> DataFrame:
+    """Repeat the rows (``cell``, ``fingerprint``, ``component``) for each ``tile`` in which they have to be compared.
 
-    Most cells are one tile. A crowded one is dealt into blocks by hash and gets a tile for each pair of blocks.
+    Those of a cell's largest component are ``settled`` and have nothing to gain from each other. Any other two members
+    of the cell meet in a tile, which holds about two blocks at most.
     """
-    crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 2")
-    members = lookup(cells, materialize(crowded, known_bound=entries // block_size), ["cell"], spread_by="fingerprint")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
+    sizes = members.groupBy("cell", "component").count().groupBy("cell")
+    cells = sizes.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size")).selectExpr(
+        "cell",
+        "largest.component AS core",
+        f"ceil(largest.count / {block_size}) AS core_blocks",
+        f"ceil((size - largest.count) / {block_size}) AS loose_blocks",
+    )
+    cells = materialize(cells.where("loose_blocks > 0"), known_bound=most_cells)
+    members = lookup(members, cells, ["cell"], spread_by="fingerprint", how="inner")
+    settled, loose, draw = F.expr("component = core"), F.col("loose_blocks"), F.xxhash64("fingerprint")
+    own = F.when(settled, loose + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, loose))
+    partners = F.when(settled, loose).otherwise(loose + F.col("core_blocks"))
+    others = F.array_remove(F.sequence(F.lit(0), partners - 1), own)
     tiles = F.transform(others, lambda other: F.xxhash64("cell", F.least(own, other), F.greatest(own, other)))
-    return members.select(F.explode(F.coalesce(tiles, F.array("cell"))).alias("tile"), "fingerprint")
+    return members.select(F.explode(tiles).alias("tile"), "fingerprint", "component", settled.alias("settled"))
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -112,10 +123,10 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
 
 
 def _spanning_forest(members: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Edges that connect the same fingerprints as the close pairs within the sorted tiles do."""
-    tiles, fingerprints, points = (column.to_numpy().view(np.uint64) for column in members.columns)
+    """Edges that connect the same nodes as the close pairs within the sorted tiles do. Settled members come last."""
+    tiles, fingerprints, points = (column.to_numpy().view(np.uint64) for column in members.columns[:3])
     roots = np.arange(len(tiles))
-    rows, gap = np.arange(len(tiles) - 1), 1
+    rows, gap = np.flatnonzero(~members["settled"].to_numpy(zero_copy_only=False)[:-1]), 1
     while len(rows := rows[tiles[rows] == tiles[rows + gap]]):
         in_range = rows[np.bitwise_count(points[rows] ^ points[rows + gap]) <= max_distance]
         close = in_range[np.bitwise_count(fingerprints[in_range] ^ fingerprints[in_range + gap]) <= max_distance]
@@ -123,7 +134,7 @@ def _spanning_forest(members: pa.RecordBatch, max_distance: int) -> pa.RecordBat
         gap += 1
         rows = rows[: np.searchsorted(rows, len(tiles) - gap)]
     joined = np.flatnonzero(roots != np.arange(len(tiles)))
-    return pa.record_batch({"a": members["fingerprint"].take(roots[joined]), "b": members["fingerprint"].take(joined)})
+    return pa.record_batch({"a": members["node"].take(roots[joined]), "b": members["node"].take(joined)})
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -147,17 +158,35 @@ def link_fingerprints(
 ) -> DataFrame:
     """Edges (``a``, ``b``) that connect values of the column ``fingerprint`` just as the pairs within the distance do.
 
-    The values should be distinct, and are read three times.
+    The values should be distinct, and are read several times.
     """
     count = fingerprints.count()
     masks = grid_masks(count, max_distance, segment_bits)
     point = popcount_embedding(F.col("fingerprint"), segment_bits).alias("point")
     on_grids = fingerprints.select("fingerprint", point).withColumn("mask", F.explode(F.lit(masks)))
     cells = on_grids.select(F.xxhash64("mask", F.expr("point & mask")).alias("cell"), "fingerprint")
-    members = _tiles(cells, count * len(masks), block_size)
-    members = members.repartition("tile").sortWithinPartitions("tile", "fingerprint")
-    link = partial(_link_tiles, max_distance=max_distance)
-    return members.select("tile", "fingerprint", point).mapInArrow(link, "a bigint, b bigint").distinct()
+    most_crowded = count * len(masks) // block_size
+    crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 2")
+    crowded = materialize(crowded, known_bound=most_crowded)
+
+    def link(members: DataFrame, node: str, settled: Column) -> DataFrame:
+        members = members.repartition("tile").withColumns({"node": F.col(node), "settled": settled})
+        members = members.sortWithinPartitions("tile", "settled", "fingerprint")
+        members = members.select("tile", "fingerprint", point, "node", "settled")
+        edges = members.mapInArrow(partial(_link_tiles, max_distance=max_distance), "a bigint, b bigint")
+        return edges.where("a <> b").distinct()
+
+    own_block = F.xxhash64("cell", F.pmod(F.xxhash64("cell", "fingerprint"), "blocks")).alias("tile")
+    blocks = lookup(cells, crowded, ["cell"], spread_by="fingerprint").select(own_block, "fingerprint")
+    within_blocks = link(blocks, "fingerprint", F.lit(False))
+    if crowded.isEmpty():
+        return within_blocks
+
+    known = connected_components(within_blocks).withColumnRenamed("node", "fingerprint")
+    crowd = lookup(cells, crowded, ["cell"], spread_by="fingerprint", how="inner").join(known, "fingerprint", "left")
+    crowd = crowd.select("cell", "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+    tiles = tiles_of_loose_members(materialize(crowd), block_size, most_crowded)
+    return link(tiles, "component", F.col("settled")).union(known.where("fingerprint <> component"))
 
 
 def _with_first_member(rows: DataFrame, **join_options: int) -> DataFrame:
