@@ -3,12 +3,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, sample_tables
 from tillhouse.llm import queries
-from tillhouse.llm.cross_entropy import cross_entropy_difference, deal_into_blocks
+from tillhouse.llm.cross_entropy import cross_entropy_difference, deal_into_blocks, pack_grams, unpack_grams
 
 
 def ids(spark, values):
@@ -55,6 +56,16 @@ def test_it_matches_brute_force_at_any_block_size(spark, order, block_bytes):
     assert np.allclose([row[1:] for row in rows], list(brute_force(texts, target, order, 5)), atol=1e-5)
 
 
+def test_packed_hashes_are_smaller_and_come_back_exactly_in_any_order():
+    grams = np.sort(np.random.default_rng(0).integers(0, 2**63, 500_000, np.uint64))
+    grams[[0, -1]] = np.array([0, 2**64 - 1], np.uint64)
+    cuts = np.array([0, 1, 1000, len(grams)])
+    packed, stretches = pack_grams(grams, cuts), np.split(grams, cuts[1:-1])
+    unpacked, new_cuts = unpack_grams(pa.chunked_array([packed[2:], packed[:2]]))
+    assert np.array_equal(unpacked, np.concatenate([stretches[2], *stretches[:2]]))
+    assert new_cuts.tolist() == [0, 499_000, 499_001, 500_000] and packed.nbytes < 0.76 * grams.nbytes
+
+
 def test_unmarked_texts_like_the_target_score_lowest(spark):
     topics = [[f"w{n}" for n in range(start, start + 150)] for start in (0, 75, 150)]
     docs = documents(spark, [prose(seed, 120, topics[seed % 3]) for seed in range(300)])

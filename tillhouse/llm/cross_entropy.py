@@ -43,9 +43,10 @@ _EMPTY_GRAM = np.uint64(0)
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-_LARGE = 255
+_LARGE, _TAIL_BYTES = 255, 5
 _COUNTS = "struct<small: binary, large: binary>"
-_QUESTION = f"block int, shard int, grams binary, target {_COUNTS}, background {_COUNTS}"
+_GRAMS = f"struct<steps: {_COUNTS}, tails: binary>"
+_QUESTION = f"block int, shard int, grams {_GRAMS}, target {_COUNTS}, background {_COUNTS}"
 _ANSWER = f"block int, shard int, target {_COUNTS}, background {_COUNTS}"
 _SCORES = "n_tokens bigint, target_bits double, background_bits double, score double"
 
@@ -129,6 +130,29 @@ def _unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:
     return counts
 
 
+def _tails(grams: np.ndarray) -> np.ndarray:
+    """A view of each hash's lowest bytes."""
+    return grams.view(np.uint8).reshape(-1, 8)[:, :_TAIL_BYTES]
+
+
+def pack_grams(grams: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Sorted hashes lie close together, so of their leading bytes only the step from the one before is kept."""
+    heads = (grams >> np.uint64(8 * _TAIL_BYTES)).astype(np.int32)
+    steps = np.diff(heads, prepend=np.int32(0))
+    steps[cuts[:-1]] = heads[cuts[:-1]]
+    return struct_array(steps=_pack_counts(steps, cuts), tails=_pack(_tails(grams).ravel(), cuts * _TAIL_BYTES))
+
+
+def unpack_grams(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of any packed stretches, laid end to end, and the cuts between them."""
+    steps, tails = packed.flatten()
+    cuts = offsets_of(pc.binary_length(tails).to_numpy() // _TAIL_BYTES)
+    walked = offsets_of(_unpack_counts(steps)).view(np.uint64)
+    grams = (walked[1:] - np.repeat(walked[cuts[:-1]], np.diff(cuts))) << np.uint64(8 * _TAIL_BYTES)
+    _tails(grams)[:] = _unpack(tails, np.uint8).reshape(-1, _TAIL_BYTES)
+    return grams, cuts
+
+
 def _ask(rows: pa.Table, order: int, shards: int) -> pa.Table:
     """A block's messages to the shards. Each shard has a range of hashes, so in shard order they stay sorted."""
     _, is_target, sizes, grams, places = _read_block(rows, order)
@@ -142,13 +166,13 @@ def _ask(rows: pa.Table, order: int, shards: int) -> pa.Table:
 
     address = {"block": pa.repeat(rows["block"][0], len(receivers)), "shard": receivers.astype(np.int32)}
     counts = {"target": counted(places[:, np.repeat(is_target, sizes)]), "background": counted(places)}
-    return pa.table({**address, "grams": _pack(grams, cuts), **counts})
+    return pa.table({**address, "grams": pack_grams(grams, cuts), **counts})
 
 
 def _answer(messages: pa.Table) -> pa.Table:
     """A shard's messages with the totals of all blocks in place of each block's counts, and without the n-grams."""
-    places = _numbered(_unpack(messages["grams"], np.uint64))[1]
-    cuts = offsets_of([len(grams) // 8 for grams in messages["grams"].to_numpy()])
+    grams, cuts = unpack_grams(messages["grams"])
+    places = _numbered(grams)[1]
     totals = {
         name: _pack_counts(np.bincount(places, _unpack_counts(messages[name]))[places], cuts)
         for name in ("target", "background")
