@@ -9,7 +9,7 @@ from tests.llm.support import sample_rows, with_clashing_columns
 from tests.support import sample_tables, tuples
 from tillhouse.llm import queries
 from tillhouse.llm.ball_tree import NO_SCORE, Search
-from tillhouse.llm.top_k import quantize, top_k_inner_products
+from tillhouse.llm.top_k import contenders, quantize, top_k_inner_products
 
 
 def vectors_of(spark, rows, kind="int64"):
@@ -74,3 +74,10 @@ def test_the_query_matches_brute_force(spark):
     rows = [(row["vec_id"], [math.floor(1024 * x) for x in row["embedding"]]) for row in embeddings]
     expected = brute_force([row for row in rows if row[0] % 100 == 0], rows, 10)
     assert sorted(tuples(queries.nearest_embeddings(spark, sample_tables("sf0.1")))) == expected
+
+
+def test_a_much_repeated_row_enters_the_search_only_as_often_as_it_can_win(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS id", "array(1L, 2L) AS vector")
+    assert sorted(row.id for row in contenders(rows, k=3).collect()) == [0, 0, 0, 1, 2, 4]
+    found = top_k_inner_products(rows.where("id < 2"), rows, k=3, id_column="id", vector_column="vector")
+    assert [row.id for row in found.orderBy("query_id", "rank").collect()] == [1, 2, 4, 0, 0, 0]

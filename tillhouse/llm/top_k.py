@@ -63,6 +63,18 @@ def _search_wave(queries: DataFrame, points: DataFrame, steps: range, shards: in
     return left.cogroup(right).applyInArrow(lambda block, shard: _search_shard(block, shard, k), found)
 
 
+def contenders(candidates: DataFrame, k: int) -> DataFrame:
+    """The rows (``id``, ``vector``) that can be among anyone's ``k`` best.
+
+    Of many equal vectors only the smallest ids can win: k of them, and one more in case it is the query's own. Of many
+    equal rows, k fill all places.
+    """
+    among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    leading = candidates.groupBy("id", "vector").count().withColumn("turn", among_equals).where(F.col("turn") <= k + 1)
+    copies = F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))
+    return leading.select("id", F.explode(copies).alias("vector"))
+
+
 def top_k_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
@@ -84,16 +96,14 @@ def top_k_inner_products(
         rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector")).dropna()
         for rows in (queries, candidates)
     )
-    # Of many equal vectors only the smallest ids can win: k of them, and one more in case it is the query's own.
-    among_equals = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
 
     with scratch_folder(spark) as scratch:
-        points = materialize(candidates.withColumn("copy", among_equals).where(F.col("copy") <= k + 1), scratch)
+        points = materialize(contenders(candidates, k), scratch)
         queries = materialize(queries.groupBy("id").agg(F.min("vector")).toDF("query_id", "vector"), scratch)
         shards = max(math.ceil(points.count() / shard_rows), WAVE_GROWTH)
         blocks = max(math.ceil(queries.count() / block_rows), 1)
-        points = points.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+        points = points.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)))
         queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
 
         best, done = None, 0
