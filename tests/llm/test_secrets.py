@@ -27,9 +27,9 @@ def made_up(seed, length, alphabet=BASE64):
     return "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def signature_spans(text):
+def signature_spans(text, whole_matches=False):
     spans = (
-        (found.start(group), rank, found.end(group), kind)
+        (found.start(0 if whole_matches else group), rank, found.end(group), kind)
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -116,8 +116,25 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
 def test_the_query_digests_the_signature_spans_without_python_or_a_shuffle(spark):
     result = queries.secret_scan(spark, sample_tables("sf0.01"))
     for row, doc in zip(by_id(result), sample_rows("sf0.01", "documents"), strict=True):
-        spans = signature_spans(doc["text"])
+        spans = signature_spans(doc["text"], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == rule[0] for span in spans) for rule in PLAIN_RULES]
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
     assert not re.search("Python|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_query_reports_an_assignment_from_its_keyword_and_judges_it_by_its_value(spark, tmp_path):
+    texts = ['😀 Token = "' + "ab12" * 6, "password: short", "x api_key=made.up", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 0, 1, "assign:2:35,hex:11:35"), (0, 0, 0, ""), (1, 0, 0, "assign:2:17"), (0, 0, 0, "")]
+    for row, (*counts, listed) in zip(by_id(queries.secret_scan(spark, str(tmp_path))), expected, strict=True):
+        assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_whole_matches_are_those_of_plain_regular_expressions(spark):
+    pieces = ["token", "toKen", "ApiKey", "passwd", ":", "=", " ", "'", '"', "abc", "0123456789abcdef", "AKIA"]
+    pieces += ["ZZZZZZZZ", "😀", "é", "\r\n", "\t", "\0", "\x85", "﻿", "￿", "İ", "secret=", "+/_.-"]
+    texts = ["".join(random.Random(seed).choices(pieces, k=80)) for seed in range(500)] + ODD_TEXTS
+    for found, text in zip(spans_of(spark, texts, whole_matches=True), texts, strict=True):
+        certain = [span for span in found if not span[0].startswith("entropy")]
+        assert certain == signature_spans(text, whole_matches=True), text

@@ -138,13 +138,16 @@ def _occurrences(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
-def _signature_spans(text: Column, signature: Signature, rank: int) -> Column:
+def _signature_spans(text: Column, signature: Signature, rank: int, whole_matches: bool) -> Column:
+    def secret_length(found: Column) -> Column:
+        return F.length(F.regexp_extract(found["value"], signature.pattern, signature.group))
+
     def span(found: Column) -> Column:
-        start = found["end"] - F.length(F.regexp_extract(found["value"], signature.pattern, signature.group))
+        start = found["end"] - (F.length(found["value"]) if whole_matches else secret_length(found))
         return F.struct(start, F.lit(rank), found["end"], F.lit(signature.kind), F.lit(None), F.lit(False))
 
-    spans = F.transform(_occurrences(text, signature.pattern), span).cast(_SPANS)
-    return F.filter(spans, lambda one: one["end"] - one["start"] >= signature.min_length)
+    matches = F.filter(_occurrences(text, signature.pattern), lambda one: secret_length(one) >= signature.min_length)
+    return F.transform(matches, span).cast(_SPANS)
 
 
 def _matches_any(text: Column, patterns: Sequence[str], suffix: str = "") -> Column:
@@ -200,15 +203,19 @@ def secret_spans(
     signatures: Sequence[Signature] = SIGNATURES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: AllowList = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """The secrets of a whole text as (``kind``, ``start``, ``end``, ``entropy``), by start and then kind as listed.
 
     Offsets count code points from 0, and the end is exclusive. Every signature match is reported, with a null entropy.
     A random run is reported unless it is allowed or lies within another find or an allowed run. A null or empty text
     has no spans. There must be at least one character class.
+
+    A signature's span is the secret alone, or with ``whole_matches`` all that it matched, such as ``token = "`` too.
     """
     text = F.coalesce(text, F.lit(""))
-    certain = F.flatten(F.array(F.array(), *(_signature_spans(text, one, rank) for rank, one in enumerate(signatures))))
+    matched = (_signature_spans(text, one, rank, whole_matches) for rank, one in enumerate(signatures))
+    certain = F.flatten(F.array(F.array(), *matched))
     candidates = [_candidate_spans(text, one, allow_list, rank) for rank, one in enumerate(classes, len(signatures))]
     any_run = _run_of("".join(one.alphabet for one in classes), min(one.window for one in classes))
 
