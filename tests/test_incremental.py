@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, run_sql, tuples
-from tillhouse.incremental import facts, totals, upserts
-from tillhouse.jobs.stages import load_warehouse
+from tillhouse.incremental import facts, feeds, totals, upserts
+from tillhouse.jobs.stages import Outputs, load_warehouse
 from tillhouse.plans.star import Star
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.tables import SNAPSHOT_DATE, read_exports, read_table
@@ -102,3 +102,14 @@ def test_restating_segments_changes_nothing_else_and_nothing_twice(spark, odd_ta
     assert_rows(warehouse.read(FACT_ORDERS).drop("segment"), before)
     stale = "SELECT * FROM fact_orders f JOIN dim_customers c USING (customer_id) WHERE NOT f.segment <=> c.segment"
     assert warehouse.run_sql(stale).count() == 0
+
+
+def test_after_large_feeds_the_reports_read_plain_tables(spark, odd_tables, star, tmp_path, as_if_large, capsys):
+    outputs = Outputs(spark, str(tmp_path))
+    load_warehouse(star, outputs.warehouse)
+    orders, customers = (read_table(spark, odd_tables, name) for name in ("order_updates", "customer_updates"))
+    feeds.apply_feeds(outputs, [orders], [customers])
+    assert_matches_sql(outputs.warehouse.read(FACT_ORDERS), odd_tables, sql_spec("facts_after_feeds"))
+    for table in outputs.warehouse.read_star():
+        table.explain()
+    assert "Join" not in capsys.readouterr().out

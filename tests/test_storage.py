@@ -97,3 +97,20 @@ def test_only_a_local_session_may_go_without_a_shared_folder(spark, monkeypatch)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_the_keys_of_large_batches_are_not_broadcast(spark, tmp_path, capsys):
+    def wide(size, version):
+        filling = (f"'same' AS c{number}" for number in range(30))
+        return spark.range(size, numPartitions=1).selectExpr("string(nullif(id, 0)) AS k", f"{version} AS v", *filling)
+
+    stored = StoredTable(spark, str(tmp_path))
+    stored.replace(wide(9000, 1), key="k")
+    stored.upsert(wide(5000, 2))
+    stored.upsert(wide(1000, 3))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        rows = stored.read().select("k", "v")
+        assert_rows(rows, [(str(n) if n else None, 1 + (n < 5000) + (n < 1000)) for n in range(9000)])
+        rows.explain()
+    anti_joins = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line]
+    assert anti_joins and not any("Broadcast" in line for line in anti_joins)

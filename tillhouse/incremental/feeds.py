@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.incremental import facts, upserts
 from tillhouse.jobs import stages
-from tillhouse.sources.warehouse import DIM_CUSTOMERS
+from tillhouse.sources.warehouse import DIM_CUSTOMERS, FACT_ORDERS
 
 
 def apply_feeds(
@@ -15,13 +15,21 @@ def apply_feeds(
     """Apply batches of order and customer updates to the warehouse, then replace the ten reports.
 
     Every step keeps only what is newer than the stored rows. So batches may come in any order and any number of times,
-    and after a stop the same call is simply made again.
+    and after a stop the same call is simply made again. A table of which much was replaced is compacted, so that the
+    steps that read it, ten of them at once, do not each sort out its versions.
     """
     warehouse = outputs.warehouse
+
+    def settle(name: str) -> None:
+        if (table := warehouse.table(name)).needs_compaction():
+            table.compact()
+
     for batch in customer_batches:
         upserts.upsert_customers(warehouse.table(DIM_CUSTOMERS), batch)
+    settle(DIM_CUSTOMERS)
     if customer_batches:
         facts.restate_fact_segments(warehouse)
     for batch in order_batches:
         facts.upsert_fact_orders(warehouse, batch)
+    settle(FACT_ORDERS)
     stages.require_success(stages.run_reports(warehouse, outputs.reports_dir))

@@ -46,7 +46,7 @@ def upsert_newest(table: StoredTable, updates: DataFrame, prepare: Callable[[Dat
         stored = _with_versions(table.read_keys(newest, commit))
         stored = stored.selectExpr(key, f"({UPDATED_AT}, {UPDATE_NO}) AS _version", f"{CHANGE_KIND} AS _kind")
         winners = (
-            newest.join(stored.distinct(), key, "left")
+            newest.join(stored.distinct().hint("merge"), key, "left")
             .where(f"_kind IS NULL OR ({UPDATED_AT}, {UPDATE_NO}) > _version")
             .withColumn(CHANGE_KIND, F.expr("IF(_kind IN ('kept', 'updated'), 'updated', 'inserted')"))
             .withColumn(IS_NEW, F.isnull("_kind"))

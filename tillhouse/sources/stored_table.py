@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.sieve import bloom_filter, sift
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.sources.files import Files
 
 _CHANGE_NO = "_change_no"
@@ -86,16 +88,20 @@ class StoredTable:
         return self.spark.readStream.schema(StructType.fromJson(commit.schema)).parquet(self._slot(commit.load_no))
 
     def read_keys(self, keys: DataFrame, commit: Commit) -> DataFrame:
-        """The rows whose key is in the key column of another table, which is read twice.
+        """The rows whose key is in the key column of another table, which is read up to three times.
 
         The range of those keys is pushed into the scan, which skips most of the table when they are all recent. The
         rest is narrowed to them before versions are compared, so it is shuffled once at most, and not at all if the
-        keys are few enough for Spark to broadcast.
+        other table is small enough to broadcast. A larger one is first stood in for by a Bloom filter.
         """
         key = F.col(commit.key)
         lowest, highest = keys.agg(F.min(key), F.max(key)).first()
         in_range = self._every_version(commit).where(key.isNull() | key.between(F.lit(lowest), F.lit(highest)))
-        rows = in_range.join(keys.select(key.alias("_key")), key.eqNullSafe(F.col("_key")), "left_semi")
+        wanted, hashed = keys.select(key.alias("_key")), F.xxhash64(key.cast(in_range.schema[commit.key].dataType))
+        if not fits_broadcast(keys):
+            _, in_range = sift(in_range, hashed, bloom_filter(keys, hashed))
+            wanted = wanted.hint("merge")
+        rows = in_range.join(wanted, key.eqNullSafe(F.col("_key")), "left_semi")
         if commit.replacing:
             replaced_at = F.when(F.col(_CHANGE_NO).isin(*commit.replacing), F.col(_CHANGE_NO)).otherwise(0)
             rows = rows.withColumn("_latest", F.max(replaced_at).over(Window.partitionBy(key)))
@@ -159,6 +165,11 @@ class StoredTable:
         if commit.changes:
             self.replace(self.read(commit), commit.key, commit.partition_by, **commit.properties)
 
+    def needs_compaction(self) -> bool:
+        """Whether so many rows were replaced that every reading of the table takes a shuffle."""
+        replacements = self._replacements(self.current(), after=0)
+        return replacements is not None and not fits_broadcast(replacements)
+
     def _slot(self, load_no: int) -> str:
         return f"{self.path}/slot-{load_no % 2}"
 
@@ -207,8 +218,17 @@ class StoredTable:
         return self._read_changes(commit, numbers, f"{IS_NEW}=false") if numbers else None
 
     def _without_replaced(self, rows: DataFrame, commit: Commit, after: int) -> DataFrame:
+        """The size of the whole batches decides whether their keys are broadcast.
+
+        Spark takes one column of wide, compressed rows to be tiny, and would broadcast millions of keys.
+        """
         replacements = self._replacements(commit, after)
-        if replacements is not None:
-            latest = replacements.groupBy(F.col(commit.key).alias("_key")).agg(F.max(_CHANGE_NO).alias("_latest"))
-            rows = rows.join(latest, F.expr(f"{commit.key} <=> _key AND {_CHANGE_NO} < _latest"), "left_anti")
-        return rows.drop(_CHANGE_NO)
+        if replacements is None:
+            return rows.drop(_CHANGE_NO)
+        latest = replacements.groupBy(F.col(commit.key).alias("_key")).agg(F.max(_CHANGE_NO).alias("_latest"))
+        is_older = F.expr(f"{commit.key} <=> _key AND {_CHANGE_NO} < _latest")
+        if fits_broadcast(replacements):
+            return rows.join(latest, is_older, "left_anti").drop(_CHANGE_NO)
+        hashed = F.xxhash64(commit.key)
+        untouched, suspects = sift(rows, hashed, bloom_filter(replacements, hashed))
+        return untouched.union(suspects.join(latest.hint("merge"), is_older, "left_anti")).drop(_CHANGE_NO)
