@@ -10,6 +10,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind the rows. Unlike the estimate it is not multiplied by joins."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(int(str(source.stats().sizeInBytes())) for source in sources if source.nodeName() == "LogicalRelation")
+
+
+def partitions_for(rows: DataFrame, bytes_each: int = 8 * 2**20) -> int:
+    """How many partitions give every core some of the rows, and none more than came from ``bytes_each`` of files."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-scanned_bytes(rows) // bytes_each))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimate is within the session's broadcast threshold."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
