@@ -6,11 +6,11 @@ Without a ``warehouse_dir`` the tables go to a new folder below the session's sh
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import facts, feeds, history, totals, upserts
-from tillhouse.jobs.stages import Outputs, load_warehouse
+from tillhouse.jobs.stages import Outputs, deduplicate_once, load_warehouse
 from tillhouse.plans.star import Star
 from tillhouse.schemas import UPDATE_NO
-from tillhouse.sources.scratch import new_output_folder
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.scratch import new_output_folder, scratch_folder
+from tillhouse.sources.tables import SNAPSHOT_DATE, read_exports, read_table
 from tillhouse.sources.warehouse import DIM_CUSTOMERS, FACT_ORDERS, Warehouse
 
 
@@ -64,7 +64,9 @@ def refresh_from_feeds(
 ) -> DataFrame:
     """The stored facts after both feeds have updated the warehouse and its reports."""
     outputs = Outputs(spark, output_dir or new_output_folder(spark, "outputs"))
-    load_warehouse(Star.from_tables(spark, data_dir), outputs.warehouse)
+    with scratch_folder(spark) as scratch:
+        source = deduplicate_once(read_exports(spark, data_dir), SNAPSHOT_DATE, scratch)
+        load_warehouse(source.star, outputs.warehouse, scratch)
     backlogs = (read_table(spark, data_dir, name) for name in ("order_updates", "customer_updates"))
     feeds.apply_feeds(outputs, *(upserts.in_batches(backlog, UPDATE_NO, batches) for backlog in backlogs))
     return outputs.warehouse.read(FACT_ORDERS)

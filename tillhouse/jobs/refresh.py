@@ -36,7 +36,7 @@ def refresh(raw: Exports, outputs: Outputs, run_date: date, rejected: DataFrame
         source = stages.deduplicate_once(raw, run_date, scratch)
 
         def load_and_report() -> dict[str, ReportOutcome]:
-            stages.load_warehouse(source.star, outputs.warehouse)
+            stages.load_warehouse(source.star, outputs.warehouse, scratch)
             return stages.run_reports(outputs.warehouse, outputs.reports_dir)
 
         writes = [load_and_report, lambda: stages.write_audit_copies(source, outputs.audit_dir)]

@@ -8,20 +8,22 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.dedup import dedup_for_reuse
 from tillhouse.operators.profile import null_counts, stack_tables
+from tillhouse.operators.sizes import measured
 from tillhouse.parallel import run_together
-from tillhouse.plans import aggregates, cleaning
+from tillhouse.plans import aggregates
 from tillhouse.plans.reports import REPORTS, Report
 from tillhouse.plans.star import Star
 from tillhouse.quality.audits import cleaning_audit
-from tillhouse.schemas import LAYOUTS, LOADER_COLUMNS, Exports
+from tillhouse.schemas import CUSTOMERS, LAYOUTS, LOADER_COLUMNS, ORDERS, ROW_NO, Exports
 from tillhouse.sources.csv_exports import CsvExport
 from tillhouse.sources.csv_sinks import read_csv, write_csv, write_report_csv
 from tillhouse.sources.files import Files
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import in_parquet, materialize
 from tillhouse.sources.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,26 +69,33 @@ class Deduplicated(NamedTuple):
     rows_in: dict[str, int]
 
 
-def _profiled(rows: DataFrame, profile: Observation) -> DataFrame:
-    return rows.observe(profile, F.count("*").alias("rows"), null_counts(rows.drop(*LOADER_COLUMNS)).alias("nulls"))
+def _profile(name: str, rows: DataFrame) -> int:
+    """Log an export's shape and missing values, and return its number of rows."""
+    row_count, nulls = rows.agg(F.count("*"), null_counts(rows.drop(*LOADER_COLUMNS))).first()
+    missing = {column: count for column, count in sorted(nulls.items()) if count}
+    log.info("Raw %s: %d rows, %d columns, missing values %s", name, row_count, len(nulls), missing)
+    return row_count
 
 
 def deduplicate_once(raw: Exports, run_date: date, scratch: str | None = None) -> Deduplicated:
-    """Scan and deduplicate each export a single time, so that the later steps start from Parquet copies.
+    """Parse and deduplicate each export a single time, so that the later steps only scan Parquet.
 
-    The exports' shapes and missing values are counted during that same scan and logged.
+    The exports' shapes and missing values are counted and logged. A product that is listed twice stays listed twice.
     """
-    profiles = {name: Observation() for name in Exports._fields}
-    kept = cleaning.deduplicate(Exports(*map(_profiled, raw, profiles.values())))
-    writes = (partial(materialize, rows.drop(*LOADER_COLUMNS), scratch) for rows in kept)
-    star = Star(Exports(*run_together(raw.orders.sparkSession, writes)), run_date)
+    spark = raw.orders.sparkSession
+    raw = Exports(*run_together(spark, (partial(in_parquet, rows, scratch) for rows in raw)))
 
-    rows_in = {}
-    for name, profile in profiles.items():
-        rows_in[name], nulls = profile.get["rows"], profile.get["nulls"]
-        missing = {column: count for column, count in sorted(nulls.items()) if count}
-        log.info("Raw %s: %d rows, %d columns, missing values %s", name, rows_in[name], len(nulls), missing)
-    return Deduplicated(star.with_statistics(), rows_in)
+    def first_rows(rows: DataFrame, key: str) -> DataFrame:
+        return dedup_for_reuse(rows, [key], [ROW_NO], scratch).drop(*LOADER_COLUMNS)
+
+    steps = [
+        lambda: measured(first_rows(raw.customers, CUSTOMERS.key), scratch),
+        lambda: first_rows(raw.orders, ORDERS.key),
+        *(partial(_profile, name, rows) for name, rows in raw._asdict().items()),
+    ]
+    customers, orders, *row_counts = run_together(spark, steps)
+    star = Star(Exports(customers, raw.products.drop(*LOADER_COLUMNS), orders), run_date)
+    return Deduplicated(star.with_statistics(), dict(zip(Exports._fields, row_counts)))
 
 
 def write_audit_copies(source: Deduplicated, audit_dir: str) -> dict[str, DataFrame]:
@@ -114,10 +123,13 @@ def transform_all(star: Star, scratch: str | None = None) -> dict[str, DataFrame
     return tables | aggregates.build_aggregations(facts, star.dim_customers, star.dim_products)
 
 
-def load_warehouse(star: Star, warehouse: Warehouse) -> None:
-    """Replace the three star tables. The statistics go with them, so that later changes are cleaned alike."""
-    star = star.with_statistics()
-    tables = {DIM_CUSTOMERS: star.dim_customers, DIM_PRODUCTS: star.dim_products, FACT_ORDERS: star.fact_orders}
+def load_warehouse(star: Star, warehouse: Warehouse, scratch: str | None = None) -> None:
+    """Replace the three star tables. The statistics go with them, so that later changes are cleaned alike.
+
+    With a ``scratch`` folder the orders meet large dimensions without being shuffled.
+    """
+    facts = star.with_statistics().facts_through(scratch)
+    tables = {DIM_CUSTOMERS: star.dim_customers, DIM_PRODUCTS: star.dim_products, FACT_ORDERS: facts}
     warehouse.replace(tables, run_date=star.run_date.isoformat(), median_age=star.median_age, fences=star.fences)
 
 

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sieve import bloom_filter, sift
+from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.sources.scratch import in_parquet, materialize
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], count: int, position: str
@@ -21,3 +25,19 @@ def top_per_key(
 def dedup_keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """Each key's first row. ``dropDuplicates`` would keep an arbitrary one, which matters when copies disagree."""
     return top_per_key(rows, keys, order_by, 1, "_place").drop("_place")
+
+
+def dedup_for_reuse(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], scratch: str | None = None
+) -> DataFrame:
+    """Each key's first row, worked out now, so that the result can be read many times without a shuffle.
+
+    Of a large table only the keys' hashes are shuffled, and then the rows of those that repeat. The other rows stay
+    where they are, and are read from there whenever the result is.
+    """
+    if fits_broadcast(rows):
+        return materialize(dedup_keep_first(rows, keys, order_by), scratch)
+    rows, hashed = in_parquet(rows, scratch), F.xxhash64(*keys)
+    repeated = rows.groupBy(hashed.alias("hash")).count().where("count > 1")
+    single, suspects = sift(rows, hashed, materialize(bloom_filter(repeated, F.col("hash")), scratch))
+    return single.union(materialize(dedup_keep_first(suspects, keys, order_by), scratch))

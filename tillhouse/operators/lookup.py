@@ -1,12 +1,14 @@
 """Joins of a large table to a lookup table, when a few keys may hold much of the large one."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.functions.text import quoted
+from tillhouse.operators.sizes import fits_broadcast, partitions_for, scanned_bytes
 from tillhouse.session import SHUFFLE_PARTITIONS
+from tillhouse.sources.scratch import in_buckets
 
 # Hot keys are found on a sample. It only steers the partitioning; the join itself sees every row.
 SAMPLE_FRACTION = 0.02
@@ -14,6 +16,9 @@ SAMPLE_FRACTION = 0.02
 # No key under this share counts as hot, so there are never more than 1 / MIN_HOT_SHARE hot keys.
 MIN_HOT_SHARE = 0.001
 
+# Every task writes a file for each bucket, so buckets must be few. Rows that would overfill them are shuffled instead.
+MAX_BUCKETS, BUCKET_BYTES, MAX_BUCKET_BYTES = 128, 16 * 2**20, 128 * 2**20
+
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:
     """The ``xxhash64`` of each key that holds more than about ``share`` of the rows."""
@@ -22,6 +27,17 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[i
     return [row.hash for row in hot.collect()]
 
 
+def _join_in_buckets(
+    rows: DataFrame, table: DataFrame, on: Mapping[str, str], how: str, buckets: int, scratch: str
+) -> DataFrame:
+    """The keys become one struct, in which nulls are equal. Spark would not use the buckets for ``<=>``."""
+    ours = in_buckets(rows.withColumn("_bucket_key", F.struct(*on)).drop(*on), "_bucket_key", buckets, scratch)
+    their_key = F.struct(*(F.col(name).alias(key) for key, name in on.items()))
+    theirs = table.withColumn("_their_bucket_key", their_key).drop(*on.values())
+    joined = ours.join(theirs, F.col("_bucket_key") == F.col("_their_bucket_key"), how)
+    return joined.select("*", "_bucket_key.*").select(*map(quoted, rows.columns + theirs.columns[:-1]))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -31,12 +47,16 @@ def lookup(
     how: str = "left",
     null_matches_null: bool = False,
     keys_like: DataFrame | None = None,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table`` to ``rows`` by a left or inner join on equal keys.
 
     A table within the broadcast threshold is joined without a shuffle. Beyond it, the rows of each hot key are spread
     over all reducers by a hash of ``spread_by``, and only the table's rows for those keys are replicated. Finding the
     hot keys costs a pass over the key columns; ``keys_like`` names a cheaper table with the same keys to make it on.
+
+    With a ``scratch`` folder the rows are not shuffled but written there, at this call, as bucketed Parquet. For wide
+    rows that takes a fraction of the disk.
     """
     table = table.withColumnsRenamed({key: f"_their_{key}" for key in on})
     their_keys = [f"_their_{key}" for key in on]
@@ -44,7 +64,11 @@ def lookup(
     conditions = [f"{ours} {operator} {theirs}" for ours, theirs in zip(on, their_keys)]
 
     if not fits_broadcast(table):
-        partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        bucketed = scratch is not None and 0 < scanned_bytes(rows) <= MAX_BUCKETS * MAX_BUCKET_BYTES
+        if bucketed:
+            partitions = min(partitions_for(rows, BUCKET_BYTES), MAX_BUCKETS)
+        else:
+            partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         hot = hot_key_hashes(rows if keys_like is None else keys_like, on, max(0.5 / partitions, MIN_HOT_SHARE))
         if hot:
             salts = max(partitions, 64)
@@ -53,5 +77,10 @@ def lookup(
             rows = rows.withColumn("_salt", F.when(F.xxhash64(*on).isin(hot), one_salt).otherwise(0))
             table = table.withColumn("_their_salt", F.explode(every_salt))
             conditions.append("_salt = _their_salt")
+        if bucketed:
+            pairs = dict(zip(on, their_keys)) | ({"_salt": "_their_salt"} if hot else {})
+            if not null_matches_null:
+                table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in their_keys))
+            return _join_in_buckets(rows, table, pairs, how, partitions, scratch).drop("_salt")
 
     return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*their_keys, "_salt", "_their_salt")

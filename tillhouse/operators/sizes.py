@@ -27,9 +27,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def measured(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """A small result of a large input, written out if need be so that Spark knows its true size.
 
     Left to its estimate, Spark would start to shuffle the other side of a join before it learns that a broadcast does.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if fits_broadcast(rows) else materialize(rows, scratch)

@@ -41,6 +41,17 @@ def total_kpis(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def stored_total_kpis(facts: DataFrame) -> DataFrame:
+    """The overall ``total_kpis`` of facts that are cheap to read three times. Nothing but bare ids is shuffled."""
+    sales = sold(facts)
+    orders, customers = (
+        sales.agg(F.count_distinct(f"{kind}_id").alias(f"total_{kind}s")) for kind in ("order", "customer")
+    )
+    sums = sales.agg(measures.revenue("total_revenue"), measures.avg_order_value(), measures.units("total_units"))
+    parts = orders.unionByName(customers, allowMissingColumns=True).unionByName(sums, allowMissingColumns=True)
+    return parts.agg(*(F.max(name).alias(name) for name in parts.columns))
+
+
 def monthly_revenue(facts: DataFrame) -> DataFrame:
     """Orders and revenue per month. Undated facts form a null month, which comes first."""
     return sold(facts).groupBy("year_month").agg(measures.orders(), measures.revenue()).orderBy("year_month")
@@ -115,7 +126,7 @@ Report = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 # The reports under their file names, each as a function of the facts, the customers and the products.
 REPORTS: dict[str, Report] = {
-    "01_total_kpis": lambda facts, customers, products: total_kpis(facts),
+    "01_total_kpis": lambda facts, customers, products: stored_total_kpis(facts),
     "02_monthly_revenue": lambda facts, customers, products: monthly_revenue(facts),
     "03_top_10_customers": lambda facts, customers, products: top_customers(facts, customers),
     "04_best_selling_products": lambda facts, customers, products: best_selling_products(facts, products),

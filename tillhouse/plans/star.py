@@ -11,12 +11,13 @@ from tillhouse.functions.bands import age_group, price_tier
 from tillhouse.functions.dates import calendar_parts, tenure_days, year_of
 from tillhouse.functions.money import discount_amount
 from tillhouse.functions.reuse import built_once
+from tillhouse.functions.text import quoted
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.outliers import Fences
 from tillhouse.operators.sizes import measured
 from tillhouse.parallel import run_together
 from tillhouse.plans import cleaning
-from tillhouse.schemas import COPIES, DELIVERED, LOADER_COLUMNS, PRODUCTS, Exports
+from tillhouse.schemas import COPIES, DELIVERED, FACT_ADDITIONS, LOADER_COLUMNS, PRODUCTS, Exports
 from tillhouse.sources.tables import SNAPSHOT_DATE, read_exports
 
 PRODUCT_ATTRIBUTES = ("category", "price_tier")
@@ -64,20 +65,8 @@ def _amounts() -> dict[str, Column]:
     return {"discount_amount": discount_amount(revenue, F.col("discount")), "net_revenue": revenue}
 
 
-def _enriched(
-    orders: DataFrame,
-    listings: DataFrame,
-    customers: DataFrame | None,
-    scope: Sequence[str],
-    keys_like: DataFrame | None,
-) -> DataFrame:
-    def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        return lookup(rows, table, [key, *scope], spread_by="order_id", null_matches_null=True, keys_like=keys_like)
-
-    facts = look_up(orders.withColumns(_calendar()), listings, "product_id")
-    if customers is not None:
-        facts = look_up(facts, customers.select("customer_id", *scope, "segment"), "customer_id")
-    return facts.withColumns(_amounts())
+def _look_up(orders: DataFrame, table: DataFrame, keys: Sequence[str], **options) -> DataFrame:
+    return lookup(orders, table, keys, spread_by="order_id", null_matches_null=True, **options)
 
 
 def build_fact_orders(
@@ -86,14 +75,19 @@ def build_fact_orders(
     products: DataFrame,
     scope: Sequence[str] = (),
     keys_like: DataFrame | None = None,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Clean orders with calendar fields, attributes of their product and customer, and amounts.
 
     An order appears once for each listing of its product, or once with null attributes if there is none. A null id
     matches a null id. ``keys_like`` may name the raw orders, where hot customers and products are cheaper to find
-    than after deduplication.
+    than after deduplication. ``scratch`` goes to ``lookup``. Derived columns come last, so that no join moves them.
     """
-    return _enriched(orders, products.select("product_id", *scope, *PRODUCT_ATTRIBUTES), customers, scope, keys_like)
+    facts = orders
+    for table, key, wanted in ((customers, "customer_id", ["segment"]), (products, "product_id", PRODUCT_ATTRIBUTES)):
+        facts = _look_up(facts, table.select(key, *scope, *wanted), [key, *scope], keys_like=keys_like, scratch=scratch)
+    columns = dict.fromkeys([*orders.columns, *FACT_ADDITIONS])
+    return facts.withColumns(_calendar() | _amounts()).select(*map(quoted, columns))
 
 
 def build_sales(
@@ -111,7 +105,10 @@ def build_sales(
     listings = products.groupBy("product_id", *attributes).agg(F.count("*").alias(COPIES))
     if not attributes:
         listings = measured(listings.where(f"{COPIES} > 1"))
-    return _enriched(orders, listings, customers, (), keys_like).fillna({COPIES: 1})
+    sales = _look_up(orders.withColumns(_calendar()), listings, ["product_id"], keys_like=keys_like)
+    if customers is not None:
+        sales = _look_up(sales, customers.select("customer_id", "segment"), ["customer_id"], keys_like=keys_like)
+    return sales.withColumns(_amounts()).fillna({COPIES: 1})
 
 
 class Star:
@@ -185,7 +182,11 @@ class Star:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return build_fact_orders(self.clean_orders, self.customers, self.dim_products, keys_like=self._raw_orders)
+        return self.facts_through(None)
+
+    def facts_through(self, scratch: str | None) -> DataFrame:
+        """The facts, joined to large dimensions by way of the scratch folder, and readable as long as that lasts."""
+        return build_fact_orders(self.clean_orders, self.customers, self.dim_products, (), self._raw_orders, scratch)
 
     def sales(self, *wanted: str) -> DataFrame:
         """The facts for aggregating. Of category, price_tier, segment and is_outlier they have only those named."""

@@ -36,6 +36,10 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return Files(spark).make_temporary_folder(shared_folder(spark))
 
 
+def _new_path(spark: SparkSession, scratch: str | None) -> str:
+    return f"{scratch or scratch_folder(spark).path}/{uuid4().hex}"
+
+
 def materialize(rows: DataFrame, scratch: str | None = None, known_bound: int | None = None) -> DataFrame:
     """Compute the rows once and continue from the written copy, which lasts as long as the scratch folder.
 
@@ -46,6 +50,30 @@ def materialize(rows: DataFrame, scratch: str | None = None, known_bound: int |
     spark = rows.sparkSession
     if known_bound is not None and known_bound < ROWS_PER_FILE * int(spark.conf.get(SHUFFLE_PARTITIONS)):
         rows = rows.repartition(known_bound // ROWS_PER_FILE + 1)
-    path = f"{scratch or scratch_folder(spark).path}/{uuid4().hex}"
+    path = _new_path(spark, scratch)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def in_parquet(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Rows that are cheap to read several times: these if they come from Parquet files, and else a compact copy."""
+    files = rows.inputFiles()
+    if files and all(file.endswith(".parquet") for file in files):
+        return rows
+    path = _new_path(rows.sparkSession, scratch)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def in_buckets(rows: DataFrame, key: str, buckets: int, scratch: str | None = None) -> DataFrame:
+    """A compact copy that joins on the column ``key`` without a shuffle. Every task writes a file for each bucket.
+
+    Spark learns of buckets only from its catalogue, so the copy is listed there, as an external table, for a moment.
+    """
+    spark, name = rows.sparkSession, f"tillhouse_scratch_{uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=_new_path(spark, scratch), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
