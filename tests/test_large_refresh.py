@@ -1,14 +1,16 @@
 """A refresh of large exports keeps its wide orders out of every shuffle, and gives the same rows for that."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, frame, tuples
-from tillhouse.jobs import stages
+from tillhouse.jobs import refresh, stages
 from tillhouse.operators.dedup import dedup_for_reuse, dedup_keep_first
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans import reports
+from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.tables import SNAPSHOT_DATE, read_exports
 from tillhouse.sql_specs import sql_spec
 
@@ -56,3 +58,17 @@ def test_the_headline_report_shuffles_bare_ids(spark, capsys):
     assert not re.search(r"hashpartitioning\(customer_id#\d+, order_id", capsys.readouterr().out)
     assert report.dtypes == reports.total_kpis(facts).dtypes
     assert tuples(report) == [(2, 1, 0.6, 0.2, 4)]
+
+
+def test_a_stopped_refresh_leaves_no_bucketed_copy_behind(spark, odd_tables, tmp_path, monkeypatch, capsys):
+    def stop(tables, **_):
+        tables["fact_orders"].explain()
+        raise RuntimeError("stopped")
+
+    outputs, scratch = stages.Outputs(spark, str(tmp_path)), Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    monkeypatch.setattr(outputs.warehouse, "replace", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.refresh(read_exports(spark, odd_tables), outputs, SNAPSHOT_DATE)
+    assert "Bucketed: true" in capsys.readouterr().out
+    assert set(scratch.iterdir()) == before
