@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, frame, tuples
+from tests.test_refresh import EXPORTS, write_exports
 from tillhouse.jobs import refresh, stages
 from tillhouse.operators.dedup import dedup_for_reuse, dedup_keep_first
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans import reports
+from tillhouse.plans import cleaning, reports
 from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.tables import SNAPSHOT_DATE, read_exports
 from tillhouse.sql_specs import sql_spec
@@ -72,3 +73,13 @@ def test_a_stopped_refresh_leaves_no_bucketed_copy_behind(spark, odd_tables, tmp
         refresh.refresh(read_exports(spark, odd_tables), outputs, SNAPSHOT_DATE)
     assert "Bucketed: true" in capsys.readouterr().out
     assert set(scratch.iterdir()) == before
+
+
+def test_day_first_dates_and_file_order_survive_the_scratch_files(spark, tmp_path):
+    write_exports(tmp_path, orders=re.sub(r"(\d{4})-(\d\d)-(\d\d)", r"\3/\2/\1", EXPORTS["orders.csv"]))
+    scratch = f"{tmp_path}/scratch"
+    raw = cleaning.with_iso_dates(stages.ingest_all(spark, f"{tmp_path}/in", scratch).raw, "dd/MM/yyyy")
+    facts = stages.deduplicate_once(raw, SNAPSHOT_DATE, scratch).star.facts_through(scratch)
+    assert not [path for path in facts.inputFiles() if path.endswith(".csv")]
+    first = facts.where("order_id <= 'o2'").select("order_id", "year_month", "segment")
+    assert_rows(first, [("o1", "2022-01", "Consumer"), ("o2", "2022-03", "Corporate")])
