@@ -14,6 +14,7 @@ from tillhouse.plans import cleaning, reports
 from tillhouse.sources.scratch import shared_folder
 from tillhouse.sources.tables import SNAPSHOT_DATE, read_exports
 from tillhouse.sql_specs import sql_spec
+from tillhouse.synthetic.exports import write_missing_exports
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -83,3 +84,12 @@ def test_day_first_dates_and_file_order_survive_the_scratch_files(spark, tmp_pat
     assert not [path for path in facts.inputFiles() if path.endswith(".csv")]
     first = facts.where("order_id <= 'o2'").select("order_id", "year_month", "segment")
     assert_rows(first, [("o1", "2022-01", "Consumer"), ("o2", "2022-03", "Corporate")])
+
+
+def test_generated_exports_give_one_fact_for_each_order(spark, tmp_path):
+    write_missing_exports(spark, f"{tmp_path}/in", 40, 20, 1000)
+    scratch = f"{tmp_path}/scratch"
+    source = stages.deduplicate_once(stages.ingest_all(spark, f"{tmp_path}/in", scratch).raw, SNAPSHOT_DATE, scratch)
+    counts = source.star.facts_through(scratch).selectExpr("count(*)", "count(DISTINCT order_id)", "count(segment)")
+    assert source.rows_in["orders"] > 1000
+    assert tuples(counts) == [(1000, 1000, 1000)]
