@@ -57,7 +57,7 @@ class Commit:
 
 def _overwriting(rows: DataFrame) -> DataFrameWriter:
     """A session may be set to replace only the partitions that are written, which would bring old rows back."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", compression="zstd")
 
 
 class StoredTable:
