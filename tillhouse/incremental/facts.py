@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.upserts import upsert_newest
+from tillhouse.operators.dedup import dedup_for_reuse
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.outliers import Fences
+from tillhouse.operators.sizes import measured
 from tillhouse.plans import cleaning
 from tillhouse.plans.star import build_fact_orders
-from tillhouse.schemas import RECEIVED_AT, ROW_NO
+from tillhouse.schemas import ORDERS, RECEIVED_AT, ROW_NO
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.stored_table import IS_NEW, Commit, StoredTable
 from tillhouse.sources.warehouse import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, Warehouse
@@ -31,17 +33,17 @@ def merge_new_orders(warehouse: Warehouse, raw_orders: DataFrame) -> None:
     """
     table = warehouse.table(FACT_ORDERS)
 
-    def as_facts(orders: DataFrame) -> DataFrame:
-        customers, products = warehouse.read(DIM_CUSTOMERS), warehouse.read(DIM_PRODUCTS)
-        return build_fact_orders(cleaning.tidy_orders(orders), customers, products, keys_like=raw_orders)
-
-    orders = cleaning.first_orders(raw_orders.drop(RECEIVED_AT))
-    if not table.exists():
-        warehouse.replace({FACT_ORDERS: as_facts(orders)})
-        return
-    commit = table.current()
+    def as_facts(orders: DataFrame, scratch: str | None = None) -> DataFrame:
+        dimensions = warehouse.read(DIM_CUSTOMERS), warehouse.read(DIM_PRODUCTS)
+        return build_fact_orders(cleaning.tidy_orders(orders), *dimensions, keys_like=raw_orders, scratch=scratch)
+
     with scratch_folder(warehouse.spark) as scratch:
-        facts = as_facts(_not_yet_stored(materialize(orders, scratch), table, commit))
+        orders = dedup_for_reuse(raw_orders.drop(RECEIVED_AT), [ORDERS.key], [ROW_NO], scratch)
+        if not table.exists():
+            warehouse.replace({FACT_ORDERS: as_facts(orders, scratch)})
+            return
+        commit = table.current()
+        facts = as_facts(_not_yet_stored(measured(orders, scratch), table, commit))
         if "fences" in commit.properties:
             facts = cleaning.flag_outliers(facts, Fences(*commit.properties["fences"]))
         table.upsert(facts)
