@@ -20,6 +20,9 @@ EXPLORER_PAGE, PAGE_SIZE = 20, 50
 # The cube's dimensions, each with the bit that marks a row as summing over it.
 CUBE_BITS = {"order_year": 8, "category": 4, "segment": 2, "channel": 1}
 
+# A task holds up to eight rolled-up cells for each of its sales in memory.
+CUBE_SALES_PER_TASK = 100_000
+
 
 def payment_breakdown(facts: DataFrame) -> DataFrame:
     """Orders and revenue per payment method as written."""
@@ -113,7 +116,8 @@ def revenue_cube(facts: DataFrame) -> DataFrame:
 
     Orders and revenue add up, so they are rolled up from the finest cells. Distinct customers do not: each customer's
     cells are brought together and rolled up in place, which spares shuffling sixteen copies of them. A customer has
-    one segment, so over segments even the distinct counts add up.
+    one segment, so over segments even the distinct counts add up. The number of tasks follows the sales, since Spark
+    would size them by the few bytes that are shuffled and not by what those unfold to.
     """
     cell = ["rolled_up", *CUBE_BITS]
     within_segment = [name for name in CUBE_BITS if name != "segment"]
@@ -121,7 +125,9 @@ def revenue_cube(facts: DataFrame) -> DataFrame:
     sales = materialize(sold(facts).selectExpr("0 AS rolled_up", *CUBE_BITS, *kept))
     orders = measures.fact_rows("has_id").alias("orders")
     sums = sales.groupBy(*cell).agg(orders, measures.exact_revenue().alias("total"))
-    visited = sales.where("customer_id IS NOT NULL").select("customer_id", *cell).distinct().repartition("customer_id")
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, -(-sales.count() // CUBE_SALES_PER_TASK))
+    visited = sales.where("customer_id IS NOT NULL").select("customer_id", *cell).distinct()
+    visited = visited.repartition(tasks, "customer_id")
     buyers = _roll_up(visited, within_segment).distinct().groupBy(*cell).agg(F.count("*").alias("customers"))
     by_segment = _roll_up(sums, within_segment).unionByName(buyers, allowMissingColumns=True)
     return (
