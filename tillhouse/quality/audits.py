@@ -11,6 +11,7 @@ from tillhouse.functions.numbers import nan_to_null, or_zero
 from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.profile import profile_nulls, profile_shape, stack_tables
+from tillhouse.operators.sizes import partitions_for
 from tillhouse.plans.measures import weighted
 from tillhouse.plans.star import Star
 from tillhouse.schemas import COPIES, DELIVERED, LAYOUTS, LOADER_COLUMNS, ROW_NO, Exports, Layout
@@ -96,8 +97,13 @@ def star_key_check(facts: DataFrame, customers: DataFrame, products: DataFrame)
     """The values that break the star's primary and foreign keys, which loading does not enforce.
 
     All uses of all keys are counted in one aggregation. That needs no join, and a hot key shrinks before the shuffle.
+    Sound order ids, which are nearly as many as the facts, are dropped before it, in tasks of a bounded size.
     """
-    uses = weighted(facts).unpivot(COPIES, ["order_id", "customer_id", "product_id"], "column_name", "key_value")
+    ids = ["order_id", "customer_id", "product_id"]
+    spread = weighted(facts).select(*ids, COPIES).repartition(partitions_for(facts), "order_id")
+    sound = F.expr(f"order_id IS NOT NULL AND sum({COPIES}) OVER (PARTITION BY order_id) = 1")
+    uses = spread.withColumn("sound", sound).unpivot([COPIES, "sound"], ids, "column_name", "key_value")
+    uses = uses.where("column_name <> 'order_id' OR NOT sound").drop("sound")
     uses = uses.withColumn("dimension", F.lit(None).cast("string"))
     for name, dimension, key in ((DIM_CUSTOMERS, customers, "customer_id"), (DIM_PRODUCTS, products, "product_id")):
         uses = uses.union(dimension.select(F.lit(0), F.lit(key), key, F.lit(name)))
