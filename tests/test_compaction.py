@@ -8,9 +8,15 @@ from tillhouse.sources.stored_table import StoredTable
 
 def test_loads_batches_and_compactions_are_stored_with_zstandard(spark, tmp_path, as_if_large):
     table = StoredTable(spark, str(tmp_path))
-    table.replace(frame(spark, [("a", 1), ("b", 1), ("b", 1), (None, 1)], "k string, v int"), key="k")
+    table.replace(frame(spark, [("a", 1), ("b", 1), ("b", 1), (None, 1)], "k string, v int"), key="k", partition_by=["v"])
     table.upsert(frame(spark, [("a", 2), (None, 2)], "k string, v int"))
     table.compact()
     assert_rows(table.read(), [("a", 2), ("b", 1), ("b", 1), (None, 2)])
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_a_dimension_keeps_the_compression_of_the_session(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).replace(frame(spark, [("a", 1)], "k string, v int"), key="k")
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"SNAPPY"}

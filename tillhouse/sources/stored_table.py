@@ -57,7 +57,7 @@ class Commit:
 
 def _overwriting(rows: DataFrame) -> DataFrameWriter:
     """A session may be set to replace only the partitions that are written, which would bring old rows back."""
-    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", compression="zstd")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 class StoredTable:
@@ -121,7 +121,9 @@ class StoredTable:
         """Write a full load that readers do not see until its commit is published."""
         newest = self._newest()
         load_no = newest.load_no + 1 if newest else 1
-        _overwriting(rows).parquet(self._slot(load_no), partitionBy=list(partition_by) or None)
+        # Only partitioned tables are packed tightly: Spark would take such a dimension for small and broadcast it.
+        codec = "zstd" if partition_by else None
+        _overwriting(rows).parquet(self._slot(load_no), partitionBy=list(partition_by) or None, compression=codec)
         return Commit(load_no, rows.schema.toNullable().jsonValue(), key, list(partition_by), properties)
 
     def publish(self, commit: Commit) -> None:
@@ -153,7 +155,8 @@ class StoredTable:
         path = self._change_path(commit, commit.changes)
         marked = rows if IS_NEW in rows.columns else rows.withColumn(IS_NEW, F.lit(False))
         batch = marked.to(StructType.fromJson(commit.schema).add(IS_NEW, "boolean"))
-        _overwriting(batch.withColumn(_CHANGE_NO, F.lit(commit.changes))).parquet(path, partitionBy=IS_NEW)
+        writer = _overwriting(batch.withColumn(_CHANGE_NO, F.lit(commit.changes)))
+        writer.parquet(path, partitionBy=IS_NEW, compression="zstd" if commit.partition_by else None)
         if self._files.exists(f"{path}/{IS_NEW}=false"):
             self.publish(replace(commit, replacing=[*commit.replacing, commit.changes]))
         elif self._files.exists(f"{path}/{IS_NEW}=true"):
