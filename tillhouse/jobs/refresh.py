@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment_literal
 from tillhouse.jobs import stages
-from tillhouse.jobs.stages import Outputs, ReportOutcome
+from tillhouse.jobs.stages import Outputs
 from tillhouse.parallel import run_together
 from tillhouse.plans import cleaning
 from tillhouse.schemas import RECEIVED_AT, Exports
@@ -29,17 +29,17 @@ MORNING = time(6, 0)
 def refresh(raw: Exports, outputs: Outputs, run_date: date, rejected: DataFrame | None = None) -> dict[str, DataFrame]:
     """Refresh all outputs and return each by name, as it reads back from storage.
 
-    If a report fails, everything else is still refreshed before ``ReportsFailedError`` is raised.
+    The warehouse is loaded first, so a run that stops there leaves the audit copies and rejected records of the last
+    good one. If a report fails, everything else is still refreshed before ``ReportsFailedError`` is raised.
     """
     log.info("Refreshing for %s", run_date)
     with scratch_folder(outputs.spark) as scratch:
         source = stages.deduplicate_once(raw, run_date, scratch)
-
-        def load_and_report() -> dict[str, ReportOutcome]:
-            stages.load_warehouse(source.star, outputs.warehouse, scratch)
-            return stages.run_reports(outputs.warehouse, outputs.reports_dir)
-
-        writes = [load_and_report, lambda: stages.write_audit_copies(source, outputs.audit_dir)]
+        stages.load_warehouse(source.star, outputs.warehouse, scratch)
+        writes = [
+            lambda: stages.run_reports(outputs.warehouse, outputs.reports_dir),
+            lambda: stages.write_audit_copies(source, outputs.audit_dir),
+        ]
         if rejected is not None:
             writes.append(lambda: stages.store_rejected(rejected, outputs.warehouse))
         reports, audit_copies, *_ = run_together(outputs.spark, writes)

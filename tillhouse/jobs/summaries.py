@@ -13,6 +13,7 @@ from tillhouse.jobs.stages import ReportOutcome
 from tillhouse.operators.literals import literal_rows
 from tillhouse.operators.ordering import in_one_partition, slot_in_partition
 from tillhouse.operators.profile import control_totals, stack_tables
+from tillhouse.operators.sizes import partitions_for
 from tillhouse.parallel import run_together
 from tillhouse.plans import measures
 from tillhouse.plans.dashboard import PANELS
@@ -91,14 +92,21 @@ def warehouse_slices(warehouse: Warehouse) -> DataFrame:
 
 
 def facts_by_year_and_status(facts: DataFrame) -> DataFrame:
-    """Figures in which a lost, doubled or half-enriched fact would show."""
-    groups = measures.weighted(facts).groupBy("order_year", "status")
-    return groups.agg(
+    """Figures in which a lost, doubled or half-enriched fact would show.
+
+    Orders are counted apart, in tasks of bounded size, or each id would carry all the sums through the shuffle.
+    """
+    keys, figures = ("order_year", "status"), ("fact_rows", "orders", "with_segment", "revenue")
+    groups = measures.weighted(facts).groupBy(*keys)
+    ids = facts.select(*keys, "order_id").repartition(partitions_for(facts, 16 * 2**20), "order_id")
+    orders = ids.groupBy(*keys).agg(F.count_distinct("order_id").alias("orders"))
+    sums = groups.agg(
         measures.fact_rows().alias("fact_rows"),
-        F.count_distinct("order_id").alias("orders"),
         measures.fact_rows("segment IS NOT NULL").alias("with_segment"),
         measures.revenue(),
     )
+    parts = sums.unionByName(orders, allowMissingColumns=True)
+    return parts.groupBy(*keys).agg(*(F.max(name).alias(name) for name in figures))
 
 
 def run_figures(outputs: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted
-from tillhouse.operators.sizes import fits_broadcast, partitions_for, scanned_bytes
+from tillhouse.operators.sizes import estimated_bytes, fits_broadcast, partitions_for, scanned_bytes
 from tillhouse.session import SHUFFLE_PARTITIONS
 from tillhouse.sources.scratch import in_buckets
 
@@ -30,10 +30,15 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[i
 def _join_in_buckets(
     rows: DataFrame, table: DataFrame, on: Mapping[str, str], how: str, buckets: int, scratch: str
 ) -> DataFrame:
-    """The keys become one struct, in which nulls are equal. Spark would not use the buckets for ``<=>``."""
+    """The keys become one struct, in which nulls are equal. Spark would not use the buckets for ``<=>``.
+
+    While a bucket's share of the table is small it is hashed, and the rows stream past it unsorted.
+    """
     ours = in_buckets(rows.withColumn("_bucket_key", F.struct(*on)).drop(*on), "_bucket_key", buckets, scratch)
     their_key = F.struct(*(F.col(name).alias(key) for key, name in on.items()))
     theirs = table.withColumn("_their_bucket_key", their_key).drop(*on.values())
+    if estimated_bytes(table) <= buckets * BUCKET_BYTES:
+        theirs = theirs.hint("shuffle_hash")
     joined = ours.join(theirs, F.col("_bucket_key") == F.col("_their_bucket_key"), how)
     return joined.select("*", "_bucket_key.*").select(*map(quoted, rows.columns + theirs.columns[:-1]))
 

@@ -83,9 +83,14 @@ def build_fact_orders(
     matches a null id. ``keys_like`` may name the raw orders, where hot customers and products are cheaper to find
     than after deduplication. ``scratch`` goes to ``lookup``. Derived columns come last, so that no join moves them.
     """
+    segments = customers.select("customer_id", *scope, "segment")
+    listings = products.select("product_id", *scope, *PRODUCT_ATTRIBUTES)
+    if scratch is not None:
+        # Names and prices make up most of a catalogue, and overrating the rest would cost a copy of all orders.
+        listings = measured(listings, scratch)
     facts = orders
-    for table, key, wanted in ((customers, "customer_id", ["segment"]), (products, "product_id", PRODUCT_ATTRIBUTES)):
-        facts = _look_up(facts, table.select(key, *scope, *wanted), [key, *scope], keys_like=keys_like, scratch=scratch)
+    for table, key in ((segments, "customer_id"), (listings, "product_id")):
+        facts = _look_up(facts, table, [key, *scope], keys_like=keys_like, scratch=scratch)
     columns = dict.fromkeys([*orders.columns, *FACT_ADDITIONS])
     return facts.withColumns(_calendar() | _amounts()).select(*map(quoted, columns))
 

@@ -3,9 +3,10 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -14,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     # Above 2000 partitions Spark averages shuffle block sizes, which would hide a hot key from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Lets a task write its few year partitions side by side instead of sorting the facts by year first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    OPEN_FILES: "8",
     # Recording the Python call site of every Column method makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -42,3 +43,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def with_settings(rows: DataFrame, values: dict[str, str]) -> DataFrame:
+    """The same rows under other settings. They move to a copy of their session, so other threads notice nothing."""
+    spark = rows.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in values.items():
+        copy.conf.set(key, value)
+    return copy.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
+def with_open_files(rows: DataFrame, count: int) -> DataFrame:
+    """Rows that a task writes to as many as ``count`` partitions or buckets side by side, without sorting them."""
+    # Spark falls back to sorting as soon as it reaches the limit.
+    is_enough = int(rows.sparkSession.conf.get(OPEN_FILES)) > count
+    return rows if is_enough else with_settings(rows, {OPEN_FILES: str(count + 1)})

@@ -5,11 +5,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.reuse import built_once
-from tillhouse.session import SHUFFLE_PARTITIONS
+from tillhouse.session import SHUFFLE_PARTITIONS, with_open_files
 from tillhouse.sources.files import Files, TemporaryFolder
 
 ROWS_PER_FILE = 50_000
 
+# A task keeps a file open for each of this many buckets, so each file may buffer only little.
+MAX_OPEN_BUCKETS = 128
+_SMALL_BUFFERS = {"parquet.block.size": 2**21, "parquet.page.size": 2**17, "parquet.dictionary.page.size": 2**16}
+
 
 @built_once
 def _default_folder(spark: SparkSession) -> str:
@@ -71,7 +75,7 @@ def in_buckets(rows: DataFrame, key: str, buckets: int, scratch: str | None = No
     Spark learns of buckets only from its catalogue, so the copy is listed there, as an external table, for a moment.
     """
     spark, name = rows.sparkSession, f"tillhouse_scratch_{uuid4().hex}"
-    writer = rows.write.bucketBy(buckets, key)
+    writer = with_open_files(rows, MAX_OPEN_BUCKETS).write.options(**_SMALL_BUFFERS).bucketBy(buckets, key)
     writer.saveAsTable(name, format="parquet", path=_new_path(spark, scratch), compression="zstd")
     try:
         return spark.table(name)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.sieve import bloom_filter, sift
 from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.session import with_open_files
 from tillhouse.sources.files import Files
 
 _CHANGE_NO = "_change_no"
@@ -30,6 +31,9 @@ _CHANGE_NO = "_change_no"
 # A boolean column by which the rows of an upsert may tell that their key is not stored yet.
 IS_NEW = "is_new_key"
 
+# A task sorts its rows by partition only if it meets more partitions than this.
+MAX_OPEN_PARTITIONS = 7
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -60,6 +64,11 @@ def _overwriting(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def ready_to_store(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows in the session that will write them, which is where an observation of them has to be made."""
+    return with_open_files(rows, MAX_OPEN_PARTITIONS) if partition_by else rows
+
+
 class StoredTable:
     """The table in the folder ``path``."""
 
@@ -123,7 +132,8 @@ class StoredTable:
         load_no = newest.load_no + 1 if newest else 1
         # Only partitioned tables are packed tightly: Spark would take such a dimension for small and broadcast it.
         codec = "zstd" if partition_by else None
-        _overwriting(rows).parquet(self._slot(load_no), partitionBy=list(partition_by) or None, compression=codec)
+        writer = _overwriting(ready_to_store(rows, partition_by))
+        writer.parquet(self._slot(load_no), partitionBy=list(partition_by) or None, compression=codec)
         return Commit(load_no, rows.schema.toNullable().jsonValue(), key, list(partition_by), properties)
 
     def publish(self, commit: Commit) -> None:

@@ -12,7 +12,7 @@ from tillhouse.functions.text import quoted
 from tillhouse.operators.ordering import paginate
 from tillhouse.parallel import run_together
 from tillhouse.schemas import BOOKKEEPING_COLUMNS
-from tillhouse.sources.stored_table import Commit, StoredTable
+from tillhouse.sources.stored_table import Commit, StoredTable, ready_to_store
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +55,9 @@ class Warehouse:
         """
 
         def stage(name: str) -> tuple[Commit, int]:
-            counter = Observation()
-            rows = tables[name].observe(counter, F.count("*").alias("rows"))
-            commit = self.table(name).stage(rows, keys.get(name), PARTITIONING.get(name, ()), **properties)
+            counter, partition_by = Observation(), PARTITIONING.get(name, ())
+            rows = ready_to_store(tables[name], partition_by).observe(counter, F.count("*").alias("rows"))
+            commit = self.table(name).stage(rows, keys.get(name), partition_by, **properties)
             return commit, counter.get["rows"]
 
         staged = run_together(self.spark, (partial(stage, name) for name in tables))
