@@ -141,6 +141,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, mornings: int = 2, output_
 def bootstrap_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill an empty input folder with synthetic exports as large as the real ones, refresh, and count the outputs."""
     root = output_dir or new_output_folder(spark, "bootstrap")
-    write_missing_exports(spark, f"{root}/input", *(rows.count() for rows in read_exports(spark, data_dir)))
+    sizes = (rows.count() for rows in read_exports(spark, data_dir))
+    write_missing_exports(spark, f"{root}/input", *sizes, compression="gzip")
     stored = refresh.full_refresh(spark, f"{root}/input", root, SNAPSHOT_DATE)
     return summaries.refresh_summary(stored).select("output", "row_count")

@@ -10,10 +10,15 @@ from tillhouse.sources.files import Files
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
+# A compressed file is read by a single task.
+ROWS_PER_COMPRESSED_FILE = 1_000_000
+
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> None:
     """Write a table of any size as a folder of files, each with a header. Null is nothing; empty text is ``""``."""
     writer = rows.write.options(**_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    if compression:
+        writer = writer.option("maxRecordsPerFile", ROWS_PER_COMPRESSED_FILE)
     writer.csv(path, mode=mode, compression=compression)
 
 
@@ -23,14 +28,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**_DIALECT, multiLine=True, nullValue="\uffff").csv(path, schema=schema)
 
 
-def write_new_csv(rows: DataFrame, folder: str, name: str) -> str:
+def write_new_csv(rows: DataFrame, folder: str, name: str, compression: str | None = None) -> str:
     """Write the folder of files ``name`` so that it appears whole or not at all, and return its path.
 
     Raises ``FileExistsError`` rather than replace anything.
     """
     files = Files(rows.sparkSession)
     with files.make_temporary_folder(folder) as draft:
-        write_csv(rows, f"{draft}/{name}", "errorifexists")
+        write_csv(rows, f"{draft}/{name}", "errorifexists", compression)
         files.rename(f"{draft}/{name}", f"{folder}/{name}")
     return f"{folder}/{name}"
 

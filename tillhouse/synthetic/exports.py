@@ -105,10 +105,9 @@ def generate_orders(customers: DataFrame, products: DataFrame, size: int, seed:
     )
 
     draw = Draws(F.col("serial"), seed)
-    picks = {
-        "customer_id_no": draw.whole("customer_id", 1, buyer_count),
-        "product_id_no": draw.whole("product_id", 1, goods_count),
-    }
+    # The numbers are drawn in the join conditions, so that they are not shuffled along with the serials.
+    is_buyer = draw.whole("customer_id", 1, buyer_count) == F.col("customer_id_no")
+    is_bought = draw.whole("product_id", 1, goods_count) == F.col("product_id_no")
     details = {
         "order_id": F.format_string("O%05d", "serial"),
         "order_date": draw.day("order_date", date(2022, 1, 1), date(2024, 1, 1)),
@@ -119,7 +118,7 @@ def generate_orders(customers: DataFrame, products: DataFrame, size: int, seed:
         "channel": draw.choice("channel", CHANNELS),
         "payment_method": draw.choice("payment_method", PAYMENT_METHODS),
     }
-    orders = _serials(spark, size).withColumns(picks).join(buyers, "customer_id_no").join(goods, "product_id_no")
+    orders = _serials(spark, size).join(buyers, is_buyer).join(goods, is_bought)
     impossible = round_even(Draws(F.lit(0), seed).between("impossible discount", 1.5, 3))
     orders = inject_values(orders.withColumns(details), "discount", impossible, 0.004, seed, identity="serial")
     orders = orders.withColumn("revenue", round_even(F.expr("price * quantity * (1 - discount)")))
@@ -127,14 +126,20 @@ def generate_orders(customers: DataFrame, products: DataFrame, size: int, seed:
 
 
 def write_missing_exports(
-    spark: SparkSession, input_dir: str, customers: int, products: int, orders: int, seed: int = SEED
+    spark: SparkSession,
+    input_dir: str,
+    customers: int,
+    products: int,
+    orders: int,
+    seed: int = SEED,
+    compression: str | None = None,
 ) -> None:
     """Generate, at the given sizes, those of the three CSV exports that the folder lacks. Existing ones are kept."""
     files = Files(spark)
 
     def ensure(layout: Layout, generate: Callable[[], DataFrame]) -> None:
         if not files.exists(f"{input_dir}/{layout.file_name}"):
-            log.info("Generated %s", write_new_csv(generate(), input_dir, layout.file_name))
+            log.info("Generated %s", write_new_csv(generate(), input_dir, layout.file_name, compression))
 
     def orders_of_the_folder() -> DataFrame:
         buyers, goods = load_csv(spark, input_dir, CUSTOMERS), load_csv(spark, input_dir, PRODUCTS)
