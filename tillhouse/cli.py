@@ -56,10 +56,11 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 def refresh_all(spark: SparkSession, options: Namespace) -> None:
     """run all stages: audit CSVs, warehouse and reports"""
+    audit = {"audit_compression": options.audit_compression}
     if options.input:
-        refresh.full_refresh(spark, options.input, options.output, options.run_date, options.date_format)
+        refresh.full_refresh(spark, options.input, options.output, options.run_date, options.date_format, **audit)
     else:
-        refresh.refresh(_raw(spark, options), Outputs(spark, options.output), options.run_date)
+        refresh.refresh(_raw(spark, options), Outputs(spark, options.output), options.run_date, **audit)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -71,7 +72,8 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 def clean(spark: SparkSession, options: Namespace) -> None:
     """write the cleaned exports as audit CSVs"""
-    stages.write_audit_copies(_deduplicated(spark, options), Outputs(spark, options.output).audit_dir)
+    audit_dir = Outputs(spark, options.output).audit_dir
+    stages.write_audit_copies(_deduplicated(spark, options), audit_dir, options.audit_compression)
 
 
 def transform(spark: SparkSession, options: Namespace) -> None:
@@ -163,13 +165,21 @@ def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def _parser() -> ArgumentParser:
-    source, target, dated, batch = (ArgumentParser(add_help=False) for _ in range(4))
+    source, target, dated, audited, batch = (ArgumentParser(add_help=False) for _ in range(5))
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--input", help="folder with customers.csv, products.csv and orders.csv")
     either.add_argument("--tables", help="folder with the loader's Parquet tables")
     source.add_argument("--date-format", help="pattern of the dates if they are not ISO, such as dd/MM/yyyy")
     target.add_argument("--output", required=True, help="folder for audit/, warehouse/ and reports/")
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="day that tenure counts up to")
+    audited.add_argument(
+        "--plain-audit",
+        dest="audit_compression",
+        action="store_const",
+        const=None,
+        default=stages.AUDIT_COMPRESSION,
+        help="write the audit CSVs as plain text instead of gzipped",
+    )
     batch.add_argument("batch", help="Parquet file or folder")
 
     parser = ArgumentParser(prog="tillhouse", description="A retail order warehouse on Spark.")
@@ -180,9 +190,9 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("refresh", refresh_all, source, target, dated)
+    add("refresh", refresh_all, source, target, dated, audited)
     add("ingest", ingest, source)
-    add("clean", clean, source, target, dated)
+    add("clean", clean, source, target, dated, audited)
     add("transform", transform, source, dated)
     add("load", load, source, target, dated)
     add("report", report, target)

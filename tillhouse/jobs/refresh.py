@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment_literal
 from tillhouse.jobs import stages
-from tillhouse.jobs.stages import Outputs
+from tillhouse.jobs.stages import AUDIT_COMPRESSION, Outputs
 from tillhouse.parallel import run_together
 from tillhouse.plans import cleaning
 from tillhouse.schemas import RECEIVED_AT, Exports
@@ -26,7 +26,13 @@ log = logging.getLogger(__name__)
 MORNING = time(6, 0)
 
 
-def refresh(raw: Exports, outputs: Outputs, run_date: date, rejected: DataFrame | None = None) -> dict[str, DataFrame]:
+def refresh(
+    raw: Exports,
+    outputs: Outputs,
+    run_date: date,
+    rejected: DataFrame | None = None,
+    audit_compression: str | None = AUDIT_COMPRESSION,
+) -> dict[str, DataFrame]:
     """Refresh all outputs and return each by name, as it reads back from storage.
 
     The warehouse is loaded first, so a run that stops there leaves the audit copies and rejected records of the last
@@ -38,7 +44,7 @@ def refresh(raw: Exports, outputs: Outputs, run_date: date, rejected: DataFrame
         stages.load_warehouse(source.star, outputs.warehouse, scratch)
         writes = [
             lambda: stages.run_reports(outputs.warehouse, outputs.reports_dir),
-            lambda: stages.write_audit_copies(source, outputs.audit_dir),
+            lambda: stages.write_audit_copies(source, outputs.audit_dir, audit_compression),
         ]
         if rejected is not None:
             writes.append(lambda: stages.store_rejected(rejected, outputs.warehouse))
@@ -49,7 +55,12 @@ def refresh(raw: Exports, outputs: Outputs, run_date: date, rejected: DataFrame
 
 
 def full_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str, run_date: date, date_format: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_date: date,
+    date_format: str | None = None,
+    audit_compression: str | None = AUDIT_COMPRESSION,
 ) -> dict[str, DataFrame]:
     """Refresh from the three CSV exports in a folder. Their dates are ISO unless a pattern like dd/MM/yyyy is given.
 
@@ -58,7 +69,8 @@ def full_refresh(
     """
     with scratch_folder(spark) as scratch:
         raw, rejected = stages.ingest_all(spark, input_dir, scratch)
-        return refresh(cleaning.with_iso_dates(raw, date_format), Outputs(spark, output_dir), run_date, rejected)
+        raw = cleaning.with_iso_dates(raw, date_format)
+        return refresh(raw, Outputs(spark, output_dir), run_date, rejected, audit_compression)
 
 
 def refresh_each_morning(

@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 
 REJECTED_RECORDS = "rejected_records"
 
+# As plain text the audit copies take about four times the space of all other outputs together.
+AUDIT_COMPRESSION = "gzip"
+
 
 class Outputs:
     """Where a refresh writes, below one folder."""
@@ -98,8 +101,13 @@ def deduplicate_once(raw: Exports, run_date: date, scratch: str | None = None) -
     return Deduplicated(star.with_statistics(), dict(zip(Exports._fields, row_counts)))
 
 
-def write_audit_copies(source: Deduplicated, audit_dir: str) -> dict[str, DataFrame]:
-    """Write the clean tables as CSV, log what cleaning changed, and return the copies as they read back."""
+def write_audit_copies(
+    source: Deduplicated, audit_dir: str, compression: str | None = AUDIT_COMPRESSION
+) -> dict[str, DataFrame]:
+    """Write the clean tables as CSV, log what cleaning changed, and return the copies as they read back.
+
+    Each copy is a folder of files with headers, which are plain text if ``compression`` is None.
+    """
     star, spark = source.star, source.star.spark
     tables = {
         "customers_clean": star.clean_customers,
@@ -111,7 +119,8 @@ def write_audit_copies(source: Deduplicated, audit_dir: str) -> dict[str, DataFr
         for table, metric, value in cleaning_audit(star, source.rows_in).collect():
             log.info("Cleaning %s: %s = %s", table, metric, value if value is None else f"{value:.15g}")
 
-    writes = (partial(write_csv, rows, f"{audit_dir}/{name}.csv") for name, rows in tables.items())
+    write = partial(write_csv, compression=compression)
+    writes = (partial(write, rows, f"{audit_dir}/{name}.csv") for name, rows in tables.items())
     run_together(spark, [*writes, log_figures])
     return {name: read_csv(spark, f"{audit_dir}/{name}.csv", rows.schema) for name, rows in tables.items()}
 
