@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import dedup_for_reuse
 from tillhouse.operators.profile import null_counts, stack_tables
-from tillhouse.operators.sizes import measured
+from tillhouse.operators.sizes import fits_broadcast, measured
 from tillhouse.parallel import run_together
 from tillhouse.plans import aggregates
 from tillhouse.plans.reports import REPORTS, Report
@@ -91,8 +91,13 @@ def deduplicate_once(raw: Exports, run_date: date, scratch: str | None = None) -
     def first_rows(rows: DataFrame, key: str) -> DataFrame:
         return dedup_for_reuse(rows, [key], [ROW_NO], scratch).drop(*LOADER_COLUMNS)
 
+    def first_customers() -> DataFrame:
+        kept = first_rows(raw.customers, CUSTOMERS.key)
+        # Another copy is worth its space only if it shows Spark that the segments can be broadcast.
+        return measured(kept, scratch) if fits_broadcast(raw.customers.select(CUSTOMERS.key, "segment")) else kept
+
     steps = [
-        lambda: measured(first_rows(raw.customers, CUSTOMERS.key), scratch),
+        first_customers,
         lambda: first_rows(raw.orders, ORDERS.key),
         *(partial(_profile, name, rows) for name, rows in raw._asdict().items()),
     ]

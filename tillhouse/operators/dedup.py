@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sieve import bloom_filter, sift
-from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.operators.sieve import bloom_filter, shortened, sift
+from tillhouse.operators.sizes import fits_broadcast, partitions_for
 from tillhouse.sources.scratch import in_parquet, materialize
 
+# A task counts the key hashes of this much of the table's files.
+BYTES_PER_COUNT = 16 * 2**20
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], count: int, position: str
@@ -33,11 +36,13 @@ def dedup_for_reuse(
     """Each key's first row, worked out now, so that the result can be read many times without a shuffle.
 
     Of a large table only the keys' hashes are shuffled, and then the rows of those that repeat. The other rows stay
-    where they are, and are read from there whenever the result is.
+    where they are, and are read from there whenever the result is. Most hashes occur once, so they are counted only
+    after the shuffle, in tasks of bounded size. Keys that merely share a hash are told apart afterwards.
     """
     if fits_broadcast(rows):
         return materialize(dedup_keep_first(rows, keys, order_by), scratch)
     rows, hashed = in_parquet(rows, scratch), F.xxhash64(*keys)
-    repeated = rows.groupBy(hashed.alias("hash")).count().where("count > 1")
+    hashes = rows.select(shortened(hashed).alias("hash")).repartition(partitions_for(rows, BYTES_PER_COUNT), "hash")
+    repeated = hashes.groupBy("hash").count().where("count > 1")
     single, suspects = sift(rows, hashed, materialize(bloom_filter(repeated, F.col("hash")), scratch))
     return single.union(materialize(dedup_keep_first(suspects, keys, order_by), scratch))

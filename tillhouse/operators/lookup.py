@@ -37,7 +37,8 @@ def _join_in_buckets(
     ours = in_buckets(rows.withColumn("_bucket_key", F.struct(*on)).drop(*on), "_bucket_key", buckets, scratch)
     their_key = F.struct(*(F.col(name).alias(key) for key, name in on.items()))
     theirs = table.withColumn("_their_bucket_key", their_key).drop(*on.values())
-    if estimated_bytes(table) <= buckets * BUCKET_BYTES:
+    limit = buckets * BUCKET_BYTES
+    if estimated_bytes(table) <= limit or 0 < scanned_bytes(table) <= limit:
         theirs = theirs.hint("shuffle_hash")
     joined = ours.join(theirs, F.col("_bucket_key") == F.col("_their_bucket_key"), how)
     return joined.select("*", "_bucket_key.*").select(*map(quoted, rows.columns + theirs.columns[:-1]))

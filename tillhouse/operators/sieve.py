@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The Bloom filter holds 16 MB of bits at most, however many keys it lists. Beyond some 20 million it clears ever fewer.
 BLOCKS, WORDS_PER_BLOCK = 2**17, 16
 
+# The filter looks only at this many of a hash's lowest bits.
+HASH_BITS = 39
+
 
 def _place(hashed: Column) -> tuple[Column, Column, Column]:
     """The block of the filter that a hash goes to, its word in that block, and the three bits that it sets there."""
@@ -15,8 +18,13 @@ def _place(hashed: Column) -> tuple[Column, Column, Column]:
     def digit(offset: int, base: int) -> Column:
         return F.shiftright(hashed, offset).bitwiseAND(base - 1).cast("int")
 
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), digit(offset, 64)) for offset in (40, 46, 52))
-    return digit(0, BLOCKS), digit(32, WORDS_PER_BLOCK), reduce(lambda some, more: some.bitwiseOR(more), bits)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), digit(offset, 64)) for offset in (21, 27, 33))
+    return digit(0, BLOCKS), digit(17, WORDS_PER_BLOCK), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
+def shortened(hashed: Column) -> Column:
+    """A hash that the filter takes for the given one. Its unused bits are zero, so they cost nothing in a shuffle."""
+    return hashed.bitwiseAND(2**HASH_BITS - 1)
 
 
 def bloom_filter(keys: DataFrame, hashed: Column) -> DataFrame:
